@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tillhouse.sources.tables import SCHEMAS, table_path
 
@@ -28,23 +27,25 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Floats may differ by rounding."""
-    actual = result.toArrow()
     assert _column_types(actual) == _column_types(expected)
     assert actual.num_rows == expected.num_rows
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in floats]
     order = [(name, "ascending") for name in (*exact, *floats)]
-    actual, expected = actual.sort_by(order), expected.sort_by(order)
-    for name in exact:
-        if not actual[name].equals(expected[name]):
-            for got, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
-                assert got == wanted
+    actual, expected = actual.cast(expected.schema).sort_by(order), expected.sort_by(order)
+    if not actual.select(exact).equals(expected.select(exact)):
+        for got, wanted in zip(*(table.select(exact).to_pylist() for table in (actual, expected))):
+            assert got == wanted
     for name in floats:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         np.testing.assert_allclose(actual[name], expected[name], 1e-8, 1e-10, err_msg=name)
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).replace("Etc/", "")) for field in table.schema]
+    """Names and types. An instant is the same whichever zone it is shown in."""
+    return [
+        (field.name, "instant" if getattr(field.type, "tz", None) else str(field.type))
+        for field in table.schema
+    ]

@@ -5,6 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 _END_MARK = "end of document"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'misshapen')"
+)
 
 
 def parse_steps(text: str, keep: list[str], strict: bool = False) -> list[list[str]]:
@@ -15,14 +19,35 @@ def parse_steps(text: str, keep: list[str], strict: bool = False) -> list[list[s
     followed the document.
     """
     framed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')) AS framed"""
-    otherwise = "WHEN present THEN raise_error('Unreadable JSON document') " if strict else ""
-    document = (
-        f"CASE WHEN {text_at('framed', '$[1]')} = '{_END_MARK}' "
-        f"THEN variant_get(framed, '$[0]') {otherwise}END AS document"
-    )
+    is_whole = f"{text_at('framed', '$[1]')} = '{_END_MARK}'"
+    document = _document(is_whole, "variant_get(framed, '$[0]')", strict)
     return [[framed, f"{text} IS NOT NULL AS present", *keep], [document, *keep]]
 
 
+def read_steps(text: str, fields: str, keep: list[str], strict: bool = False) -> list[list[str]]:
+    """Like `parse_steps`, but `document` is a struct of the declared `fields`.
+
+    A document of the declared shape is read in one go, which is twice as fast as going through a
+    variant. Any other is parsed again as a variant, so that only its misshapen parts become null.
+    """
+    values = f"array<struct<{fields}, is_mark: boolean>>"
+    framed = f"""concat('{{"values":[', {text}, ',{{"is_mark":true}}]}}') AS framed"""
+    shaped = f"from_json(framed, 'values {values}, misshapen string', {_STRICT_JSON}) AS shaped"
+    lenient = f"try_variant_get(try_parse_json(framed), '$.values', '{values}')"
+    either = f"IF(shaped.misshapen IS NULL, shaped.values, {lenient}) AS parsed"
+    return [
+        [framed, f"{text} IS NOT NULL AS present", *keep],
+        [shaped, "*"],
+        [either, "present", *keep],
+        [_document("get(parsed, 1).is_mark", "parsed[0]", strict), *keep],
+    ]
+
+
+def _document(is_whole: str, value: str, strict: bool) -> str:
+    otherwise = "WHEN present THEN raise_error('Unreadable JSON document') " if strict else ""
+    return f"CASE WHEN {is_whole} THEN {value} {otherwise}END AS document"
+
+
 def text_at(variant: str, path: str) -> str:
     """The value at `path`: a string unquoted, anything else as JSON text, null if absent."""
     return f"try_variant_get({variant}, '{path}', 'string')"
@@ -39,9 +64,12 @@ def array_at(variant: str, path: str, element: str = "variant") -> str:
     return f"try_variant_get({variant}, '{path}', 'array<{element}>')"
 
 
-def flatten_records(variant: str, path: str) -> str:
-    """A generator with one row per element of the array at `path`, and none without elements."""
-    return f"explode({array_at(variant, path)})"
+def flatten_records(records: str) -> str:
+    """A generator with one row per element of an array of structs, and none without elements.
+
+    Given a bare column, Catalyst would add a filter for empty arrays that parses the document again.
+    """
+    return f"inline(coalesce({records}, array()))"
 
 
 def flatten_parallel_arrays(

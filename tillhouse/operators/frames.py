@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Lists of SQL expressions, each applied to the result of the list before it.
 Projections = Sequence[Sequence[str]]
@@ -53,7 +53,10 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     Adaptive execution sizes partitions by their bytes going in, so it would hand a small table
     that is about to grow several hundredfold to a few tasks.
     """
-    spark = frame.sparkSession
+    return frame.repartition(task_count(frame.sparkSession), *columns)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to occupy the cluster."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, *columns)
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

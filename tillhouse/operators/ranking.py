@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import not_null
 from tillhouse.workspace import stash
 
+WINDOW_ROWS = 200_000
+
 
 def winner_per_key(
     rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str]
@@ -55,12 +57,28 @@ def sort_across_partitions(rows: DataFrame, order: Sequence[Column | str]) -> Da
     return ranges.drop("_origin").sortWithinPartitions(*order)
 
 
-def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def largest_group(rows: DataFrame, groups: Sequence[str]) -> int:
+    """The number of rows in the largest group; 0 without rows."""
+    (size,) = rows.groupBy(*groups).count().agg(F.max("count")).first()
+    return size or 0
+
+
+def number_rows(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    largest: int | None = None,
+) -> DataFrame:
     """Add each row's place in its group (`row_no`, from 1) and the group's size (`group_rows`).
 
-    A `row_number` window would sort a whole group in one task, so the rows are cut into sorted
-    slices instead. The `groups` columns must not be null; without any, the whole table is numbered.
+    A window sorts a whole group in one task, so it is used only if the `largest` group is known to
+    have at most `WINDOW_ROWS` rows. Otherwise the rows are cut into sorted slices. The `groups`
+    columns must not be null; without any, the whole table is numbered.
     """
+    if largest is not None and largest <= WINDOW_ROWS:
+        group = Window.partitionBy(*groups)
+        place = F.row_number().over(group.orderBy(*order)).cast("long")
+        return rows.withColumns({"row_no": place, "group_rows": F.count("*").over(group)})
     ordered = sort_across_partitions(rows, [*groups, *order])
     return number_slices(ordered, groups, F.spark_partition_id())
 
@@ -75,7 +93,7 @@ def number_slices(rows: DataFrame, groups: Sequence[str], slice_rank: Column) ->
         rows.withColumns({"_slice": slice_rank, "_position": F.monotonically_increasing_id()})
     )
     group = Window.partitionBy(*groups)
-    offsets = (
+    offsets = stash(
         sliced.groupBy(*groups, "_slice")
         .agg(F.count("*").alias("rows"), F.max("_position").alias("last_position"))
         .select(

@@ -7,6 +7,7 @@ its export as read back, which is the proof that nothing was lost on the way.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,7 +17,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import month_label
 from tillhouse.operators.frames import drop_private_columns, not_null, union_all
-from tillhouse.operators.ranking import number_rows, number_slices, sort_across_partitions
+from tillhouse.operators.joins import enrich
+from tillhouse.operators.ranking import (
+    largest_group,
+    number_rows,
+    number_slices,
+    sort_across_partitions,
+)
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.feeds import MASTER_FEEDS, Feed
@@ -24,7 +31,7 @@ from tillhouse.sources.landing import write_in_parts
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import run_together, stash, work_folder
 
-RECORDS_PER_PART = 2_000_000
+RECORDS_PER_PART = 1_000_000
 
 # Standard CSV with doubled quotes. Spark would otherwise trim values as it writes them.
 _CSV = {
@@ -36,6 +43,8 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 _CLOSING = "]}"
+# There is a document per month, and four-digit years have no more months than this.
+_MONTHS = 9999 * 12
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -52,8 +61,9 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> No
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back. Empty text returns as null; all other text is unchanged."""
-    return spark.read.load(path, "csv", schema, multiLine=True, **_CSV)
+    """Read an export back exactly: a bare empty field is null, and a quoted one is empty text."""
+    # Spark tells the two apart only if its token for null is not the empty text.
+    return spark.read.load(path, "csv", schema, multiLine=True, nullValue=uuid.uuid4().hex, **_CSV)
 
 
 def sparsify_sales(sales: DataFrame) -> DataFrame:
@@ -76,14 +86,12 @@ def export_monthly_csv(
     return _number_as_written(written).select("export_name", "row_no", *rows.columns)
 
 
-def nest_records(records: DataFrame, order: Sequence[str], source: str) -> DataFrame:
-    """Turn records into the `line_no` and `line_text` of one JSON document per `export_name`.
+def nest_records(numbered: DataFrame, fields: Sequence[str], source: str) -> DataFrame:
+    """Turn numbered records into the `line_no` and `line_text` of one document per `export_name`.
 
     A document is never held in memory. Each record becomes one line; the first line also opens the
     document and the last one closes it.
     """
-    fields = [name for name in records.columns if name != "export_name"]
-    numbered = number_rows(records, ["export_name"], [F.asc_nulls_last(name) for name in order])
     place = F.col("row_no")
     text = F.concat(
         F.when(place == 1, f'{{"source":{json.dumps(source)},"records":[\n').otherwise(","),
@@ -105,28 +113,29 @@ def export_json_feed(
     A document of up to `records_per_part` records is a single file. A larger one may be written
     by several tasks, and is then its part files joined in name order.
     """
-    part = F.floor((F.col("line_no") - 1) / records_per_part)
-    lines = nest_records(records, order, source).withColumn("part", part)
-    write_in_parts(lines, ["export_name"], path, "static")
+    document = ["export_name"]
+    largest = largest_group(records, document)
+    numbered = number_rows(records, document, [F.asc_nulls_last(name) for name in order], largest)
+    lines = nest_records(numbered, records.drop(*document).columns, source)
+    in_parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / records_per_part))
+    write_in_parts(in_parts, document, largest // records_per_part, path, "static")
 
 
 def read_json_feed(spark: SparkSession, path: str, record: StructType) -> DataFrame:
     """Read exported documents line by line: each record with its place and document's source."""
-    lines = spark.read.load(path, "text", "value string, export_name string", lineSep="\n")
+    lines = spark.read.text(path, lineSep="\n")
+    if "export_name" not in lines.columns:
+        lines = lines.withColumn("export_name", F.lit(None).cast("string"))
     text = F.col("value")
     opens = text.endswith("[")
     source = F.get_json_object(F.concat(text, F.lit(_CLOSING)), "$.source")
     numbered = _number_as_written(lines.where(text != _CLOSING))
-    sources = stash(numbered.where(opens).select("export_name", source.alias("feed_source")))
-    return (
-        numbered.where(~opens)
-        .join(sources, "export_name")
-        .select(
-            "export_name",
-            (F.col("row_no") - 1).alias("record_no"),
-            "feed_source",
-            F.inline(F.array(F.from_json(F.ltrim(text, F.lit(",")), record))),
-        )
+    sources = lines.where(opens).select("export_name", source.alias("feed_source"))
+    return enrich(numbered.where(~opens), sources, "export_name", dimension_rows=_MONTHS).select(
+        "export_name",
+        (F.col("row_no") - 1).alias("record_no"),
+        "feed_source",
+        F.inline(F.array(F.from_json(F.ltrim(text, F.lit(",")), record))),
     )
 
 
@@ -142,14 +151,18 @@ def _number_as_written(rows: DataFrame) -> DataFrame:
 
 @job
 def export_master_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the four raw master tables as CSV, without their private lineage columns."""
+    """Export the four raw master tables as CSV, without their private lineage columns.
+
+    In the rows returned, empty text is null, as it is for any reader of the landing zone.
+    """
     output = output or work_folder(spark, "export")
 
     def export(feed: Feed) -> DataFrame:
         rows = drop_private_columns(read_table(spark, data_dir, feed.table))
         path = f"{output}/master/{feed.name}.csv"
         write_csv(rows, path)
-        return read_csv(spark, path, rows.schema).select(F.lit(feed.name).alias("feed"), "*")
+        written = read_csv(spark, path, rows.schema).replace("", None)
+        return written.select(F.lit(feed.name).alias("feed"), "*")
 
     return union_all(run_together(spark, [partial(export, feed) for feed in MASTER_FEEDS]))
 
@@ -182,8 +195,9 @@ def export_competitor_feed(
     quotes = Staging.of_folder(spark, data_dir).quotes(
         "competitor_name", "ean", "competitor_price_eur", "observed_at"
     )
-    # Sorting samples its input first, and the documents should be parsed only once.
-    records = stash(not_null(quotes, "observed_at").toDF("competitor", "ean", "price", "observed_at"))
+    # The quotes are counted before they are sorted, and their documents should be parsed only once.
+    dated = stash(not_null(quotes, "observed_at"))
+    records = dated.toDF("competitor", "ean", "price", "observed_at")
     path = f"{output or work_folder(spark, 'export')}/competitor"
     export_json_feed(
         records.withColumn("export_name", _export_name("competitor_prices", "observed_at")),

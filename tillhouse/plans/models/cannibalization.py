@@ -32,7 +32,7 @@ _EFFECTS = ("extra_units", "cannibalized_units", "pulled_forward_units")
 
 
 def weekly_promotion_effects(panel: DataFrame, family: Sequence[str] = FAMILY) -> DataFrame:
-    """Per product and promoted week: the units gained, and those lost elsewhere and afterwards.
+    """Per product and week: the units that promotions gained, and those lost elsewhere and afterwards.
 
     A promoted product pulls on its relatives with its share of the family's usual volume. Products
     meet only through totals per family and week, never in pairs.
@@ -50,7 +50,7 @@ def weekly_promotion_effects(panel: DataFrame, family: Sequence[str] = FAMILY) -
     losses = scored.groupBy(*family_week).agg(F.sum("loss").alias("family_loss"))
     gained = -lost_to("promo * promo_effect + log_discount * log_price_effect")
     dips = (lost_to(f"promo * {echo}_effect", f"units_in_{n}_weeks") for echo, n in _ECHOES.items())
-    return enrich(scored.where("promo > 0"), losses, family_week, "left").select(
+    return enrich(scored, losses, family_week, "left").select(
         "product_id",
         "week_start",
         (F.col("promo") * F.col("exposure") * sum(WEEKDAY_FACTORS)).alias("promoted_weight"),
@@ -70,7 +70,7 @@ def effects_per_promotion(weekly_effects: DataFrame, promoted: DataFrame) -> Dat
         .groupBy("product_id", "promo_id", week_start("day").alias("week_start"))
         .agg(F.min("day").alias("first_day"), F.sum(weekday_factor("day")).alias("weight"))
     )
-    share = F.col("weight") / F.col("promoted_weight")
+    share = ratio(F.col("weight"), F.col("promoted_weight"))
     extra, taken, early = map(F.col, _EFFECTS)
     return (
         runs.join(weekly_effects, ["product_id", "week_start"])

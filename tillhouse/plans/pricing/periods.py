@@ -12,7 +12,7 @@ from tillhouse.operators.compounding import compound_with_floor
 from tillhouse.operators.frames import not_null
 from tillhouse.operators.intervals import build_periods, clip_intervals
 from tillhouse.operators.joins import enrich
-from tillhouse.operators.ranking import number_rows, winner_per_key
+from tillhouse.operators.ranking import largest_group, number_rows, winner_per_key
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_table
@@ -65,8 +65,8 @@ def apply_percentage_changes(
         .select("product_id", "effective_date", "change_id", "change_pct")
         .distinct()
     )
-    numbered = number_rows(requests, ["product_id"], ["effective_date", "change_id"])
-    (longest,) = requests.groupBy("product_id").count().agg(F.max("count")).first()
+    longest = largest_group(changes, ["product_id"])
+    numbered = number_rows(requests, ["product_id"], ["effective_date", "change_id"], longest)
     starts = not_null(products, "initial_list_price_eur").selectExpr(
         "product_id", "double(initial_list_price_eur) AS start"
     )
@@ -78,7 +78,7 @@ def apply_percentage_changes(
         "start",
         "1 + double(change_pct) / 100 AS factor",
     )
-    return compound_with_floor(steps, "product_id", floor, longest or 0).select(
+    return compound_with_floor(steps, "product_id", floor, longest).select(
         "change_id",
         "product_id",
         "effective_date",

@@ -40,13 +40,13 @@ class Derived:
 class Model:
     """A staging model. Plain names in `columns` are text that is passed on unchanged.
 
-    For a JSON feed, `flatten` gives the projections from the parsed `document` to rows of text.
+    For a JSON feed, `flatten` gives the projections from a raw document to rows of text.
     """
 
     feed: Feed
     columns: tuple[str | Typed, ...]
     derived: tuple[Derived, ...] = ()
-    flatten: Callable[[], Projections] | None = None
+    flatten: Callable[[bool], Projections] | None = None
 
     @property
     def name(self) -> str:
@@ -69,9 +69,7 @@ class Model:
         return typed.withColumns({column.name: F.expr(column.expression) for column in self.derived})
 
     def _projections(self, strict: bool) -> Projections:
-        steps = []
-        if self.flatten is not None:
-            steps += [*documents.parse_steps(DOCUMENT, _RAW_LINEAGE, strict), *self.flatten()]
+        steps = [] if self.flatten is None else list(self.flatten(strict))
         values = dict(
             (column.name, column.type.read(column.raw, strict))
             if isinstance(column, Typed)
@@ -86,29 +84,31 @@ class Model:
         return steps
 
 
-def _one_row_per_quote() -> Projections:
-    fields = {
-        "competitor_name": "$.competitor",
-        "ean": "$.ean",
-        "price": "$.price",
-        "observed_at": "$.observed_at",
-    }
+def _one_row_per_quote(strict: bool) -> Projections:
+    # As a variant the price keeps its digits; as text it would pass through a float first.
+    quote = "struct<competitor: string, ean: string, price: variant, observed_at: string>"
+    fields = f"source: string, records: array<{quote}>"
     keep = ["feed_source", *_RAW_LINEAGE]
+    price = f"{documents.text_at('price', '$')} AS price"
     return [
-        ["document", f"{documents.text_at('document', '$.source')} AS feed_source", *_RAW_LINEAGE],
-        [f"{documents.flatten_records('document', '$.records')} AS record", *keep],
-        [*(f"{documents.text_at('record', at)} AS {name}" for name, at in fields.items()), *keep],
+        *documents.read_steps(DOCUMENT, fields, _RAW_LINEAGE, strict),
+        ["document.records", "document.source AS feed_source", *_RAW_LINEAGE],
+        [documents.flatten_records("records"), *keep],
+        ["competitor AS competitor_name", "ean", price, "observed_at", *keep],
     ]
 
 
-def _one_row_per_day() -> Projections:
+def _one_row_per_day(strict: bool) -> Projections:
     series = {
         "day": "$.daily.time",
         "temp_max": "$.daily.temperature_2m_max",
         "temp_min": "$.daily.temperature_2m_min",
         "precipitation": "$.daily.precipitation_sum",
     }
-    return documents.flatten_parallel_arrays("document", series, _RAW_LINEAGE)
+    return [
+        *documents.parse_steps(DOCUMENT, _RAW_LINEAGE, strict),
+        *documents.flatten_parallel_arrays("document", series, _RAW_LINEAGE),
+    ]
 
 
 PRODUCTS = Model(

@@ -41,6 +41,7 @@ class Namespace:
 
     def publish_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create or replace a Parquet table."""
+        self._forget(name)
         path = f"{self.root}/{self.name}/{name}"
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
@@ -55,12 +56,16 @@ class Namespace:
 
     def attach_table(self, name: str, path: str, schema: StructType) -> None:
         """Point a table name at existing Parquet, without copying or owning the files."""
+        self._forget(name)
+        self.spark.catalog.createTable(self.qualify(name), path, "parquet", schema)
+
+    def _forget(self, name: str) -> None:
+        """Free a table's name. Dropping a managed table would delete its files, so that is refused."""
         qualified = self.qualify(name)
         if self.spark.catalog.tableExists(qualified):
             if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
                 raise ValueError(f"{qualified} holds data of its own and will not be replaced")
             self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.catalog.createTable(qualified, path, "parquet", schema)
 
 
 class Warehouse:

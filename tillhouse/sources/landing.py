@@ -16,10 +16,13 @@ from urllib.parse import quote_plus
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import task_count
 from tillhouse.sources.filesystem import Location
 from tillhouse.workspace import stash
 
 LINES_PER_PART = 1_000_000
+# By default a file stream skips files stamped a week before the newest one that it has seen.
+ANY_FILE_AGE = "36500d"
 
 _FILE = ("folder", "file_name")
 _PART_PATH = r"^folder=([^/]+)/file=([^/]+)/part-([0-9]+)-[^/]+$"
@@ -73,7 +76,9 @@ class LandingZone:
             "line_no",
             "line_text",
         )
-        write_in_parts(placed, ("folder", "file"), self.root, "dynamic", self.line_end)
+        (last_part,) = placed.agg(F.max("part")).first()
+        file = ("folder", "file")
+        write_in_parts(placed, file, last_part or 0, self.root, "dynamic", self.line_end)
 
     def manifest(self, folder: str | None = None, pattern: str | None = None) -> DataFrame:
         """List files at any depth with their sizes, without opening them.
@@ -101,8 +106,8 @@ class LandingZone:
     def stream_lines(self, folder: str) -> DataFrame:
         """`read_lines` as a stream of newly landed files, however old their time stamps are."""
         both_forms = f"{self.root}/{{{','.join(_folder_names(folder))}}}"
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return _with_origin(reader.text(both_forms, lineSep=self.line_end, recursiveFileLookup=True))
+        reader = self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+        return _with_origin(reader.text(both_forms, lineSep=self.line_end))
 
     def read_documents(self, folder: str) -> DataFrame:
         """Every file directly in a folder as one row of `file_name` and `text`."""
@@ -140,15 +145,23 @@ class LandingZone:
 
 
 def write_in_parts(
-    lines: DataFrame, file: Sequence[str], path: str, overwrite_mode: str, line_end: str = "\n"
+    lines: DataFrame,
+    file: Sequence[str],
+    last_part: int,
+    path: str,
+    overwrite_mode: str,
+    line_end: str = "\n",
 ) -> None:
     """Write `line_text` in `line_no` order, to one folder per value of the `file` columns.
 
-    Lines with the same `part` stay together. A folder's part files, in name order, make up the
-    file. `overwrite_mode` is `dynamic` to keep other files under `path`, or `static`.
+    Each `part`, from 0 to `last_part`, becomes a part file; in name order they make up the file.
+    `overwrite_mode` is `dynamic` to keep other files under `path`, or `static`.
     """
+    # A file's parts go to consecutive tasks, because Spark names part files by task number.
+    tasks = task_count(lines.sparkSession)
+    task = F.pmod(F.xxhash64(*file), F.lit(tasks)) + F.col("part")
     (
-        lines.repartitionByRange(*file, "part")
+        lines.repartitionById(tasks + last_part, task.cast("int"))
         .sortWithinPartitions(*file, "line_no")
         .select(*file, "line_text")
         .write.mode("overwrite")

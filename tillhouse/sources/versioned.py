@@ -34,12 +34,23 @@ class _Manifest:
 
 
 class VersionedTable:
-    """A table at `path`. `partition` maps a row to a coarse, plain label such as its month."""
+    """A table at `path`.
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+    `partition` maps a row to a coarse, plain label such as its month. Given a `schema`, the table
+    can be read before its first batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        schema: StructType | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self._partition = partition
+        self._first_schema = None if schema is None else schema.jsonValue()
 
     def exists(self) -> bool:
         return self._manifest().version > 0
@@ -123,7 +134,7 @@ class VersionedTable:
         names = Location(self.spark, f"{self.path}/manifests").child_names()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         if not versions:
-            return _Manifest()
+            return _Manifest(schema=self._first_schema)
         return _Manifest(**json.loads(self._manifest_file(max(versions)).read_text()))
 
     def _manifest_file(self, version: int) -> Location:

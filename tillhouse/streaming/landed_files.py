@@ -28,7 +28,7 @@ class SalesLoader:
     def __init__(self, spark: SparkSession, folder: str, overwrite: bool = False) -> None:
         generation = max(map(int, Location(spark, folder).child_names()), default=0) + overwrite
         self._folder = f"{folder}/{generation}"
-        self.rows = VersionedTable(spark, f"{self._folder}/{POS_SALES.table}")
+        self.rows = VersionedTable(spark, f"{self._folder}/rows", schema=POS_SALES.raw_schema)
         self.rejected = VersionedTable(spark, f"{self._folder}/rejected_lines")
         self.taken = VersionedTable(spark, f"{self._folder}/taken_files")
 

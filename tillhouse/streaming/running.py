@@ -6,12 +6,12 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.batches import DEFAULT_BATCHES
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.filesystem import Location
+from tillhouse.sources.landing import ANY_FILE_AGE
 from tillhouse.sources.tables import read_table, table_path
 
 
@@ -20,20 +20,26 @@ def stream_table(
 ) -> DataFrame:
     """A raw table as a stream whose present rows come in about `batches` batches.
 
-    A folder of enough files is streamed where it lies, along with files added later. A file stream
-    cannot split a file between batches, so a smaller table is first cut up into `inbox`, once.
+    A table that is a folder is streamed where it lies, along with the files added later. One that
+    is a single file is first cut up into `inbox`, once, as a stream cannot split a file.
     """
     path = table_path(data_dir, feed.table)
-    table = read_table(spark, data_dir, feed.table)
-    if Location(spark, f"{inbox}/_SUCCESS").exists():
-        path = inbox
-    elif not Location(spark, path).is_folder() or len(table.inputFiles()) < batches:
-        rows_per_file = math.ceil(table.count() / batches)
-        table.write.save(inbox, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
+    if not Location(spark, path).is_folder():
         path = inbox
+        is_complete = Location(spark, f"{inbox}/_complete")
+        if not is_complete.exists():
+            table = read_table(spark, data_dir, feed.table)
+            rows_per_file = math.ceil(table.count() / batches)
+            table.write.save(inbox, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
+            is_complete.publish_text("")
     files = len(spark.read.schema(feed.raw_schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(feed.raw_schema)
-    return reader.options(maxFilesPerTrigger=math.ceil(files / batches), maxFileAge="36500d").parquet(path)
+    return spark.readStream.load(
+        path,
+        "parquet",
+        feed.raw_schema,
+        maxFilesPerTrigger=max(math.ceil(files / batches), 1),
+        maxFileAge=ANY_FILE_AGE,
+    )
 
 
 def streamed_staging(spark: SparkSession, data_dir: str, folder: str, batches: int) -> Staging:
@@ -45,16 +51,14 @@ def streamed_staging(spark: SparkSession, data_dir: str, folder: str, batches: i
     )
 
 
-def catch_up(writer: DataStreamWriter, folder: str) -> None:
-    """Process all that has arrived since the checkpoint in `folder`, then stop."""
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    query = writer.start()
+def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Call `apply` with each batch since the checkpoint in `folder`, and stop when caught up.
+
+    A batch that was interrupted comes again under the same id.
+    """
+    writer = stream.writeStream.foreachBatch(apply).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Catch up, calling `apply` with each batch and its id. A stopped batch comes again."""
-    catch_up(stream.writeStream.foreachBatch(apply), folder)
