@@ -224,15 +224,15 @@ def test_a_monthly_export_is_in_order_across_its_files(spark, configure, make_da
     assert result.where("row_no = units_sold").count() == 199
 
 
-@pytest.mark.parametrize(("records_per_part", "files"), [(1000, 1), (10, 3)])
-def test_a_json_export_is_one_valid_document(spark, output, records_per_part, files):
-    records = frame(spark, "n int, text string", [(n * 7 % 25, '"]}[') for n in range(25)])
+@pytest.mark.parametrize(("lines_per_part", "files"), [(1000, 1), (1, 3)])
+def test_a_json_export_is_one_valid_document(spark, output, lines_per_part, files):
+    records = frame(spark, "n int, text string", [(n * 7 % 2500, '"]}[') for n in range(2500)])
     named = records.withColumn("export_name", F.lit("month"))
-    exports.export_json_feed(named, ["n"], "us", output, records_per_part)
+    exports.export_json_feed(named, ["n"], "us", output, lines_per_part)
 
     folder = Path(output, "export_name=month")
     assert len(list(folder.glob("part-*"))) == files
-    expected = [{"n": n, "text": '"]}['} for n in range(25)]
+    expected = [{"n": n, "text": '"]}['} for n in range(2500)]
     assert json.loads(joined_parts(folder)) == {"source": "us", "records": expected}
     read_back = exports.read_json_feed(spark, output, records.schema)
-    assert rows_of(read_back) == bag(*(("month", n + 1, "us", n, '"]}[') for n in range(25)))
+    assert rows_of(read_back) == bag(*(("month", n + 1, "us", n, '"]}[') for n in range(2500)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+from contextlib import suppress
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
@@ -68,6 +69,15 @@ def test_only_real_days_written_in_full_are_dates(spark):
     assert typed == [*map(date.fromisoformat, real), *[None] * len(unreal)]
 
 
+def test_every_ending_of_a_date_is_judged_like_in_python(spark):
+    def expected(text):
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch(r"2024-\d\d-\d\d", text) else None
+
+    texts = ["2024" + "".join(chars) for chars in product("01- T", repeat=6)]
+    assert on_text(spark, F.expr(DAY.read("text")), texts) == list(map(expected, texts))
+
+
 def test_a_flag_is_a_one_digit_number_that_equals_one(spark):
     cases = {"1": True, "1.0": True, "0.5": True, "0": False, "2": False, "10": None, None: None}
     assert on_text(spark, F.expr(FLAG.read("text")), cases) == list(cases.values())

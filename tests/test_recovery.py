@@ -77,14 +77,14 @@ def test_a_job_stopped_in_its_second_batch_resumes(spark, data_dirs, output, nam
 
 def test_load_checks_store_every_row_once_despite_a_stop(spark, data_dirs, output):
     data = data_dirs["small"]
-    with stopped_at("quarantine", 2, published=False):
+    with stopped_at("sales", 2, published=True):
         stream_load_checks(spark, data, output, batches=3)
     counts = stream_load_checks(spark, data, output, batches=3)
     assert_same_table(counts.toArrow(), run_sql(data, spec_sql("stream_load_checks")))
 
     checks = LoadChecks(spark, f"{output}/load_checks")
-    assert checks.quarantine.read().where("verdict = 'accepted'").isEmpty()
-    stored = checks.accepted.read().unionByName(checks.quarantine.read().drop("verdict"))
+    assert checks.quarantined().where("verdict = 'accepted'").isEmpty()
+    stored = checks.accepted().unionByName(checks.quarantined().drop("verdict"))
     assert_same_table(stored.toArrow(), run_sql(data, spec_sql("stg_pos_sales")))
 
 

@@ -24,18 +24,29 @@ PUBLISHERS = {
     "sales_margin_mart",
     "weather_sales_mart",
 }
-UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD")
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+
+
+def unscalable_steps(result):
+    """Cross joins, Python row work, and RDD inputs other than a checkpoint in shared storage."""
+    execution = result._jdf.queryExecution()
+    plan = execution.executedPlan().toString()
+    leaves = execution.optimizedPlan().collectLeaves()
+    inputs = (leaves.apply(index) for index in range(leaves.size()))
+    rdds = (leaf.rdd() for leaf in inputs if leaf.nodeName() == "LogicalRDD")
+    fragile = [str(rdd) for rdd in rdds if rdd.getCheckpointFile().isEmpty()]
+    return fragile + [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dirs):
-    """Futures of the selected jobs' rows and plans. Small jobs mostly wait, so several run at once."""
+    """Futures of the selected jobs' outcomes. Small jobs mostly wait, so several run at once."""
     catalog = Lock()
 
     def run(name, data):
         with catalog if name in PUBLISHERS else nullcontext():
             result = JOBS[name](spark, data_dirs[data])
-            return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+            return result.toArrow(), unscalable_steps(result)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
@@ -50,9 +61,14 @@ def outcomes(request, spark, data_dirs):
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_result(outcomes, data_dirs, name, data):
-    rows, plan = outcomes.pop((name, data)).result()
+    rows, unscalable = outcomes.pop((name, data)).result()
     if has_spec(name):
         assert_same_table(rows, run_sql(data_dirs[data], spec_sql(name)))
     else:
         CHECKS[name](rows, data_dirs[data])
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert not unscalable
+
+
+def test_the_plan_check_notices_cross_joins_and_rows_made_in_python(spark):
+    assert unscalable_steps(spark.range(2).join(spark.range(3)))
+    assert unscalable_steps(spark.createDataFrame([(1,)], "id int"))

@@ -10,10 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-_MANTISSA = r"^ *+[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)"
-_PLAIN_NUMBER = _MANTISSA + r" *+\z"
-_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]++)? *+\z"
-_ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_NUMBER = r"^ *+[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 class TextType(ABC):
@@ -49,11 +46,17 @@ class Number(TextType):
 
     def read_or_null(self, text: str) -> str:
         target = f"DECIMAL({self.precision}, {self.scale})"
+        # Spark's cast is exact for short ASCII text with a digit at each end. That is nearly all
+        # text, and skipping the regex for it saves a third of the time that staging takes.
+        is_ordinary = (
+            f"octet_length({text}) = least(length({text}), 7) "
+            f"AND {text} >= '0' AND {text} < ':' AND {_ends_in_digit(text)}"
+        )
         # Scaling 1e-99999999 as an exact decimal would take minutes, only to arrive at zero.
         tamed = f"IF(try_cast({text} AS DOUBLE) = 0, '0', {text})"
         return (
-            f"CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({text} AS {target}) "
-            f"WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({tamed} AS {target}) END"
+            f"coalesce(IF({is_ordinary}, try_cast({text} AS {target}), NULL), "
+            f"IF({text} RLIKE r'{_NUMBER}', try_cast({tamed} AS {target}), NULL))"
         )
 
     def failure_reason(self, text: str) -> str:
@@ -77,12 +80,20 @@ class Day(TextType):
     """A real calendar day written exactly as yyyy-MM-dd."""
 
     def read_or_null(self, text: str) -> str:
-        return f"CASE WHEN {text} RLIKE r'{_ISO_DAY}' THEN try_cast({text} AS DATE) END"
+        is_in_full = (
+            f"octet_length({text}) = 10 AND {text} > '0001' AND instr({text}, '-') = 5 "
+            f"AND substr({text}, 8, 1) = '-' AND {_ends_in_digit(text)}"
+        )
+        return f"IF({is_in_full}, try_cast({text} AS DATE), NULL)"
 
     def failure_reason(self, text: str) -> str:
         return "'not_a_date'"
 
 
+def _ends_in_digit(text: str) -> str:
+    return f"contains('0123456789', substr({text}, -1))"
+
+
 EUROS = Number(10, 2)
 UNITS = Number(10, 0)
 PERCENT = Number(5, 2)

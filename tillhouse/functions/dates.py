@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,12 @@ def weekday_factor(day: str) -> Column:
     return F.get(F.lit(list(WEEKDAY_FACTORS)), F.weekday(day))
 
 
+def weekday_weight(first: Column, last: Column) -> Column:
+    """The sum of the weekday factors from `first` to `last`, which lie in the same week."""
+    running = F.lit(list(accumulate(WEEKDAY_FACTORS, initial=0.0)))
+    return F.get(running, F.weekday(last) + 1) - F.get(running, F.weekday(first))
+
+
 def summer_curve(day: str) -> Column:
     """1 at the height of summer, fading towards 0."""
     return _bell((F.dayofyear(day) - _SUMMER_PEAK) / _SUMMER_WIDTH)

@@ -26,16 +26,6 @@ def total_units(where: Column | None = None) -> Column:
     return total(F.col("units_sold").cast("long"), where)
 
 
-def sales_totals() -> list[Column]:
-    """Rows, units, revenue and the revenue made on promotion."""
-    return [
-        row_count(),
-        total_units().alias("units"),
-        total("revenue_eur").alias("revenue_eur"),
-        total("revenue_eur", F.col("is_promo")).alias("promo_revenue_eur"),
-    ]
-
-
 def add_up(subtotals: DataFrame, *columns: str) -> list[Column]:
     """Totals of subtotals under the same names and types; a plain sum would widen decimals."""
     return [total(name).cast(subtotals.schema[name].dataType).alias(name) for name in columns]

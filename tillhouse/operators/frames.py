@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Lists of SQL expressions, each applied to the result of the list before it.
 Projections = Sequence[Sequence[str]]
 
+_FILES_PER_PARTITION = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
@@ -56,6 +58,17 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *columns)
 
 
+def gather_for_writing(frame: DataFrame, *partition_columns: str) -> DataFrame:
+    """Bring each output partition's rows together if they would be scattered over many files.
+
+    Every task writes a file into each partition that it has rows for. With few tasks that is
+    harmless and saves a shuffle. Adaptive execution splits a large partition again.
+    """
+    if task_count(frame.sparkSession) <= _FILES_PER_PARTITION:
+        return frame
+    return frame.hint("rebalance", *partition_columns)
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to occupy the cluster."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -82,20 +82,14 @@ def resolve_overlaps(claims: DataFrame, key: str, span: Span) -> DataFrame:
 def join_on_day(
     rows: DataFrame, ranges: DataFrame, key: str, day: str, span: Span, how: str = "left"
 ) -> DataFrame:
-    """Join each row to the ranges of its key that cover its `day`; the ranges' ends are dropped.
-
-    In a right join, a range appears once for each of its blocks that no row falls in.
-    """
+    """Join each row to the ranges of its key that cover its `day`; the ranges' ends are dropped."""
     pieces = _cut_at_blocks(ranges, span).withColumnRenamed(key, "_key")
     covers = (
         (F.col(key) == F.col("_key"))
         & (_block_of(F.col(day), span) == F.col("_block"))
         & F.col(day).between(F.col("first_day"), F.col("last_day"))
     )
-    joined = rows.join(pieces, covers, how)
-    if how == "right":
-        joined = joined.withColumn(key, F.col("_key"))
-    return joined.drop("_key", "_block", *_RANGE)
+    return rows.join(pieces, covers, how).drop("_key", "_block", *_RANGE)
 
 
 def overlapping_pairs(ranges: DataFrame, key: str, identity: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joining facts to a table with one row per key, at any size and skew."""
+"""Joining facts to the tables that describe them, at any size and skew."""
 
 from __future__ import annotations
 
@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import evaluate_once
+from tillhouse.workspace import stash
 
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 1_500_000
+
+
+def sized_for_join(frame: DataFrame) -> DataFrame:
+    """Store and count narrow rows, and mark them for a broadcast if few enough, else for a shuffle.
+
+    Spark's size estimates ignore how far a generator multiplies rows, so by itself it would
+    broadcast such a frame long after it has grown too large.
+    """
+    stored = stash(frame)
+    return stored.hint("broadcast" if stored.count() <= BROADCAST_ROWS else "merge")
 
 
 def enrich(

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import not_null
-from tillhouse.workspace import stash
+from tillhouse.workspace import pin, stash
 
-WINDOW_ROWS = 200_000
+WINDOW_ROWS = 50_000
 
 
 def winner_per_key(
@@ -89,7 +89,7 @@ def number_slices(rows: DataFrame, groups: Sequence[str], slice_rank: Column) ->
     A row's place is its position in its slice plus the group's rows in slices of a lower
     `slice_rank`. Only the slices' counts pass through a window.
     """
-    sliced = stash(
+    sliced = pin(
         rows.withColumns({"_slice": slice_rank, "_position": F.monotonically_increasing_id()})
     )
     group = Window.partitionBy(*groups)

@@ -20,8 +20,8 @@ from tillhouse.functions.measures import looked_up, ratio, total_units
 from tillhouse.functions.money import at_least
 from tillhouse.operators.frames import not_null
 from tillhouse.operators.intervals import expand_days, join_on_day
-from tillhouse.operators.joins import enrich
-from tillhouse.plans.pricing.shelf import staged_shelf_prices
+from tillhouse.operators.joins import enrich, sized_for_join
+from tillhouse.plans.pricing.shelf import shelf_price_ranges
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_table
@@ -60,19 +60,22 @@ def seasonality(products: DataFrame, span: Span, profiles: Profiles = DEMAND_PRO
 
 
 def demand_ranges(
-    shelf: DataFrame, products: DataFrame, profiles: Profiles = DEMAND_PROFILES
+    products: DataFrame,
+    history: DataFrame,
+    promotions: DataFrame,
+    span: Span,
+    profiles: Profiles = DEMAND_PROFILES,
 ) -> DataFrame:
     """Shelf price ranges with the demand `level` before season and weekday, and the amplitudes.
 
     Price acts relative to the product's initial list price.
     """
-    profiled = with_profile(products, profiles).select(
-        "product_id", "initial_list_price_eur", *DemandProfile._fields
-    )
+    attributes = ["category", "initial_list_price_eur"]
+    shelf = shelf_price_ranges(products, history, promotions, span, attributes)
     price = at_least(F.col("shelf_price_eur").cast("double"), F.lit(_LOWEST_PRICE))
     price_effect = F.pow(ratio(price, F.col("initial_list_price_eur")), "elasticity")
     boost = F.when(F.col("on_promo"), PROMOTION_BOOST).otherwise(1.0)
-    return shelf.join(profiled, "product_id").select(
+    return with_profile(shelf, profiles).select(
         "product_id",
         "first_day",
         "last_day",
@@ -97,7 +100,8 @@ def listed_pairs(assortment: DataFrame, stores: DataFrame) -> DataFrame:
 
 def demand_per_store(ranges: DataFrame, pairs: DataFrame) -> DataFrame:
     """`expected_units` per store, carried product and day."""
-    scaled = enrich(pairs, ranges, "product_id").withColumn("level", F.expr("level * size_factor"))
+    carried = pairs.join(sized_for_join(ranges), "product_id")
+    scaled = carried.withColumn("level", F.expr("level * size_factor"))
     return daily_demand(scaled, ["store_id", "product_id"])
 
 
@@ -141,7 +145,8 @@ def _season_factor() -> Column:
 
 
 def _staged_ranges(staging: Staging, span: Span) -> DataFrame:
-    return demand_ranges(staged_shelf_prices(staging, span), staging.current_products())
+    products = staging.current_products()
+    return demand_ranges(products, staging.price_history(), staging.promotions(), span)
 
 
 @job

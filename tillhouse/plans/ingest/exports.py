@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.dates import month_label
 from tillhouse.operators.frames import drop_private_columns, not_null, union_all
@@ -31,7 +31,8 @@ from tillhouse.sources.landing import write_in_parts
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import run_together, stash, work_folder
 
-RECORDS_PER_PART = 1_000_000
+RECORDS_PER_LINE = 1000
+LINES_PER_PART = 1000
 
 # Standard CSV with doubled quotes. Spark would otherwise trim values as it writes them.
 _CSV = {
@@ -89,16 +90,23 @@ def export_monthly_csv(
 def nest_records(numbered: DataFrame, fields: Sequence[str], source: str) -> DataFrame:
     """Turn numbered records into the `line_no` and `line_text` of one document per `export_name`.
 
-    A document is never held in memory. Each record becomes one line; the first line also opens the
-    document and the last one closes it.
+    A document is never held in memory, only a line of `RECORDS_PER_LINE` records. The first line
+    also opens the document and the last one closes it.
     """
-    place = F.col("row_no")
+    line_no = F.floor((F.col("row_no") - 1) / RECORDS_PER_LINE) + 1
+    lines = numbered.groupBy("export_name", line_no.alias("line_no")).agg(
+        F.sort_array(F.collect_list(F.struct("row_no", F.struct(*fields).alias("record"))))
+        .getField("record")
+        .alias("records"),
+        F.max(F.col("row_no") == F.col("group_rows")).alias("is_last"),
+    )
+    opening = f'{{"source":{json.dumps(source)},"records":[\n'
     text = F.concat(
-        F.when(place == 1, f'{{"source":{json.dumps(source)},"records":[\n').otherwise(","),
-        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}),
-        F.when(place == F.col("group_rows"), f"\n{_CLOSING}").otherwise(""),
+        F.when(F.col("line_no") == 1, opening).otherwise(","),
+        F.btrim(F.to_json("records", {"ignoreNullFields": "false"}), F.lit("[]")),
+        F.when(F.col("is_last"), f"\n{_CLOSING}").otherwise(""),
     )
-    return numbered.select("export_name", place.alias("line_no"), text.alias("line_text"))
+    return lines.select("export_name", "line_no", text.alias("line_text"))
 
 
 def export_json_feed(
@@ -106,19 +114,20 @@ def export_json_feed(
     order: Sequence[str],
     source: str,
     path: str,
-    records_per_part: int = RECORDS_PER_PART,
+    lines_per_part: int = LINES_PER_PART,
 ) -> None:
     """Replace `path` with one `{source, records}` document per `export_name`.
 
-    A document of up to `records_per_part` records is a single file. A larger one may be written
-    by several tasks, and is then its part files joined in name order.
+    A document of up to `lines_per_part` lines is a single file. A larger one is written by several
+    tasks, and is its part files joined in name order.
     """
     document = ["export_name"]
     largest = largest_group(records, document)
     numbered = number_rows(records, document, [F.asc_nulls_last(name) for name in order], largest)
     lines = nest_records(numbered, records.drop(*document).columns, source)
-    in_parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / records_per_part))
-    write_in_parts(in_parts, document, largest // records_per_part, path, "static")
+    in_parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
+    last_part = largest // (RECORDS_PER_LINE * lines_per_part)
+    write_in_parts(in_parts, document, last_part, path, "static")
 
 
 def read_json_feed(spark: SparkSession, path: str, record: StructType) -> DataFrame:
@@ -129,13 +138,14 @@ def read_json_feed(spark: SparkSession, path: str, record: StructType) -> DataFr
     text = F.col("value")
     opens = text.endswith("[")
     source = F.get_json_object(F.concat(text, F.lit(_CLOSING)), "$.source")
-    numbered = _number_as_written(lines.where(text != _CLOSING))
     sources = lines.where(opens).select("export_name", source.alias("feed_source"))
-    return enrich(numbered.where(~opens), sources, "export_name", dimension_rows=_MONTHS).select(
-        "export_name",
-        (F.col("row_no") - 1).alias("record_no"),
-        "feed_source",
-        F.inline(F.array(F.from_json(F.ltrim(text, F.lit(",")), record))),
+    numbered = _number_as_written(lines.where(~opens & (text != _CLOSING)))
+    array = F.concat(F.lit("["), F.ltrim(text, F.lit(",")), F.lit("]"))
+    record_no = (F.col("row_no") - 1) * RECORDS_PER_LINE + F.col("pos") + 1
+    return (
+        enrich(numbered, sources, "export_name", dimension_rows=_MONTHS)
+        .select("*", F.posexplode(F.from_json(array, ArrayType(record))))
+        .select("export_name", record_no.alias("record_no"), "feed_source", "col.*")
     )
 
 
@@ -144,8 +154,8 @@ def _export_name(prefix: str, day: str) -> Column:
 
 
 def _number_as_written(rows: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    split = F.struct(F.length(name).alias("digits"), name, "_metadata.file_block_start")
+    task = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1)
+    split = F.struct(task.cast("int").alias("task"), "_metadata.file_block_start")
     return number_slices(rows, ["export_name"], split)
 
 

@@ -17,7 +17,7 @@ from tillhouse.registry import job
 from tillhouse.sources import feeds
 from tillhouse.sources.csv_files import find_headers, scan_csv
 from tillhouse.sources.feeds import DOCUMENT, MASTER_FEEDS, SOURCE_FILE, Feed, all_columns
-from tillhouse.sources.landing import LandingZone, name_matches
+from tillhouse.sources.landing import LandingZone, file_key, name_matches
 from tillhouse.sources.raw_zone import RawZone
 from tillhouse.workspace import run_together, work_folder
 
@@ -32,9 +32,9 @@ def ingest_master(
     _ingest_csv(landing, raw_zone, tuple(master_feeds), {})
 
 
-def ingest_sales(landing: LandingZone, raw_zone: RawZone) -> DataFrame:
-    """Convert sales files to Parquet by year and month. Returns the `file_name`s taken."""
-    return _ingest_csv(landing, raw_zone, (feeds.POS_SALES,), filing_month())
+def ingest_sales(landing: LandingZone, raw_zone: RawZone) -> None:
+    """Convert sales files to Parquet in folders by year and month."""
+    _ingest_csv(landing, raw_zone, (feeds.POS_SALES,), filing_month())
 
 
 def filing_month() -> dict[str, Column]:
@@ -53,16 +53,17 @@ def ingest_documents(landing: LandingZone, raw_zone: RawZone, feed: Feed) -> Non
     judged = evaluate_once(parsed.select("file_name", "text", reason.alias("reason")))
     # In valid JSON a line break can only be white space, so every value is copied as written.
     copies = judged.where("reason IS NULL").select(
-        F.col("file_name").alias("file"), F.trim(F.regexp_replace("text", r"[\r\n]+", " "))
+        file_key("file_name"), F.trim(F.regexp_replace("text", r"[\r\n]+", " "))
     )
     rejections = judged.where("reason IS NOT NULL").withColumn(
         "line_text", F.lit(None).cast("string")
     )
     names = landing.manifest(feed.folder).where(F.col("folder") == feed.folder).select("file_name")
+    files = names.select(file_key("file_name"))
     run_together(
         landing.spark,
         [
-            lambda: raw_zone.replace_files(feed.folder, copies, names.toDF("file"), (), "text"),
+            lambda: raw_zone.replace_files(feed.folder, copies, files, (), "text"),
             lambda: raw_zone.replace_rejections(feed.folder, rejections, names),
         ],
     )
@@ -86,33 +87,29 @@ def _ingest_csv(
     raw_zone: RawZone,
     folder_feeds: tuple[Feed, ...],
     parents: Mapping[str, Column],
-) -> DataFrame:
+) -> None:
     """Ingest feeds that share a folder. `parents` derives the folders above each file."""
     folder = folder_feeds[0].folder
     lines = landing.read_lines(folder)
     headers = find_headers(lines, landing, folder)
     well_named = name_matches("|".join(feed.landed_name for feed in folder_feeds))
-    scan = scan_csv(lines, headers.where(well_named), all_columns(folder_feeds))
-
-    file = F.replace(F.col("file_name"), F.lit(".csv"), F.lit(".parquet")).alias("file")
-    levels = (F.concat(F.lit(f"{name}="), name) for name in parents)
-    rows = (
-        scan.accepted.withColumns({**parents, "file": file})
-        .withColumn(SOURCE_FILE, F.concat_ws("/", F.lit(folder), *levels, "file"))
-        .drop("file_name")
-    )
+    file = F.replace(F.col("file_name"), F.lit(".csv"), F.lit(".parquet"))
+    levels = (F.concat(F.lit(f"{name}="), value) for name, value in parents.items())
+    source = F.concat_ws("/", F.lit(folder), *levels, file)
+    destination = {SOURCE_FILE: source, **parents, "file": file_key(file)}
+    taken = headers.where(well_named).withColumns(destination)
+    scan = scan_csv(lines, taken, all_columns(folder_feeds))
+
     names = headers.where("is_first").select("file_name")
-    taken = names.where(well_named)
     misnamed = names.where(~well_named).withColumn("reason", F.lit(UNEXPECTED_NAME))
-    rejections = union_all([scan.rejected, misnamed])
+    rows, rejections = scan.accepted.drop("file_name"), union_all([scan.rejected, misnamed])
     run_together(
         landing.spark,
         [
-            lambda: raw_zone.replace_files(folder, rows, taken.select(file), tuple(parents)),
+            lambda: raw_zone.replace_files(folder, rows, taken, tuple(parents)),
             lambda: raw_zone.replace_rejections(folder, rejections, names),
         ],
     )
-    return taken
 
 
 def open_zones(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.measures import add_up, row_count, sales_totals
+from tillhouse.functions.measures import add_up, row_count, total, total_units
 from tillhouse.operators.batches import DEFAULT_BATCHES
 from tillhouse.plans.merges.upserts import load_batches
 from tillhouse.plans.staging import current, models
@@ -21,7 +21,12 @@ def monthly_store_sales(sales: DataFrame) -> DataFrame:
     """Rows, products, units and revenue per store and month of current sales."""
     per_product = sales.groupBy(
         "store_id", month_start("sale_date").alias("sale_month"), "product_id"
-    ).agg(*sales_totals())
+    ).agg(
+        row_count(),
+        total_units().alias("units"),
+        total("revenue_eur").alias("revenue_eur"),
+        total("revenue_eur", F.col("is_promo")).alias("promo_revenue_eur"),
+    )
     rows, *amounts = add_up(per_product, "row_count", "units", "revenue_eur", "promo_revenue_eur")
     return per_product.groupBy("store_id", "sale_month").agg(
         rows, F.count("*").alias("product_count"), *amounts

@@ -12,13 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.domain import TRADING_SPAN, WEEKDAY_FACTORS, Span
-from tillhouse.functions.dates import week_start, weekday_factor
+from tillhouse.domain import TRADING_SPAN, Span
 from tillhouse.functions.measures import ratio, total
 from tillhouse.operators.frames import not_null
-from tillhouse.operators.intervals import expand_days
 from tillhouse.operators.joins import enrich
-from tillhouse.plans.models.weekly import FEATURES, fit_effects, staged_panel, with_effects
+from tillhouse.plans.models.weekly import (
+    FEATURES,
+    fit_effects,
+    split_into_weeks,
+    staged_panel,
+    with_effects,
+)
 from tillhouse.plans.pricing.shelf import promotion_ranges
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
@@ -53,7 +57,7 @@ def weekly_promotion_effects(panel: DataFrame, family: Sequence[str] = FAMILY) -
     return enrich(scored, losses, family_week, "left").select(
         "product_id",
         "week_start",
-        (F.col("promo") * F.col("exposure") * sum(WEEKDAY_FACTORS)).alias("promoted_weight"),
+        (F.col("promo") * F.col("exposure")).alias("promoted_weight"),
         gained.alias("extra_units"),
         F.expr("coalesce(pull * (family_loss - loss), 0)").alias("cannibalized_units"),
         sum(dips).alias("pulled_forward_units"),
@@ -65,15 +69,11 @@ def effects_per_promotion(weekly_effects: DataFrame, promoted: DataFrame) -> Dat
 
     A negative loss means that related products or later weeks sold more, not less.
     """
-    runs = (
-        expand_days(not_null(promoted, "promo_id"), ["product_id"], "day")
-        .groupBy("product_id", "promo_id", week_start("day").alias("week_start"))
-        .agg(F.min("day").alias("first_day"), F.sum(weekday_factor("day")).alias("weight"))
-    )
+    runs = split_into_weeks(not_null(promoted, "promo_id"))
     share = ratio(F.col("weight"), F.col("promoted_weight"))
     extra, taken, early = map(F.col, _EFFECTS)
     return (
-        runs.join(weekly_effects, ["product_id", "week_start"])
+        runs.join(weekly_effects.hint("merge"), ["product_id", "week_start"])
         .groupBy("product_id", "promo_id")
         .agg(
             F.min("first_day").alias("first_day"),

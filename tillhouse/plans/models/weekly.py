@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from tillhouse.domain import CATEGORIES, WEEKDAY_FACTORS, Span
 from tillhouse.functions.dates import (
     in_span,
-    is_trading_day,
     summer_curve,
     week_start,
-    weekday_factor,
+    weekday_weight,
     winter_curve,
 )
-from tillhouse.functions.measures import total_units
-from tillhouse.operators.intervals import expand_days
+from tillhouse.functions.measures import ratio, total, total_units
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import enrich
 from tillhouse.operators.least_squares import least_squares
 from tillhouse.plans.pricing.shelf import staged_shelf_prices
@@ -46,26 +45,14 @@ def weekly_panel(sales: DataFrame, products: DataFrame, shelf: DataFrame, span:
     `exposure` is 1 except in a week that the span cuts short. Products outside the known
     categories share the `pool` "other".
     """
-    weight = weekday_factor("day")
-
-    def weekly(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(F.when(value.isNotNull(), weight))
-
-    ranges = shelf.selectExpr(
-        "product_id",
-        "first_day",
-        "last_day",
-        "ln(list_price_eur) AS log_list",
-        "double(on_promo) AS promo",
-        "coalesce(ln(1 - double(discount_pct) / 100), 0) AS log_discount",
-    )
-    plan = (
-        expand_days(ranges, ["product_id"], "day")
-        .where(is_trading_day("day"))
-        .groupBy("product_id", week_start("day").alias("week_start"))
-        .agg(
-            (F.sum(weight) / sum(WEEKDAY_FACTORS)).alias("exposure"),
-            *(weekly(F.col(name)).alias(name) for name in ("log_list", "promo", "log_discount")),
+    planned = split_into_weeks(
+        shelf.selectExpr(
+            "product_id",
+            "first_day",
+            "last_day",
+            "ln(list_price_eur) AS log_list",
+            "double(on_promo) AS promo",
+            "coalesce(ln(1 - double(discount_pct) / 100), 0) AS log_discount",
         )
     )
     sold = (
@@ -73,17 +60,31 @@ def weekly_panel(sales: DataFrame, products: DataFrame, shelf: DataFrame, span:
         .groupBy("product_id", week_start("sale_date").alias("week_start"))
         .agg(total_units().alias("units"))
     )
+
+    def weekly_mean(name: str) -> Column:
+        weight = F.col("weight")
+        return ratio(F.sum(weight * F.col(name)), total(weight, F.isnotnull(name))).alias(name)
+
+    weeks = (
+        union_all([planned, sold])
+        .repartition("product_id")
+        .groupBy("product_id", "week_start")
+        .agg(
+            total("units").alias("units"),
+            F.sum("weight").alias("exposure"),
+            *map(weekly_mean, ("log_list", "promo", "log_discount")),
+        )
+        .where("exposure > 0")
+    )
     usual = F.median("log_list").over(Window.partitionBy("product_id"))
     log_price = F.coalesce(F.col("log_list") - usual, F.lit(0.0)) + F.col("log_discount")
-    category = F.col("category")
+    category, limit = F.col("category"), F.lit(_PRICE_RANGE)
     return (
-        plan.join(sold, ["product_id", "week_start"], "left")
-        .join(products.select("product_id", "category", "brand"), "product_id")
+        enrich(weeks, products.select("product_id", "category", "brand"), "product_id")
         .withColumn("midweek", F.date_add("week_start", 3))
         .withColumns(
             {
-                "units": F.coalesce("units", F.lit(0)),
-                "log_price": F.greatest(F.least(log_price, F.lit(_PRICE_RANGE)), F.lit(-_PRICE_RANGE)),
+                "log_price": F.greatest(F.least(log_price, limit), -limit),
                 "summer": summer_curve("midweek"),
                 "winter": winter_curve("midweek"),
                 "pool": F.when(category.isin(*CATEGORIES), category).otherwise(OTHER_CATEGORY),
@@ -93,6 +94,19 @@ def weekly_panel(sales: DataFrame, products: DataFrame, shelf: DataFrame, span:
     )
 
 
+def split_into_weeks(ranges: DataFrame) -> DataFrame:
+    """Cut ranges at Mondays, adding `week_start` and the piece's `weight` in its week's trade."""
+    mondays = F.sequence(F.unix_date(week_start("first_day")), F.unix_date("last_day"), F.lit(7))
+    first = F.greatest("first_day", "week_start")
+    last = F.least("last_day", F.date_add("week_start", 6))
+    weight = weekday_weight(first, last) / sum(WEEKDAY_FACTORS)
+    return (
+        ranges.withColumn("week_start", F.explode(mondays))
+        .withColumn("week_start", F.date_from_unix_date("week_start"))
+        .withColumns({"first_day": first, "last_day": last, "weight": weight})
+    )
+
+
 def staged_panel(staging: Staging, span: Span) -> DataFrame:
     """The stored `weekly_panel` of the staged tables."""
     sales = staging.sales("product_id", "sale_date", "units_sold")

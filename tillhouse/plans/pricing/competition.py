@@ -13,22 +13,24 @@ from tillhouse.functions.measures import ratio, row_count, total
 from tillhouse.functions.money import PRICE_TYPE, at_least, round_cents
 from tillhouse.operators.frames import not_null, spread
 from tillhouse.operators.intervals import join_on_day, resolve_overlaps
-from tillhouse.operators.joins import enrich
+from tillhouse.operators.joins import enrich, sized_for_join
 from tillhouse.plans.pricing.shelf import list_price_ranges, staged_shelf_prices
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
-from tillhouse.workspace import stash
 
 # A quote stands for this many days, its own included, unless a newer one replaces it.
 QUOTE_LIFETIME_DAYS = 14
 
 
 def benchmark_prices(
-    list_prices: DataFrame, covered: DataFrame, biases: Mapping[str, float] = COMPETITOR_BIASES
+    covered: DataFrame,
+    history: DataFrame,
+    span: Span,
+    biases: Mapping[str, float] = COMPETITOR_BIASES,
 ) -> DataFrame:
     """What each kind of competitor is expected to ask on Mondays for the `covered` products.
 
-    `list_prices` holds list price ranges; promotions play no part.
+    Competitors follow our list price; promotions play no part.
     """
     floor = F.lit(COMPETITOR_PRICE_FLOOR).cast(PRICE_TYPE)
     list_price = F.col("list_price_eur").cast("double")
@@ -40,7 +42,7 @@ def benchmark_prices(
         for competitor, bias in biases.items()
     )
     ranges = (
-        list_prices.join(covered.select("product_id", "ean"), "product_id")
+        list_price_ranges(covered, history, span, carry=["ean"])
         .withColumn("first_day", F.next_day(F.date_sub("first_day", 1), "Monday"))
         .where("first_day <= last_day")
     )
@@ -56,7 +58,7 @@ def benchmark_prices(
 def price_gaps(quotes: DataFrame, products: DataFrame, shelf: DataFrame, span: Span) -> DataFrame:
     """Each usable quote against the shelf price of every product that carries its barcode."""
     matched = enrich(quotes, products.select("ean", "product_id", "category"), "ean")
-    prices = stash(shelf.select("product_id", "first_day", "last_day", "shelf_price_eur"))
+    prices = sized_for_join(shelf.select("product_id", "first_day", "last_day", "shelf_price_eur"))
     ours, theirs = F.col("shelf_price_eur"), F.col("competitor_price_eur")
     return join_on_day(matched, prices, "product_id", "observed_at", span).select(
         "competitor_name",
@@ -115,10 +117,11 @@ def revenue_under_pressure(
         "product_id",
         "left",
     )
+    standing = sized_for_join(lowest_standing_quotes(quotes, span))
     lowest = F.col("lowest_quote_eur")
     undercut = lowest < F.col("unit_price_eur")
     return (
-        join_on_day(barcoded, stash(lowest_standing_quotes(quotes, span)), "ean", "sale_date", span)
+        join_on_day(barcoded, standing, "ean", "sale_date", span)
         .groupBy("product_id", month_start("sale_date").alias("sale_month"))
         .agg(
             row_count(),
@@ -141,9 +144,9 @@ def weekly_benchmark_prices(
 ) -> DataFrame:
     """The weekly price to expect from a discount and a premium competitor for quoted products."""
     staging = Staging.of_folder(spark, data_dir)
-    covered = enrich(staging.current_products(), staging.quotes("ean").distinct(), "ean", "left_semi")
-    list_prices = list_price_ranges(staging.products(), staging.price_history(), span)
-    return benchmark_prices(list_prices, covered)
+    quoted = staging.quotes("ean").distinct()
+    covered = enrich(staging.current_products(), quoted, "ean", "left_semi")
+    return benchmark_prices(covered, staging.price_history(), span)
 
 
 @job

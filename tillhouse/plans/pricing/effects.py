@@ -13,6 +13,7 @@ from tillhouse.operators.intervals import expand_days, join_on_day
 from tillhouse.plans.pricing.shelf import list_price_ranges, promotion_ranges
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
+from tillhouse.workspace import stash
 
 COMPARISON_DAYS = 28
 
@@ -20,44 +21,38 @@ COMPARISON_DAYS = 28
 def uplift_per_promotion(sales: DataFrame, promoted: DataFrame, span: Span) -> DataFrame:
     """Each promotion's units per trading day over those of the promotion-free days before it.
 
-    `promoted` holds promotion ranges. Sales and promotions are laid on one timeline with a row per
-    product and day, so the window over a product sees at most the days of `span`.
+    `promoted` holds promotion ranges. Sales are first added up per product and day. A day then
+    belongs to at most one promotion, and to the baselines of those starting in the next four weeks.
     """
-    timeline = (
-        union_all(
-            [
-                sales.where(in_span("sale_date", span) & is_trading_day("sale_date")),
-                expand_days(promoted, ["product_id"], "sale_date").select("product_id", "sale_date"),
-            ]
-        )
-        .groupBy("product_id", "sale_date")
-        .agg(total_units().alias("units"))
+    promoted = stash(promoted.withColumn("on_promo", F.lit(True)).drop("discount_pct"))
+    during = not_null(promoted, "promo_id").drop("on_promo")
+    start = F.min("first_day")
+    before = during.groupBy("product_id", "promo_id").agg(
+        F.date_sub(start, COMPARISON_DAYS).alias("first_day"),
+        F.date_sub(start, 1).alias("last_day"),
+        F.lit(True).alias("is_baseline"),
     )
-    timeline = join_on_day(timeline, promoted, "product_id", "sale_date", span)
-    on_promo, trading = F.col("discount_pct").isNotNull(), is_trading_day("sale_date")
-    weeks_before = (
-        Window.partitionBy("product_id")
-        .orderBy(F.unix_date("sale_date"))
-        .rangeBetween(-COMPARISON_DAYS, -1)
-    )
-    looking_back = timeline.withColumns(
-        {
-            "regular_units": F.sum(F.when(~on_promo, F.col("units"))).over(weeks_before),
-            "promoted_days": F.count_if(on_promo & trading).over(weeks_before),
-        }
+    # Promoted days are listed even without a sale, so that they can be counted.
+    promoted_days = expand_days(promoted, ["product_id"], "sale_date")
+    trading = is_trading_day("sale_date")
+    days = (
+        union_all([sales.where(in_span("sale_date", span) & trading), promoted_days])
+        .groupBy("product_id", "sale_date")
+        .agg(total_units().alias("units"), F.max("on_promo").isNotNull().alias("on_promo"))
     )
-    first_day = F.min("sale_date")
+    is_own, on_promo = F.isnull("is_baseline"), F.col("on_promo")
+    first_day = F.min(F.when(is_own, F.col("sale_date")))
     baseline_start = F.greatest(F.date_sub(first_day, COMPARISON_DAYS), F.lit(span.start))
-    baseline_days = trading_days(baseline_start, first_day) - F.min_by("promoted_days", "sale_date")
+    free_days = trading_days(baseline_start, first_day) - F.count_if(~is_own & on_promo & trading)
     promotions = (
-        not_null(looking_back, "promo_id")
+        join_on_day(days, union_all([during, before]), "product_id", "sale_date", span, "inner")
         .groupBy("product_id", "promo_id")
         .agg(
             first_day.alias("first_day"),
-            F.count_if(trading).cast("int").alias("promo_days"),
-            baseline_days.cast("int").alias("baseline_days"),
-            total("units").alias("promo_units"),
-            F.coalesce(F.min_by("regular_units", "sale_date"), F.lit(0)).alias("baseline_units"),
+            F.count_if(is_own & trading).cast("int").alias("promo_days"),
+            free_days.cast("int").alias("baseline_days"),
+            total("units", is_own).alias("promo_units"),
+            total("units", ~on_promo).alias("baseline_units"),
         )
     )
     promoted_rate = ratio(F.col("promo_units"), F.col("promo_days"))
@@ -86,7 +81,8 @@ def units_around_changes(sales: DataFrame, changes: DataFrame, span: Span) -> Da
             "first_day": F.date_sub("change_date", COMPARISON_DAYS),
             "last_day": F.date_add("change_date", COMPARISON_DAYS - 1),
         }
-    ).where(in_span("first_day", span) & in_span("last_day", span))
+    )
+    windows = stash(windows.where(in_span("first_day", span) & in_span("last_day", span)))
     daily = (
         sales.where(in_span("sale_date", span))
         .groupBy("product_id", "sale_date")
@@ -94,7 +90,7 @@ def units_around_changes(sales: DataFrame, changes: DataFrame, span: Span) -> Da
     )
     is_after = F.col("sale_date") >= F.col("change_date")
     compared = (
-        join_on_day(daily, windows, "product_id", "sale_date", span, "right")
+        union_all([join_on_day(daily, windows, "product_id", "sale_date", span, "inner"), windows])
         .groupBy(*changes.columns)
         .agg(
             total("units", ~is_after).alias("units_before"),
@@ -107,15 +103,17 @@ def units_around_changes(sales: DataFrame, changes: DataFrame, span: Span) -> Da
     return compared.withColumn("arc_elasticity", units_move / price_move)
 
 
-def fixed_basket_index(sales: DataFrame, products: DataFrame, list_prices: DataFrame) -> DataFrame:
+def fixed_basket_index(
+    sales: DataFrame, products: DataFrame, history: DataFrame, span: Span
+) -> DataFrame:
     """List prices on the first of each month over initial prices, weighted by all units sold."""
     weights = sales.groupBy("product_id").agg(total_units().alias("weight")).where("weight > 0")
-    basket = products.where("initial_list_price_eur > 0 AND category IS NOT NULL").select(
-        "product_id", "category", "initial_list_price_eur"
-    )
+    priced = products.where("initial_list_price_eur > 0 AND category IS NOT NULL")
+    basket = priced.join(weights, "product_id")
     months = F.sequence(month_start("first_day"), "last_day", F.expr("INTERVAL 1 MONTH"))
     monthly_prices = (
-        list_prices.where("list_price_eur > 0")
+        list_price_ranges(basket, history, span, ["category", "initial_list_price_eur", "weight"])
+        .where("list_price_eur > 0")
         .withColumn("index_month", F.explode(months))
         .where("index_month >= first_day")
     )
@@ -123,10 +121,8 @@ def fixed_basket_index(sales: DataFrame, products: DataFrame, list_prices: DataF
     now, initially = (
         F.sum(weight * F.col(price)) for price in ("list_price_eur", "initial_list_price_eur")
     )
-    return (
-        monthly_prices.join(basket.join(weights, "product_id"), "product_id")
-        .groupBy("category", "index_month")
-        .agg(F.count("*").alias("product_count"), (100 * now / initially).alias("price_index"))
+    return monthly_prices.groupBy("category", "index_month").agg(
+        F.count("*").alias("product_count"), (100 * now / initially).alias("price_index")
     )
 
 
@@ -151,6 +147,5 @@ def price_change_impact(spark: SparkSession, data_dir: str, span: Span = TRADING
 def list_price_index(spark: SparkSession, data_dir: str, span: Span = TRADING_SPAN) -> DataFrame:
     """Monthly list price inflation per category. The initial prices are 100."""
     staging = Staging.of_folder(spark, data_dir)
-    list_prices = list_price_ranges(staging.products(), staging.price_history(), span)
     sales = staging.sales("product_id", "units_sold")
-    return fixed_basket_index(sales, staging.current_products(), list_prices)
+    return fixed_basket_index(sales, staging.current_products(), staging.price_history(), span)

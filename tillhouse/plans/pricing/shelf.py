@@ -7,6 +7,8 @@ step of a job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,37 +17,44 @@ from tillhouse.functions.money import shelf_price
 from tillhouse.functions.text import id_rank
 from tillhouse.operators.frames import not_null, union_all
 from tillhouse.operators.intervals import clip_intervals, expand_days, join_on_day, resolve_overlaps
+from tillhouse.operators.joins import sized_for_join
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
-from tillhouse.workspace import stash
 
 PRICE_COLUMNS = ("list_price_eur", "on_promo", "discount_pct", "shelf_price_eur")
 
 _RANGE = ("product_id", "first_day", "last_day")
 
 
-def list_price_ranges(products: DataFrame, history: DataFrame, span: Span) -> DataFrame:
-    """Gapless ranges over `span` for each product, with a null price where no period applies."""
-    claims = union_all([_listings(products, span), _price_claims(history)])
-    ranges = resolve_overlaps(clip_intervals(claims, span), "product_id", span)
-    return ranges.where("listed").select(*_RANGE, "price.list_price_eur")
+def list_price_ranges(
+    products: DataFrame, history: DataFrame, span: Span, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Gapless ranges over `span` for each product, with a null price where no period applies.
+
+    The product columns in `carry` are passed on, which saves joining them back later.
+    """
+    ranges = _resolve_within(span, _listings(products, span, carry), _price_claims(history))
+    return _listed(ranges).select(*_RANGE, "price.list_price_eur", *carry)
 
 
 def promotion_ranges(promotions: DataFrame, span: Span) -> DataFrame:
     """The ranges within `span` in which a product is on promotion, with the one that applies."""
-    ranges = resolve_overlaps(clip_intervals(_promotion_claims(promotions), span), "product_id", span)
+    ranges = _resolve_within(span, _promotion_claims(promotions))
     return ranges.selectExpr(*_RANGE, "promotion.rank.id AS promo_id", "promotion.discount_pct")
 
 
 def shelf_price_ranges(
-    products: DataFrame, history: DataFrame, promotions: DataFrame, span: Span
+    products: DataFrame,
+    history: DataFrame,
+    promotions: DataFrame,
+    span: Span,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Gapless ranges over `span` for each product, with the `PRICE_COLUMNS`."""
-    claims = union_all(
-        [_listings(products, span), _price_claims(history), _promotion_claims(promotions)]
+    """Like `list_price_ranges`, but with all the `PRICE_COLUMNS`."""
+    ranges = _resolve_within(
+        span, _listings(products, span, carry), _price_claims(history), _promotion_claims(promotions)
     )
-    ranges = resolve_overlaps(clip_intervals(claims, span), "product_id", span)
-    return _priced(ranges.where("listed"))
+    return _priced(_listed(ranges)).select(*_RANGE, *PRICE_COLUMNS, *carry)
 
 
 def staged_shelf_prices(staging: Staging, span: Span) -> DataFrame:
@@ -56,12 +65,13 @@ def staged_shelf_prices(staging: Staging, span: Span) -> DataFrame:
 
 
 def price_calendar(history: DataFrame, promotions: DataFrame, span: Span) -> DataFrame:
-    """Ranges with the `PRICE_COLUMNS` for any product and date that has a price or a promotion.
+    """Stored ranges with the `PRICE_COLUMNS` for any product and date that has a price or discount.
 
     Nothing is clipped: `span` only says where most sales lie.
     """
     claims = union_all([_price_claims(history), _promotion_claims(promotions)])
-    return _priced(resolve_overlaps(claims, "product_id", span))
+    ranges = _priced(resolve_overlaps(claims, "product_id", span))
+    return sized_for_join(ranges.select(*_RANGE, *PRICE_COLUMNS))
 
 
 def with_prices(sales: DataFrame, calendar: DataFrame, span: Span) -> DataFrame:
@@ -71,15 +81,24 @@ def with_prices(sales: DataFrame, calendar: DataFrame, span: Span) -> DataFrame:
     )
 
 
-def _listings(products: DataFrame, span: Span) -> DataFrame:
+def _resolve_within(span: Span, *claims: DataFrame) -> DataFrame:
+    return resolve_overlaps(clip_intervals(union_all(claims), span), "product_id", span)
+
+
+def _listings(products: DataFrame, span: Span, carry: Sequence[str]) -> DataFrame:
+    """A claim on the whole span for each product, which fills the gaps between its periods."""
     return not_null(products, "product_id").select(
         "product_id",
         F.lit(span.start).alias("first_day"),
         F.lit(span.end).alias("last_day"),
-        F.lit(True).alias("listed"),
+        F.struct(F.lit(True).alias("is_listed"), *carry).alias("listing"),
     )
 
 
+def _listed(ranges: DataFrame) -> DataFrame:
+    return ranges.select("*", "listing.*").where("is_listed")
+
+
 def _price_claims(history: DataFrame) -> DataFrame:
     """Of the periods that cover a day, the latest start wins, then the latest load."""
     return not_null(history, "product_id", "list_price_eur").selectExpr(
@@ -102,11 +121,12 @@ def _promotion_claims(promotions: DataFrame) -> DataFrame:
 
 
 def _priced(ranges: DataFrame) -> DataFrame:
-    return ranges.select(
-        *_RANGE,
-        "price.list_price_eur",
-        F.isnotnull("promotion").alias("on_promo"),
-        _or_zero("promotion.discount_pct").alias("discount_pct"),
+    return ranges.withColumns(
+        {
+            "list_price_eur": F.col("price.list_price_eur"),
+            "on_promo": F.isnotnull("promotion"),
+            "discount_pct": _or_zero("promotion.discount_pct"),
+        }
     ).withColumn("shelf_price_eur", shelf_price(F.col("list_price_eur"), F.col("discount_pct")))
 
 
@@ -140,6 +160,6 @@ def daily_shelf_price(spark: SparkSession, data_dir: str, span: Span = TRADING_S
 def price_sales(spark: SparkSession, data_dir: str, span: Span = TRADING_SPAN) -> DataFrame:
     """Each sale, exactly once, with the list price, promotion and shelf price of its day."""
     staging = Staging.of_folder(spark, data_dir)
-    calendar = stash(price_calendar(staging.price_history(), staging.promotions(), span))
+    calendar = price_calendar(staging.price_history(), staging.promotions(), span)
     sales = staging.sales("sale_date", "store_id", "product_id", "units_sold", "unit_price_eur")
     return with_prices(sales, calendar, span)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.frames import gather_for_writing
 from tillhouse.sources.feeds import Feed
 
 
@@ -44,7 +45,7 @@ class Namespace:
         self._forget(name)
         path = f"{self.root}/{self.name}/{name}"
         if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
+            rows = gather_for_writing(rows, *partition_by)
         rows.write.saveAsTable(
             self.qualify(name),
             "parquet",

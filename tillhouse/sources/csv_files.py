@@ -57,8 +57,10 @@ def scan_csv(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> Cs
     """Read the files in `headers` by column name, ignoring case and order.
 
     Inside quotes, a backslash escapes a quote or a backslash. An empty field is null, and so is a
-    column that the file lacks. Fields under any other name are kept in `_other_fields`.
+    column that the file lacks. Fields under any other name are kept in `_other_fields`. Any
+    column that the caller has added to `headers` is passed on to the file's accepted rows.
     """
+    added = headers.drop("uri", "file_name", "header", "is_first").columns
     names = BACKSLASH_ESCAPES.split(F.col("header"))
     lower_names = F.transform("names", F.lower)
     positions = F.transform(
@@ -75,7 +77,8 @@ def scan_csv(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> Cs
         .withColumns({"width": F.array_size("names"), "others": others})
         .drop("names")
     )
-    records, rejected = _split_lines(lines, layouts, BACKSLASH_ESCAPES, ["positions", "others"])
+    carry = ["positions", "others", *added]
+    records, rejected = _split_lines(lines, layouts, BACKSLASH_ESCAPES, carry)
     values = [
         f"nullif(get(fields, positions[{index}]), '') AS `{column}`"
         for index, column in enumerate(columns)
@@ -84,7 +87,7 @@ def scan_csv(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> Cs
         "IF(size(others) > 0, transform(others, other -> "
         f"named_struct('name', other.name, 'text', fields[other.at])), NULL) AS {OTHER_FIELDS}"
     )
-    return CsvScan(records.selectExpr("file_name", *values, other_fields), rejected)
+    return CsvScan(records.selectExpr("file_name", *values, other_fields, *added), rejected)
 
 
 def scan_csv_null_tokens(

@@ -71,7 +71,7 @@ class LandingZone:
         part = F.floor((F.col("line_no") - 1) / lines_per_part)
         placed = lines.select(
             F.url_encode("folder").alias("folder"),
-            F.url_encode("file_name").alias("file"),
+            file_key("file_name"),
             F.when(F.col("file_name").endswith(".json"), 0).otherwise(part).alias("part"),
             "line_no",
             "line_text",
@@ -171,6 +171,11 @@ def write_in_parts(
     )
 
 
+def file_key(name: Column | str) -> Column:
+    """The column `file`: a file's name in a form that any file system takes as a folder name."""
+    return F.url_encode(name).alias("file")
+
+
 def decode_partition(value: Column) -> Column:
     """The name behind a partition folder: URL-encoded by us, then escaped again by Spark."""
     return F.url_decode(F.url_decode(value))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.feeds import DOCUMENT, POS_SALES, SOURCE_FILE, Feed, text_schema
 from tillhouse.sources.filesystem import Location
-from tillhouse.sources.landing import decode_partition, relative_path
+from tillhouse.sources.landing import decode_partition, file_key, relative_path
 from tillhouse.sources.tables import empty_table
 from tillhouse.workspace import stash
 
@@ -41,16 +41,16 @@ class RawZone:
         parents: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> None:
-        """Make `rows` the whole content of `files`; both name the file in the column `file`.
+        """Make `rows` the whole content of `files`; both hold the `file_key`.
 
         `parents` are columns of `rows` that become folders above the file's own.
         """
         target = Location(self.spark, f"{self.root}/{folder}")
         earlier = None
         if target.exists():
-            earlier = stash(self._parts(target).join(files, "file", "left_semi"))
+            earlier = stash(self._parts(target).join(files.select("file"), "file", "left_semi"))
         options = {"compression": _COMPRESSION[file_format]}
-        rows.withColumn("file", F.url_encode("file")).write.save(
+        rows.write.save(
             target.path,
             file_format,
             "overwrite",
@@ -71,8 +71,8 @@ class RawZone:
         """Record why lines of `files` were rejected. A whole file's rejection has no line text."""
         self.replace_files(
             f"rejected/{folder}",
-            rejections.select(*_REJECTION_COLUMNS, F.col("file_name").alias("file")),
-            files.select(F.col("file_name").alias("file")),
+            rejections.select(*_REJECTION_COLUMNS, file_key("file_name")),
+            files.select(file_key("file_name")),
         )
 
     def rejections(self, folder: str) -> DataFrame:
@@ -129,7 +129,7 @@ class RawZone:
         return listing.select(
             _uri().alias("uri"),
             F.regexp_replace(_uri(), "/[^/]+$", "").alias("partition"),
-            _owning_file().alias("file"),
+            file_key(_owning_file()),
         )
 
 

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.frames import gather_for_writing
 from tillhouse.sources.filesystem import Location
 
 _PARTITION = "part"
@@ -31,13 +33,15 @@ class _Manifest:
     last_batch: int = -1
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    new_folders: list[str] = field(default_factory=list)
 
 
 class VersionedTable:
     """A table at `path`.
 
-    `partition` maps a row to a coarse, plain label such as its month. Given a `schema`, the table
-    can be read before its first batch.
+    `partition` maps every stored row to a coarse, plain label such as its month. Turn `gather` off
+    if there are too few labels to cause small files. Given a `schema`, the table can be read before
+    its first batch.
     """
 
     def __init__(
@@ -46,10 +50,12 @@ class VersionedTable:
         path: str,
         partition: Column | None = None,
         schema: StructType | None = None,
+        gather: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self._partition = partition
+        self._gather = gather and partition is not None
         self._first_schema = None if schema is None else schema.jsonValue()
 
     def exists(self) -> bool:
@@ -62,21 +68,20 @@ class VersionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the named ones."""
         manifest = self._manifest()
-        if manifest.schema is None:
-            raise FileNotFoundError(f"No batch has been written to {self.path}")
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in manifest.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self.spark.read.load(paths, "parquet", StructType.fromJson(manifest.schema))
+        chosen = manifest.folders if partitions is None else partitions
+        return self._read(manifest, chain(*(manifest.folders.get(name, []) for name in chosen)))
+
+    def read_last_batch(self) -> DataFrame:
+        """The rows that the most recent batch wrote."""
+        manifest = self._manifest()
+        return self._read(manifest, manifest.new_folders)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
         if self._partition is None:
             return {_UNPARTITIONED}
-        return {label for (label,) in rows.select(self._label()).distinct().collect()}
+        labels = rows.select(self._partition.alias("label")).distinct().selectExpr("string(label)")
+        return {label for (label,) in labels.collect()}
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream's batch that is in the table already is skipped."""
@@ -110,25 +115,30 @@ class VersionedTable:
         manifest.version += 1
         manifest.schema = rows.schema.jsonValue()
 
-        batch_folder = f"data/{manifest.version}-{uuid.uuid4().hex}"
-        written = Location(self.spark, f"{self.path}/{batch_folder}")
-        labelled = rows.withColumn(_PARTITION, self._label())
-        if self._partition is not None:
-            labelled = labelled.hint("rebalance", _PARTITION)
-        labelled.write.parquet(written.path, partitionBy=_PARTITION)
-
-        prefix = f"{_PARTITION}="
-        labels = {name[len(prefix) :] for name in written.child_names() if name.startswith(prefix)}
-        for label in labels:
-            earlier = manifest.folders.get(label, []) if keep_earlier else []
-            manifest.folders[label] = [*earlier, f"{batch_folder}/{prefix}{label}"]
+        written = self._write(rows, f"data/{manifest.version}-{uuid.uuid4().hex}")
+        manifest.new_folders = list(written.values())
+        for partition, folder in written.items():
+            earlier = manifest.folders.get(partition, []) if keep_earlier else []
+            manifest.folders[partition] = [*earlier, folder]
         self._manifest_file(manifest.version).publish_text(json.dumps(asdict(manifest)))
-        return labels
-
-    def _label(self) -> Column:
-        if self._partition is None:
-            return F.lit(_UNPARTITIONED)
-        return F.coalesce(self._partition.cast("string"), F.lit("none"))
+        return set(written)
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write rows into a new folder, and return the subfolder of each partition."""
+        label = F.lit(_UNPARTITIONED) if self._partition is None else self._partition
+        labelled = rows.withColumn(_PARTITION, label)
+        if self._gather:
+            labelled = gather_for_writing(labelled, _PARTITION)
+        target = Location(self.spark, f"{self.path}/{folder}")
+        labelled.write.parquet(target.path, partitionBy=_PARTITION)
+        names = (name for name in target.child_names() if name.startswith(f"{_PARTITION}="))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+    def _read(self, manifest: _Manifest, folders: Iterable[str]) -> DataFrame:
+        if manifest.schema is None:
+            raise FileNotFoundError(f"No batch has been written to {self.path}")
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, "parquet", StructType.fromJson(manifest.schema))
 
     def _manifest(self) -> _Manifest:
         names = Location(self.spark, f"{self.path}/manifests").child_names()

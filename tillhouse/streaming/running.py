@@ -29,7 +29,7 @@ def stream_table(
         is_complete = Location(spark, f"{inbox}/_complete")
         if not is_complete.exists():
             table = read_table(spark, data_dir, feed.table)
-            rows_per_file = math.ceil(table.count() / batches)
+            rows_per_file = math.ceil(table.count() / batches / spark.sparkContext.defaultParallelism)
             table.write.save(inbox, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
             is_complete.publish_text("")
     files = len(spark.read.schema(feed.raw_schema).parquet(path).inputFiles())

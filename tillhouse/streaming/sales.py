@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import TRADING_SPAN, Span
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.measures import add_up, row_count, sales_totals
+from tillhouse.functions.measures import add_up, row_count
 from tillhouse.operators.batches import DEFAULT_BATCHES
 from tillhouse.operators.frames import not_null, union_all
 from tillhouse.plans.pricing.shelf import price_calendar, with_prices
@@ -17,7 +17,7 @@ from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.running import for_each_batch, streamed_staging
-from tillhouse.workspace import run_together, stash, work_folder
+from tillhouse.workspace import stash, work_folder
 
 _SALE = ("sale_date", "store_id", "product_id", "units_sold", "unit_price_eur", "is_promo")
 _VERDICTS = ("incomplete", "unknown_store", "unknown_product", "accepted")
@@ -29,10 +29,17 @@ def keep_daily_totals(sales: DataFrame, folder: str) -> VersionedTable:
     keys = ("sale_date", "store_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        increments = stash(not_null(batch, *keys).groupBy(*keys).agg(*sales_totals()))
-        totals.merge(increments, lambda rows: _sum_by(rows, keys), batch_id)
-
-    for_each_batch(sales, folder, apply)
+        totals.merge(batch, lambda rows: _sum_by(rows, keys), batch_id)
+
+    # Each sale as a total of its own, so that one aggregation adds up sales and stored totals.
+    increments = not_null(sales, *keys).selectExpr(
+        *keys,
+        "1L AS row_count",
+        "bigint(units_sold) AS units",
+        "CAST(revenue_eur AS DECIMAL(31, 2)) AS revenue_eur",
+        "CAST(IF(is_promo, revenue_eur, NULL) AS DECIMAL(31, 2)) AS promo_revenue_eur",
+    )
+    for_each_batch(increments, folder, apply)
     return totals
 
 
@@ -107,14 +114,23 @@ def with_verdict(sales: DataFrame, store_ids: DataFrame, product_ids: DataFrame)
 
 
 class LoadChecks:
-    """Accepted sales, quarantined sales with their verdict, and counts per load, in `folder`."""
+    """Accepted sales, quarantined sales with their verdict, and counts per load, in `folder`.
+
+    The first two are the halves of one table, so a batch is written in one pass and one commit.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.accepted = VersionedTable(spark, f"{folder}/accepted")
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
+        outcome = F.when(F.col("verdict") == "accepted", "accepted").otherwise("quarantine")
+        self._sales = VersionedTable(spark, f"{folder}/sales", outcome, gather=False)
         self.counts = VersionedTable(spark, f"{folder}/counts")
 
+    def accepted(self) -> DataFrame:
+        return self._sales.read(["accepted"]).drop("verdict")
+
+    def quarantined(self) -> DataFrame:
+        return self._sales.read(["quarantine"])
+
     def run(self, sales: DataFrame, stores: DataFrame, products: DataFrame) -> None:
         """Check a stream of staged sales against the two masters."""
         store_ids = stash(stores.select("store_id").distinct())
@@ -122,19 +138,10 @@ class LoadChecks:
         per_verdict = [F.count_if(F.col("verdict") == v).alias(f"{v}_rows") for v in _VERDICTS]
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            judged = stash(with_verdict(batch, store_ids, product_ids))
-            passes = F.col("verdict") == "accepted"
-            counts = judged.groupBy(*models.LINEAGE).agg(row_count(), *per_verdict)
-            run_together(
-                batch.sparkSession,
-                [
-                    lambda: self.accepted.append(judged.where(passes).drop("verdict"), batch_id),
-                    lambda: self.quarantine.append(judged.where(~passes), batch_id),
-                    lambda: self.counts.merge(
-                        counts, lambda rows: _sum_by(rows, models.LINEAGE), batch_id
-                    ),
-                ],
-            )
+            self._sales.append(with_verdict(batch, store_ids, product_ids), batch_id)
+            loads = self._sales.read_last_batch().groupBy(*models.LINEAGE)
+            counts = loads.agg(row_count(), *per_verdict)
+            self.counts.merge(counts, lambda rows: _sum_by(rows, models.LINEAGE), batch_id)
 
         for_each_batch(sales, self.folder, apply)
 
@@ -177,7 +184,7 @@ def stream_price_audit(
     """Raise an alert for each streamed sale with a wrong price or a wrong promotion flag."""
     folder = f"{output or work_folder(spark, 'stream')}/price_audit"
     static = Staging.of_folder(spark, data_dir)
-    calendar = stash(price_calendar(static.price_history(), static.promotions(), span))
+    calendar = price_calendar(static.price_history(), static.promotions(), span)
     sales = streamed_staging(spark, data_dir, folder, batches).sales(
         "sale_date", "store_id", "product_id", "unit_price_eur", "is_promo", "source_file"
     )

@@ -46,12 +46,24 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 def stash(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into shared storage and continue from there.
 
-    This cuts lineage, fixes the outcome of steps that are not repeatable, and lets Spark choose
-    between a broadcast and a shuffle join from the result's real size instead of an estimate.
+    This cuts lineage, and lets Spark choose between a broadcast and a shuffle join from the
+    result's real size instead of an estimate.
     """
     return store(frame, f"{work_folder(frame.sparkSession, 'stash')}/rows")
 
 
+def pin(frame: DataFrame) -> DataFrame:
+    """Fix the outcome of a step that is not repeatable, by a checkpoint in shared storage.
+
+    For many rows that are read only once or twice, this is cheaper than `stash`.
+    """
+    context = frame.sparkSession.sparkContext
+    folder = shared_folder(frame.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so small feeds do not wait for large ones."""
     with ThreadPoolExecutor() as pool:
