@@ -16,7 +16,7 @@ from tillhouse.domain import CATEGORIES, TRADING_SPAN
 
 REGULAR_PRODUCTS = [f"P{number}" for number in range(1, 8)]
 REGULAR_STORES = [f"S{number}" for number in range(1, 7)]
-ODD_PRODUCTS = ["p1", " P1", "", "Pä", "P￮", "P🍺", 'P,"1"\\', "P10", None]
+ODD_PRODUCTS = ["p1", " P1", "", "Pä", "P\uffee", "P🍺", 'P,"1"\\', "P10", None]
 ODD_STORES = ["s1", "S1 ", "S\n2", "NULL", None]
 PRODUCTS = [*REGULAR_PRODUCTS, *ODD_PRODUCTS, "unknown"]
 STORES = [*REGULAR_STORES, *ODD_STORES, "unknown"]
@@ -134,12 +134,11 @@ def _sales(random: Random) -> list[tuple]:
                 if random.random() < 0.4 and not silence <= offset < silence + 19:
                     price = pick([2.0, 2.25, 2.5, 2.75])
                     units = math.ceil(random.expovariate(price / 12))
-                    rows.append((str(_day(offset)), store, product, str(units), str(price), pick("01")))
-    rows += [(*row[:3], pick(UNITS), pick(AMOUNTS), pick(FLAGS)) for row in random.sample(rows, 300)]
-    rows += [
-        (_day_text(random, 9), pick(STORES), pick(PRODUCTS), pick(UNITS), pick(AMOUNTS), pick(FLAGS))
-        for _ in range(1200)
-    ]
+                    day = str(_day(offset))
+                    rows.append((day, store, product, str(units), str(price), pick("01")))
+    corrected = [row[:3] for row in random.sample(rows, 300)]
+    odd = [(_day_text(random, 9), pick(STORES), pick(PRODUCTS)) for _ in range(1200)]
+    rows += [(*key, pick(UNITS), pick(AMOUNTS), pick(FLAGS)) for key in corrected + odd]
     return _in_loads(random, rows)
 
 
@@ -231,6 +230,7 @@ def _landing_lines(random: Random) -> list[tuple]:
     ]
     quotes = _quote_documents(random)
     weather = _weather_documents(random)
+    pretty = json.dumps(json.loads(quotes[0]), indent=1)
     long_name = 'a\\"b, ' * 4000
     deliveries = [
         delivery("sales/pos_sales_2024_07.csv", 1, SALES_HEADER, *odd_sales),
@@ -240,7 +240,7 @@ def _landing_lines(random: Random) -> list[tuple]:
         delivery("sales/pos_sales_2024_07_2.csv", 8, SALES_HEADER),
         delivery("sales/pos_sales_2024_08.csv", 1, SALES_HEADER),
         delivery("sales/pos_sales_2024_08.csv", 8, SALES_HEADER, sale),
-        delivery("sales/pos_sales_2024_09.csv", 9, 'STORE_ID,"Sale_Date",x,store_id', "S1,2024,1,S2"),
+        delivery("sales/pos_sales_2024_09.csv", 9, 'STORE_ID,"Sale_Date",x,store_id', "S1,24,1,S2"),
         delivery("sales/pos_sales_2024_10.csv", 1, "", SALES_HEADER, sale),
         delivery("sales/pos_sales_2024_11.csv", 1, '"' + SALES_HEADER, sale),
         delivery("sales/pos_sales_2024_13.csv", 1, SALES_HEADER, sale),
@@ -254,7 +254,7 @@ def _landing_lines(random: Random) -> list[tuple]:
         delivery("master/crates.csv", 1, "product_id", "P1"),
         *(delivery(f"competitor/c {n}ö+.json", 1, text) for n, text in enumerate(quotes[5:-1])),
         delivery("competitor/pretty.json", 1, "{"),
-        delivery("competitor/pretty.json", 2, *json.dumps(json.loads(quotes[0]), indent=1).split("\n")),
+        delivery("competitor/pretty.json", 2, *pretty.splitlines()),
         delivery("competitor/other.JSON", 1, quotes[7]),
         delivery("weather/weather_berlin.json", 1, weather[0]),
         delivery("weather/weather_berlin.json", 2, weather[1], ""),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,25 @@ def sales_files_to_staging(rows: pa.Table, data_dir: str) -> None:
     assert len(rows["loaded_at"].unique()) <= 1
 
 
+def failing_test_rows(rows: pa.Table, data_dir: str) -> None:
+    """Each test must list as many rows as the reports count, and each row must hold a bad value."""
+    reports = [
+        f"SELECT model, column_name, '{kind}' AS kind, bad_value, row_count "
+        f"FROM ({spec_sql(f'check_{kind}')})"
+        for kind in ("unique", "accepted_values", "relationships")
+    ]
+    nulls = spec_sql("check_not_null")
+    reports.append(f"SELECT model, column_name, 'not_null', NULL, null_rows FROM ({nulls})")
+    expected = Counter()
+    reported = run_sql(data_dir, " UNION ALL ".join(reports))
+    for *test, count in map(dict.values, reported.to_pylist()):
+        expected[tuple(test)] += count
+    assert expected == Counter(
+        (model, column, kind, json.loads(record, parse_float=str)[column])
+        for model, column, kind, _, _, record in map(dict.values, rows.to_pylist())
+    )
+
+
 def approx_raw_profile(rows: pa.Table, data_dir: str) -> None:
     exact = " UNION ALL ".join(
         f"""SELECT '{feed.table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
@@ -61,7 +81,8 @@ def approx_raw_profile(rows: pa.Table, data_dir: str) -> None:
 def approx_monthly_reach(rows: pa.Table, data_dir: str) -> None:
     exact = f"""
         SELECT grain, date_trunc(grain, sale_date)::DATE AS period_start, count(*) AS row_count,
-            count(DISTINCT store_id) AS approx_stores, count(DISTINCT product_id) AS approx_products,
+            count(DISTINCT store_id) AS approx_stores,
+            count(DISTINCT product_id) AS approx_products,
             count(DISTINCT (store_id, product_id)) AS approx_pairs
         FROM {SALES}, (VALUES ('month'), ('quarter'), ('year')) AS grains(grain)
         WHERE units_sold > 0 AND sale_date IS NOT NULL AND store_id || product_id IS NOT NULL
@@ -237,6 +258,7 @@ CHECKS = {
     check.__name__: check
     for check in (
         sales_files_to_staging,
+        failing_test_rows,
         approx_raw_profile,
         approx_monthly_reach,
         approx_price_quantiles,

@@ -18,7 +18,7 @@ from tillhouse.plans.ingest.deliveries import archived_deliveries, read_csv_null
 from tillhouse.plans.ingest.files import ingest_documents, ingest_master, ingest_sales
 from tillhouse.plans.ingest.loading import create_raw_table, load_feed, stage_sales_files
 from tillhouse.plans.ingest.redelivery import replace_sales_files
-from tillhouse.plans.ingest.transfer import pending_files
+from tillhouse.plans.ingest.transfer import files_to_copy, pending_files
 from tillhouse.plans.quality.reconcile import CountMismatch, reconcile_counts
 from tillhouse.sources import feeds
 from tillhouse.sources.catalog import Warehouse
@@ -73,7 +73,7 @@ def test_a_large_file_is_landed_in_parts_and_read_as_one(spark, make_data, landi
 def test_a_plain_file_read_in_many_splits_loses_only_its_header(configure, landing, raw_zone):
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     stores = [f"S{number:04d}" for number in range(1000)]
-    drop(landing, f"sales/{JULY}", "﻿" + SALES_HEADER, *map(sale, stores))
+    drop(landing, f"sales/{JULY}", "\ufeff" + SALES_HEADER, *map(sale, stores))
     ingest_sales(landing, raw_zone)
     assert stores_in(raw_zone) == stores
 
@@ -106,7 +106,8 @@ def test_sales_are_filed_by_file_name_and_rejections_are_kept(landing, raw_zone)
     (part,) = Path(raw_zone.root).glob("sales/year=2024/month=08/*/part-*.parquet")
     assert pq.read_metadata(part).row_group(0).column(0).compression == "SNAPPY"
     (row,) = pq.ParquetFile(part).read().to_pylist()
-    assert (row["sale_date"], row["_other_fields"]) == ("2024-07-01", [{"name": "till", "text": "7"}])
+    assert row["sale_date"] == "2024-07-01"
+    assert row["_other_fields"] == [{"name": "till", "text": "7"}]
     assert rows_of(raw_zone.rejections("sales")) == bag(
         (AUGUST, "short", "wrong field count"),
         (AUGUST, '"open', "unclosed quote"),
@@ -192,13 +193,23 @@ def test_null_tokens_are_a_parameter_and_malformed_lines_are_kept(spark, make_da
     assert rows_of(rejected) == bag(("x.csv", "a,b", "wrong field count"))
 
 
+def test_the_manifests_of_two_folders_tell_what_is_left_to_copy(spark, output, landing):
+    sender = LandingZone(spark, f"{output}/sender")
+    for path in ("sales/landed.csv", "sales/new.csv", "sales/notes.txt", "sales/old/deep.csv"):
+        drop(sender, path, "abc")
+    drop(landing, "sales/landed.csv", "another size")
+    pending = files_to_copy(sender.manifest(), landing.manifest())
+    assert rows_of(pending) == bag(("sales/new.csv", 4, "4.0 B"))
+
+
 def test_overwrite_makes_landed_files_pending_and_empty_folders_warn(spark, make_data, caplog):
     listings = [(area, "sales", "a.csv", 1280, at(0)) for area in ("source", "landing")]
     data = make_data(file_listings=listings)
     with caplog.at_level(logging.WARNING):
         assert pending_files(spark, data).count() == 0
     assert [record.args for record in caplog.records] == [("master",), ("competitor",)]
-    assert rows_of(pending_files(spark, data, overwrite=True)) == bag(("sales/a.csv", 1280, "1.2 KB"))
+    everything = pending_files(spark, data, overwrite=True)
+    assert rows_of(everything) == bag(("sales/a.csv", 1280, "1.2 KB"))
 
 
 def test_a_master_export_is_standard_csv_and_a_rerun_replaces_it(spark, make_data, output):
@@ -209,11 +220,19 @@ def test_a_master_export_is_standard_csv_and_a_rerun_replaces_it(spark, make_dat
     assert list(map(tuple, csv.reader(written))) == [feeds.STORES.columns, store]
 
 
+def test_an_export_refuses_to_replace_a_folder_that_no_job_wrote(spark, make_data, landing):
+    drop(landing, f"sales/{JULY}", SALES_HEADER)
+    with pytest.raises(FileExistsError, match="not written by a job"):
+        exports.export_monthly_sales_csv(spark, make_data(), output=landing.root)
+    assert Path(landing.root, "sales", JULY).exists()
+
+
 def test_a_monthly_export_is_in_order_across_its_files(spark, configure, make_data, output):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     earlier = loaded(0, ("2023-01-01", "S1", "P1", "1", "1", "0"))
     exports.export_monthly_sales_csv(spark, make_data(raw_pos_sales=earlier), output)
-    sales = loaded(0, *(("2024-07-01", "S1", "P1", str(n * 37 % 200), "1", "0") for n in range(200)))
+    units = (str(n * 37 % 200) for n in range(200))
+    sales = loaded(0, *(("2024-07-01", "S1", "P1", sold, "1", "0") for sold in units))
     result = exports.export_monthly_sales_csv(spark, make_data(raw_pos_sales=sales), output)
 
     (folder,) = Path(output, "sales").glob("export_name=*")

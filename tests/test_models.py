@@ -27,7 +27,7 @@ def monday(week):
 
 
 def planted_market(kept_beside_promotion=1.0, kept_after_promotion=1.0):
-    """Tables for pairs of related products, and the units that promotions really gained and cost."""
+    """Tables for pairs of related products, and the units that promotions gained and cost."""
     random = Random(8)
     tables = {name: [] for name in ("products", "price_history", "promotions", "pos_sales")}
     truth = {"extra_units": 0.0, "cannibalized_units": 0.0, "pulled_forward_units": 0.0}
@@ -60,19 +60,28 @@ def test_the_held_out_weeks_are_the_last_whole_ones():
     assert held_out_weeks(TRADING_SPAN) == held_out_weeks(expected) == expected
 
 
-def test_the_forecast_follows_planned_prices_and_never_sees_held_out_sales(spark, make_data, output):
+def test_the_forecast_follows_prices_and_never_sees_held_out_sales(spark, make_data, output):
     tables, _ = planted_market()
     columns = ("product_id", "week_start", "forecast_units")
     result = forecast_weekly_units(spark, make_data(**tables), output).orderBy(*columns).collect()
     forecasts = [row.forecast_units for row in result]
     assert forecasts == approx([row.actual_units for row in result], rel=0.1)
-    assert Forecaster.load(spark, f"{output}/forecast").levels.count() == 12
+    assert Forecaster.load(spark, f"{output}/forecast").products.count() == 12
 
     tables["raw_pos_sales"] = [row for row in tables["raw_pos_sales"] if row[0] < "2026-05-04"]
     blind = forecast_weekly_units(spark, make_data(**tables)).orderBy(*columns).collect()
     assert [row.forecast_units for row in blind] == approx(forecasts, rel=1e-12)
 
 
+def test_the_forecast_learns_that_one_product_ignores_its_price(spark, make_data):
+    tables, _ = planted_market()
+    tables["raw_pos_sales"] = [
+        (*row[:3], "5000", *row[4:]) if row[2] == "P0a" else row for row in tables["raw_pos_sales"]
+    ]
+    steady = forecast_weekly_units(spark, make_data(**tables)).where("product_id = 'P0a'")
+    assert [row.forecast_units for row in steady.collect()] == approx([5000] * 8, rel=0.1)
+
+
 def test_price_advice_finds_the_planted_optimum(spark, make_data):
     advice = recommend_list_prices(spark, make_data(**planted_market()[0])).collect()
     optimum = 2.46 * ELASTICITY / (1 + ELASTICITY)
@@ -93,7 +102,10 @@ def test_each_guardrail_can_set_the_price(spark):
         ("10", "5", 0.3, "2", "10.00", "no_elasticity"),
         (None, "5", -2.0, None, None, "no_price"),
     ]
-    rows = [[Decimal(x) if isinstance(x, str) else x for x in case[:5]] + [case[5]] for case in cases]
+    rows = [
+        [*(Decimal(value) if isinstance(value, str) else value for value in numbers), reason]
+        for *numbers, reason in cases
+    ]
     schema = (
         "list_price_eur decimal(10,2), unit_cost_eur decimal(10,2), elasticity double, "
         "competitor_price_eur decimal(10,2), wanted decimal(10,2), why string"

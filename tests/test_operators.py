@@ -60,7 +60,8 @@ def test_each_day_finds_the_greatest_claim_inside_and_outside_the_span(spark):
 
     def greatest(key, when):
         dated = [row for row in ranges if row[0] == key and row[1] and when]
-        return max((claim for _, first, last, claim in dated if first <= when <= last), default=None)
+        covering = [claim for _, first, last, claim in dated if first <= when <= last]
+        return max(covering, default=None)
 
     resolved = resolve_overlaps(frame(spark, RANGES, ranges), "key", SPAN)
     found = join_on_day(frame(spark, "key string, day date", probes), resolved, "key", "day", SPAN)
@@ -70,7 +71,8 @@ def test_each_day_finds_the_greatest_claim_inside_and_outside_the_span(spark):
 def test_overlapping_pairs_are_each_found_once(spark):
     ranges = random_ranges(60)
     pairs = overlapping_pairs(frame(spark, RANGES, ranges), "key", "claim")
-    found = pairs.select(F.least("earlier.claim", "later.claim"), F.greatest("earlier.claim", "later.claim"))
+    claims = ("earlier.claim", "later.claim")
+    found = pairs.select(F.least(*claims), F.greatest(*claims))
     assert Counter(map(tuple, found.collect())) == Counter(
         tuple(sorted((a[3], b[3])))
         for a, b in combinations([row for row in ranges if row[1]], 2)
@@ -114,7 +116,8 @@ def test_the_winner_is_one_whole_row_with_null_lowest(spark):
 @pytest.mark.parametrize("largest", [None, 3000])
 def test_rows_are_numbered_without_gaps_in_a_hot_group(spark, largest):
     random = Random(5)
-    rows = [(random.choice("hhhhhhabc"), random.choice([7, random.randrange(99)])) for _ in range(3000)]
+    pick = random.choice
+    rows = [(pick("hhhhhhabc"), pick([7, random.randrange(99)])) for _ in range(3000)]
     numbered = number_rows(frame(spark, "g string, v int", rows), ["g"], ["v"], largest)
     groups = {name: sorted(value for group, value in rows if group == name) for name in "habc"}
     assert rows_of(numbered) == Counter(
@@ -141,7 +144,8 @@ def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark,
     )
     facts = spark.range(100_000, numPartitions=8).selectExpr("IF(id % 9 > 0, 0, id) AS k", "id")
     dimension = spark.range(1000).groupBy(F.expr("id % 500").alias("k")).count()
-    assert "skew=true" in final_plan(enrich(facts, dimension, "k", dimension_rows=BROADCAST_ROWS + 1))
+    too_many = BROADCAST_ROWS + 1
+    assert "skew=true" in final_plan(enrich(facts, dimension, "k", dimension_rows=too_many))
     assert "BroadcastHashJoin" in final_plan(enrich(facts, dimension, "k", dimension_rows=500))
 
 

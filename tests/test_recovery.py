@@ -68,7 +68,7 @@ def sale(day, units, store="S1"):
         ("incremental_sales_ingest", "taken_files", False),
     ],
 )
-def test_a_job_stopped_in_its_second_batch_resumes(spark, data_dirs, output, name, table, published):
+def test_a_job_stopped_midway_resumes(spark, data_dirs, output, name, table, published):
     job, data = all_jobs()[name], data_dirs["small"]
     with stopped_at(table, 2, published):
         job(spark, data, output)
@@ -105,7 +105,8 @@ def test_sales_loads_may_come_backwards_and_twice(spark, data_dirs, output):
     for batch in (newer, older, newer):
         table.upsert(batch)
     assert_same_table(table.current.read().toArrow(), run_sql(data, spec_sql("upsert_pos_sales")))
-    keyless = f"FROM ({spec_sql('stg_pos_sales')}) WHERE sale_date || store_id || product_id IS NULL"
+    staged = spec_sql("stg_pos_sales")
+    keyless = f"FROM ({staged}) WHERE sale_date || store_id || product_id IS NULL"
     assert_same_table(table.set_aside.read().toArrow(), run_sql(data, keyless))
 
 
@@ -115,7 +116,8 @@ def test_the_mart_rewrites_only_the_months_that_new_loads_touch(spark, make_data
     mart.refresh(stg_pos_sales(spark, make_data(raw_pos_sales=first)))
     before = mart.totals.folders()
 
-    mart.refresh(stg_pos_sales(spark, make_data(raw_pos_sales=first + loaded(1, sale("2024-07-01", 2)))))
+    correction = loaded(1, sale("2024-07-01", 2))
+    mart.refresh(stg_pos_sales(spark, make_data(raw_pos_sales=first + correction)))
     after = mart.totals.folders()
     assert [month for month in after if after[month] != before[month]] == ["2024-07-01"]
     assert rows_of(mart.totals.read(), "units") == bag((2,), (7,))
@@ -140,7 +142,8 @@ def test_a_stream_over_a_folder_takes_up_files_added_later(spark, tmp_path, outp
     folder = tmp_path / "raw_pos_sales.parquet"
     totals = []
     for number, units in enumerate([5, 2]):
-        write_table(folder / f"{number}.parquet", "raw_pos_sales", loaded(0, sale("2000-01-01", units)))
+        late = loaded(0, sale("2000-01-01", units))
+        write_table(folder / f"{number}.parquet", "raw_pos_sales", late)
         totals.append(stream_daily_revenue(spark, str(tmp_path), output).first().units)
     assert totals == [5, 7]
 

@@ -20,7 +20,8 @@ def cluster_session(settings):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({SHARED_FOLDER_SETTING: "hdfs:///work/"})) == "hdfs:///work"
+    configured = cluster_session({SHARED_FOLDER_SETTING: "hdfs:///work/"})
+    assert shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster_session({}))
 

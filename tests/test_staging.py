@@ -42,7 +42,7 @@ def plan_of(result):
 
 
 @EACH_MODEL
-def test_strict_mode_passes_readable_and_missing_values_and_fails_on_others(spark, make_data, model):
+def test_strict_mode_fails_on_unreadable_values_but_not_on_missing_ones(spark, make_data, model):
     table, job = model.feed.table, all_jobs()[model.name]
     row = CLEAN_ROWS[table]
     fine = make_data(**{table: loaded(0, row, [None] * len(row))})
@@ -63,7 +63,8 @@ def test_strict_mode_fails_on_a_document_that_is_cut_off(spark, make_data, table
 
 
 def test_a_quoted_price_keeps_all_its_digits_and_a_repeated_key_loses_no_document(spark, make_data):
-    document = '{"x": 1, "x": 2, "records": [{"price": 2.67499999999999999999}, {"price": 2675e-3}]}'
+    records = '[{"price": 2.67499999999999999999}, {"price": 2675e-3}]'
+    document = f'{{"x": 1, "x": 2, "records": {records}}}'
     quotes = stg_competitor_prices(spark, make_data(raw_competitor_prices=loaded(0, [document])))
     assert rows_of(quotes, "competitor_price_eur") == bag((Decimal("2.67"),), (Decimal("2.68"),))
 

@@ -2,88 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-_END_MARK = "end of document"
-_STRICT_JSON = (
+_STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'misshapen')"
 )
 
 
-def parse_steps(text: str, keep: list[str], strict: bool = False) -> list[list[str]]:
-    """Two projections that parse the column `text` into the variant `document`, beside `keep`.
-
-    Invalid JSON gives null, or an error if strict. Spark's parser stops after the first value, so
-    the text is parsed with a mark behind it: the mark is in second place only if nothing else
-    followed the document.
-    """
-    framed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')) AS framed"""
-    is_whole = f"{text_at('framed', '$[1]')} = '{_END_MARK}'"
-    document = _document(is_whole, "variant_get(framed, '$[0]')", strict)
-    return [[framed, f"{text} IS NOT NULL AS present", *keep], [document, *keep]]
-
+def parse_steps(
+    text: str, fields: Sequence[str], keep: Sequence[str], strict: bool = False
+) -> list[list[str]]:
+    """Projections from the column `text` to `is_valid` and a struct `document`, beside `keep`.
 
-def read_steps(text: str, fields: str, keep: list[str], strict: bool = False) -> list[list[str]]:
-    """Like `parse_steps`, but `document` is a struct of the declared `fields`.
+    `fields` declares the top-level keys to read, as `name: type`. Invalid JSON gives a null
+    document, or an error if strict.
 
     A document of the declared shape is read in one go, which is twice as fast as going through a
     variant. Any other is parsed again as a variant, so that only its misshapen parts become null.
+    Spark's parsers stop after the first value, so the text is parsed with a mark behind it: the
+    mark comes second only if nothing else followed the document.
     """
-    values = f"array<struct<{fields}, is_mark: boolean>>"
-    framed = f"""concat('{{"values":[', {text}, ',{{"is_mark":true}}]}}') AS framed"""
-    shaped = f"from_json(framed, 'values {values}, misshapen string', {_STRICT_JSON}) AS shaped"
+    values = f"array<struct<{', '.join([*fields, 'is_mark: boolean'])}>>"
+    framed = f"""concat('{{"values":[', {text}, ',{{"is_mark":true}}]}}')"""
+    shaped = f"from_json(framed, 'values {values}, misshapen string', {_STANDARD_JSON})"
     lenient = f"try_variant_get(try_parse_json(framed), '$.values', '{values}')"
-    either = f"IF(shaped.misshapen IS NULL, shaped.values, {lenient}) AS parsed"
+    is_valid = "get(parsed, 1).is_mark IS TRUE"
+    failure = "IF(is_present, raise_error('Unreadable JSON document'), NULL)"
+    otherwise = failure if strict else "NULL"
     return [
-        [framed, f"{text} IS NOT NULL AS present", *keep],
-        [shaped, "*"],
-        [either, "present", *keep],
-        [_document("get(parsed, 1).is_mark", "parsed[0]", strict), *keep],
+        [f"{framed} AS framed", f"{text} IS NOT NULL AS is_present", *keep],
+        [f"{shaped} AS shaped", "*"],
+        [f"IF(shaped.misshapen IS NULL, shaped.values, {lenient}) AS parsed", "is_present", *keep],
+        [f"{is_valid} AS is_valid", f"IF({is_valid}, parsed[0], {otherwise}) AS document", *keep],
     ]
 
 
-def _document(is_whole: str, value: str, strict: bool) -> str:
-    otherwise = "WHEN present THEN raise_error('Unreadable JSON document') " if strict else ""
-    return f"CASE WHEN {is_whole} THEN {value} {otherwise}END AS document"
+def as_text(variant: str) -> str:
+    """A JSON string unquoted, a number with all its digits, anything else as JSON text."""
+    return f"try_variant_get({variant}, '$', 'string')"
 
 
-def text_at(variant: str, path: str) -> str:
-    """The value at `path`: a string unquoted, anything else as JSON text, null if absent."""
-    return f"try_variant_get({variant}, '{path}', 'string')"
+def as_string(variant: str) -> str:
+    """A JSON string unquoted; null for any other value."""
+    return f"IF(schema_of_variant({variant}) = 'STRING', {as_text(variant)}, NULL)"
 
 
-def string_at(variant: str, path: str) -> str:
-    """The value at `path` if it is a JSON string, else null."""
-    kind = f"schema_of_variant(variant_get({variant}, '{path}'))"
-    return f"CASE WHEN {kind} = 'STRING' THEN {text_at(variant, path)} END"
-
-
-def array_at(variant: str, path: str, element: str = "variant") -> str:
-    """The array at `path`; null if there is none."""
-    return f"try_variant_get({variant}, '{path}', 'array<{element}>')"
+def as_array(variant: str) -> str:
+    """The elements of a JSON array; null for any other value."""
+    return f"try_variant_get({variant}, '$', 'array<variant>')"
 
 
 def flatten_records(records: str) -> str:
     """A generator with one row per element of an array of structs, and none without elements.
 
-    Given a bare column, Catalyst would add a filter for empty arrays that parses the document again.
+    For a bare column, Catalyst would add a filter on empty arrays that parses the document again.
     """
     return f"inline(coalesce({records}, array()))"
 
 
-def flatten_parallel_arrays(
-    variant: str, paths: Mapping[str, str], keep: list[str]
-) -> list[list[str]]:
-    """Projections that turn arrays running side by side into one text column each.
+def flatten_parallel_arrays(parent: str, leader: str, others: Sequence[str]) -> str:
+    """A generator over the arrays of a struct that run side by side, with a column for each.
 
-    The first array of `paths` sets the number of rows. A shorter array gives nulls, and the
-    surplus of a longer one is ignored.
+    The `leader` sets the number of rows. A shorter array gives nulls, and the surplus of a longer
+    one is ignored.
     """
-    leader = next(iter(paths))
-    arrays = [
-        f"coalesce({array_at(variant, path, 'string')}, array()) AS {name}"
-        for name, path in paths.items()
-    ]
-    rows = f"inline(slice(arrays_zip({', '.join(paths)}), 1, size({leader})))"
-    return [[*arrays, *keep], [rows, *keep]]
+    names = [leader, *others]
+    arrays = [f"coalesce({parent}.{name}, array())" for name in names]
+    rows = f"slice(arrays_zip({', '.join(arrays)}), 1, size({arrays[0]}))"
+    return f"inline({rows}) AS ({', '.join(names)})"

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_STEPS = 512
+BLOCK_STEPS = 1024
 
 
 def compound_with_floor(

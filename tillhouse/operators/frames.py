@@ -44,7 +44,8 @@ def evaluate_once(frame: DataFrame) -> DataFrame:
 
     Catalyst pushes a filter below a projection by copying the projected expression into it. For a
     column parsed from text this gains nothing, as the filter cannot reach the file, and it parses
-    every value two or three times. A one-row generator stops that without a shuffle.
+    every value two or three times. A one-row generator stops that without a shuffle. It also hides
+    how the rows are partitioned, so the next join or grouping distributes them afresh.
     """
     return frame.selectExpr("inline(array(struct(*)))")
 

@@ -46,7 +46,9 @@ def k_means(
     )
 
 
-def _add_seeds(located: DataFrame, identity: str, centres: list[Centre], count: int) -> list[Centre]:
+def _add_seeds(
+    located: DataFrame, identity: str, centres: list[Centre], count: int
+) -> list[Centre]:
     """Top up the centres as k-means++ does, drawing by a hash of the point instead of by chance."""
     while len(centres) < count:
         weight = F.array_min(_distances(centres)) if centres else F.lit(1.0)

@@ -53,7 +53,8 @@ def sort_across_partitions(rows: DataFrame, order: Sequence[Column | str]) -> Da
 
     A row's input partition is the last range key, so that even a mass of equal rows is split.
     """
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = marked.repartitionByRange(*order, "_origin")
     return ranges.drop("_origin").sortWithinPartitions(*order)
 
 

@@ -27,9 +27,10 @@ from tillhouse.operators.ranking import (
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.feeds import MASTER_FEEDS, Feed
+from tillhouse.sources.filesystem import Location
 from tillhouse.sources.landing import write_in_parts
 from tillhouse.sources.tables import read_table
-from tillhouse.workspace import run_together, stash, work_folder
+from tillhouse.workspace import job_folder, run_together, stash, work_folder
 
 RECORDS_PER_LINE = 1000
 LINES_PER_PART = 1000
@@ -51,7 +52,7 @@ _MONTHS = 9999 * 12
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the export at `path`. Every part file starts with the header."""
     rows.write.save(
-        path,
+        Location(rows.sparkSession, path).claim(),
         "csv",
         "overwrite",
         partition_by,
@@ -127,7 +128,8 @@ def export_json_feed(
     lines = nest_records(numbered, records.drop(*document).columns, source)
     in_parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
     last_part = largest // (RECORDS_PER_LINE * lines_per_part)
-    write_in_parts(in_parts, document, last_part, path, "static")
+    target = Location(records.sparkSession, path).claim()
+    write_in_parts(in_parts, document, last_part, target, "static")
 
 
 def read_json_feed(spark: SparkSession, path: str, record: StructType) -> DataFrame:
@@ -193,7 +195,7 @@ def export_monthly_sales_csv(
         "unit_price_eur AS unit_price",
         "int(is_promo) AS promo_flag",
     )
-    path = f"{output or work_folder(spark, 'export')}/sales"
+    path = job_folder(spark, output, "sales")
     return export_monthly_csv(rows, "sale_date", rows.columns[1:], "pos_sales", path)
 
 
@@ -208,7 +210,7 @@ def export_competitor_feed(
     # The quotes are counted before they are sorted, and their documents should be parsed only once.
     dated = stash(not_null(quotes, "observed_at"))
     records = dated.toDF("competitor", "ean", "price", "observed_at")
-    path = f"{output or work_folder(spark, 'export')}/competitor"
+    path = job_folder(spark, output, "competitor")
     export_json_feed(
         records.withColumn("export_name", _export_name("competitor_prices", "observed_at")),
         ["competitor", "observed_at", "ean", "price"],

@@ -46,9 +46,9 @@ def filing_month() -> dict[str, Column]:
 def ingest_documents(landing: LandingZone, raw_zone: RawZone, feed: Feed) -> None:
     """Copy a feed's valid JSON documents under their names, each onto a single line."""
     landed = landing.read_documents(feed.folder)
-    parsed = project(landed, documents.parse_steps("text", ["file_name", "text"]))
+    parsed = project(landed, documents.parse_steps("text", fields=[], keep=landed.columns))
     reason = F.when(~name_matches(feed.landed_name), UNEXPECTED_NAME).when(
-        F.col("document").isNull(), INVALID_JSON
+        ~F.col("is_valid"), INVALID_JSON
     )
     judged = evaluate_once(parsed.select("file_name", "text", reason.alias("reason")))
     # In valid JSON a line break can only be white space, so every value is copied as written.
@@ -153,11 +153,12 @@ def ingest_competitor_files(
     feed = feeds.COMPETITOR_PRICES
     landing, raw_zone = open_zones(spark, data_dir, output, feed.folder)
     ingest_documents(landing, raw_zone, feed)
-    copied = _parsed_copies(raw_zone, feed).selectExpr(
+    fields = ["source: variant", "records: array<struct<ean: string>>"]
+    copied = _parsed_copies(raw_zone, feed, fields).selectExpr(
         f"{SOURCE_FILE} AS source_file",
         "true AS copied",
-        f"{documents.string_at('document', '$.source')} AS feed_source",
-        f"bigint(array_size({documents.array_at('document', '$.records')})) AS record_count",
+        f"{documents.as_string('document.source')} AS feed_source",
+        "bigint(array_size(document.records)) AS record_count",
     )
     invalid = (
         raw_zone.rejections(feed.folder)
@@ -172,11 +173,10 @@ def ingest_weather_file(spark: SparkSession, data_dir: str, output: str | None =
     """Copy the landed weather document to the raw zone and report the daily series it holds."""
     landing, raw_zone = open_zones(spark, data_dir, output, feeds.WEATHER.folder)
     ingest_documents(landing, raw_zone, feeds.WEATHER)
-    daily = F.try_variant_get("document", "$.daily", "map<string, variant>")
     return (
-        _parsed_copies(raw_zone, feeds.WEATHER)
-        .select(F.explode(daily).alias("series", "content"), SOURCE_FILE)
-        .withColumn("values", F.expr(documents.array_at("content", "$")))
+        _parsed_copies(raw_zone, feeds.WEATHER, ["daily: map<string, variant>"])
+        .select(F.explode_outer("document.daily").alias("series", "content"), SOURCE_FILE)
+        .withColumn("values", F.expr(documents.as_array("content")))
         .where("values IS NOT NULL")
         .selectExpr(
             "series",
@@ -187,5 +187,16 @@ def ingest_weather_file(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def _parsed_copies(raw_zone: RawZone, feed: Feed) -> DataFrame:
-    return project(raw_zone.read(feed), documents.parse_steps(DOCUMENT, [SOURCE_FILE]))
+@job
+def ingest_rejections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every landed file and line that ingestion turns away, with the reason, to tell its sender."""
+    landing, raw_zone = open_zones(spark, data_dir, output)
+    ingest_all(landing, raw_zone)
+    return union_all(
+        raw_zone.rejections(folder).select(F.lit(folder).alias("folder"), "*")
+        for folder in dict.fromkeys(feed.folder for feed in feeds.FEEDS)
+    )
+
+
+def _parsed_copies(raw_zone: RawZone, feed: Feed, fields: Sequence[str]) -> DataFrame:
+    return project(raw_zone.read(feed), documents.parse_steps(DOCUMENT, fields, [SOURCE_FILE]))

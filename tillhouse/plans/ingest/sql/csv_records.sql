@@ -1,19 +1,5 @@
 -- The well-formed CSV lines of every delivery, as fields beside their header's lower-case names.
-WITH split AS (
-    SELECT
-        *,
-        arrived_at = min(arrived_at) OVER (PARTITION BY folder, file_name) AS is_earliest,
-        arrived_at = max(arrived_at) OVER (PARTITION BY folder, file_name) AS is_latest,
-        CASE WHEN regexp_full_match(line_text || ',', '(("([^"\\]|\\.)*"|[^",][^,]*|),)+')
-            THEN list_transform(
-                regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^",][^,]*|),', 1),
-                lambda field: CASE WHEN field LIKE '"%'
-                    THEN regexp_replace(field[2:-2], '\\(["\\])', '\1', 'g') ELSE field END
-            )
-        END AS fields
-    FROM landing_lines
-    WHERE folder IN ('master', 'sales')
-)
+WITH split AS {{csv_lines}}
 SELECT
     folder, file_name, line.is_earliest, line.is_latest, line.fields,
     list_transform(header.fields, lambda name: lower(name)) AS names

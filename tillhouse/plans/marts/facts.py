@@ -58,7 +58,7 @@ def by_day_and_category(sales: DataFrame, products: DataFrame, span: Span) -> Gr
 def sales_with_weather(
     sales: DataFrame, products: DataFrame, weather: DataFrame, span: Span
 ) -> DataFrame:
-    """Units and revenue per day and category, with the readings of the day's current weather row."""
+    """Units and revenue per day and category, beside the day's one row of `weather`."""
     daily = by_day_and_category(sales, products, span).agg(
         total_units().alias("units"), total("revenue_eur").alias("revenue_eur")
     )
@@ -81,7 +81,9 @@ def _publish_current(warehouse: Warehouse, data_dir: str, *rules: CurrentRows) -
 def sales_margin_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the table `marts.sales_margin`: one row per day, store and product, with its margin."""
     warehouse = Warehouse(spark, output or work_folder(spark, "warehouse"))
-    inputs = _publish_current(warehouse, data_dir, current.POS_SALES, current.PRODUCTS, current.STORES)
+    inputs = _publish_current(
+        warehouse, data_dir, current.POS_SALES, current.PRODUCTS, current.STORES
+    )
     mart = sales_with_margin(*inputs).withColumn("sale_month", month_start("sale_date"))
     warehouse.marts.create().publish_table("sales_margin", mart, ["sale_month"])
     return warehouse.marts.read("sales_margin").drop("sale_month")

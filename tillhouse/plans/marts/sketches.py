@@ -11,7 +11,7 @@ from tillhouse.operators.frames import not_null
 from tillhouse.operators.joins import enrich
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
-from tillhouse.workspace import store, work_folder
+from tillhouse.workspace import job_folder, store
 
 _COUNTED = {
     "stores": ("store_id",),
@@ -58,14 +58,16 @@ def price_spread(sales: DataFrame, products: DataFrame) -> DataFrame:
         .agg(
             row_count(),
             F.min("unit_price_eur").alias("min_price_eur"),
-            *(quantiles[i].alias(f"p{percentile}_eur") for i, percentile in enumerate(_PERCENTILES)),
+            *(quantiles[i].alias(f"p{level}_eur") for i, level in enumerate(_PERCENTILES)),
             F.max("unit_price_eur").alias("max_price_eur"),
         )
     )
 
 
 @job
-def approx_monthly_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_monthly_reach(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How many stores, products and pairs of both sold per month, quarter and year, estimated.
 
     The monthly sketches are stored in `output/monthly_reach`; all figures come from those alone.
@@ -73,7 +75,7 @@ def approx_monthly_reach(spark: SparkSession, data_dir: str, output: str | None
     sales = Staging.of_folder(spark, data_dir).sales(
         "sale_date", "store_id", "product_id", "units_sold"
     )
-    path = f"{output or work_folder(spark, 'reach')}/monthly_reach"
+    path = job_folder(spark, output, "monthly_reach")
     return reach_per_period(store(monthly_sketches(sales), path))
 
 

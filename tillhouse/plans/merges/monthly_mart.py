@@ -12,7 +12,7 @@ from tillhouse.plans.merges.upserts import load_batches
 from tillhouse.plans.staging import current, models
 from tillhouse.registry import job
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.workspace import stash, work_folder
+from tillhouse.workspace import job_folder, stash
 
 _LOAD = list(models.LINEAGE)
 
@@ -61,7 +61,7 @@ def refresh_monthly_mart(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Bring the monthly store sales mart up to date with the loads that it has not seen yet."""
-    mart = MonthlyMart(spark, f"{output or work_folder(spark, 'mart')}/monthly_store_sales")
+    mart = MonthlyMart(spark, job_folder(spark, output, "monthly_store_sales"))
     for batch in load_batches(spark, data_dir, models.POS_SALES, batches):
         mart.refresh(batch)
     return mart.totals.read()

@@ -14,7 +14,7 @@ from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.workspace import work_folder
+from tillhouse.workspace import job_folder
 
 
 class PriceHistory:
@@ -66,8 +66,9 @@ def merge_price_history(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Merge price change requests, in order of arrival, into the list price history."""
-    history = PriceHistory(spark, f"{output or work_folder(spark, 'history')}/price_history")
+    history = PriceHistory(spark, job_folder(spark, output, "price_history"))
     history.merge_history(Staging.of_folder(spark, data_dir).price_history())
-    for batch in split_by_time(read_table(spark, data_dir, "price_changes"), "received_at", batches):
+    changes = read_table(spark, data_dir, "price_changes")
+    for batch in split_by_time(changes, "received_at", batches):
         history.merge_changes(batch)
     return history.periods()

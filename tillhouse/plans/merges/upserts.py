@@ -14,7 +14,7 @@ from tillhouse.plans.staging.current import CurrentRows
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.workspace import run_together, work_folder
+from tillhouse.workspace import job_folder, run_together
 
 
 class SalesTable:
@@ -52,7 +52,7 @@ def load_batches(
 def _upsert_master(
     spark: SparkSession, data_dir: str, rule: CurrentRows, output: str | None, batches: int
 ) -> DataFrame:
-    table = VersionedTable(spark, f"{output or work_folder(spark, 'upsert')}/{rule.model.feed.name}")
+    table = VersionedTable(spark, job_folder(spark, output, rule.model.feed.name))
     for batch in load_batches(spark, data_dir, rule.model, batches):
         table.merge(batch, rule.apply)
     return table.read()
@@ -78,8 +78,8 @@ def upsert_stores(
 def upsert_pos_sales(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Merge sales loads, with late rows and corrections, into one row per day, store and product."""
-    table = SalesTable(spark, f"{output or work_folder(spark, 'upsert')}/pos_sales")
+    """Merge sales loads, late rows and corrections into one row per day, store and product."""
+    table = SalesTable(spark, job_folder(spark, output, "pos_sales"))
     for batch in load_batches(spark, data_dir, models.POS_SALES, batches):
         table.upsert(batch)
     return table.current.read()

@@ -31,12 +31,13 @@ from tillhouse.workspace import stash
 # Products are related if they agree in these attributes.
 FAMILY = ("category", "brand")
 
-_ECHOES = {f"promo_{weeks}_weeks_ago": weeks for weeks in (1, 2)}
+_ECHO_WEEKS = (1, 2)
+_ECHOES = {f"promo_{weeks}_weeks_ago": weeks for weeks in _ECHO_WEEKS}
 _EFFECTS = ("extra_units", "cannibalized_units", "pulled_forward_units")
 
 
 def weekly_promotion_effects(panel: DataFrame, family: Sequence[str] = FAMILY) -> DataFrame:
-    """Per product and week: the units that promotions gained, and those lost elsewhere and afterwards.
+    """Per product and week: the units that promotions gained, and those lost elsewhere and later.
 
     A promoted product pulls on its relatives with its share of the family's usual volume. Products
     meet only through totals per family and week, never in pairs.
@@ -90,14 +91,14 @@ def effects_per_promotion(weekly_effects: DataFrame, promoted: DataFrame) -> Dat
 
 
 def _with_pressure(panel: DataFrame, family_week: list[str]) -> DataFrame:
-    """Add a product's `pull`, the `pressure` of its relatives' pulls, and its neighbouring weeks."""
+    """Add a product's `pull`, the `pressure` of its relatives' pulls, and its adjacent weeks."""
     product = Window.partitionBy("product_id")
     in_order = product.orderBy("week_start")
     weeks = panel.withColumns(
         {
             "volume": F.median("units").over(product),
             **{echo: F.lag("promo", n, 0.0).over(in_order) for echo, n in _ECHOES.items()},
-            **{f"units_in_{n}_weeks": F.lead("units", n, 0).over(in_order) for n in _ECHOES.values()},
+            **{f"units_in_{n}_weeks": F.lead("units", n, 0).over(in_order) for n in _ECHO_WEEKS},
         }
     ).withColumn("promoted_volume", F.expr("volume * promo"))
     families = weeks.groupBy(*family_week).agg(

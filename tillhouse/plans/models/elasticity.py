@@ -16,7 +16,7 @@ from tillhouse.plans.marts.facts import in_known_categories
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.tables import literal_table
-from tillhouse.workspace import stash, store, work_folder
+from tillhouse.workspace import job_folder, stash, store
 
 _PRICED_SALE = ("product_id", "units_sold", "unit_price_eur", "is_promo")
 _NEGLIGIBLE = 1e-9
@@ -126,5 +126,5 @@ def fit_poisson_demand(spark: SparkSession, data_dir: str, output: str | None =
     staging = Staging.of_folder(spark, data_dir)
     sales = staging.sales("sale_date", "store_id", *_PRICED_SALE)
     observations = price_observations(sales, staging.current_products())
-    path = f"{output or work_folder(spark, 'model')}/poisson_demand"
+    path = job_folder(spark, output, "poisson_demand")
     return store(poisson_demand(observations, staging.current_stores()), path)

@@ -5,55 +5,69 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import TRADING_SPAN, Span
 from tillhouse.functions.measures import total
-from tillhouse.plans.models.weekly import fit_effects, log_response, staged_panel, with_effects
+from tillhouse.operators.least_squares import least_squares
+from tillhouse.plans.models.weekly import (
+    fit_effects,
+    log_response,
+    selling_weeks,
+    staged_panel,
+    with_effects,
+)
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
-from tillhouse.workspace import store, work_folder
+from tillhouse.workspace import job_folder, store
 
 HORIZON_WEEKS = 8
 
 # A product's level is the median of this many recent weeks, so one freak week does not move it.
 _LEVEL_WEEKS = 26
 
+# The parts of its category's response that a product may follow more or less strongly.
+_RESPONSES = {"price": ["log_price"], "display": ["promo"], "season": ["summer", "winter"]}
+_SHRINKAGE = 0.3
+_MAX_SENSITIVITY = 2.0
+
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A trained model: `effects` per category and a `level` per product."""
+    """A trained model: effects per category, and each product's level and sensitivities."""
 
     effects: DataFrame
-    levels: DataFrame
+    products: DataFrame
 
     @classmethod
     def train(cls, panel: DataFrame, cutoff: date, folder: str) -> Forecaster:
         """Learn from the weeks before the Monday `cutoff`, and store the model in `folder`."""
-        training = panel.where(F.col("week_start") < cutoff)
-        effects = store(fit_effects(training), f"{folder}/effects")
         week = F.col("week_start")
-        launched = F.min(F.when(F.col("units") > 0, week)).over(Window.partitionBy("product_id"))
-        levels = (
-            with_effects(training, effects)
-            .withColumn("launched", launched)
-            .where((week >= F.col("launched")) & (week >= cutoff - timedelta(weeks=_LEVEL_WEEKS)))
-            .groupBy("product_id")
+        training = panel.where(week < cutoff)
+        effects = store(fit_effects(training), f"{folder}/effects")
+        weeks = with_effects(training, effects)
+        launches = selling_weeks(training).groupBy("product_id").agg(F.min(week).alias("launched"))
+        sensitivities = _sensitivities(weeks)
+        products = (
+            weeks.where(week >= cutoff - timedelta(weeks=_LEVEL_WEEKS))
+            .join(sensitivities.join(launches, "product_id"), "product_id")
+            .where(week >= F.col("launched"))
+            .groupBy(*sensitivities.columns)
             .agg(
                 F.median(F.col("units") / _response()).alias("level"),
                 total("units", week == cutoff - timedelta(weeks=1)).alias("last_week_units"),
             )
         )
-        return cls(effects, store(levels, f"{folder}/levels"))
+        return cls(effects, store(products, f"{folder}/products"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forecaster:
-        return cls(spark.read.parquet(f"{folder}/effects"), spark.read.parquet(f"{folder}/levels"))
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("effects", "products")))
 
     def predict(self, weeks: DataFrame) -> DataFrame:
         """Add `forecast_units` to the panel rows of the products that the model has seen sell."""
-        known = with_effects(weeks, self.effects).join(self.levels, "product_id")
+        known = with_effects(weeks, self.effects).join(self.products, "product_id")
         return known.withColumn("forecast_units", F.col("level") * _response())
 
 
@@ -76,8 +90,23 @@ def backtest(panel: DataFrame, held_out: Span, folder: str) -> DataFrame:
     )
 
 
+def _sensitivities(weeks: DataFrame) -> DataFrame:
+    """Per product: 1 where it responds like its category, down to 0 where it does not at all."""
+    parts = {name: log_response(features) for name, features in _RESPONSES.items()}
+    rows = selling_weeks(weeks).withColumns({**parts, "rest": F.col("log_units") - log_response()})
+    fit = least_squares(rows, ["product_id"], "rest", list(parts), ridge=_SHRINKAGE)
+    return fit.selectExpr(
+        "product_id",
+        *(
+            f"least(greatest(1 + {part}, 0), {_MAX_SENSITIVITY}) AS {part}_sensitivity"
+            for part in parts
+        ),
+    )
+
+
 def _response() -> Column:
-    return F.col("exposure") * F.exp(log_response())
+    parts = (F.col(f"{name}_sensitivity") * log_response(of) for name, of in _RESPONSES.items())
+    return F.col("exposure") * F.exp(sum(parts))
 
 
 @job
@@ -89,5 +118,5 @@ def forecast_weekly_units(
     The trained model is stored in `output/forecast`.
     """
     panel = staged_panel(Staging.of_folder(spark, data_dir), span)
-    folder = f"{output or work_folder(spark, 'model')}/forecast"
+    folder = job_folder(spark, output, "forecast")
     return backtest(panel, held_out_weeks(span), folder)

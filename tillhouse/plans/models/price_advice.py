@@ -41,7 +41,7 @@ class Guardrails:
 
 
 def shrunken_elasticities(panel: DataFrame) -> DataFrame:
-    """Per product that has sold: its category's elasticity, moved as far as its own weeks warrant."""
+    """Per product that has sold: its category's elasticity, moved as far as its weeks warrant."""
     weeks = with_effects(selling_weeks(panel), stash(fit_effects(panel)))
     unexplained = weeks.withColumn("residual", F.col("log_units") - log_response())
     own = least_squares(
@@ -67,7 +67,7 @@ def advise_prices(facts: DataFrame, guardrails: Guardrails = Guardrails()) -> Da
 
     `facts` holds `list_price_eur`, `unit_cost_eur`, `elasticity` and `competitor_price_eur`. With a
     constant elasticity e below -1, margin peaks at cost * e / (1 + e); with weaker elasticity it
-    only grows with the price. A product that lacks a cost or a falling demand curve keeps its price.
+    only grows with the price. A product without a cost or a falling demand curve keeps its price.
     """
     price, cost = F.col("list_price_eur").cast("double"), F.col("unit_cost_eur").cast("double")
     elasticity = F.col("elasticity")
@@ -102,7 +102,9 @@ def advise_prices(facts: DataFrame, guardrails: Guardrails = Guardrails()) -> Da
 
 
 def _option(price: Column, reason: str) -> Column:
-    return F.struct(price.cast("double").alias("recommended_price_eur"), F.lit(reason).alias("reason"))
+    return F.struct(
+        price.cast("double").alias("recommended_price_eur"), F.lit(reason).alias("reason")
+    )
 
 
 def _cap(advice: Column, limit: Column, reason: str) -> Column:
@@ -127,7 +129,7 @@ def recommend_list_prices(
     span: Span = TRADING_SPAN,
     guardrails: Guardrails = Guardrails(),
 ) -> DataFrame:
-    """Each product's list price for after the span, from elasticity, cost and competitors' prices."""
+    """Each product's next list price, from its elasticity, its cost and competitors' prices."""
     staging = Staging.of_folder(spark, data_dir)
     products = staging.current_products().select("product_id", "category", "ean", "unit_cost_eur")
     last_day = Span(span.end, span.end)

@@ -11,7 +11,7 @@ from tillhouse.domain import COMPETITOR_BIASES, COMPETITOR_PRICE_FLOOR, TRADING_
 from tillhouse.functions.dates import month_start, week_start
 from tillhouse.functions.measures import ratio, row_count, total
 from tillhouse.functions.money import PRICE_TYPE, at_least, round_cents
-from tillhouse.operators.frames import not_null, spread
+from tillhouse.operators.frames import evaluate_once, not_null, spread
 from tillhouse.operators.intervals import join_on_day, resolve_overlaps
 from tillhouse.operators.joins import enrich, sized_for_join
 from tillhouse.plans.pricing.shelf import list_price_ranges, staged_shelf_prices
@@ -111,11 +111,10 @@ def revenue_under_pressure(
     sales: DataFrame, products: DataFrame, quotes: DataFrame, span: Span
 ) -> DataFrame:
     """Per product and month: revenue earned while a quote stood, and while one undercut us."""
-    barcoded = enrich(
-        not_null(sales, "sale_date", "product_id", "revenue_eur"),
-        products.select("product_id", "ean"),
-        "product_id",
-        "left",
+    counted = not_null(sales, "sale_date", "product_id", "revenue_eur")
+    # If the totals below could reuse this join's partitions, a hot product could not be split.
+    barcoded = evaluate_once(
+        enrich(counted, products.select("product_id", "ean"), "product_id", "left")
     )
     standing = sized_for_join(lowest_standing_quotes(quotes, span))
     lowest = F.col("lowest_quote_eur")
@@ -150,7 +149,9 @@ def weekly_benchmark_prices(
 
 
 @job
-def competitor_price_gap(spark: SparkSession, data_dir: str, span: Span = TRADING_SPAN) -> DataFrame:
+def competitor_price_gap(
+    spark: SparkSession, data_dir: str, span: Span = TRADING_SPAN
+) -> DataFrame:
     """Each competitor quote beside our shelf price of that day. A positive gap: we are dearer."""
     return _staged_gaps(Staging.of_folder(spark, data_dir), span).drop("category")
 

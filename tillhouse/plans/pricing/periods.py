@@ -65,12 +65,17 @@ def apply_percentage_changes(
         .select("product_id", "effective_date", "change_id", "change_pct")
         .distinct()
     )
-    longest = largest_group(changes, ["product_id"])
-    numbered = number_rows(requests, ["product_id"], ["effective_date", "change_id"], longest)
     starts = not_null(products, "initial_list_price_eur").selectExpr(
         "product_id", "double(initial_list_price_eur) AS start"
     )
-    steps = enrich(numbered, starts, "product_id").selectExpr(
+    longest = largest_group(changes, ["product_id"])
+    numbered = number_rows(
+        enrich(requests, starts, "product_id"),
+        ["product_id"],
+        ["effective_date", "change_id"],
+        longest,
+    )
+    steps = numbered.selectExpr(
         "product_id",
         "row_no AS step_no",
         "change_id",

@@ -51,9 +51,8 @@ def shelf_price_ranges(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Like `list_price_ranges`, but with all the `PRICE_COLUMNS`."""
-    ranges = _resolve_within(
-        span, _listings(products, span, carry), _price_claims(history), _promotion_claims(promotions)
-    )
+    listings = _listings(products, span, carry)
+    ranges = _resolve_within(span, listings, _price_claims(history), _promotion_claims(promotions))
     return _priced(_listed(ranges)).select(*_RANGE, *PRICE_COLUMNS, *carry)
 
 

@@ -49,7 +49,7 @@ def period_coverage(products: DataFrame, history: DataFrame, span: Span) -> Data
         not_null(history, "product_id")
         .selectExpr("product_id", "list_price_eur", "valid_from first_day", "valid_to last_day")
         .distinct()
-        .withColumn("intact", F.expr("list_price_eur IS NOT NULL AND (first_day <= last_day) IS TRUE"))
+        .selectExpr("*", "list_price_eur IS NOT NULL AND (first_day <= last_day) IS TRUE AS intact")
     )
     intact = F.col("intact")
     facts = [
@@ -142,8 +142,8 @@ def weather_problems(weather: DataFrame, span: Span) -> DataFrame:
 
 def promotion_overlaps(promotions: DataFrame) -> DataFrame:
     """Pairs of a product's promotions that share days, each as it was last stated."""
-    runs = promotions.selectExpr(
-        "product_id", "promo_id", "loaded_at", "promo_start_date first_day", "promo_end_date last_day"
+    runs = promotions.withColumnsRenamed(
+        {"promo_start_date": "first_day", "promo_end_date": "last_day"}
     )
     stated = winner_per_key(
         runs.where("first_day <= last_day"),

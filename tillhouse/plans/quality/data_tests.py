@@ -68,7 +68,8 @@ class Unique(ValueTest):
 
     def failing_rows(self, staging: Staging) -> DataFrame:
         rows = staging.read(self.model)
-        return rows.join(self.failing_values(staging), self.column, "left_semi").select(rows.columns)
+        repeated = self.failing_values(staging)
+        return rows.join(repeated, self.column, "left_semi").select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -199,6 +200,22 @@ def run_suite(staging: Staging, suite: Sequence[DataTest] = SUITE) -> DataFrame:
     )
 
 
+def failing_records(staging: Staging, suite: Sequence[DataTest] = SUITE) -> DataFrame:
+    """Every row that breaks a test, once per test: its lineage, and its other columns as JSON."""
+
+    def records(test: DataTest) -> DataFrame:
+        rows = test.failing_rows(staging)
+        content = F.struct(*rows.drop(*models.LINEAGE).columns)
+        return rows.select(
+            *test.label(),
+            F.lit(test.name).alias("test_name"),
+            *models.LINEAGE,
+            F.to_json(content, {"ignoreNullFields": "false"}).alias("record"),
+        )
+
+    return union_all(map(records, suite))
+
+
 def all_passed(report: DataFrame) -> bool:
     """The overall verdict on a report of `run_suite`."""
     return report.where("NOT passed").isEmpty()
@@ -238,7 +255,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in prices, promotions and sales that no master row has.
 
-    `Relationship.failing_rows` gives the rows behind an id.
+    `Relationship.failing_rows` and the job `failing_test_rows` give the rows behind an id.
     """
     return bad_values(Staging.of_folder(spark, data_dir), SUITE, Relationship)
 
@@ -247,9 +264,17 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the rows breaking the declared not-null tests came from.
 
-    `NotNull.failing_rows` gives the rows themselves.
+    `NotNull.failing_rows` and the job `failing_test_rows` give the rows themselves.
     """
     per_file = union_all(null_counts(Staging.of_folder(spark, data_dir), SUITE, "source_file"))
     return per_file.where("null_rows > 0").selectExpr(
         "model", "column_name", "source_file", "null_rows", "all_rows AS file_rows"
     )
+
+
+@job
+def failing_test_rows(
+    spark: SparkSession, data_dir: str, suite: Sequence[DataTest] = SUITE
+) -> DataFrame:
+    """The staged rows behind every data test failure, in full, so that they can be corrected."""
+    return failing_records(Staging.of_folder(spark, data_dir), suite)

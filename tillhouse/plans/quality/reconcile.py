@@ -37,7 +37,7 @@ def reconcile_counts(
         count_tables(loads).toDF("name", "loaded"), "name"
     )
     counts = both.collect()
-    wrong = [f"{name}: {loaded} of {expected}" for name, expected, loaded in counts if loaded != expected]
+    wrong = [f"{name}: {got} of {expected}" for name, expected, got in counts if got != expected]
     if wrong:
         raise CountMismatch(f"Loaded rows do not match their source. {'; '.join(sorted(wrong))}")
     return {name: loaded for name, _, loaded in counts}

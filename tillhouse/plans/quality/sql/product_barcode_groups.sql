@@ -1,6 +1,8 @@
 -- Products connected by chains of shared barcodes.
 WITH RECURSIVE holders AS (
-    SELECT DISTINCT product_id, nullif(ean, '') AS ean FROM raw_products WHERE product_id IS NOT NULL
+    SELECT DISTINCT product_id, nullif(ean, '') AS ean
+    FROM raw_products
+    WHERE product_id IS NOT NULL
 ), reached(product_id, other_id) AS (
     SELECT product_id, product_id FROM holders
     UNION

@@ -66,7 +66,8 @@ class Model:
 
     def derive(self, typed: DataFrame) -> DataFrame:
         """Add the derived columns to typed rows that were shuffled or stored without them."""
-        return typed.withColumns({column.name: F.expr(column.expression) for column in self.derived})
+        derived = {column.name: F.expr(column.expression) for column in self.derived}
+        return typed.withColumns(derived)
 
     def _projections(self, strict: bool) -> Projections:
         steps = [] if self.flatten is None else list(self.flatten(strict))
@@ -85,13 +86,13 @@ class Model:
 
 
 def _one_row_per_quote(strict: bool) -> Projections:
-    # As a variant the price keeps its digits; as text it would pass through a float first.
+    # As a variant a number keeps its digits; as text it would pass through a float first.
     quote = "struct<competitor: string, ean: string, price: variant, observed_at: string>"
-    fields = f"source: string, records: array<{quote}>"
+    fields = ["source: string", f"records: array<{quote}>"]
     keep = ["feed_source", *_RAW_LINEAGE]
-    price = f"{documents.text_at('price', '$')} AS price"
+    price = f"{documents.as_text('price')} AS price"
     return [
-        *documents.read_steps(DOCUMENT, fields, _RAW_LINEAGE, strict),
+        *documents.parse_steps(DOCUMENT, fields, _RAW_LINEAGE, strict),
         ["document.records", "document.source AS feed_source", *_RAW_LINEAGE],
         [documents.flatten_records("records"), *keep],
         ["competitor AS competitor_name", "ean", price, "observed_at", *keep],
@@ -99,15 +100,12 @@ def _one_row_per_quote(strict: bool) -> Projections:
 
 
 def _one_row_per_day(strict: bool) -> Projections:
-    series = {
-        "day": "$.daily.time",
-        "temp_max": "$.daily.temperature_2m_max",
-        "temp_min": "$.daily.temperature_2m_min",
-        "precipitation": "$.daily.precipitation_sum",
-    }
+    series = ["time", "temperature_2m_max", "temperature_2m_min", "precipitation_sum"]
+    arrays = ", ".join(f"{name}: array<variant>" for name in series)
     return [
-        *documents.parse_steps(DOCUMENT, _RAW_LINEAGE, strict),
-        *documents.flatten_parallel_arrays("document", series, _RAW_LINEAGE),
+        *documents.parse_steps(DOCUMENT, [f"daily: struct<{arrays}>"], _RAW_LINEAGE, strict),
+        [documents.flatten_parallel_arrays("document.daily", series[0], series[1:]), *_RAW_LINEAGE],
+        [*(f"{documents.as_text(name)} AS {name}" for name in series), *_RAW_LINEAGE],
     ]
 
 
@@ -182,10 +180,10 @@ COMPETITOR_PRICES = Model(
 WEATHER = Model(
     feeds.WEATHER,
     (
-        Typed("weather_date", DAY, "day"),
-        Typed("temp_max_c", READING, "temp_max"),
-        Typed("temp_min_c", READING, "temp_min"),
-        Typed("precipitation_mm", READING, "precipitation"),
+        Typed("weather_date", DAY, "time"),
+        Typed("temp_max_c", READING, "temperature_2m_max"),
+        Typed("temp_min_c", READING, "temperature_2m_min"),
+        Typed("precipitation_mm", READING, "precipitation_sum"),
     ),
     flatten=_one_row_per_day,
 )

@@ -58,7 +58,7 @@ def describe_relation(namespace: Namespace, name: str) -> DataFrame:
 def publish_staging_views(
     spark: SparkSession, data_dir: str, output: str | None = None, schema: str | None = "staging"
 ) -> DataFrame:
-    """Publish the seven staging views and report each one's columns and how well they are filled."""
+    """Publish the seven staging views; report each one's columns and how well they are filled."""
     warehouse = Warehouse(spark, output or work_folder(spark, "warehouse"), staging=schema)
     stage_folder(warehouse, data_dir)
     return union_all(describe_relation(warehouse.staging, model.name) for model in MODELS)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import gather_for_writing
 from tillhouse.sources.feeds import Feed
+from tillhouse.sources.filesystem import Location
 
 
 def schema_name(custom: str | None, default: str) -> str:
@@ -42,8 +43,8 @@ class Namespace:
 
     def publish_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create or replace a Parquet table."""
+        path = Location(self.spark, f"{self.root}/{self.name}/{name}")
         self._forget(name)
-        path = f"{self.root}/{self.name}/{name}"
         if partition_by:
             rows = gather_for_writing(rows, *partition_by)
         rows.write.saveAsTable(
@@ -51,7 +52,7 @@ class Namespace:
             "parquet",
             "overwrite",
             list(partition_by) or None,
-            path=path,
+            path=path.claim(),
             partitionOverwriteMode="static",
         )
 
@@ -61,7 +62,7 @@ class Namespace:
         self.spark.catalog.createTable(self.qualify(name), path, "parquet", schema)
 
     def _forget(self, name: str) -> None:
-        """Free a table's name. Dropping a managed table would delete its files, so that is refused."""
+        """Free a table's name. A managed table is refused, as dropping it deletes its files."""
         qualified = self.qualify(name)
         if self.spark.catalog.tableExists(qualified):
             if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":

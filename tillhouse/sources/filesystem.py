@@ -12,6 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,6 +39,20 @@ class Location:
         self._files.mkdirs(self._hadoop_path)
         self._files.deleteOnExit(self._hadoop_path)
 
+    def claim(self) -> str:
+        """Mark this folder as a job's output, which a rerun may replace, and return its path.
+
+        A folder that holds files but was never claimed is someone else's, and is refused. The mark
+        lies beside the folder, so that replacing the folder keeps it.
+        """
+        parent, _, name = self.path.rpartition("/")
+        mark = Location(self._spark, f"{parent or '.'}/_{name}.job_output")
+        if not mark.exists():
+            if self.child_names():
+                raise FileExistsError(f"{self.path} was not written by a job and is left as it is")
+            mark.publish_text("")
+        return self.path
+
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path)
         try:

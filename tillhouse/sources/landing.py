@@ -20,7 +20,8 @@ from tillhouse.operators.frames import task_count
 from tillhouse.sources.filesystem import Location
 from tillhouse.workspace import stash
 
-LINES_PER_PART = 1_000_000
+# The least and the most lines in a full part of a landed file.
+_PART_LINES = (20_000, 4_000_000)
 # By default a file stream skips files stamped a week before the newest one that it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -62,12 +63,15 @@ class LandingZone:
     root: str
     line_end: str = "\n"
 
-    def land(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> None:
+    def land(self, lines: DataFrame, lines_per_part: int | None = None) -> None:
         """Lay out one delivery per file, given as `folder`, `file_name`, `line_no`, `line_text`.
 
-        A file that is landed again is replaced. A JSON document stays in one part, since it can
-        only be parsed whole.
+        A file that is landed again is replaced. By default the longest file is cut into about one
+        part per task. A JSON document stays in one part, since it can only be parsed whole.
         """
+        longest = lines.agg(F.max("line_no")).first()[0] or 0
+        least, most = _PART_LINES
+        lines_per_part = lines_per_part or min(max(longest // task_count(self.spark), least), most)
         part = F.floor((F.col("line_no") - 1) / lines_per_part)
         placed = lines.select(
             F.url_encode("folder").alias("folder"),
@@ -76,9 +80,8 @@ class LandingZone:
             "line_no",
             "line_text",
         )
-        (last_part,) = placed.agg(F.max("part")).first()
-        file = ("folder", "file")
-        write_in_parts(placed, file, last_part or 0, self.root, "dynamic", self.line_end)
+        file, last_part = ("folder", "file"), longest // lines_per_part
+        write_in_parts(placed, file, last_part, self.root, "dynamic", self.line_end)
 
     def manifest(self, folder: str | None = None, pattern: str | None = None) -> DataFrame:
         """List files at any depth with their sizes, without opening them.
@@ -97,7 +100,7 @@ class LandingZone:
         return files.groupBy(*_FILE, path.alias("path")).agg(F.sum("length").alias("size_bytes"))
 
     def read_lines(self, folder: str) -> DataFrame:
-        """Every line in a folder, as `uri`, `split_start` and `line_text`. Large files are split."""
+        """Every line in a folder, as `uri`, `split_start` and `line_text`."""
         paths = self._existing_paths(folder)
         return _with_origin(
             self.spark.read.text(paths, lineSep=self.line_end, recursiveFileLookup=True)

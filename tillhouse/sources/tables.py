@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-    """A few constant rows as part of the plan. Unlike `createDataFrame`, it starts no Python task."""
+    """A few constant rows as part of the plan. `createDataFrame` would start Python tasks."""
     row_type = StructType.fromDDL(schema)
     text = json.dumps([dict(zip(row_type.names, row)) for row in rows])
     return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(row_type)))

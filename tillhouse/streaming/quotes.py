@@ -11,7 +11,7 @@ from tillhouse.plans.staging.current import usable_quotes
 from tillhouse.registry import job
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.running import for_each_batch, streamed_staging
-from tillhouse.workspace import work_folder
+from tillhouse.workspace import job_folder
 
 _OFFER = ("competitor_name", "ean")
 
@@ -53,7 +53,7 @@ def stream_latest_quotes(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep each competitor's latest price and last price move per barcode as documents come in."""
-    folder = f"{output or work_folder(spark, 'stream')}/latest_quotes"
+    folder = job_folder(spark, output, "latest_quotes")
     quotes = streamed_staging(spark, data_dir, folder, batches).quotes(
         *_OFFER, "observed_at", "competitor_price_eur", "loaded_at"
     )

@@ -25,11 +25,12 @@ def stream_table(
     """
     path = table_path(data_dir, feed.table)
     if not Location(spark, path).is_folder():
-        path = inbox
+        path = Location(spark, inbox).claim()
         is_complete = Location(spark, f"{inbox}/_complete")
         if not is_complete.exists():
             table = read_table(spark, data_dir, feed.table)
-            rows_per_file = math.ceil(table.count() / batches / spark.sparkContext.defaultParallelism)
+            pieces = batches * spark.sparkContext.defaultParallelism
+            rows_per_file = math.ceil(table.count() / pieces)
             table.write.save(inbox, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
             is_complete.publish_text("")
     files = len(spark.read.schema(feed.raw_schema).parquet(path).inputFiles())

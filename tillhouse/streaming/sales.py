@@ -17,7 +17,7 @@ from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.running import for_each_batch, streamed_staging
-from tillhouse.workspace import stash, work_folder
+from tillhouse.workspace import job_folder, stash
 
 _SALE = ("sale_date", "store_id", "product_id", "units_sold", "unit_price_eur", "is_promo")
 _VERDICTS = ("incomplete", "unknown_store", "unknown_product", "accepted")
@@ -98,7 +98,9 @@ def keep_alerts(sales: DataFrame, calendar: DataFrame, span: Span, folder: str)
 def with_verdict(sales: DataFrame, store_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
     """Add the first declared test that each sale fails, or `accepted`. The ids must be distinct."""
     required = [
-        test.column for test in SUITE if isinstance(test, NotNull) and test.model is models.POS_SALES
+        test.column
+        for test in SUITE
+        if isinstance(test, NotNull) and test.model is models.POS_SALES
     ]
     verdict = (
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in required)), "incomplete")
@@ -156,7 +158,7 @@ def stream_daily_revenue(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep daily units and revenue per store up to date, however late the sales arrive."""
-    folder = f"{output or work_folder(spark, 'stream')}/daily_revenue"
+    folder = job_folder(spark, output, "daily_revenue")
     sales = streamed_staging(spark, data_dir, folder, batches).sales(
         "sale_date", "store_id", "units_sold", "is_promo", "revenue_eur"
     )
@@ -168,7 +170,7 @@ def stream_distinct_sales(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Drop repeated and reloaded sales from the stream, while passing corrections on."""
-    folder = f"{output or work_folder(spark, 'stream')}/distinct_sales"
+    folder = job_folder(spark, output, "distinct_sales")
     sales = streamed_staging(spark, data_dir, folder, batches).sales(*_SALE)
     return keep_distinct(sales, folder).read()
 
@@ -182,7 +184,7 @@ def stream_price_audit(
     span: Span = TRADING_SPAN,
 ) -> DataFrame:
     """Raise an alert for each streamed sale with a wrong price or a wrong promotion flag."""
-    folder = f"{output or work_folder(spark, 'stream')}/price_audit"
+    folder = job_folder(spark, output, "price_audit")
     static = Staging.of_folder(spark, data_dir)
     calendar = price_calendar(static.price_history(), static.promotions(), span)
     sales = streamed_staging(spark, data_dir, folder, batches).sales(
@@ -196,7 +198,7 @@ def stream_load_checks(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Test sales as they stream in, quarantine the failures, and count the verdicts per load."""
-    checks = LoadChecks(spark, f"{output or work_folder(spark, 'stream')}/load_checks")
+    checks = LoadChecks(spark, job_folder(spark, output, "load_checks"))
     static = Staging.of_folder(spark, data_dir)
     sales = streamed_staging(spark, data_dir, checks.folder, batches).read(models.POS_SALES)
     checks.run(sales, static.stores(), static.products())

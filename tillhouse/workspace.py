@@ -37,10 +37,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def job_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job keeps `name`: under the caller's `output` folder, or else in a work folder."""
+    return f"{output or work_folder(spark, name)}/{name}"
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier run's, and return it as read back."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(frame, Location(frame.sparkSession, path).claim(), "overwrite")
 
 
 def stash(frame: DataFrame) -> DataFrame:
@@ -49,7 +53,12 @@ def stash(frame: DataFrame) -> DataFrame:
     This cuts lineage, and lets Spark choose between a broadcast and a shuffle join from the
     result's real size instead of an estimate.
     """
-    return store(frame, f"{work_folder(frame.sparkSession, 'stash')}/rows")
+    return _written(frame, f"{work_folder(frame.sparkSession, 'stash')}/rows", "error")
+
+
+def _written(frame: DataFrame, path: str, mode: str) -> DataFrame:
+    frame.write.parquet(path, mode)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def pin(frame: DataFrame) -> DataFrame:
