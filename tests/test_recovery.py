@@ -25,7 +25,7 @@ from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.specs import spec_sql
-from tillhouse.streaming.landed_files import SalesLoader
+from tillhouse.streaming.landed_files import SalesLoader, incremental_sales_ingest
 from tillhouse.streaming.sales import LoadChecks, stream_daily_revenue, stream_load_checks
 
 
@@ -65,7 +65,7 @@ def sale(day, units, store="S1"):
         ("stream_distinct_sales", "sales", False),
         ("stream_price_audit", "alerts", True),
         ("stream_latest_quotes", "recent", True),
-        ("incremental_sales_ingest", "taken_files", False),
+        ("incremental_sales_ingest", "rows", False),
     ],
 )
 def test_a_job_stopped_midway_resumes(spark, data_dirs, output, name, table, published):
@@ -75,6 +75,14 @@ def test_a_job_stopped_midway_resumes(spark, data_dirs, output, name, table, pub
     assert_same_table(job(spark, data, output).toArrow(), run_sql(data, spec_sql(name)))
 
 
+def test_files_that_land_again_while_their_batch_is_stopped_load_once(spark, data_dirs, output):
+    data = data_dirs["small"]
+    with stopped_at("rows", 1, published=True):
+        incremental_sales_ingest(spark, data, output)
+    rows = incremental_sales_ingest(spark, data, output).toArrow()
+    assert_same_table(rows, run_sql(data, spec_sql("incremental_sales_ingest")))
+
+
 def test_load_checks_store_every_row_once_despite_a_stop(spark, data_dirs, output):
     data = data_dirs["small"]
     with stopped_at("sales", 2, published=True):
@@ -159,8 +167,8 @@ def test_each_landed_name_is_taken_once_unless_told_to_overwrite(spark, output):
     def load(overwrite=False):
         loader = SalesLoader(spark, f"{output}/load", overwrite)
         loader.load_new_files(landing)
-        assert loader.rows.read().where("_loaded_at IS NULL OR _source_file IS NULL").isEmpty()
-        return sorted(row.store_id for row in loader.rows.read().collect())
+        assert loader.rows().where("_loaded_at IS NULL OR _source_file IS NULL").isEmpty()
+        return sorted(row.store_id for row in loader.rows().collect())
 
     land("07", "first")
     assert load() == load() == ["first"]

@@ -73,7 +73,7 @@ def _publish_current(warehouse: Warehouse, data_dir: str, *rules: CurrentRows) -
     stage_folder(warehouse, data_dir, [rule.model for rule in rules])
     for rule in rules:
         statement = rule.sql(warehouse.staging.qualify(rule.model.name))
-        warehouse.materialize(rule.name, statement, "intermediate")
+        warehouse.publish_model(rule.name, statement)
     return [warehouse.staging.read(rule.name) for rule in rules]
 
 
@@ -85,7 +85,7 @@ def sales_margin_mart(spark: SparkSession, data_dir: str, output: str | None = N
         warehouse, data_dir, current.POS_SALES, current.PRODUCTS, current.STORES
     )
     mart = sales_with_margin(*inputs).withColumn("sale_month", month_start("sale_date"))
-    warehouse.marts.create().publish_table("sales_margin", mart, ["sale_month"])
+    warehouse.publish_mart("sales_margin", mart, ["sale_month"])
     return warehouse.marts.read("sales_margin").drop("sale_month")
 
 
@@ -98,5 +98,5 @@ def weather_sales_mart(
     inputs = _publish_current(
         warehouse, data_dir, current.POS_SALES, current.PRODUCTS, current.WEATHER
     )
-    warehouse.marts.create().publish_table("weather_sales", sales_with_weather(*inputs, span))
+    warehouse.publish_mart("weather_sales", sales_with_weather(*inputs, span))
     return warehouse.marts.read("weather_sales")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import CATEGORIES, DISCOUNT_STEPS, REGIONS, STORE_SIZE_FACTORS
 from tillhouse.operators import checks
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import not_null, union_all
 from tillhouse.plans.staging import models
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.plans.staging.models import Model
@@ -145,12 +145,17 @@ class DataTestsFailed(Exception):
     """At least one declared test has failures."""
 
 
-def null_counts(staging: Staging, suite: Sequence[DataTest], *groups: str) -> list[DataFrame]:
-    """Per model, from a single scan: `null_rows` and `all_rows` of each column tested for nulls."""
-    tested: dict[Model, list[str]] = {}
+def required_columns(suite: Sequence[DataTest] = SUITE) -> dict[Model, list[str]]:
+    """Each model's columns that are declared not null."""
+    required: dict[Model, list[str]] = {}
     for test in suite:
         if isinstance(test, NotNull):
-            tested.setdefault(test.model, []).append(test.column)
+            required.setdefault(test.model, []).append(test.column)
+    return required
+
+
+def null_counts(staging: Staging, suite: Sequence[DataTest], *groups: str) -> list[DataFrame]:
+    """Per model, from a single scan: `null_rows` and `all_rows` of each column tested for nulls."""
     return [
         staging.read(model)
         .groupBy(*groups)
@@ -160,7 +165,7 @@ def null_counts(staging: Staging, suite: Sequence[DataTest], *groups: str) -> li
         )
         .unpivot([*groups, "all_rows"], columns, "column_name", "null_rows")
         .withColumn("model", F.lit(model.name))
-        for model, columns in tested.items()
+        for model, columns in required_columns(suite).items()
     ]
 
 
@@ -203,17 +208,27 @@ def run_suite(staging: Staging, suite: Sequence[DataTest] = SUITE) -> DataFrame:
 def failing_records(staging: Staging, suite: Sequence[DataTest] = SUITE) -> DataFrame:
     """Every row that breaks a test, once per test: its lineage, and its other columns as JSON."""
 
-    def records(test: DataTest) -> DataFrame:
-        rows = test.failing_rows(staging)
+    def records(rows: DataFrame, model: Model, column: Column, test_name: str) -> DataFrame:
         content = F.struct(*rows.drop(*models.LINEAGE).columns)
         return rows.select(
-            *test.label(),
-            F.lit(test.name).alias("test_name"),
+            F.lit(model.name).alias("model"),
+            column.alias("column_name"),
+            F.lit(test_name).alias("test_name"),
             *models.LINEAGE,
             F.to_json(content, {"ignoreNullFields": "false"}).alias("record"),
         )
 
-    return union_all(map(records, suite))
+    found = [
+        records(test.failing_rows(staging), test.model, F.lit(test.column), test.name)
+        for test in suite
+        if isinstance(test, ValueTest)
+    ]
+    # All of a model's not-null tests share one scan.
+    for model, columns in required_columns(suite).items():
+        missing = F.explode(F.array(*(F.when(F.isnull(name), name) for name in columns)))
+        nulls = records(staging.read(model), model, missing, NotNull.name)
+        found.append(not_null(nulls, "column_name"))
+    return union_all(found)
 
 
 def all_passed(report: DataFrame) -> bool:

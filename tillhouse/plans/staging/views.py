@@ -22,7 +22,7 @@ def publish_views(
     """Create or replace one view per model over the warehouse's raw tables."""
     for model in models:
         statement = model.sql(warehouse.raw.qualify(model.feed.table), strict)
-        warehouse.materialize(model.name, statement, "staging")
+        warehouse.publish_model(model.name, statement)
 
 
 def stage_folder(warehouse: Warehouse, data_dir: str, models: Sequence[Model] = MODELS) -> None:

@@ -91,14 +91,13 @@ class Warehouse:
         """The raw table of a declared feed."""
         return self.raw.read(feed.table)
 
-    def materialize(self, name: str, statement: str, layer: str) -> None:
-        """Publish a model: `staging` and `intermediate` ones as views, `marts` as tables."""
-        if layer in ("staging", "intermediate"):
-            self.staging.create().publish_view(name, statement)
-        elif layer == "marts":
-            self.marts.create().publish_table(name, self.spark.sql(statement))
-        else:
-            raise ValueError(f"Unknown layer {layer!r}")
+    def publish_model(self, name: str, statement: str) -> None:
+        """Create or replace a staging or intermediate model, as a view in the staging schema."""
+        self.staging.create().publish_view(name, statement)
+
+    def publish_mart(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Create or replace a mart, as a table in the marts schema."""
+        self.marts.create().publish_table(name, rows, partition_by)
 
 
 def _quote(identifier: str) -> str:

@@ -19,11 +19,12 @@ from tillhouse.workspace import stash
 
 OTHER_FIELDS = "_other_fields"
 NULL_TOKENS = ("", "NULL")
+REJECTION_COLUMNS = ("file_name", "line_text", "reason")
 
 
 @dataclass(frozen=True)
 class CsvScan:
-    """`accepted`: `file_name` and the columns. `rejected`: `file_name`, `line_text`, `reason`."""
+    """The `accepted` records with their `file_name`, and the `rejected` lines."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -139,7 +140,7 @@ def _split_lines(
         .drop("copies")
     )
     records = split.where(is_plain_record).unionByName(unusual.where("reason IS NULL"))
-    return records, unusual.where("reason IS NOT NULL").select("file_name", "line_text", "reason")
+    return records, unusual.where("reason IS NOT NULL").select(*REJECTION_COLUMNS)
 
 
 def _rejection_reason() -> Column:

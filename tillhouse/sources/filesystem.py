@@ -22,6 +22,9 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._hadoop_path).isDirectory()
 
+    def size_bytes(self) -> int:
+        return self._files.getFileStatus(self._hadoop_path).getLen()
+
     def depth(self) -> int:
         """The number of components in the absolute path."""
         return self._files.makeQualified(self._hadoop_path).depth()

@@ -18,13 +18,13 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.csv_files import REJECTION_COLUMNS
 from tillhouse.sources.feeds import DOCUMENT, POS_SALES, SOURCE_FILE, Feed, text_schema
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.landing import decode_partition, file_key, relative_path
 from tillhouse.sources.tables import empty_table
 from tillhouse.workspace import stash
 
-_REJECTION_COLUMNS = ("file_name", "line_text", "reason")
 _COMPRESSION = {"parquet": "snappy", "text": "none"}
 
 
@@ -71,13 +71,13 @@ class RawZone:
         """Record why lines of `files` were rejected. A whole file's rejection has no line text."""
         self.replace_files(
             f"rejected/{folder}",
-            rejections.select(*_REJECTION_COLUMNS, file_key("file_name")),
+            rejections.select(*REJECTION_COLUMNS, file_key("file_name")),
             files.select(file_key("file_name")),
         )
 
     def rejections(self, folder: str) -> DataFrame:
         """The rejected files and lines of a landing folder: `file_name`, `line_text`, `reason`."""
-        return self._scan(f"rejected/{folder}", "parquet", _REJECTION_COLUMNS)
+        return self._scan(f"rejected/{folder}", "parquet", REJECTION_COLUMNS)
 
     def scan_parquet(
         self, folder: str, columns: Sequence[str], pattern: str | None = None

@@ -4,64 +4,72 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.batches import DEFAULT_BATCHES, split_by_time
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.ingest.deliveries import archived_deliveries
 from tillhouse.plans.ingest.loading import with_load_time
 from tillhouse.registry import job
-from tillhouse.sources.csv_files import find_headers, scan_csv
-from tillhouse.sources.feeds import POS_SALES, SOURCE_FILE
+from tillhouse.sources.csv_files import REJECTION_COLUMNS, find_headers, scan_csv
+from tillhouse.sources.feeds import POS_SALES, SOURCE_FILE, text_schema
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.landing import LandingZone, earliest_deliveries, name_matches
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.running import for_each_batch
-from tillhouse.workspace import run_together, stash, work_folder
+from tillhouse.workspace import work_folder
 
 
 class SalesLoader:
     """A raw sales table in `folder` that is fed from a landing zone.
 
-    Beside its `rows` it keeps the `rejected` lines and the names `taken`. With `overwrite`, a new
-    generation of all three begins, so that every landed file is taken again.
+    Rows, rejected lines and the names taken are partitions of one table, so a batch commits all
+    three or none. With `overwrite` a new generation begins, and every landed file is taken again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, overwrite: bool = False) -> None:
-        generation = max(map(int, Location(spark, folder).child_names()), default=0) + overwrite
-        self._folder = f"{folder}/{generation}"
-        self.rows = VersionedTable(spark, f"{self._folder}/rows", schema=POS_SALES.raw_schema)
-        self.rejected = VersionedTable(spark, f"{self._folder}/rejected_lines")
-        self.taken = VersionedTable(spark, f"{self._folder}/taken_files")
+        generations = filter(str.isdigit, Location(spark, folder).child_names())
+        self._folder = f"{folder}/{max(map(int, generations), default=0) + overwrite}"
+        schema = StructType([*POS_SALES.raw_schema, *text_schema(*REJECTION_COLUMNS)])
+        self._table = VersionedTable(
+            spark, f"{self._folder}/rows", F.col("kind"), schema, gather=False
+        )
+
+    def rows(self) -> DataFrame:
+        """The loaded sales, with the columns of the raw table."""
+        return self._table.read(["sale"]).select(*POS_SALES.raw_schema.names)
+
+    def rejected_lines(self) -> DataFrame:
+        return self._table.read(["rejected"]).select(*REJECTION_COLUMNS)
+
+    def taken_files(self) -> DataFrame:
+        return self._table.read(["taken"]).select("file_name")
 
     def load_new_files(self, landing: LandingZone) -> None:
         """Take the well-named files that have landed since the last run and have a new name."""
 
         def apply(lines: DataFrame, batch_id: int) -> None:
-            headers = find_headers(lines, landing, POS_SALES.folder)
-            new = headers.where(name_matches(POS_SALES.landed_name))
-            if self.taken.exists():
-                new = stash(new.join(self.taken.read(), "file_name", "left_anti"))
-            scan = scan_csv(lines, new, POS_SALES.columns)
-            source = F.concat(F.lit(f"{POS_SALES.folder}/"), "file_name").alias(SOURCE_FILE)
-            rows = with_load_time(scan.accepted.select(*POS_SALES.columns, source))
-            run_together(
-                lines.sparkSession,
-                [
-                    lambda: self.rows.append(rows, batch_id),
-                    lambda: self.rejected.append(scan.rejected, batch_id),
-                ],
+            source = F.concat(F.lit(f"{POS_SALES.folder}/"), "file_name")
+            new = (
+                find_headers(lines, landing, POS_SALES.folder)
+                .where(name_matches(POS_SALES.landed_name))
+                .join(self.taken_files(), "file_name", "left_anti")
             )
-            # Last, so that a batch replayed after a stop still finds its files new.
-            self.taken.append(new.where("is_first").select("file_name"), batch_id)
+            scan = scan_csv(lines, new.withColumn(SOURCE_FILE, source), POS_SALES.columns)
+            entries = {
+                "sale": with_load_time(scan.accepted),
+                "rejected": scan.rejected,
+                "taken": new.where("is_first").select("file_name"),
+            }
+            labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in entries.items())
+            self._table.append(union_all(labelled), batch_id)
 
         for_each_batch(landing.stream_lines(POS_SALES.folder), self._folder, apply)
 
 
 @job
 def incremental_sales_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Land the archived sales deliveries in waves and load each file's first delivery only."""
     output = output or work_folder(spark, "incremental")
@@ -72,4 +80,4 @@ def incremental_sales_ingest(
         landing.land(earliest_deliveries(wave))
         loader.load_new_files(landing)
     name = F.substring_index(SOURCE_FILE, "/", -1).alias("file_name")
-    return loader.rows.read().select(name, *POS_SALES.columns)
+    return loader.rows().select(name, *POS_SALES.columns)

@@ -12,7 +12,10 @@ from tillhouse.plans.staging.layer import Staging
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.landing import ANY_FILE_AGE
-from tillhouse.sources.tables import read_table, table_path
+from tillhouse.sources.tables import table_path
+
+_PIECES_PER_TASK = 4
+_SMALLEST_PIECE_BYTES = 256 * 1024
 
 
 def stream_table(
@@ -25,14 +28,8 @@ def stream_table(
     """
     path = table_path(data_dir, feed.table)
     if not Location(spark, path).is_folder():
-        path = Location(spark, inbox).claim()
-        is_complete = Location(spark, f"{inbox}/_complete")
-        if not is_complete.exists():
-            table = read_table(spark, data_dir, feed.table)
-            pieces = batches * spark.sparkContext.defaultParallelism
-            rows_per_file = math.ceil(table.count() / pieces)
-            table.write.save(inbox, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
-            is_complete.publish_text("")
+        _cut_up(spark, path, inbox, batches)
+        path = inbox
     files = len(spark.read.schema(feed.raw_schema).parquet(path).inputFiles())
     return spark.readStream.load(
         path,
@@ -43,6 +40,19 @@ def stream_table(
     )
 
 
+def _cut_up(spark: SparkSession, file: str, inbox: str, batches: int) -> None:
+    """Copy a Parquet file into enough pieces to share each batch evenly among the tasks."""
+    finished = Location(spark, f"{inbox}/_complete")
+    if finished.exists():
+        return
+    most = batches * spark.sparkContext.defaultParallelism * _PIECES_PER_TASK
+    pieces = max(batches, min(most, Location(spark, file).size_bytes() // _SMALLEST_PIECE_BYTES))
+    table = spark.read.parquet(file)
+    writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces))
+    writer.parquet(Location(spark, inbox).claim(), "overwrite")
+    finished.publish_text("")
+
+
 def streamed_staging(spark: SparkSession, data_dir: str, folder: str, batches: int) -> Staging:
     """The staging layer over streams of the raw tables, for a job that works in `folder`."""
     return Staging(

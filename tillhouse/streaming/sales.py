@@ -11,7 +11,7 @@ from tillhouse.functions.measures import add_up, row_count
 from tillhouse.operators.batches import DEFAULT_BATCHES
 from tillhouse.operators.frames import not_null, union_all
 from tillhouse.plans.pricing.shelf import price_calendar, with_prices
-from tillhouse.plans.quality.data_tests import SUITE, NotNull
+from tillhouse.plans.quality.data_tests import required_columns
 from tillhouse.plans.staging import models
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
@@ -97,11 +97,7 @@ def keep_alerts(sales: DataFrame, calendar: DataFrame, span: Span, folder: str)
 
 def with_verdict(sales: DataFrame, store_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
     """Add the first declared test that each sale fails, or `accepted`. The ids must be distinct."""
-    required = [
-        test.column
-        for test in SUITE
-        if isinstance(test, NotNull) and test.model is models.POS_SALES
-    ]
+    required = required_columns()[models.POS_SALES]
     verdict = (
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in required)), "incomplete")
         .when(F.isnull("known_store"), "unknown_store")
