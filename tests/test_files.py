@@ -98,6 +98,11 @@ def test_the_manifest_lists_any_depth_and_can_be_narrowed(landing):
     assert landing.manifest("weather").count() == 0
 
 
+def test_a_landing_zone_that_does_not_exist_is_an_error(landing, raw_zone):
+    with pytest.raises(FileNotFoundError, match="no landing zone"):
+        ingest_sales(landing, raw_zone)
+
+
 def test_sales_are_filed_by_file_name_and_rejections_are_kept(landing, raw_zone):
     drop(landing, f"sales/{AUGUST}", SALES_HEADER + ",till", sale("S1") + ",7", "short", '"open')
     drop(landing, "sales/final.csv", SALES_HEADER, sale("S2"))

@@ -14,16 +14,23 @@ from tillhouse.sources.filesystem import Location
 from tillhouse.workspace import SHARED_FOLDER_SETTING, shared_folder, stash
 
 
-def cluster_session(settings):
-    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+def session_on(master, settings):
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     return Mock(conf=settings, sparkContext=context)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    configured = cluster_session({SHARED_FOLDER_SETTING: "hdfs:///work/"})
+    configured = session_on("yarn", {SHARED_FOLDER_SETTING: "hdfs:///work/"})
     assert shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster_session({}))
+        shared_folder(session_on("yarn", {}))
+
+
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    local = session_on("local[2]", {})
+    shared_folder(local)
+    (folder,) = local.sparkContext.setCheckpointDir.call_args.args
+    assert Path(folder).is_dir()
 
 
 def test_stashed_rows_lie_in_the_shared_folder(spark):

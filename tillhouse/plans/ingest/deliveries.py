@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.registry import job
 from tillhouse.sources.csv_files import NULL_TOKENS, find_headers, scan_csv_null_tokens
 from tillhouse.sources.feeds import POS_SALES
-from tillhouse.sources.landing import LandingZone, latest_deliveries
+from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.tables import read_table
 from tillhouse.workspace import store, work_folder
 
@@ -26,7 +26,7 @@ def restore_landing(
 ) -> LandingZone:
     """Lay out the latest delivery of each archived file under `output/landing`."""
     landing = LandingZone(spark, f"{output}/landing")
-    landing.land(latest_deliveries(archived_deliveries(spark, data_dir, folder)))
+    landing.land(archived_deliveries(spark, data_dir, folder))
     return landing
 
 

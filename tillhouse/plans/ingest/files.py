@@ -50,12 +50,12 @@ def ingest_documents(landing: LandingZone, raw_zone: RawZone, feed: Feed) -> Non
     reason = F.when(~name_matches(feed.landed_name), UNEXPECTED_NAME).when(
         ~F.col("is_valid"), INVALID_JSON
     )
-    judged = evaluate_once(parsed.select("file_name", "text", reason.alias("reason")))
+    checked = evaluate_once(parsed.select("file_name", "text", reason.alias("reason")))
     # In valid JSON a line break can only be white space, so every value is copied as written.
-    copies = judged.where("reason IS NULL").select(
+    copies = checked.where("reason IS NULL").select(
         file_key("file_name"), F.trim(F.regexp_replace("text", r"[\r\n]+", " "))
     )
-    rejections = judged.where("reason IS NOT NULL").withColumn(
+    rejections = checked.where("reason IS NOT NULL").withColumn(
         "line_text", F.lit(None).cast("string")
     )
     names = landing.manifest(feed.folder).where(F.col("folder") == feed.folder).select("file_name")

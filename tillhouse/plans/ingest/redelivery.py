@@ -11,12 +11,7 @@ from tillhouse.plans.ingest.deliveries import archived_deliveries
 from tillhouse.plans.ingest.files import ingest_sales
 from tillhouse.registry import job
 from tillhouse.sources.feeds import POS_SALES
-from tillhouse.sources.landing import (
-    LandingZone,
-    earliest_deliveries,
-    latest_deliveries,
-    name_matches,
-)
+from tillhouse.sources.landing import LandingZone, name_matches
 from tillhouse.sources.raw_zone import RawZone
 from tillhouse.workspace import stash, work_folder
 
@@ -71,11 +66,11 @@ def replace_redelivered_files(
     ).where(name_matches(POS_SALES.landed_name))
 
     first = LandingZone(spark, f"{output}/landing")
-    first.land(earliest_deliveries(archive))
+    first.land(archive, earliest=True)
     ingest_sales(first, raw_zone)
 
     again = LandingZone(spark, f"{output}/redelivered")
     redelivered = archive.join(files.where("deliveries > 1"), "file_name", "left_semi")
-    again.land(latest_deliveries(redelivered))
+    again.land(redelivered)
     changes = replace_sales_files(again, raw_zone)
     return files.join(changes, "file_name", "left").fillna(0, _COUNTS)

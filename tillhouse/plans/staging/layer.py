@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ class Staging:
     """Lazy frames of the staging models and of their current rows."""
 
     def __init__(self, read: Callable[[Model], DataFrame]) -> None:
-        self.read = read
+        self.read = cache(read)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str, strict: bool = False) -> Staging:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ def scan_csv(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> Cs
     """
     added = headers.drop("uri", "file_name", "header", "is_first").columns
     names = BACKSLASH_ESCAPES.split(F.col("header"))
-    lower_names = F.transform("names", F.lower)
+    # Column names are ASCII, and `lower` would first spend seconds loading Unicode tables.
+    lower_names = F.transform("names", lambda n: F.translate(n, ascii_uppercase, ascii_lowercase))
     positions = F.transform(
         F.lit([column.lower() for column in columns]),
         lambda column: (F.array_position(lower_names, column) - 1).cast("int"),
@@ -131,13 +133,16 @@ def _split_lines(
     ).withColumn("reason", _rejection_reason())
     is_plain_record = F.col("reason").isNull() & ~F.col("like_header")
 
+    # Only a header's copies have to meet. Equal malformed lines stay spread over the tasks.
+    salt = F.when(~F.col("like_header"), F.spark_partition_id())
     copies = F.count("*") - F.col("like_header").cast("int")
     unusual = stash(
         split.where(~is_plain_record)
-        .groupBy(*split.columns)
+        .withColumn("salt", salt)
+        .groupBy(*split.columns, "salt")
         .agg(copies.cast("int").alias("copies"))
-        .withColumn("copies", F.explode(F.array_repeat(F.lit(True), "copies")))
-        .drop("copies")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), "copies")))
+        .select(*split.columns)
     )
     records = split.where(is_plain_record).unionByName(unusual.where("reason IS NULL"))
     return records, unusual.where("reason IS NOT NULL").select(*REJECTION_COLUMNS)

@@ -29,21 +29,6 @@ _FILE = ("folder", "file_name")
 _PART_PATH = r"^folder=([^/]+)/file=([^/]+)/part-([0-9]+)-[^/]+$"
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The lines of each file's most recent delivery."""
-    return _deliveries_at(deliveries, F.max("arrived_at"))
-
-
-def earliest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The lines of each file's first delivery."""
-    return _deliveries_at(deliveries, F.min("arrived_at"))
-
-
-def _deliveries_at(deliveries: DataFrame, arrival: Column) -> DataFrame:
-    chosen = stash(deliveries.groupBy(*_FILE).agg(arrival.alias("arrived_at")))
-    return deliveries.join(chosen, [*_FILE, "arrived_at"], "left_semi")
-
-
 def name_matches(pattern: str) -> Column:
     """Whether the whole of `file_name` matches a regex."""
     return F.col("file_name").rlike(rf"(?s)^(?:{pattern})\z")
@@ -63,13 +48,20 @@ class LandingZone:
     root: str
     line_end: str = "\n"
 
-    def land(self, lines: DataFrame, lines_per_part: int | None = None) -> None:
-        """Lay out one delivery per file, given as `folder`, `file_name`, `line_no`, `line_text`.
+    def land(
+        self, deliveries: DataFrame, earliest: bool = False, lines_per_part: int | None = None
+    ) -> None:
+        """Lay out each file's latest delivery, or its `earliest`, from an archive of lines.
 
         A file that is landed again is replaced. By default the longest file is cut into about one
         part per task. A JSON document stays in one part, since it can only be parsed whole.
         """
-        longest = lines.agg(F.max("line_no")).first()[0] or 0
+        arrival = F.min("arrived_at") if earliest else F.max("arrived_at")
+        files = deliveries.groupBy(*_FILE)
+        chosen = stash(files.agg(arrival.alias("arrived_at"), F.max("line_no").alias("lines")))
+        lines = deliveries.join(chosen, [*_FILE, "arrived_at"], "left_semi")
+
+        longest = chosen.agg(F.max("lines")).first()[0] or 0
         least, most = _PART_LINES
         lines_per_part = lines_per_part or min(max(longest // task_count(self.spark), least), most)
         part = F.floor((F.col("line_no") - 1) / lines_per_part)
@@ -142,6 +134,9 @@ class LandingZone:
         )
 
     def _existing_paths(self, folder: str | None) -> list[str]:
+        """A feed's folder may be missing until its first delivery, but the zone itself may not."""
+        if not Location(self.spark, self.root).exists():
+            raise FileNotFoundError(f"There is no landing zone at {self.root}")
         names = [""] if folder is None else _folder_names(folder)
         locations = (Location(self.spark, f"{self.root}/{name}") for name in names)
         return [location.path for location in locations if location.exists()]

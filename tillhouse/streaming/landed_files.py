@@ -14,7 +14,7 @@ from tillhouse.registry import job
 from tillhouse.sources.csv_files import REJECTION_COLUMNS, find_headers, scan_csv
 from tillhouse.sources.feeds import POS_SALES, SOURCE_FILE, text_schema
 from tillhouse.sources.filesystem import Location
-from tillhouse.sources.landing import LandingZone, earliest_deliveries, name_matches
+from tillhouse.sources.landing import LandingZone, name_matches
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.running import for_each_batch
 from tillhouse.workspace import work_folder
@@ -77,7 +77,7 @@ def incremental_sales_ingest(
     loader = SalesLoader(spark, f"{output}/sales_load")
     archive = archived_deliveries(spark, data_dir, POS_SALES.folder)
     for wave in split_by_time(archive, "arrived_at", batches):
-        landing.land(earliest_deliveries(wave))
+        landing.land(wave, earliest=True)
         loader.load_new_files(landing)
     name = F.substring_index(SOURCE_FILE, "/", -1).alias("file_name")
     return loader.rows().select(name, *POS_SALES.columns)
