@@ -28,7 +28,7 @@ from tillhouse.operators.joins import BROADCAST_ROWS, enrich
 from tillhouse.operators.kmeans import k_means
 from tillhouse.operators.least_squares import least_squares
 from tillhouse.operators.poisson import poisson_regression
-from tillhouse.operators.ranking import number_rows, sort_across_partitions, winner_per_key
+from tillhouse.operators.ranking import number_rows, split_into_ranges, winner_per_key
 
 SPAN = Span(date(2025, 1, 1), date(2025, 6, 30))
 RANGES = "key string, first_day date, last_day date, claim int"
@@ -127,10 +127,10 @@ def test_rows_are_numbered_without_gaps_in_a_hot_group(spark, largest):
     )
 
 
-def test_sorting_splits_a_mass_of_equal_rows(spark, configure):
+def test_ranges_split_a_mass_of_equal_rows(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(40_000, numPartitions=16).selectExpr("IF(id % 2 = 0, 7, id) AS v")
-    sizes = sort_across_partitions(rows, ["v"]).groupBy(F.spark_partition_id()).count()
+    sizes = split_into_ranges(rows, ["v"]).groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in sizes.collect()) < 10_000
 
 

@@ -104,7 +104,7 @@ def overlapping_pairs(ranges: DataFrame, key: str, identity: str) -> DataFrame:
     valid = ranges.where("first_day <= last_day")
     first_days = valid.groupBy(key).agg(F.collect_set("first_day").alias("first_days"))
     covered = F.filter("first_days", lambda day: day.between(F.col("first_day"), F.col("last_day")))
-    running = enrich(valid, first_days, key).select(
+    running = enrich(spread(valid, key, identity), first_days, key).select(
         key, whole.alias("earlier"), F.explode(covered).alias("day")
     )
     starting = valid.select(key, whole.alias("later"), F.col("first_day").alias("day"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A feature adds nothing if the features before it explain all but this share of its variation.
@@ -36,29 +36,26 @@ def least_squares(
     All but the counts are null where the fit has no unique solution.
     """
     last = len(features)
-    system = _centred_products(rows, groups, [*features, target], levels)
-    system = system.withColumns(
-        {
-            _cell(i, j): F.col(_product(i, j)) + (ridge if i == j < last else 0.0)
-            for i in range(last + 1)
-            for j in range(last + 1)
-        }
+    products = _centred_products(rows, groups, [*features, target], levels)
+    equations = (
+        f"{_product(i, j)} + {ridge if i == j < last else 0}D AS cell_{i}_{j}"
+        for i, j in product(range(last + 1), repeat=2)
     )
+    system = products.selectExpr("*", *equations)
     for pivot in range(last):
-        system = _eliminate(system, pivot, last)
-
-    slopes = [F.col(_cell(i, last)) for i in range(last)]
-    explained_mean = sum(slope * F.col(_mean(i)) for i, slope in enumerate(slopes))
-    left_over = F.col(_cell(last, last))
-    is_perfect = left_over <= _PERFECT_SHARE * F.col(_product(last, last))
-    squared_error = F.when(is_perfect, 0.0).otherwise(left_over)
-    return system.select(
+        system = system.selectExpr("*", _pivot_or_null(pivot))
+        system = system.selectExpr(*products.columns, *_eliminated(pivot, last))
+
+    explained_mean = " + ".join(f"cell_{i}_{last} * mean_{i}" for i in range(last))
+    left_over = f"cell_{last}_{last}"
+    squared_error = f"IF({left_over} <= {_PERFECT_SHARE} * {_product(last, last)}, 0, {left_over})"
+    return system.selectExpr(
         *groups,
         "observation_count",
         "level_count",
-        *(slope.alias(name) for slope, name in zip(slopes, features)),
-        (F.col(_mean(last)) - explained_mean).alias("intercept"),
-        F.sqrt(squared_error / F.col("observation_count")).alias("rmse"),
+        *(f"cell_{i}_{last} AS {name}" for i, name in enumerate(features)),
+        f"mean_{last} - ({explained_mean}) AS intercept",
+        f"sqrt({squared_error} / observation_count) AS rmse",
     )
 
 
@@ -66,48 +63,38 @@ def _centred_products(
     rows: DataFrame, groups: Sequence[str], variables: Sequence[str], levels: Sequence[str]
 ) -> DataFrame:
     """Per group: the variables' means, and their cross products around each level's means."""
-    numbers = range(len(variables))
-    pairs = list(combinations_with_replacement(numbers, 2))
+    means = {f"mean_{i}": f"avg({name})" for i, name in enumerate(variables)}
+    covariances = {
+        _product(i, j): f"covar_pop({first}, {second})"
+        for (i, first), (j, second) in combinations_with_replacement(enumerate(variables), 2)
+    }
     per_level = rows.groupBy(*groups, *levels).agg(
-        F.count("*").alias("rows"),
-        *(F.avg(variables[i]).alias(_mean(i)) for i in numbers),
-        *(F.covar_pop(variables[i], variables[j]).alias(_product(i, j)) for i, j in pairs),
+        F.count("*").alias("weight"),
+        *(F.expr(f"{value} AS {name}") for name, value in (means | covariances).items()),
     )
-
-    def over_rows(name: str) -> Column:
-        return F.sum(F.col(name) * F.col("rows"))
-
     return per_level.groupBy(*groups).agg(
-        F.sum("rows").alias("observation_count"),
+        F.sum("weight").alias("observation_count"),
         F.count("*").alias("level_count"),
-        *((over_rows(_mean(i)) / F.sum("rows")).alias(_mean(i)) for i in numbers),
-        *(over_rows(_product(i, j)).alias(_product(i, j)) for i, j in pairs),
+        *(F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in means),
+        *(F.expr(f"sum({name} * weight) AS {name}") for name in covariances),
     )
 
 
-def _eliminate(system: DataFrame, pivot: int, last: int) -> DataFrame:
-    """One Gauss-Jordan step on the normal equations. A vanishing pivot makes everything null."""
-    diagonal = F.col(_cell(pivot, pivot))
-    noise = F.greatest(
-        _COLLINEAR_SHARE * F.col(_product(pivot, pivot)),
-        _CONSTANT_SHARE * F.col("observation_count") * (1 + F.col(_mean(pivot)) ** 2),
-    )
-    updates = {}
-    for j in range(pivot + 1, last + 1):
-        scaled = F.col(_cell(pivot, j)) / F.col("pivot")
-        for i in range(last + 1):
-            reduced = F.col(_cell(i, j)) - F.col(_cell(i, pivot)) * scaled
-            updates[_cell(i, j)] = scaled if i == pivot else reduced
-    return system.withColumn("pivot", F.when(diagonal > noise, diagonal)).withColumns(updates)
+def _pivot_or_null(pivot: int) -> str:
+    """The diagonal cell to divide by. If it vanishes it is null, and so is all that follows."""
+    collinear = f"{_COLLINEAR_SHARE} * {_product(pivot, pivot)}"
+    constant = f"{_CONSTANT_SHARE} * observation_count * (1 + mean_{pivot} * mean_{pivot})"
+    diagonal = f"cell_{pivot}_{pivot}"
+    return f"IF({diagonal} > greatest({collinear}, {constant}), {diagonal}, NULL) AS divisor"
 
 
-def _mean(i: int) -> str:
-    return f"mean_{i}"
+def _eliminated(pivot: int, last: int) -> Iterator[str]:
+    """The cells of the normal equations right of the pivot, after one Gauss-Jordan step."""
+    for i, j in product(range(last + 1), range(pivot + 1, last + 1)):
+        scaled = f"cell_{pivot}_{j} / divisor"
+        value = scaled if i == pivot else f"cell_{i}_{j} - cell_{i}_{pivot} * {scaled}"
+        yield f"{value} AS cell_{i}_{j}"
 
 
 def _product(i: int, j: int) -> str:
     return f"product_{min(i, j)}_{max(i, j)}"
-
-
-def _cell(i: int, j: int) -> str:
-    return f"cell_{i}_{j}"

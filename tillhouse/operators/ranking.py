@@ -48,14 +48,13 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
 
-def sort_across_partitions(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut rows into evenly sized ranges of `order` and sort each range.
+def split_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Partition rows into evenly sized, consecutive ranges of `order`.
 
     A row's input partition is the last range key, so that even a mass of equal rows is split.
     """
     marked = rows.withColumn("_origin", F.spark_partition_id())
-    ranges = marked.repartitionByRange(*order, "_origin")
-    return ranges.drop("_origin").sortWithinPartitions(*order)
+    return marked.repartitionByRange(*order, "_origin").drop("_origin")
 
 
 def largest_group(rows: DataFrame, groups: Sequence[str]) -> int:
@@ -80,7 +79,7 @@ def number_rows(
         group = Window.partitionBy(*groups)
         place = F.row_number().over(group.orderBy(*order)).cast("long")
         return rows.withColumns({"row_no": place, "group_rows": F.count("*").over(group)})
-    ordered = sort_across_partitions(rows, [*groups, *order])
+    ordered = split_into_ranges(rows, [*groups, *order]).sortWithinPartitions(*groups, *order)
     return number_slices(ordered, groups, F.spark_partition_id())
 
 

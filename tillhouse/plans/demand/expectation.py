@@ -18,7 +18,7 @@ from tillhouse.domain import (
 from tillhouse.functions.dates import month_start, summer_curve, weekday_factor, winter_curve
 from tillhouse.functions.measures import looked_up, ratio, total_units
 from tillhouse.functions.money import at_least
-from tillhouse.operators.frames import not_null
+from tillhouse.operators.frames import not_null, spread
 from tillhouse.operators.intervals import expand_days, join_on_day
 from tillhouse.operators.joins import enrich, sized_for_join
 from tillhouse.plans.pricing.shelf import shelf_price_ranges
@@ -100,7 +100,7 @@ def listed_pairs(assortment: DataFrame, stores: DataFrame) -> DataFrame:
 
 def demand_per_store(ranges: DataFrame, pairs: DataFrame) -> DataFrame:
     """`expected_units` per store, carried product and day."""
-    carried = pairs.join(sized_for_join(ranges), "product_id")
+    carried = spread(pairs, "store_id", "product_id").join(sized_for_join(ranges), "product_id")
     scaled = carried.withColumn("level", F.expr("level * size_factor"))
     return daily_demand(scaled, ["store_id", "product_id"])
 

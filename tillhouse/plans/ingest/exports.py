@@ -18,12 +18,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tillhouse.functions.dates import month_label
 from tillhouse.operators.frames import drop_private_columns, not_null, union_all
 from tillhouse.operators.joins import enrich
-from tillhouse.operators.ranking import (
-    largest_group,
-    number_rows,
-    number_slices,
-    sort_across_partitions,
-)
+from tillhouse.operators.ranking import largest_group, number_rows, number_slices, split_into_ranges
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.feeds import MASTER_FEEDS, Feed
@@ -82,8 +77,9 @@ def export_monthly_csv(
     month is split over as many tasks as it needs.
     """
     keys = [F.asc_nulls_last(name) for name in (day, *order)]
-    named = not_null(rows, day).withColumn("export_name", _export_name(prefix, day))
-    write_csv(sort_across_partitions(named, ["export_name", *keys]), path, "export_name")
+    ranges = split_into_ranges(not_null(rows, day), keys)
+    named = ranges.withColumn("export_name", _export_name(prefix, day))
+    write_csv(named.sortWithinPartitions("export_name", *keys), path, "export_name")
     written = read_csv(rows.sparkSession, path, named.schema)
     return _number_as_written(written).select("export_name", "row_no", *rows.columns)
 
