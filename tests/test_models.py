@@ -15,7 +15,11 @@ from tests.tables import frame, loaded
 from tillhouse.domain import TRADING_SPAN, Span
 from tillhouse.plans.models.cannibalization import promotion_cannibalization
 from tillhouse.plans.models.forecast import Forecaster, forecast_weekly_units, held_out_weeks
-from tillhouse.plans.models.price_advice import advise_prices, recommend_list_prices
+from tillhouse.plans.models.price_advice import (
+    advise_prices,
+    recommend_list_prices,
+    shrunken_elasticities,
+)
 
 ELASTICITY = -2.5
 WEEKS = 104
@@ -90,6 +94,22 @@ def test_price_advice_finds_the_planted_optimum(spark, make_data):
     assert all(row.reason == "optimum" and row.expected_margin_ratio >= 1 for row in advice)
 
 
+def test_an_elasticity_leaves_its_categorys_only_on_clear_evidence(spark):
+    random = Random(3)
+    products = {f"usual{n}": (-1.0, 0.02) for n in range(40)}
+    products |= {"steep": (-2.0, 0.02), "noisy": (-1.0, 1.0)}
+    rows = [
+        (product, round(1e4 * math.exp(slope * price + random.gauss(0, noise))), price)
+        for product, (slope, noise) in products.items()
+        for price in (random.uniform(-0.15, 0.15) for _ in range(WEEKS))
+    ]
+    weeks = frame(spark, "product_id string, units long, log_price double", rows)
+    constants = {"pool": "Bier", "exposure": 1.0, "promo": 0.0, "summer": 0.0, "winter": 0.0}
+    panel = weeks.withColumns({name: F.lit(value) for name, value in constants.items()})
+    found = dict(shrunken_elasticities(panel).collect())
+    assert (found["steep"], found["noisy"]) == approx((-2.0, -1.0), abs=0.2)
+
+
 def test_each_guardrail_can_set_the_price(spark):
     cases = [
         ("10", "5", -2.0, None, "10.00", "optimum"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from decimal import Decimal
 from pathlib import Path
@@ -110,6 +111,14 @@ def test_replacing_an_attached_table_leaves_its_files_alone(spark, make_data, ou
     assert spark.read.parquet(f"{data}/raw_pos_sales.parquet").count() == 1
 
 
+def test_relative_folders_mean_the_same_to_the_catalog_as_to_the_caller(spark, make_data, output):
+    data, root = os.path.relpath(make_data(**CLEAN)), os.path.relpath(output)
+    warehouse = Warehouse(spark, root, "relative_raw", "relative_staging", "relative_marts")
+    stage_folder(warehouse, data, [models.STORES])
+    warehouse.publish_mart("stores", warehouse.staging.read("stg_stores"))
+    assert spark.read.parquet(f"{output}/relative_marts/stores").count() == 1
+
+
 def test_a_managed_table_is_never_replaced(spark, make_data, output):
     warehouse = Warehouse(spark, output, raw="managed_raw")
     spark.range(3).write.saveAsTable(warehouse.raw.create().qualify(POS_SALES.table))

@@ -12,7 +12,6 @@ from tillhouse.domain import LIST_PRICE_FLOOR, TRADING_SPAN, Span
 from tillhouse.functions.measures import ratio
 from tillhouse.functions.money import round_cents
 from tillhouse.operators.joins import enrich
-from tillhouse.operators.least_squares import least_squares
 from tillhouse.plans.models.weekly import (
     fit_effects,
     log_response,
@@ -26,9 +25,8 @@ from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.workspace import stash
 
-# Pulls a product's elasticity towards its category's: the ratio of the variance of weekly noise
-# (about 0.2 squared) to that of elasticities within a category (about 0.3 squared).
-_SHRINKAGE = 0.45
+# How far elasticities are taken to differ within a category, as a standard deviation.
+_ELASTICITY_SPREAD = 0.3
 
 
 @dataclass(frozen=True)
@@ -41,13 +39,17 @@ class Guardrails:
 
 
 def shrunken_elasticities(panel: DataFrame) -> DataFrame:
-    """Per product that has sold: its category's elasticity, moved as far as its weeks warrant."""
+    """Per product that has sold: its category's elasticity, moved as far as its weeks warrant.
+
+    The noisier a product's sales and the less its price has varied, the less it moves.
+    """
     weeks = with_effects(selling_weeks(panel), stash(fit_effects(panel)))
-    unexplained = weeks.withColumn("residual", F.col("log_units") - log_response())
-    own = least_squares(
-        unexplained, ["product_id", "log_price_effect"], "residual", ["log_price"], ridge=_SHRINKAGE
-    )
-    return own.selectExpr("product_id", "log_price_effect + log_price AS elasticity")
+    residual, count = F.col("log_units") - log_response(), F.count("*")
+    # A handful of weeks can lie on a line by chance, so they are not trusted to be free of noise.
+    noise = F.var_pop(residual) + 1 / count**2
+    evidence = count * F.var_pop("log_price")
+    shift = count * F.covar_pop("log_price", residual) / (evidence + noise / _ELASTICITY_SPREAD**2)
+    return weeks.groupBy("product_id").agg((F.max("log_price_effect") + shift).alias("elasticity"))
 
 
 def lowest_quotes_on(quotes: DataFrame, day: date) -> DataFrame:

@@ -31,7 +31,8 @@ class Namespace:
 
     def create(self) -> Namespace:
         """Create the schema unless it exists."""
-        location = f"{self.root}/{self.name}".replace("\\", "\\\\").replace("'", "\\'")
+        folder = Location(self.spark, f"{self.root}/{self.name}")
+        location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(self.name)} LOCATION '{location}'")
         return self
 
@@ -59,7 +60,8 @@ class Namespace:
     def attach_table(self, name: str, path: str, schema: StructType) -> None:
         """Point a table name at existing Parquet, without copying or owning the files."""
         self._forget(name)
-        self.spark.catalog.createTable(self.qualify(name), path, "parquet", schema)
+        files = Location(self.spark, path)
+        self.spark.catalog.createTable(self.qualify(name), files.path, "parquet", schema)
 
     def _forget(self, name: str) -> None:
         """Free a table's name. A managed table is refused, as dropping it deletes its files."""

@@ -8,13 +8,17 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, reached with the session's own Hadoop settings and credentials."""
+    """A file or folder, reached with the session's own Hadoop settings and credentials.
+
+    Its `path` is absolute, because the catalog would resolve a relative one elsewhere.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = self._files.makeQualified(given)
+        self.path: str = self._hadoop_path.toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
@@ -27,7 +31,7 @@ class Location:
 
     def depth(self) -> int:
         """The number of components in the absolute path."""
-        return self._files.makeQualified(self._hadoop_path).depth()
+        return self._hadoop_path.depth()
 
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
@@ -49,7 +53,7 @@ class Location:
         lies beside the folder, so that replacing the folder keeps it.
         """
         parent, _, name = self.path.rpartition("/")
-        mark = Location(self._spark, f"{parent or '.'}/_{name}.job_output")
+        mark = Location(self._spark, f"{parent}/_{name}.job_output")
         if not mark.exists():
             if self.child_names():
                 raise FileExistsError(f"{self.path} was not written by a job and is left as it is")
