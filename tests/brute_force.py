@@ -14,7 +14,7 @@ from pytest import approx
 from tests.comparison import assert_same_table, run_sql
 from tillhouse.domain import CATEGORIES
 from tillhouse.sources.feeds import CSV_FEEDS
-from tillhouse.specs import spec_sql
+from tillhouse.specs import has_spec, spec_sql
 
 SALES = f"({spec_sql('stg_pos_sales')})"
 SALES_OF_PRODUCTS = f"{SALES} JOIN ({spec_sql('upsert_products')}) USING (product_id)"
@@ -270,3 +270,11 @@ CHECKS = {
         promotion_cannibalization,
     )
 }
+
+
+def assert_right(job: str, rows: pa.Table, data_dir: str) -> None:
+    """Hold a job's rows against its SQL statement or, if it has none, its check above."""
+    if has_spec(job):
+        assert_same_table(rows, run_sql(data_dir, spec_sql(job)))
+    else:
+        CHECKS[job](rows, data_dir)

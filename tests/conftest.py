@@ -10,7 +10,7 @@ from tests.awkward import awkward_tables
 from tests.tables import write_tables
 from tillhouse.session import build_session
 
-pytest.register_assert_rewrite("tests.comparison")
+pytest.register_assert_rewrite("tests.brute_force", "tests.comparison")
 
 
 @pytest.fixture(scope="session")

@@ -8,10 +8,8 @@ from threading import Lock
 
 import pytest
 
-from tests.brute_force import CHECKS
-from tests.comparison import assert_same_table, run_sql
+from tests.brute_force import assert_right
 from tillhouse.registry import all_jobs
-from tillhouse.specs import has_spec, spec_sql
 
 JOBS = all_jobs()
 
@@ -62,10 +60,7 @@ def outcomes(request, spark, data_dirs):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_result(outcomes, data_dirs, name, data):
     rows, unscalable = outcomes.pop((name, data)).result()
-    if has_spec(name):
-        assert_same_table(rows, run_sql(data_dirs[data], spec_sql(name)))
-    else:
-        CHECKS[name](rows, data_dirs[data])
+    assert_right(name, rows, data_dirs[data])
     assert not unscalable
 
 
