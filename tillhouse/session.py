@@ -32,7 +32,6 @@ def build_session(
             "spark.sql.shuffle.partitions": str(local_cores),
             # Local files are cheap to open, so even a table of a few megabytes can use all cores.
             "spark.sql.files.openCostInBytes": "256k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         }
     chosen |= settings or {}
