@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import evaluate_once
-from tillhouse.workspace import stash
+from tillhouse.workspace import stash_and_weigh
 
 BROADCAST_ROWS = 1_500_000
+BROADCAST_BYTES = 16 << 20
 
 
 def sized_for_join(frame: DataFrame) -> DataFrame:
-    """Store and count narrow rows, and mark them for a broadcast if few enough, else for a shuffle.
+    """Store rows, and mark them for a broadcast if few and small enough, else for a shuffle.
 
     Spark's size estimates ignore how far a generator multiplies rows, so by itself it would
     broadcast such a frame long after it has grown too large.
     """
-    stored = stash(frame)
-    return stored.hint("broadcast" if stored.count() <= BROADCAST_ROWS else "merge")
+    stored, size = stash_and_weigh(frame)
+    fits = size <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
+    return stored.hint("broadcast" if fits else "merge")
 
 
 def enrich(

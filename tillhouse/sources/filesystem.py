@@ -27,7 +27,8 @@ class Location:
         return self.exists() and self._files.getFileStatus(self._hadoop_path).isDirectory()
 
     def size_bytes(self) -> int:
-        return self._files.getFileStatus(self._hadoop_path).getLen()
+        """The size of this file, or of everything below this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
 
     def depth(self) -> int:
         """The number of components in the absolute path."""
@@ -68,11 +69,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode("utf-8"))
+
+    def publish(self, content: bytes) -> None:
         """Create this small file so that readers see all of it or nothing."""
         draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._hadoop_path):

@@ -53,7 +53,17 @@ def stash(frame: DataFrame) -> DataFrame:
     This cuts lineage, and lets Spark choose between a broadcast and a shuffle join from the
     result's real size instead of an estimate.
     """
-    return _written(frame, f"{work_folder(frame.sparkSession, 'stash')}/rows", "error")
+    return _written(frame, _stash_path(frame), "error")
+
+
+def stash_and_weigh(frame: DataFrame) -> tuple[DataFrame, int]:
+    """`stash`, along with the bytes that the rows take in storage."""
+    path = _stash_path(frame)
+    return _written(frame, path, "error"), Location(frame.sparkSession, path).size_bytes()
+
+
+def _stash_path(frame: DataFrame) -> str:
+    return f"{work_folder(frame.sparkSession, 'stash')}/rows"
 
 
 def _written(frame: DataFrame, path: str, mode: str) -> DataFrame:
