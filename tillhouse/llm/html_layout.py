@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import lru_cache
 
 from tillhouse.llm.html_blocks import TEXT_TAGS, Element, Page
@@ -67,24 +67,31 @@ class Layout:
                 yield False
 
     def _body(self, prose: list[float]) -> int:
-        """Climb from the headline to a part with prose, then descend while one child has most."""
-        elements, below = self._elements, self._summed(prose)
-        enough = min(_ARTICLE_SHARE * below[0], _ARTICLE_CHARS)
-        headlines = [at for at, each in enumerate(elements) if each.tag == "h1" and prose[at]]
-        body = headlines[0] if headlines else 0
-        while body and below[body] - prose[headlines[0]] < enough:
-            body = elements[body].parent
+        """Climb from the headline to a part with prose, then descend while one child has most.
 
+        A part whose text carries on in a sibling is never the whole article.
+        """
+        elements, below = self._elements, self._summed(prose)
         children: list[list[int]] = [[] for _ in elements]
         for place in range(1, len(elements)):
             if below[place]:
                 children[elements[place].parent].append(place)
+
+        def is_whole(place: int) -> bool:
+            part = elements[place]
+            siblings = (elements[other] for other in children[part.parent] if other != place)
+            return part.tag not in TEXT_TAGS and not any(_continues(part, s) for s in siblings)
+
+        enough = min(_ARTICLE_SHARE * below[0], _ARTICLE_CHARS)
+        headlines = (at for at, each in enumerate(elements) if each.tag == "h1" and prose[at])
+        body = headline = next(headlines, 0)
+        while body and elements[body].tag != "article":
+            if below[body] - prose[headline] >= enough and is_whole(body):
+                break
+            body = elements[body].parent
         while children[body] and elements[body].tag != "article":
             largest = max(children[body], key=below.__getitem__)
-            is_peer = _continues(elements[largest])
-            peers = sum(is_peer(elements[child]) for child in children[body])
-            is_part = elements[largest].tag in TEXT_TAGS or peers > 1
-            if is_part or below[largest] < _DOMINANT_SHARE * below[body]:
+            if below[largest] < _DOMINANT_SHARE * below[body] or not is_whole(largest):
                 break
             body = largest
         return body
@@ -107,14 +114,10 @@ class Layout:
         return [0 if inside else value for value, inside in zip(values, self.in_furniture)]
 
 
-def _continues(part: Element) -> Callable[[Element], bool]:
-    """A test for siblings that carry on the same text: paragraphs, or parts of the same kind."""
-    is_named = bool(part.names) or part.tag in ("article", "section")
-    return lambda sibling: (
-        sibling is part
-        or sibling.tag == "p"
-        or (is_named and (sibling.tag, sibling.names) == (part.tag, part.names))
-    )
+def _continues(part: Element, sibling: Element) -> bool:
+    """Whether a sibling carries on a part's text: as a paragraph, or as a part of the same kind."""
+    has_kind = bool(part.names) or part.tag in ("article", "section")
+    return sibling.tag == "p" or has_kind and (sibling.tag, sibling.names) == (part.tag, part.names)
 
 
 def _is_main(element: Element) -> bool:
