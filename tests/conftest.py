@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.tables import write_tables
+from tests.tables import sample_folder, write_tables
 from tillhouse.session import build_session
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.comparison")
@@ -28,16 +28,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class DataFolders(dict):
+    """Finds sample data only when asked, so that tests on hand-made rows run without any."""
+
+    def __missing__(self, name: str) -> str:
+        return sample_folder({"small": "sf0.001", "sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: two sizes of sample data, hand-made awkward rows, and no rows."""
-    root = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{root}/sf0.001",
-        "sample": f"{root}/sf0.01",
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def data_dirs(tmp_path_factory) -> DataFolders:
+    """Data folders by name: `small` and `sample` data, hand-made `awkward` rows, and `empty`."""
+    return DataFolders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
@@ -9,15 +10,17 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.feeds import FEEDS, POS_SALES
 
 _TEXT, _INSTANT = pa.string(), pa.timestamp("us", "UTC")
 _SCHEMAS = {
     **{feed.table: to_arrow_schema(feed.raw_schema) for feed in FEEDS},
+    "raw_pickup_sales": to_arrow_schema(POS_SALES.raw_schema),
     "store_assortment": pa.schema({"store_id": _TEXT, "product_id": _TEXT}),
     "price_changes": pa.schema(
         {
@@ -52,6 +55,13 @@ _SCHEMAS = {
 SALES_HEADER = "sale_date,store_id,product_id,units_sold,unit_price,promo_flag"
 
 
+def sample_folder(scale: str = "sf0.01") -> str:
+    """A folder of sample data. Without any, the test that asks for it is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 def at(days: float) -> datetime:
     """An instant some days into July 2026."""
     return datetime(2026, 7, 1, tzinfo=timezone.utc) + timedelta(days=days)

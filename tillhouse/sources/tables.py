@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.feeds import FEEDS, POS_SALES
+
+# Orders placed ahead and picked up in a store. They are recorded like till sales, but apart.
+PICKUP_SALES = "raw_pickup_sales"
 
 SCHEMAS: dict[str, StructType | str] = {
     **{feed.table: feed.raw_schema for feed in FEEDS},
+    PICKUP_SALES: POS_SALES.raw_schema,
     "store_assortment": "store_id string, product_id string",
     "price_changes": (
         "change_id bigint, product_id string, effective_date date, new_list_price decimal(10,2), "
