@@ -1,56 +1,83 @@
-"""SQL expressions that parse JSON documents and flatten their arrays into rows."""
+"""SQL expressions that parse JSON documents and flatten their arrays into rows.
+
+Spark's JSON parser rewrites a number that is read as text, and cannot tell the string `"{}"` from
+an object. So every value is first tagged: the string `"a"` becomes `":a"`, and the number `1.50`
+becomes `"1.50:"`. A parsed field holds such a tagged value, which `as_text` and its relatives read.
+No session setting plays a part. Of a repeated key, the last counts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Union
+
+# What to read: `VALUE` for any one value, a list for an array's elements, a mapping for an object.
+Shape = Union[None, list["Shape"], Mapping[str, "Shape"]]
+VALUE = None
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'misshapen')"
 )
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_KEY = rf'"{_IN_QUOTES}"\s*+:'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+(?:[,\]}]|\z))"
+_NEXT_VALUE = rf'\G((?:[^"\d-]++|{_KEY})*+)(?:({_NUMBER})|"({_IN_QUOTES})")'
+_NEXT_TAGGED = rf'\G((?:[^"]++|{_KEY})*+)(?:("):({_IN_QUOTES}")|"([^:]++):")'
 
 
 def parse_steps(
-    text: str, fields: Sequence[str], keep: Sequence[str], strict: bool = False
+    text: str, shape: Mapping[str, Shape], keep: Sequence[str], strict: bool = False
 ) -> list[list[str]]:
     """Projections from the column `text` to `is_valid` and a struct `document`, beside `keep`.
 
-    `fields` declares the top-level keys to read, as `name: type`. Invalid JSON gives a null
-    document, or an error if strict.
+    Invalid JSON gives a null document, or an error if strict. A part that is not of the given
+    `shape` is null. Spark would give up the whole array around such a part, so a document that has
+    one is read again, element by element, by the same parser.
 
-    A document of the declared shape is read in one go, which is twice as fast as going through a
-    variant. Any other is parsed again as a variant, so that only its misshapen parts become null.
-    Spark's parsers stop after the first value, so the text is parsed with a mark behind it: the
-    mark comes second only if nothing else followed the document.
+    That parser stops after the first value, so the text is put between two marks, which are one
+    place apart only if it is exactly one value. No text can forge a mark, as marks are not tagged.
     """
-    values = f"array<struct<{', '.join([*fields, 'is_mark: boolean'])}>>"
-    framed = f"""concat('{{"values":[', {text}, ',{{"is_mark":true}}]}}')"""
-    shaped = f"from_json(framed, 'values {values}, misshapen string', {_STANDARD_JSON})"
-    lenient = f"try_variant_get(try_parse_json(framed), '$.values', '{values}')"
-    is_valid = "get(parsed, 1).is_mark IS TRUE"
+    tagged = f"""regexp_replace({text}, r'{_NEXT_VALUE}', '$1"$2:$3"')"""
+    framed = f"""concat('{{"values":[{{"mark":"start"}},', {tagged}, ',{{"mark":"end"}}]}}')"""
+    frame = {"values": [{**shape, "mark": VALUE}]}
+    shaped = _from_json("framed", {**frame, "misshapen": VALUE})
+    by_element = _read_by_element("framed", frame)
+    is_valid = "(get(parsed, 0).mark = 'start' AND get(parsed, 2).mark = 'end') IS TRUE"
     failure = "IF(is_present, raise_error('Unreadable JSON document'), NULL)"
     otherwise = failure if strict else "NULL"
+    parsed = f"IF(shaped.misshapen IS NULL, shaped.values, {by_element}.values)"
     return [
         [f"{framed} AS framed", f"{text} IS NOT NULL AS is_present", *keep],
         [f"{shaped} AS shaped", "*"],
-        [f"IF(shaped.misshapen IS NULL, shaped.values, {lenient}) AS parsed", "is_present", *keep],
-        [f"{is_valid} AS is_valid", f"IF({is_valid}, parsed[0], {otherwise}) AS document", *keep],
+        [f"{parsed} AS parsed", "is_present", *keep],
+        [f"{is_valid} AS is_valid", f"IF({is_valid}, parsed[1], {otherwise}) AS document", *keep],
     ]
 
 
-def as_text(variant: str) -> str:
-    """A JSON string unquoted, a number with all its digits, anything else as JSON text."""
-    return f"try_variant_get({variant}, '$', 'string')"
+def as_text(value: str) -> str:
+    """A JSON string unquoted, a number as it was written, anything else as JSON text."""
+    return (
+        f"CASE WHEN startswith({value}, ':') THEN substr({value}, 2) "
+        f"WHEN endswith({value}, ':') THEN substring_index({value}, ':', 1) "
+        f"ELSE regexp_replace({value}, r'{_NEXT_TAGGED}', '$1$2$3$4') END"
+    )
 
 
-def as_string(variant: str) -> str:
+def as_string(value: str) -> str:
     """A JSON string unquoted; null for any other value."""
-    return f"IF(schema_of_variant({variant}) = 'STRING', {as_text(variant)}, NULL)"
+    return f"IF(startswith({value}, ':'), substr({value}, 2), NULL)"
 
 
-def as_array(variant: str) -> str:
+def as_array(value: str) -> str:
     """The elements of a JSON array; null for any other value."""
-    return f"try_variant_get({variant}, '$', 'array<variant>')"
+    return f"IF(startswith({value}, '['), {_from_json(value, [VALUE])}, NULL)"
+
+
+def as_members(value: str) -> str:
+    """The `key` and `value` of each member of a JSON object, in order; null for any other value."""
+    members = f"map_entries(from_json({value}, 'map<string, string>'))"
+    return f"IF(startswith({value}, '{{'), {members}, NULL)"
 
 
 def flatten_records(records: str) -> str:
@@ -71,3 +98,32 @@ def flatten_parallel_arrays(parent: str, leader: str, others: Sequence[str]) ->
     arrays = [f"coalesce({parent}.{name}, array())" for name in names]
     rows = f"slice(arrays_zip({', '.join(arrays)}), 1, size({arrays[0]}))"
     return f"inline({rows}) AS ({', '.join(names)})"
+
+
+def _read_by_element(value: str, shape: Shape, depth: int = 0) -> str:
+    part = f"part{depth}"
+    if shape is VALUE:
+        return value
+    if isinstance(shape, list):
+        element = _read_by_element(part, shape[0], depth + 1)
+        return f"transform({as_array(value)}, {part} -> {element})"
+    fields = ", ".join(
+        f"'{key}', {_read_by_element(f'{part}.{key}', inner, depth + 1)}"
+        for key, inner in shape.items()
+    )
+    members = _from_json(value, dict.fromkeys(shape, VALUE))
+    # The one-element array gives the parsed members a name, so that they are parsed once.
+    read = f"transform(array({members}), {part} -> named_struct({fields}))[0]"
+    return f"IF(startswith({value}, '{{'), {read}, NULL)"
+
+
+def _from_json(value: str, shape: Shape) -> str:
+    return f"from_json({value}, '{_type_of(shape)}', {_STANDARD_JSON})"
+
+
+def _type_of(shape: Shape) -> str:
+    if shape is VALUE:
+        return "string"
+    if isinstance(shape, list):
+        return f"array<{_type_of(shape[0])}>"
+    return f"struct<{', '.join(f'{key}: {_type_of(inner)}' for key, inner in shape.items())}>"

@@ -52,6 +52,11 @@ class Model:
     def name(self) -> str:
         return f"stg_{self.feed.name}"
 
+    @property
+    def column_names(self) -> list[str]:
+        own = [column if isinstance(column, str) else column.name for column in self.columns]
+        return [*own, *(column.name for column in self.derived), *LINEAGE]
+
     @property
     def typed_columns(self) -> list[Typed]:
         return [column for column in self.columns if isinstance(column, Typed)]
@@ -86,24 +91,24 @@ class Model:
 
 
 def _one_row_per_quote(strict: bool) -> Projections:
-    # As a variant a number keeps its digits; as text it would pass through a float first.
-    quote = "struct<competitor: string, ean: string, price: variant, observed_at: string>"
-    fields = ["source: string", f"records: array<{quote}>"]
+    fields = ["competitor", "ean", "price", "observed_at"]
+    shape = {"source": documents.VALUE, "records": [dict.fromkeys(fields, documents.VALUE)]}
     keep = ["feed_source", *_RAW_LINEAGE]
-    price = f"{documents.as_text('price')} AS price"
+    source = f"{documents.as_text('document.source')} AS feed_source"
     return [
-        *documents.parse_steps(DOCUMENT, fields, _RAW_LINEAGE, strict),
-        ["document.records", "document.source AS feed_source", *_RAW_LINEAGE],
+        *documents.parse_steps(DOCUMENT, shape, _RAW_LINEAGE, strict),
+        ["document.records", source, *_RAW_LINEAGE],
         [documents.flatten_records("records"), *keep],
-        ["competitor AS competitor_name", "ean", price, "observed_at", *keep],
+        [*(f"{documents.as_text(name)} AS {name}" for name in fields), *keep],
+        ["competitor AS competitor_name", "*"],
     ]
 
 
 def _one_row_per_day(strict: bool) -> Projections:
     series = ["time", "temperature_2m_max", "temperature_2m_min", "precipitation_sum"]
-    arrays = ", ".join(f"{name}: array<variant>" for name in series)
+    shape = {"daily": dict.fromkeys(series, [documents.VALUE])}
     return [
-        *documents.parse_steps(DOCUMENT, [f"daily: struct<{arrays}>"], _RAW_LINEAGE, strict),
+        *documents.parse_steps(DOCUMENT, shape, _RAW_LINEAGE, strict),
         [documents.flatten_parallel_arrays("document.daily", series[0], series[1:]), *_RAW_LINEAGE],
         [*(f"{documents.as_text(name)} AS {name}" for name in series), *_RAW_LINEAGE],
     ]

@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot product or store is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A feed document that repeats a key is still valid JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
