@@ -44,6 +44,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "price_changes": _price_changes(random),
         "landing_lines": _landing_lines(random),
         "file_listings": _file_listings(random),
+        "raw_pickup_sales": _sales(Random(-seed - 1)),
     }
     for rows in tables.values():
         random.shuffle(rows)
@@ -223,6 +224,7 @@ def _landing_lines(random: Random) -> list[tuple]:
         '"2024-08-02","S,1","P\\"1","","NULL","a\\\\"',
         '2024-07-03,"S""1",P\\1, 2.5 ,null,',
         '2024-07-04,S1,P1,3,"2.50,0',
+        '2024-07-04,"S1" ,P1,3,2.50,0',
         "2024-07-05,S1,P1",
         sale + ",x",
         ",,,,,",
@@ -247,6 +249,10 @@ def _landing_lines(random: Random) -> list[tuple]:
         delivery("sales/POS_SALES_2024_07.CSV", 1, SALES_HEADER, sale),
         delivery("sales/_läuft [1]: 100%+*.csv", 1, SALES_HEADER, sale),
         delivery("sales/old/pos_sales_2024_07.csv", 1, SALES_HEADER, sale),
+        delivery("sales/" + "я" * 125 + ".csv", 1, SALES_HEADER, sale),
+        delivery("sales/pos_sales_2024_07_" + "7" * 230 + ".csv", 1, SALES_HEADER, sale),
+        delivery("Ablage/" + "ü" * 120 + "/notes.txt", 1, "none"),
+        delivery("competitor/" + "я" * 125 + ".json", 1, quotes[7]),
         delivery("master/products.csv", 1, "product_id,product_name,ean", f'P1,"{long_name}",0401'),
         delivery("master/products_2.csv", 1, "EAN,PRODUCT_ID,category", "0401,P1,bier", ",P2,"),
         delivery("master/stores.csv", 1, "store_id,brand,region", "S1,A,Ost", "S1,B"),

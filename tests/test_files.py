@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from tests.tables import SALES_HEADER, at, bag, delivery, frame, loaded, rows_of
 from tillhouse.plans.ingest import exports
 from tillhouse.plans.ingest.deliveries import archived_deliveries, read_csv_null_tokens
-from tillhouse.plans.ingest.files import ingest_documents, ingest_master, ingest_sales
+from tillhouse.plans.ingest.files import (
+    all_rejections,
+    ingest_all,
+    ingest_competitor_files,
+    ingest_documents,
+    ingest_master,
+    ingest_sales,
+)
 from tillhouse.plans.ingest.loading import create_raw_table, load_feed, stage_sales_files
 from tillhouse.plans.ingest.redelivery import replace_sales_files
 from tillhouse.plans.ingest.transfer import files_to_copy, pending_files
@@ -85,6 +92,40 @@ def test_windows_line_ends_can_be_declared(spark, output, raw_zone):
     assert rows_of(raw_zone.read(feeds.POS_SALES), "promo_flag") == bag(("0",))
 
 
+def test_every_landed_file_is_loaded_or_rejected_for_a_true_reason(landing, raw_zone):
+    long_name = "я" * 125 + ".json"
+    drop(landing, f"sales/{JULY}", SALES_HEADER + "\r", sale('"S1" ') + "\r", "\r")
+    drop(landing, f"sales/{AUGUST}", SALES_HEADER, sale("withdrawn"))
+    for path in (f"sales/old/{JULY}", "unknown/a.csv", "top.csv", f"sales/{long_name}"):
+        drop(landing, path, SALES_HEADER, sale("stray"))
+    for name in (long_name, "{a,b}[1]*%20+.json"):
+        drop(landing, f"competitor/{name}", "{}")
+    ingest_all(landing, raw_zone)
+    drop(landing, f"sales/{AUGUST}")
+    ingest_sales(landing, raw_zone, overwrite=False)
+
+    assert rows_of(raw_zone.read(feeds.POS_SALES), "store_id", "promo_flag") == bag(("S1 ", "0"))
+    assert rows_of(raw_zone.read(feeds.COMPETITOR_PRICES)) == bag(
+        ("{}", f"competitor/{long_name}"), ("{}", "competitor/{a,b}[1]*%20+.json")
+    )
+    assert rows_of(all_rejections(landing, raw_zone), "folder", "file_name", "reason") == bag(
+        ("sales", AUGUST, "empty file"),
+        ("sales", long_name, "unexpected file name"),
+        ("sales/old", JULY, "unexpected folder"),
+        ("unknown", "a.csv", "unexpected folder"),
+        ("", "top.csv", "unexpected folder"),
+    )
+    assert landing.manifest().count() == landing.parts().count() == 8
+
+
+def test_a_copied_document_is_described_whatever_its_shape(spark, make_data):
+    odd = delivery("competitor/odd.json", 0, '{"source":1,"source":"s","records":[{},3,null]}')
+    two = delivery("competitor/two.json", 0, '{"source":"s","records":[]},{"mark":"end"}')
+    assert rows_of(ingest_competitor_files(spark, make_data(landing_lines=odd + two))) == bag(
+        ("competitor/odd.json", True, "s", 3), ("competitor/two.json", False, None, None)
+    )
+
+
 def test_the_manifest_lists_any_depth_and_can_be_narrowed(landing):
     for path in ("sales/a b+%.csv", "sales/old/b.csv", "sales/c.txt", "master/d.csv", "top.csv"):
         drop(landing, path, "äb")
@@ -183,6 +224,27 @@ def test_staging_the_same_files_twice_doubles_nothing(spark, output, landing, ra
     assert [stage_sales_files(landing, raw_zone, warehouse).count() for _ in range(2)] == [1, 1]
 
 
+def test_a_new_or_changed_month_leaves_the_others_files_alone(spark, output, landing, raw_zone):
+    warehouse = Warehouse(spark, f"{output}/tables", raw="monthly_raw", staging="monthly_staging")
+
+    def load():
+        stage_sales_files(landing, raw_zone, warehouse)
+        return sorted(row.store_id for row in warehouse.staging.read("stg_pos_sales").collect())
+
+    def july_files():
+        folders = ("raw/sales/*/month=07", "tables/*/*/filed=2024-07")
+        return [file for folder in folders for file in Path(output).glob(f"{folder}/**/part-*")]
+
+    drop(landing, f"sales/{JULY}", SALES_HEADER, sale("S1"))
+    assert load() == ["S1"]
+    before = july_files()
+    drop(landing, f"sales/{AUGUST}", SALES_HEADER, sale("S2"))
+    assert load() == ["S1", "S2"]
+    drop(landing, f"sales/{AUGUST}", SALES_HEADER)
+    assert load() == ["S1"]
+    assert len(before) == 2 and july_files() == before
+
+
 def test_a_load_that_lacks_rows_does_not_reconcile(spark):
     sources = {"whole": spark.range(2), "short": spark.range(3)}
     assert reconcile_counts(sources, sources) == {"whole": 2, "short": 3}
@@ -248,15 +310,18 @@ def test_a_monthly_export_is_in_order_across_its_files(spark, configure, make_da
     assert result.where("row_no = units_sold").count() == 199
 
 
-@pytest.mark.parametrize(("lines_per_part", "files"), [(1000, 1), (1, 3)])
-def test_a_json_export_is_one_valid_document(spark, output, lines_per_part, files):
-    records = frame(spark, "n int, text string", [(n * 7 % 2500, '"]}[') for n in range(2500)])
-    named = records.withColumn("export_name", F.lit("month"))
-    exports.export_json_feed(named, ["n"], "us", output, lines_per_part)
+def test_a_json_export_of_any_size_is_one_valid_file_and_a_rerun_replaces_it(spark, output):
+    def export(records, month):
+        named = records.withColumn("export_name", F.lit(month))
+        exports.export_json_feed(named, ["n"], "us", output)
+        (file,) = Path(output).glob("export_name=*/part-*")
+        return json.loads(file.read_text())
 
-    folder = Path(output, "export_name=month")
-    assert len(list(folder.glob("part-*"))) == files
+    many = export(spark.range(1_000_001).toDF("n"), "earlier")
+    assert [record["n"] for record in many["records"]] == list(range(1_000_001))
+
+    records = frame(spark, "n int, text string", [(n * 7 % 2500, '"]}[') for n in range(2500)])
     expected = [{"n": n, "text": '"]}['} for n in range(2500)]
-    assert json.loads(joined_parts(folder)) == {"source": "us", "records": expected}
+    assert export(records, "month") == {"source": "us", "records": expected}
     read_back = exports.read_json_feed(spark, output, records.schema)
     assert rows_of(read_back) == bag(*(("month", n + 1, "us", n, '"]}[') for n in range(2500)))

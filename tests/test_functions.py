@@ -150,6 +150,23 @@ def test_both_dialects_read_back_what_was_written(spark, records):
         assert on_text(spark, dialect.split(F.col("text")), texts) == records
 
 
-def test_broken_quoting_gives_no_fields(spark):
-    cases = {'a,"b': None, '"a\\",b': None, '"a"b,c': None, '5" disk,"\\x"': ['5" disk', "\\x"]}
+def test_only_an_unclosed_quote_gives_no_fields(spark):
+    cases = {
+        'a,"b': None,
+        '"a\\",b': None,
+        '"a"b,"c,d" ': ["ab", "c,d "],
+        '5" disk,"\\x"': ['5" disk', "\\x"],
+    }
     assert on_text(spark, BACKSLASH_ESCAPES.split(F.col("text")), cases) == list(cases.values())
+
+
+def test_every_short_line_is_split_and_counted_like_in_pythons_csv_reader(spark):
+    def expected(line):
+        # An unclosed quote swallows the line that follows.
+        records = list(csv.reader([line, "next"]))
+        return (records[0], len(records[0])) if len(records) == 2 else (None, None)
+
+    lines = ["".join(chars) for size in range(1, 8) for chars in product('a,"', repeat=size)]
+    text = F.col("text")
+    both = F.struct(DOUBLED_QUOTES.split(text), DOUBLED_QUOTES.count_fields(text))
+    assert on_text(spark, both, lines) == list(map(expected, lines))

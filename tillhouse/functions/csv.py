@@ -15,24 +15,44 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Dialect:
-    """Comma-separated fields, optionally in double quotes, and how text is escaped inside them."""
+    """Comma-separated fields, optionally in double quotes, and how text is escaped inside them.
+
+    Only a quote at the start of a field opens it. Text after the closing quote stays in the field.
+    """
 
     quoted_text: str
     escape: str
 
     def split(self, line: Column) -> Column:
         """The fields of `line` without their quotes; null if a quoted field is not closed."""
-        field = f'"{self.quoted_text}"|(?!")[^,]*+'
-        terminated = F.concat(line, F.lit(","))
-        fields = F.regexp_extract_all(terminated, F.lit(f"(?s)({field}),"), 1)
+        fields = F.regexp_extract_all(_terminated(line), F.lit(self._field), 1)
         return F.when(~line.contains('"'), F.split(line, ",")).when(
-            terminated.rlike(rf"(?s)^(?:(?:{field}),)++\z"), F.transform(fields, self._unquote)
+            self._is_closed(line), F.transform(fields, self._unquote)
+        )
+
+    def count_fields(self, line: Column) -> Column:
+        """The size of `split(line)`, at a fraction of the cost."""
+        commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+        return F.when(~line.contains('"'), commas + 1).when(
+            self._is_closed(line), F.regexp_count(_terminated(line), F.lit(self._field))
         )
 
+    @property
+    def _field(self) -> str:
+        return f'(?s)((?:"{self.quoted_text}"|(?!"))[^,]*+),'
+
+    def _is_closed(self, line: Column) -> Column:
+        return _terminated(line).rlike(rf"^(?:{self._field})++\z")
+
     def _unquote(self, field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.regexp_replace(inner, self.escape, "$1")
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
+        parts = f'(?s)^"({self.quoted_text})"(.*)'
+        inner, after = (F.regexp_extract(field, parts, group) for group in (1, 2))
+        unquoted = F.concat(F.regexp_replace(inner, self.escape, "$1"), after)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def _terminated(line: Column) -> Column:
+    return F.concat(line, F.lit(","))
 
 
 BACKSLASH_ESCAPES = Dialect(quoted_text=r'(?:[^"\\]++|\\.)*+', escape=r'\\(["\\])')

@@ -56,9 +56,8 @@ def read_csv_null_tokens(
     """
     output = output or work_folder(spark, "positional")
     landing = restore_landing(spark, data_dir, output, POS_SALES.folder)
-    lines = landing.read_lines(POS_SALES.folder)
-    headers = find_headers(lines, landing, POS_SALES.folder)
-    csv_files = headers.where(F.col("file_name").endswith(".csv"))
-    scan = scan_csv_null_tokens(lines, csv_files, POS_SALES.columns, null_tokens)
+    csv_files = landing.parts(POS_SALES.folder).where(F.col("file_name").endswith(".csv"))
+    lines = landing.read_lines(csv_files)
+    scan = scan_csv_null_tokens(lines, find_headers(lines, landing), POS_SALES.columns, null_tokens)
     store(scan.rejected, f"{output}/rejected_lines")
     return scan.accepted

@@ -1,6 +1,6 @@
 """Exports for partners: master data and monthly sales as CSV, competitor quotes as JSON.
 
-An export is a folder whose part files, in name order, hold its rows in order. Each job returns
+A CSV export is a folder whose part files, in name order, hold its rows in order. Each job returns
 its export as read back, which is the proof that nothing was lost on the way.
 """
 
@@ -28,7 +28,6 @@ from tillhouse.sources.tables import read_table
 from tillhouse.workspace import job_folder, run_together, stash, work_folder
 
 RECORDS_PER_LINE = 1000
-LINES_PER_PART = 1000
 
 # Standard CSV with doubled quotes. Spark would otherwise trim values as it writes them.
 _CSV = {
@@ -106,26 +105,18 @@ def nest_records(numbered: DataFrame, fields: Sequence[str], source: str) -> Dat
     return lines.select("export_name", "line_no", text.alias("line_text"))
 
 
-def export_json_feed(
-    records: DataFrame,
-    order: Sequence[str],
-    source: str,
-    path: str,
-    lines_per_part: int = LINES_PER_PART,
-) -> None:
-    """Replace `path` with one `{source, records}` document per `export_name`.
+def export_json_feed(records: DataFrame, order: Sequence[str], source: str, path: str) -> None:
+    """Replace `path` with one `{source, records}` document per `export_name`, each a single file.
 
-    A document of up to `lines_per_part` lines is a single file. A larger one is written by several
-    tasks, and is its part files joined in name order.
+    Records are sorted and turned into text by as many tasks as they need. One task per document
+    then only streams the finished lines into its file.
     """
     document = ["export_name"]
     largest = largest_group(records, document)
     numbered = number_rows(records, document, [F.asc_nulls_last(name) for name in order], largest)
     lines = nest_records(numbered, records.drop(*document).columns, source)
-    in_parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
-    last_part = largest // (RECORDS_PER_LINE * lines_per_part)
     target = Location(records.sparkSession, path).claim()
-    write_in_parts(in_parts, document, last_part, target, "static")
+    write_in_parts(lines.withColumn("part", F.lit(0)), document, 0, target, "static")
 
 
 def read_json_feed(spark: SparkSession, path: str, record: StructType) -> DataFrame:

@@ -5,9 +5,10 @@ Nothing is typed here and nothing is lost: whatever is not taken is recorded as
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import documents
@@ -17,11 +18,14 @@ from tillhouse.registry import job
 from tillhouse.sources import feeds
 from tillhouse.sources.csv_files import find_headers, scan_csv
 from tillhouse.sources.feeds import DOCUMENT, MASTER_FEEDS, SOURCE_FILE, Feed, all_columns
-from tillhouse.sources.landing import LandingZone, file_key, name_matches
+from tillhouse.sources.landing import LandingZone, name_matches
+from tillhouse.sources.name_keys import file_key
 from tillhouse.sources.raw_zone import RawZone
-from tillhouse.workspace import run_together, work_folder
+from tillhouse.workspace import run_together, stash, work_folder
 
+UNEXPECTED_FOLDER = "unexpected folder"
 UNEXPECTED_NAME = "unexpected file name"
+EMPTY_FILE = "empty file"
 INVALID_JSON = "invalid JSON"
 
 
@@ -29,87 +33,111 @@ def ingest_master(
     landing: LandingZone, raw_zone: RawZone, master_feeds: Sequence[Feed] = MASTER_FEEDS
 ) -> None:
     """Convert the files of the given master feeds to Parquet of the same stem."""
-    _ingest_csv(landing, raw_zone, tuple(master_feeds), {})
+    ingest_folder(landing, raw_zone, master_feeds)
 
 
-def ingest_sales(landing: LandingZone, raw_zone: RawZone) -> None:
+def ingest_sales(landing: LandingZone, raw_zone: RawZone, overwrite: bool = True) -> None:
     """Convert sales files to Parquet in folders by year and month."""
-    _ingest_csv(landing, raw_zone, (feeds.POS_SALES,), filing_month())
-
-
-def filing_month() -> dict[str, Column]:
-    """The year and month that a sales file's name files it under, whatever its rows' dates."""
-    digits = F.split(F.col("file_name"), "[_.]")
-    return {"year": F.get(digits, 2), "month": F.get(digits, 3)}
+    ingest_folder(landing, raw_zone, [feeds.POS_SALES], overwrite)
 
 
 def ingest_documents(landing: LandingZone, raw_zone: RawZone, feed: Feed) -> None:
     """Copy a feed's valid JSON documents under their names, each onto a single line."""
-    landed = landing.read_documents(feed.folder)
-    parsed = project(landed, documents.parse_steps("text", fields=[], keep=landed.columns))
-    reason = F.when(~name_matches(feed.landed_name), UNEXPECTED_NAME).when(
-        ~F.col("is_valid"), INVALID_JSON
-    )
-    checked = evaluate_once(parsed.select("file_name", "text", reason.alias("reason")))
-    # In valid JSON a line break can only be white space, so every value is copied as written.
-    copies = checked.where("reason IS NULL").select(
-        file_key("file_name"), F.trim(F.regexp_replace("text", r"[\r\n]+", " "))
-    )
-    rejections = checked.where("reason IS NOT NULL").withColumn(
-        "line_text", F.lit(None).cast("string")
-    )
-    names = landing.manifest(feed.folder).where(F.col("folder") == feed.folder).select("file_name")
-    files = names.select(file_key("file_name"))
-    run_together(
-        landing.spark,
-        [
-            lambda: raw_zone.replace_files(feed.folder, copies, files, (), "text"),
-            lambda: raw_zone.replace_rejections(feed.folder, rejections, names),
-        ],
-    )
+    ingest_folder(landing, raw_zone, [feed])
 
 
-def ingest_all(landing: LandingZone, raw_zone: RawZone) -> None:
+def ingest_all(landing: LandingZone, raw_zone: RawZone, overwrite: bool = True) -> None:
     """Write all four landing folders to the raw zone."""
-    run_together(
-        landing.spark,
-        [
-            lambda: ingest_sales(landing, raw_zone),
-            lambda: ingest_master(landing, raw_zone),
-            lambda: ingest_documents(landing, raw_zone, feeds.COMPETITOR_PRICES),
-            lambda: ingest_documents(landing, raw_zone, feeds.WEATHER),
-        ],
-    )
+    by_folder = [MASTER_FEEDS, *([feed] for feed in feeds.feeds_with(()))]
+    steps = [partial(ingest_folder, landing, raw_zone, each, overwrite) for each in by_folder]
+    run_together(landing.spark, steps)
 
 
-def _ingest_csv(
-    landing: LandingZone,
-    raw_zone: RawZone,
-    folder_feeds: tuple[Feed, ...],
-    parents: Mapping[str, Column],
+def ingest_folder(
+    landing: LandingZone, raw_zone: RawZone, folder_feeds: Sequence[Feed], overwrite: bool = True
 ) -> None:
-    """Ingest feeds that share a folder. `parents` derives the folders above each file."""
-    folder = folder_feeds[0].folder
-    lines = landing.read_lines(folder)
-    headers = find_headers(lines, landing, folder)
-    well_named = name_matches("|".join(feed.landed_name for feed in folder_feeds))
-    file = F.replace(F.col("file_name"), F.lit(".csv"), F.lit(".parquet"))
-    levels = (F.concat(F.lit(f"{name}="), value) for name, value in parents.items())
-    source = F.concat_ws("/", F.lit(folder), *levels, file)
-    destination = {SOURCE_FILE: source, **parents, "file": file_key(file)}
-    taken = headers.where(well_named).withColumns(destination)
-    scan = scan_csv(lines, taken, all_columns(folder_feeds))
-
-    names = headers.where("is_first").select("file_name")
-    misnamed = names.where(~well_named).withColumn("reason", F.lit(UNEXPECTED_NAME))
-    rows, rejections = scan.accepted.drop("file_name"), union_all([scan.rejected, misnamed])
+    """Ingest the feeds that share a landing folder. A file replaces what it brought before.
+
+    Without `overwrite`, a file is opened only if it is new, or its size or time stamp has changed
+    since it was ingested. Misnamed and empty files are rejected unopened.
+    """
+    feed = folder_feeds[0]
+    state = F.xxhash64("uri", "size_bytes", "modified_at")
+    stamp = F.bit_xor(state).over(Window.partitionBy("file_name"))
+    parts = landing.parts(feed.folder).withColumn("stamp", stamp)
+    parts = stash(parts if overwrite else raw_zone.changed_files(feed.folder, parts))
+
+    well_named = name_matches("|".join(each.landed_name for each in folder_feeds))
+    reason = F.when(~well_named, UNEXPECTED_NAME).when(F.col("size_bytes") == 0, EMPTY_FILE)
+    unopened = parts.select("file_name", reason.alias("reason")).where("reason IS NOT NULL")
+    taken = parts.where(well_named)
+    if feed.holds_documents:
+        raw_zone.names.record(taken.select("file_name"))
+        file_format, (rows, rejected) = "text", _read_documents(landing, taken)
+    else:
+        file_format, (rows, rejected) = "parquet", _read_csv(landing, taken, folder_feeds)
+
+    files, parents = taken.select(file_key(_stored_name(feed))), list(_parents(feed))
+    rejections = union_all([rejected, unopened.distinct()])
     run_together(
         landing.spark,
         [
-            lambda: raw_zone.replace_files(folder, rows, taken, tuple(parents)),
-            lambda: raw_zone.replace_rejections(folder, rejections, names),
+            lambda: raw_zone.replace_files(feed.folder, rows, files, parents, file_format),
+            lambda: raw_zone.replace_rejections(feed.folder, rejections, parts),
         ],
     )
+    raw_zone.note_stamps(feed.folder, parts)
+
+
+def all_rejections(landing: LandingZone, raw_zone: RawZone) -> DataFrame:
+    """What `ingest_all` turned away, and the landed files in folders that it does not read."""
+    folders = list(dict.fromkeys(feed.folder for feed in feeds.FEEDS))
+    recorded = (
+        raw_zone.rejections(name).select(F.lit(name).alias("folder"), "*") for name in folders
+    )
+    stray = landing.manifest().where(~F.col("folder").isin(folders)).select("folder", "file_name")
+    return union_all([*recorded, stray.withColumn("reason", F.lit(UNEXPECTED_FOLDER))])
+
+
+def source_name(feed: Feed) -> Column:
+    """The lineage of the landed file `file_name`: its path in the raw zone."""
+    levels = (F.concat(F.lit(f"{name}="), value) for name, value in _parents(feed).items())
+    return F.concat_ws("/", F.lit(feed.folder), *levels, _stored_name(feed))
+
+
+def _parents(feed: Feed) -> dict[str, Column]:
+    """The folders above a file. A sales file's name files it under a month, whatever its dates."""
+    digits = F.split(F.col("file_name"), "[_.]")
+    return {"year": F.get(digits, 2), "month": F.get(digits, 3)} if feed == feeds.POS_SALES else {}
+
+
+def _stored_name(feed: Feed) -> Column:
+    name = F.col("file_name")
+    return name if feed.holds_documents else F.replace(name, F.lit(".csv"), F.lit(".parquet"))
+
+
+def _read_csv(
+    landing: LandingZone, parts: DataFrame, folder_feeds: Sequence[Feed]
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows with their place in the raw zone, and the rejected lines."""
+    feed, lines = folder_feeds[0], landing.read_lines(parts)
+    place = {SOURCE_FILE: source_name(feed), **_parents(feed), "file": file_key(_stored_name(feed))}
+    headers = find_headers(lines, landing).withColumns(place)
+    scan = scan_csv(lines, headers, all_columns(tuple(folder_feeds)))
+    return scan.accepted.drop("file_name"), scan.rejected
+
+
+def _read_documents(landing: LandingZone, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid documents with their place in the raw zone, and the rejected files."""
+    steps = documents.parse_steps("text", {}, keep=["file_name", "text"])
+    checked = evaluate_once(project(landing.read_documents(parts), steps).drop("document"))
+    # In valid JSON a line break can only be white space, so every value is copied as written.
+    copies = checked.where("is_valid").select(
+        file_key("file_name"), F.trim(F.regexp_replace("text", r"[\r\n]+", " "))
+    )
+    return copies, checked.where("NOT is_valid").selectExpr(
+        "file_name", "string(NULL) AS line_text", f"'{INVALID_JSON}' AS reason"
+    )
 
 
 def open_zones(
@@ -153,8 +181,8 @@ def ingest_competitor_files(
     feed = feeds.COMPETITOR_PRICES
     landing, raw_zone = open_zones(spark, data_dir, output, feed.folder)
     ingest_documents(landing, raw_zone, feed)
-    fields = ["source: variant", "records: array<struct<ean: string>>"]
-    copied = _parsed_copies(raw_zone, feed, fields).selectExpr(
+    shape = {"source": documents.VALUE, "records": [documents.VALUE]}
+    copied = _parsed_copies(raw_zone, feed, shape).selectExpr(
         f"{SOURCE_FILE} AS source_file",
         "true AS copied",
         f"{documents.as_string('document.source')} AS feed_source",
@@ -173,15 +201,18 @@ def ingest_weather_file(spark: SparkSession, data_dir: str, output: str | None =
     """Copy the landed weather document to the raw zone and report the daily series it holds."""
     landing, raw_zone = open_zones(spark, data_dir, output, feeds.WEATHER.folder)
     ingest_documents(landing, raw_zone, feeds.WEATHER)
+    members = F.expr(documents.as_members("document.daily"))
     return (
-        _parsed_copies(raw_zone, feeds.WEATHER, ["daily: map<string, variant>"])
-        .select(F.explode_outer("document.daily").alias("series", "content"), SOURCE_FILE)
+        _parsed_copies(raw_zone, feeds.WEATHER, {"daily": documents.VALUE})
+        .select(F.posexplode(members).alias("place", "member"), SOURCE_FILE)
+        .groupBy(F.col("member.key").alias("series"), SOURCE_FILE)
+        .agg(F.max_by("member.value", "place").alias("content"))
         .withColumn("values", F.expr(documents.as_array("content")))
         .where("values IS NOT NULL")
         .selectExpr(
             "series",
             "bigint(size(values)) AS value_count",
-            "bigint(size(filter(values, v -> v IS NULL OR is_variant_null(v)))) AS null_count",
+            "bigint(size(values) - size(array_compact(values))) AS null_count",
             f"{SOURCE_FILE} AS source_file",
         )
     )
@@ -192,11 +223,8 @@ def ingest_rejections(spark: SparkSession, data_dir: str, output: str | None = N
     """Every landed file and line that ingestion turns away, with the reason, to tell its sender."""
     landing, raw_zone = open_zones(spark, data_dir, output)
     ingest_all(landing, raw_zone)
-    return union_all(
-        raw_zone.rejections(folder).select(F.lit(folder).alias("folder"), "*")
-        for folder in dict.fromkeys(feed.folder for feed in feeds.FEEDS)
-    )
+    return all_rejections(landing, raw_zone)
 
 
-def _parsed_copies(raw_zone: RawZone, feed: Feed, fields: Sequence[str]) -> DataFrame:
-    return project(raw_zone.read(feed), documents.parse_steps(DOCUMENT, fields, [SOURCE_FILE]))
+def _parsed_copies(raw_zone: RawZone, feed: Feed, shape: documents.Shape) -> DataFrame:
+    return project(raw_zone.read(feed), documents.parse_steps(DOCUMENT, shape, [SOURCE_FILE]))

@@ -18,12 +18,16 @@ from tillhouse.plans.staging import models
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.plans.staging.views import publish_views
 from tillhouse.registry import job
-from tillhouse.sources.catalog import Warehouse
+from tillhouse.sources.catalog import Warehouse, warehouse_root
 from tillhouse.sources.feeds import FEEDS, LOADED_AT, POS_SALES, SOURCE_FILE, Feed
+from tillhouse.sources.filesystem import Location
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.raw_zone import RawZone
 from tillhouse.sources.tables import empty_table
-from tillhouse.workspace import run_together, work_folder
+from tillhouse.workspace import run_together
+
+_MONTH_FOLDERS = r"/year=\d{4}/month=\d\d/"
+_UNFILED = "unfiled"
 
 
 def create_raw_table(warehouse: Warehouse, feed: Feed) -> None:
@@ -56,22 +60,80 @@ def reload_feeds(raw_zone: RawZone, warehouse: Warehouse, feeds: Sequence[Feed]
     run_together(warehouse.spark, [partial(reload, feed) for feed in feeds])
 
 
-def stage_sales_files(landing: LandingZone, raw_zone: RawZone, warehouse: Warehouse) -> DataFrame:
-    """Carry landed sales files to the raw zone and the raw table; return the staging view."""
-    ingest_sales(landing, raw_zone)
-    reload_feeds(raw_zone, warehouse, [POS_SALES])
+def load_sales_months(raw_zone: RawZone, warehouse: Warehouse, overwrite: bool = False) -> None:
+    """Bring the raw sales table, which is stored by filing month, in step with the raw zone.
+
+    Only months that changed in the raw zone since they were loaded are written, or all of them with
+    `overwrite`. A month is replaced whole, so a rerun doubles nothing.
+    """
+    spark, raw = warehouse.spark, warehouse.raw.create()
+    table = Location(spark, f"{raw.root}/{raw.name}/{POS_SALES.table}_by_month")
+
+    def write(pattern: str | None, mode: str) -> DataFrame:
+        rows = with_load_time(raw_zone.scan_parquet(POS_SALES.folder, POS_SALES.columns, pattern))
+        filed = rows.withColumn("filed", _filing_month(F.col(SOURCE_FILE)))
+        writer = filed.write.option("partitionOverwriteMode", mode)
+        writer.parquet(table.claim(), "overwrite", "filed")
+        return filed
+
+    if overwrite or not table.exists():
+        write(None, "static")
+    elif months := _months_to_load(raw_zone, table):
+        written = write("|".join(map(_paths_filed_under, months)), "dynamic")
+        # A month that has lost all its rows received none, and so still has its earlier ones.
+        for month in months - {month for (month,) in written.select("filed").distinct().collect()}:
+            nothing = empty_table(spark, POS_SALES.raw_schema)
+            nothing.write.parquet(f"{table.path}/filed={month}", "overwrite")
+    raw.attach_table(POS_SALES.table, table.path, POS_SALES.raw_schema, nested=True)
+
+
+def _months_to_load(raw_zone: RawZone, table: Location) -> set[str]:
+    """The filing months that have a file in the raw zone which is no older than their load."""
+    zone = Location(raw_zone.spark, f"{raw_zone.root}/{POS_SALES.folder}")
+    reader = raw_zone.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    ingested = reader.load(zone.path).groupBy(_filing_month(F.col("path")).alias("filed"))
+    folder = F.regexp_extract("path", "/filed=([^/]+)/[^/]+$", 1).alias("filed")
+    loaded = reader.load(table.path).groupBy(folder).agg(F.min("modificationTime").alias("loaded"))
+    both = ingested.agg(F.max("modificationTime").alias("changed")).join(loaded, "filed", "left")
+    return {row.filed for row in both.where("loaded IS NULL OR changed >= loaded").collect()}
+
+
+def _filing_month(path: Column) -> Column:
+    """The year and month in a path of the raw zone, as in `2024-07`."""
+    folders = F.regexp_substr(path, F.lit(_MONTH_FOLDERS))
+    label = F.concat(F.substring(folders, 7, 4), F.lit("-"), F.substring(folders, 18, 2))
+    return F.coalesce(label, F.lit(_UNFILED))
+
+
+def _paths_filed_under(month: str) -> str:
+    if month == _UNFILED:
+        return f"^(?!.*{_MONTH_FOLDERS})"
+    return "/year={}/month={}/".format(*month.split("-"))
+
+
+def stage_sales_files(
+    landing: LandingZone, raw_zone: RawZone, warehouse: Warehouse, overwrite: bool = False
+) -> DataFrame:
+    """Carry new and changed sales files to the raw zone and raw table; return the staging view."""
+    ingest_sales(landing, raw_zone, overwrite)
+    load_sales_months(raw_zone, warehouse, overwrite)
     publish_views(warehouse, [models.POS_SALES])
     return warehouse.staging.read(models.POS_SALES.name)
 
 
-def build_and_test(landing: LandingZone, raw_zone: RawZone, warehouse: Warehouse) -> DataFrame:
+def build_and_test(
+    landing: LandingZone, raw_zone: RawZone, warehouse: Warehouse, overwrite: bool = False
+) -> DataFrame:
     """Ingest, load, reconcile and stage all feeds; return the data tests' report with row counts.
 
-    Every step replaces its own output, so a run that was stopped is simply started again. A raw
-    table that lacks rows of the raw zone stops the run; a failed data test does not.
+    Unless told to `overwrite`, it converts only new and changed files and loads only the sales
+    months that they belong to. Every step replaces its own output, so a run that was stopped is
+    simply started again. A raw table that lacks rows of the raw zone stops the run; a failed data
+    test does not.
     """
-    ingest_all(landing, raw_zone)
-    reload_feeds(raw_zone, warehouse)
+    ingest_all(landing, raw_zone, overwrite)
+    load_sales_months(raw_zone, warehouse, overwrite)
+    reload_feeds(raw_zone, warehouse, [feed for feed in FEEDS if feed != POS_SALES])
     loaded = {model.name: warehouse.source_table(model.feed) for model in models.MODELS}
     raw_rows = reconcile_counts(
         {model.name: raw_zone.read(model.feed) for model in models.MODELS}, loaded
@@ -107,7 +169,7 @@ def fill_per_file(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def _open_all(
     spark: SparkSession, data_dir: str, output: str | None, folder: str | None = None
 ) -> tuple[LandingZone, RawZone, Warehouse]:
-    output = output or work_folder(spark, "load")
+    output = warehouse_root(spark, output)
     return *open_zones(spark, data_dir, output, folder), Warehouse(spark, f"{output}/tables")
 
 

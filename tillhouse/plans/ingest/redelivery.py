@@ -10,8 +10,9 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans.ingest.deliveries import archived_deliveries
 from tillhouse.plans.ingest.files import ingest_sales
 from tillhouse.registry import job
-from tillhouse.sources.feeds import POS_SALES
+from tillhouse.sources.feeds import POS_SALES, SOURCE_FILE
 from tillhouse.sources.landing import LandingZone, name_matches
+from tillhouse.sources.name_keys import file_key
 from tillhouse.sources.raw_zone import RawZone
 from tillhouse.workspace import stash, work_folder
 
@@ -25,11 +26,12 @@ def replace_sales_files(landing: LandingZone, raw_zone: RawZone) -> DataFrame:
     removed or added. Only the landed files' rows are compared; other files are just counted.
     """
     names = landing.manifest(POS_SALES.folder, POS_SALES.landed_name)
-    landed = stash(names.selectExpr("replace(file_name, '.csv', '.parquet') AS file"))
+    landed = stash(names.select(file_key(F.expr("replace(file_name, '.csv', '.parquet')"))))
 
     def rows(how: str) -> DataFrame:
-        stored = raw_zone.read_sales_by_month().select("file", *POS_SALES.columns)
-        return stored.join(landed, "file", how)
+        stored = raw_zone.read_sales_by_month().join(landed, "file", how)
+        name = F.substring_index(SOURCE_FILE, "/", -1)
+        return stored.select(name.alias("file"), *POS_SALES.columns)
 
     before = stash(rows("left_semi"))
     ingest_sales(landing, raw_zone)

@@ -3,11 +3,12 @@ SELECT
     *,
     arrived_at = min(arrived_at) OVER (PARTITION BY folder, file_name) AS is_earliest,
     arrived_at = max(arrived_at) OVER (PARTITION BY folder, file_name) AS is_latest,
-    CASE WHEN regexp_full_match(line_text || ',', '(("([^"\\]|\\.)*"|[^",][^,]*|),)+')
+    CASE WHEN regexp_full_match(line_text || ',', '(("([^"\\]|\\.)*"[^,]*|[^",][^,]*|),)+')
         THEN list_transform(
-            regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^",][^,]*|),', 1),
-            lambda field: CASE WHEN field LIKE '"%'
-                THEN regexp_replace(field[2:-2], '\\(["\\])', '\1', 'g') ELSE field END
+            regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"[^,]*|[^",][^,]*|),', 1),
+            lambda field: regexp_replace(
+                regexp_extract(field, '^"((?:[^"\\]|\\.)*)"', 1), '\\(["\\])', '\1', 'g'
+            ) || regexp_replace(field, '^"(?:[^"\\]|\\.)*"', '')
         )
     END AS fields
 FROM landing_lines

@@ -1,18 +1,14 @@
--- Misnamed files, malformed CSV lines and invalid documents among the latest deliveries.
+-- Stray files, malformed CSV lines and invalid documents among the latest deliveries.
 WITH files AS (
     SELECT DISTINCT folder, file_name, regexp_full_match(file_name, pattern) AS is_well_named
     FROM landing_lines
-    JOIN (
-        VALUES
-            ('master', '(products|stores|price_history|promotions)(_\d+)?\.csv'),
-            ('sales', 'pos_sales_\d{4}_(0[1-9]|1[0-2])(_\d+)?\.csv'),
-            ('competitor', '.*\.json'),
-            ('weather', 'weather_berlin\.json')
-    ) AS names(folder, pattern) USING (folder)
+    LEFT JOIN {{landed_names}} USING (folder)
 ), split AS (SELECT * FROM {{csv_lines}} WHERE is_latest)
-SELECT folder, file_name, NULL AS line_text, 'unexpected file name' AS reason
+SELECT
+    folder, file_name, NULL AS line_text,
+    if(is_well_named IS NULL, 'unexpected folder', 'unexpected file name') AS reason
 FROM files
-WHERE NOT is_well_named
+WHERE is_well_named IS NOT TRUE
 UNION ALL
 SELECT
     folder, file_name, line.line_text,

@@ -15,8 +15,7 @@ from tillhouse.plans.staging import current
 from tillhouse.plans.staging.current import CurrentRows
 from tillhouse.plans.staging.views import stage_folder
 from tillhouse.registry import job
-from tillhouse.sources.catalog import Warehouse
-from tillhouse.workspace import work_folder
+from tillhouse.sources.catalog import Warehouse, warehouse_root
 
 
 def sales_with_margin(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def _publish_current(warehouse: Warehouse, data_dir: str, *rules: CurrentRows) -
 @job
 def sales_margin_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the table `marts.sales_margin`: one row per day, store and product, with its margin."""
-    warehouse = Warehouse(spark, output or work_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, warehouse_root(spark, output))
     inputs = _publish_current(
         warehouse, data_dir, current.POS_SALES, current.PRODUCTS, current.STORES
     )
@@ -94,7 +93,7 @@ def weather_sales_mart(
     spark: SparkSession, data_dir: str, output: str | None = None, span: Span = TRADING_SPAN
 ) -> DataFrame:
     """Build the table `marts.weather_sales`: each category's daily sales beside the weather."""
-    warehouse = Warehouse(spark, output or work_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, warehouse_root(spark, output))
     inputs = _publish_current(
         warehouse, data_dir, current.POS_SALES, current.PRODUCTS, current.WEATHER
     )

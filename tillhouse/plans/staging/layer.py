@@ -13,7 +13,7 @@ from tillhouse.plans.staging.current import CurrentRows
 from tillhouse.plans.staging.models import Model
 from tillhouse.registry import job
 from tillhouse.sources.catalog import Warehouse
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import PICKUP_SALES, read_table
 
 
 class Staging:
@@ -27,6 +27,16 @@ class Staging:
         """Over the raw tables of a data folder."""
         return cls(lambda model: model.apply(read_table(spark, data_dir, model.feed.table), strict))
 
+    @classmethod
+    def of_pickup_orders(cls, spark: SparkSession, data_dir: str) -> Staging:
+        """Over the raw tables of a data folder, with pickup orders in place of till sales."""
+
+        def read(model: Model) -> DataFrame:
+            table = PICKUP_SALES if model is models.POS_SALES else model.feed.table
+            return model.apply(read_table(spark, data_dir, table))
+
+        return cls(read)
+
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse) -> Staging:
         """Over published staging views."""

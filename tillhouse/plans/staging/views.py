@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import row_count
 from tillhouse.operators.frames import union_all
+from tillhouse.plans.staging.descriptions import describe
 from tillhouse.plans.staging.models import MODELS, Model
 from tillhouse.registry import job
-from tillhouse.sources.catalog import Namespace, Warehouse
+from tillhouse.sources.catalog import Namespace, Warehouse, warehouse_root
 from tillhouse.sources.tables import table_path
-from tillhouse.workspace import work_folder
 
 
 def publish_views(
@@ -22,7 +22,7 @@ def publish_views(
     """Create or replace one view per model over the warehouse's raw tables."""
     for model in models:
         statement = model.sql(warehouse.raw.qualify(model.feed.table), strict)
-        warehouse.publish_model(model.name, statement)
+        warehouse.publish_model(model.name, statement, describe(model))
 
 
 def stage_folder(warehouse: Warehouse, data_dir: str, models: Sequence[Model] = MODELS) -> None:
@@ -59,6 +59,6 @@ def publish_staging_views(
     spark: SparkSession, data_dir: str, output: str | None = None, schema: str | None = "staging"
 ) -> DataFrame:
     """Publish the seven staging views; report each one's columns and how well they are filled."""
-    warehouse = Warehouse(spark, output or work_folder(spark, "warehouse"), staging=schema)
+    warehouse = Warehouse(spark, warehouse_root(spark, output), staging=schema)
     stage_folder(warehouse, data_dir)
     return union_all(describe_relation(warehouse.staging, model.name) for model in MODELS)

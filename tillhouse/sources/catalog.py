@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,19 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import gather_for_writing
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.filesystem import Location
+from tillhouse.workspace import work_folder
+
+
+def warehouse_root(spark: SparkSession, output: str | None) -> str:
+    """Where a job that publishes tables works: in `output`, or else in a temporary folder.
+
+    A catalog that outlives the application must not be left pointing at a temporary folder.
+    """
+    if output:
+        return output
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        raise ValueError("Tables in a lasting catalog need an output folder")
+    return work_folder(spark, "warehouse")
 
 
 def schema_name(custom: str | None, default: str) -> str:
@@ -18,6 +31,14 @@ def schema_name(custom: str | None, default: str) -> str:
     return (custom or "").strip() or default
 
 
+@dataclass(frozen=True)
+class Description:
+    """What a view holds, and what each of its columns does, in their order."""
+
+    summary: str
+    columns: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class Namespace:
     """A catalog schema whose tables keep their files below `root`."""
@@ -31,16 +52,19 @@ class Namespace:
 
     def create(self) -> Namespace:
         """Create the schema unless it exists."""
-        folder = Location(self.spark, f"{self.root}/{self.name}")
-        location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(self.name)} LOCATION '{location}'")
+        location = _literal(Location(self.spark, f"{self.root}/{self.name}").path)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(self.name)} LOCATION {location}")
         return self
 
     def read(self, relation: str) -> DataFrame:
         return self.spark.table(self.qualify(relation))
 
-    def publish_view(self, name: str, statement: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {statement}")
+    def publish_view(self, name: str, statement: str, notes: Description | None = None) -> None:
+        head = self.qualify(name)
+        if notes is not None:
+            columns = (f"{_quote(key)} COMMENT {_literal(x)}" for key, x in notes.columns.items())
+            head += f" ({', '.join(columns)}) COMMENT {_literal(notes.summary)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {head} AS {statement}")
 
     def publish_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create or replace a Parquet table."""
@@ -57,11 +81,16 @@ class Namespace:
             partitionOverwriteMode="static",
         )
 
-    def attach_table(self, name: str, path: str, schema: StructType) -> None:
-        """Point a table name at existing Parquet, without copying or owning the files."""
+    def attach_table(self, name: str, path: str, schema: StructType, nested: bool = False) -> None:
+        """Point a table name at existing Parquet, without copying or owning the files.
+
+        If they are `nested` in subfolders, the folders' names add no columns.
+        """
         self._forget(name)
-        files = Location(self.spark, path)
-        self.spark.catalog.createTable(self.qualify(name), files.path, "parquet", schema)
+        files = Location(self.spark, path).path
+        self.spark.catalog.createTable(
+            self.qualify(name), files, "parquet", schema, recursiveFileLookup=str(nested)
+        )
 
     def _forget(self, name: str) -> None:
         """Free a table's name. A managed table is refused, as dropping it deletes its files."""
@@ -93,9 +122,9 @@ class Warehouse:
         """The raw table of a declared feed."""
         return self.raw.read(feed.table)
 
-    def publish_model(self, name: str, statement: str) -> None:
+    def publish_model(self, name: str, statement: str, notes: Description | None = None) -> None:
         """Create or replace a staging or intermediate model, as a view in the staging schema."""
-        self.staging.create().publish_view(name, statement)
+        self.staging.create().publish_view(name, statement, notes)
 
     def publish_mart(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create or replace a mart, as a table in the marts schema."""
@@ -104,3 +133,7 @@ class Warehouse:
 
 def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

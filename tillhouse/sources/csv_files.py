@@ -1,7 +1,8 @@
 """Reading many CSV files at once, each by its own header, with every column as text.
 
 The lines are never shuffled. A first pass finds each file's header; that small table is then
-joined to the lines, which are split where they were read.
+joined to the lines, which are split once, where they were read. If a file's header ends in a
+carriage return, the file has Windows line ends, and every line loses its own.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect
 from tillhouse.operators.frames import evaluate_once
-from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.landing import FILE, LandingZone
 from tillhouse.workspace import stash
 
 OTHER_FIELDS = "_other_fields"
@@ -31,8 +32,8 @@ class CsvScan:
     rejected: DataFrame
 
 
-def find_headers(lines: DataFrame, landing: LandingZone, folder: str) -> DataFrame:
-    """One row per part of a file directly in `folder`: `uri`, `file_name`, `header`, `is_first`.
+def find_headers(lines: DataFrame, landing: LandingZone) -> DataFrame:
+    """One row per part that `lines` come from: `uri`, `file_name`, `header` and `is_first`.
 
     A split is read by one task from top to bottom, so a part's first line is the one with the
     lowest id in the split that starts at byte 0.
@@ -43,10 +44,9 @@ def find_headers(lines: DataFrame, landing: LandingZone, folder: str) -> DataFra
         .groupBy("uri")
         .agg(F.min_by("line_text", "position").alias("first_line"))
     )
-    in_folder = landing.identify(evaluate_once(first_lines)).where(F.col("folder") == folder)
-    parts = Window.partitionBy("file_name").orderBy("part")
+    parts = Window.partitionBy(*FILE).orderBy("part")
     return stash(
-        in_folder.select(
+        landing.identify(evaluate_once(first_lines)).select(
             "uri",
             "file_name",
             F.first("first_line").over(parts).alias("header"),
@@ -63,7 +63,7 @@ def scan_csv(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> Cs
     column that the caller has added to `headers` is passed on to the file's accepted rows.
     """
     added = headers.drop("uri", "file_name", "header", "is_first").columns
-    names = BACKSLASH_ESCAPES.split(F.col("header"))
+    names = BACKSLASH_ESCAPES.split(_without_return(F.col("header")))
     # Column names are ASCII, and `lower` would first spend seconds loading Unicode tables.
     lower_names = F.transform("names", lambda n: F.translate(n, ascii_uppercase, ascii_lowercase))
     positions = F.transform(
@@ -118,37 +118,38 @@ def _split_lines(
     Lines carry no number that would hold from one scan to the next, so the header is recognised by
     its text. Lines that merely repeat it are records: they are counted and put back.
     """
-    text = F.col("line_text")
-    split = evaluate_once(
-        lines.where(text != "")
-        .join(layouts, "uri")
-        .select(
+    text, width = F.col("line_text"), F.col("width")
+    placed = evaluate_once(
+        lines.join(layouts, "uri").select(
             "file_name",
-            "line_text",
+            _without_return(text).alias("line_text"),
             "width",
             (F.col("is_first") & (text == F.col("header"))).alias("like_header"),
-            dialect.split(text).alias("fields"),
             *carry,
         )
-    ).withColumn("reason", _rejection_reason())
-    is_plain_record = F.col("reason").isNull() & ~F.col("like_header")
+    ).where(text != "")
 
     # Only a header's copies have to meet. Equal malformed lines stay spread over the tasks.
     salt = F.when(~F.col("like_header"), F.spark_partition_id())
     copies = F.count("*") - F.col("like_header").cast("int")
+    count = dialect.count_fields(text)
+    reason = F.when(count.isNull(), "unclosed quote").otherwise("wrong field count")
+    fits = (count == width).eqNullSafe(True)
     unusual = stash(
-        split.where(~is_plain_record)
+        placed.where(F.col("like_header") | ~fits)
         .withColumn("salt", salt)
-        .groupBy(*split.columns, "salt")
+        .groupBy(*placed.columns, "salt")
         .agg(copies.cast("int").alias("copies"))
         .withColumn("copy", F.explode(F.array_repeat(F.lit(True), "copies")))
-        .select(*split.columns)
+        .select(*placed.columns, F.when(~fits, reason).alias("reason"))
     )
-    records = split.where(is_plain_record).unionByName(unusual.where("reason IS NULL"))
+    put_back = unusual.where("reason IS NULL").drop("reason")
+    candidates = placed.where("NOT like_header").unionByName(put_back)
+    split = candidates.select("file_name", "width", dialect.split(text).alias("fields"), *carry)
+    records = evaluate_once(split).where(F.array_size("fields") == width)
     return records, unusual.where("reason IS NOT NULL").select(*REJECTION_COLUMNS)
 
 
-def _rejection_reason() -> Column:
-    return F.when(F.col("fields").isNull(), "unclosed quote").when(
-        ~F.array_size("fields").eqNullSafe(F.col("width")), "wrong field count"
-    )
+def _without_return(line: Column) -> Column:
+    has_return = F.col("header").endswith("\r") & line.endswith("\r")
+    return F.when(has_return, F.left(line, F.length(line) - 1)).otherwise(line)

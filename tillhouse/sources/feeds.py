@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -87,3 +88,8 @@ WEATHER = Feed("weather", "weather", "weather_berlin", (DOCUMENT,))
 MASTER_FEEDS = (PRODUCTS, STORES, PRICE_HISTORY, PROMOTIONS)
 CSV_FEEDS = (*MASTER_FEEDS, POS_SALES)
 FEEDS = (*CSV_FEEDS, COMPETITOR_PRICES, WEATHER)
+
+
+def feeds_with(master_feeds: Sequence[Feed]) -> tuple[Feed, ...]:
+    """All feeds, with the given ones in place of the usual master feeds."""
+    return (*master_feeds, *(feed for feed in FEEDS if feed not in MASTER_FEEDS))

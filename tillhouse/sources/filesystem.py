@@ -30,6 +30,9 @@ class Location:
         """The size of this file, or of everything below this folder."""
         return self._files.getContentSummary(self._hadoop_path).getLength()
 
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._hadoop_path).getModificationTime()
+
     def depth(self) -> int:
         """The number of components in the absolute path."""
         return self._hadoop_path.depth()
@@ -40,13 +43,26 @@ class Location:
             return []
         return [child.getPath().getName() for child in self._files.listStatus(self._hadoop_path)]
 
+    def child_numbers(self) -> list[int]:
+        """The numbers that are names directly inside this folder."""
+        return sorted(map(int, filter(str.isdigit, self.child_names())))
+
+    def make_folder(self) -> str:
+        """Create this folder unless it exists, and return its path."""
+        self._files.mkdirs(self._hadoop_path)
+        return self.path
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application exits."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._files.mkdirs(self._hadoop_path)
+        self.make_folder()
         self._files.deleteOnExit(self._hadoop_path)
 
+    def remove(self) -> None:
+        """Remove this file or folder. It must be one that the caller made in this run."""
+        self._files.delete(self._hadoop_path, True)
+
     def claim(self) -> str:
         """Mark this folder as a job's output, which a rerun may replace, and return its path.
 

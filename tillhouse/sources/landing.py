@@ -9,15 +9,17 @@ A landed file has one of two forms, and every reader here takes both:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote_plus
+from urllib.parse import quote_plus, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import task_count
+from tillhouse.operators.frames import task_count, union_all
 from tillhouse.sources.filesystem import Location
+from tillhouse.sources.name_keys import NameIndex, file_key, name_key
 from tillhouse.workspace import stash
 
 # The least and the most lines in a full part of a landed file.
@@ -25,7 +27,7 @@ _PART_LINES = (20_000, 4_000_000)
 # By default a file stream skips files stamped a week before the newest one that it has seen.
 ANY_FILE_AGE = "36500d"
 
-_FILE = ("folder", "file_name")
+FILE = ("folder", "file_name")
 _PART_PATH = r"^folder=([^/]+)/file=([^/]+)/part-([0-9]+)-[^/]+$"
 
 
@@ -57,16 +59,17 @@ class LandingZone:
         part per task. A JSON document stays in one part, since it can only be parsed whole.
         """
         arrival = F.min("arrived_at") if earliest else F.max("arrived_at")
-        files = deliveries.groupBy(*_FILE)
+        files = deliveries.groupBy(*FILE)
         chosen = stash(files.agg(arrival.alias("arrived_at"), F.max("line_no").alias("lines")))
-        lines = deliveries.join(chosen, [*_FILE, "arrived_at"], "left_semi")
+        lines = deliveries.join(chosen, [*FILE, "arrived_at"], "left_semi")
+        self._names.record(chosen.select(F.explode(F.array(*FILE))))
 
         longest = chosen.agg(F.max("lines")).first()[0] or 0
         least, most = _PART_LINES
         lines_per_part = lines_per_part or min(max(longest // task_count(self.spark), least), most)
         part = F.floor((F.col("line_no") - 1) / lines_per_part)
         placed = lines.select(
-            F.url_encode("folder").alias("folder"),
+            name_key("folder").alias("folder"),
             file_key("file_name"),
             F.when(F.col("file_name").endswith(".json"), 0).otherwise(part).alias("part"),
             "line_no",
@@ -78,60 +81,87 @@ class LandingZone:
     def manifest(self, folder: str | None = None, pattern: str | None = None) -> DataFrame:
         """List files at any depth with their sizes, without opening them.
 
-        `folder` limits the listing to one folder, and `pattern` is a regex for the whole file
-        name. As everywhere in Spark, plain files that are empty or hidden are not seen.
+        `folder` limits the listing to one folder, and `pattern` is a regex for the whole file name.
         """
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        parts = listing.load(self._existing_paths(folder)).select(
-            F.col("_metadata.file_path").alias("uri"), "length"
-        )
-        files = self.identify(parts)
+        files = self._listing(folder)
         if pattern is not None:
             files = files.where(name_matches(pattern))
         path = F.concat_ws("/", F.nullif(F.col("folder"), F.lit("")), "file_name")
-        return files.groupBy(*_FILE, path.alias("path")).agg(F.sum("length").alias("size_bytes"))
-
-    def read_lines(self, folder: str) -> DataFrame:
-        """Every line in a folder, as `uri`, `split_start` and `line_text`."""
-        paths = self._existing_paths(folder)
-        return _with_origin(
-            self.spark.read.text(paths, lineSep=self.line_end, recursiveFileLookup=True)
-        )
+        size = F.sum("size_bytes").alias("size_bytes")
+        return files.groupBy(*FILE, path.alias("path")).agg(size)
 
-    def stream_lines(self, folder: str) -> DataFrame:
-        """`read_lines` as a stream of newly landed files, however old their time stamps are."""
-        both_forms = f"{self.root}/{{{','.join(_folder_names(folder))}}}"
-        reader = self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
-        return _with_origin(reader.text(both_forms, lineSep=self.line_end))
+    def parts(self, folder: str | None = None) -> DataFrame:
+        """The stored parts of all files, or of those directly in `folder`.
 
-    def read_documents(self, folder: str) -> DataFrame:
-        """Every file directly in a folder as one row of `file_name` and `text`."""
-        paths = self._existing_paths(folder)
-        whole = self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("uri"), F.col("value").alias("text")
+        A part has a `uri`, `size_bytes` and, unless it is empty, `modified_at`, beside the columns
+        of `identify`. A plain file whose name starts with `_` or `.` is an upload in progress, as
+        everywhere in Spark, and is not seen.
+        """
+        listing = self._listing(folder)
+        return listing if folder is None else listing.where(F.col("folder") == folder)
+
+    def read_lines(self, parts: DataFrame) -> DataFrame:
+        """Every line of some `parts`, as `uri`, `split_start` and `line_text`."""
+        return self.spark.read.text(_paths_of(parts), lineSep=self.line_end).select(
+            _uri(),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line_text"),
         )
-        return self.identify(whole).where(F.col("folder") == folder).select("file_name", "text")
+
+    def read_documents(self, parts: DataFrame) -> DataFrame:
+        """Each of some `parts` as one row of `uri`, `file_name` and `text`."""
+        whole = self.spark.read.text(_paths_of(parts), wholetext=True)
+        texts = whole.select(_uri(), F.col("value").alias("text"))
+        return self.identify(texts).select("uri", "file_name", "text")
+
+    def stream_parts(self, folder: str, batch_bytes: int) -> DataFrame:
+        """The `uri` of each part that lands in a folder, however old its time stamp is."""
+        return self.spark.readStream.load(
+            f"{self.root}/{{{','.join(_folder_names(folder))}}}",
+            "binaryFile",
+            "path string, modificationTime timestamp, length bigint, content binary",
+            maxBytesPerTrigger=batch_bytes,
+            maxFileAge=ANY_FILE_AGE,
+            recursiveFileLookup=True,
+        ).select(_uri())
 
     def identify(self, rows: DataFrame) -> DataFrame:
         """Add the `folder`, `file_name` and `part` that each row's `uri` belongs to."""
         path = F.col("_path")
-        folder, name, part = (F.regexp_extract(path, _PART_PATH, group) for group in (1, 2, 3))
         in_parts = path.rlike(_PART_PATH)
-        return (
-            rows.withColumn("_path", relative_path(F.col("uri"), Location(self.spark, self.root)))
-            .withColumns(
-                {
-                    "folder": F.when(in_parts, decode_partition(folder)).otherwise(
-                        F.regexp_extract(path, "(?s)^(.*)/", 1)
-                    ),
-                    "file_name": F.when(in_parts, decode_partition(name)).otherwise(
-                        F.substring_index(path, "/", -1)
-                    ),
-                    "part": F.when(in_parts, part.cast("long")).otherwise(0),
-                }
-            )
-            .drop("_path")
+        root = Location(self.spark, self.root)
+        rows = rows.withColumn("_path", relative_path(F.col("uri"), root))
+        for group, column in enumerate(FILE, start=1):
+            key = F.url_decode(F.regexp_extract(path, _PART_PATH, group))
+            rows = self._names.resolve(rows, F.when(in_parts, key), column)
+        part = F.regexp_extract(path, _PART_PATH, 3).cast("long")
+        return rows.withColumns(
+            {
+                "folder": F.coalesce("folder", F.regexp_extract(path, "(?s)^(.*)/", 1)),
+                "file_name": F.coalesce("file_name", F.substring_index(path, "/", -1)),
+                "part": F.when(in_parts, part).otherwise(0),
+            }
+        ).drop("_path")
+
+    @property
+    def _names(self) -> NameIndex:
+        return NameIndex(self.spark, self.root)
+
+    def _listing(self, folder: str | None) -> DataFrame:
+        paths = self._existing_paths(folder)
+        scan = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        filled = scan.select(_uri(), "length", "modificationTime")
+        # A scan skips empty files. The list that Spark holds to plan it has them all.
+        jvm = self.spark._jvm
+        planned = self.spark._jsparkSession.createDataset(
+            jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
         )
+        like_scan = F.regexp_replace("value", "^([^/]+):///", "$1:/").alias("uri")
+        listed = DataFrame(planned.toDF(), self.spark).select(like_scan)
+        size = F.coalesce(F.max("length"), F.lit(0)).alias("size_bytes")
+        stamp = F.max("modificationTime").alias("modified_at")
+        return self.identify(union_all([filled, listed]).groupBy("uri").agg(size, stamp))
 
     def _existing_paths(self, folder: str | None) -> list[str]:
         """A feed's folder may be missing until its first delivery, but the zone itself may not."""
@@ -169,23 +199,15 @@ def write_in_parts(
     )
 
 
-def file_key(name: Column | str) -> Column:
-    """The column `file`: a file's name in a form that any file system takes as a folder name."""
-    return F.url_encode(name).alias("file")
-
-
-def decode_partition(value: Column) -> Column:
-    """The name behind a partition folder: URL-encoded by us, then escaped again by Spark."""
-    return F.url_decode(F.url_decode(value))
-
-
 def _folder_names(folder: str) -> list[str]:
     return [folder, f"folder={quote_plus(folder).replace('%', '%25')}"]
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+def _uri() -> Column:
+    return F.col("_metadata.file_path").alias("uri")
+
+
+def _paths_of(parts: DataFrame) -> list[str]:
+    """What a reader needs to open just these parts. It would take some characters as wildcards."""
+    uris = parts.where("size_bytes > 0").select("uri").collect()
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for (uri,) in uris]

@@ -6,14 +6,14 @@
     weather/file=weather_berlin.json/
     rejected/sales/file=pos_sales_2024_07.csv/
 
-Each landed file owns one partition. Ingesting it again replaces that partition and no other.
+Each landed file owns one partition. Ingesting it again replaces that partition and no other. If it
+comes back without rows, the partition holds a single mark instead, which the readers here skip.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from tillhouse.sources.csv_files import REJECTION_COLUMNS
 from tillhouse.sources.feeds import DOCUMENT, POS_SALES, SOURCE_FILE, Feed, text_schema
 from tillhouse.sources.filesystem import Location
-from tillhouse.sources.landing import decode_partition, file_key, relative_path
-from tillhouse.sources.tables import empty_table
+from tillhouse.sources.landing import relative_path
+from tillhouse.sources.name_keys import NameIndex, file_key
 from tillhouse.workspace import stash
 
 _COMPRESSION = {"parquet": "snappy", "text": "none"}
+# The mark of an emptied file: empty text in this column, which as a text file is an empty line.
+_EMPTIED = "_emptied"
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,10 @@ class RawZone:
     spark: SparkSession
     root: str
 
+    @property
+    def names(self) -> NameIndex:
+        return NameIndex(self.spark, self.root)
+
     def replace_files(
         self,
         folder: str,
@@ -49,23 +55,31 @@ class RawZone:
         earlier = None
         if target.exists():
             earlier = stash(self._parts(target).join(files.select("file"), "file", "left_semi"))
-        options = {"compression": _COMPRESSION[file_format]}
-        rows.write.save(
-            target.path,
-            file_format,
-            "overwrite",
-            [*parents, "file"],
-            partitionOverwriteMode="dynamic",
-            **options,
-        )
-        if earlier is None:
-            return
-        # Spark replaces only partitions that receive rows. A file that came back without any
-        # still has its earlier parts, and is overwritten with nothing.
-        left_over = earlier.join(self._parts(target), "uri", "left_semi")
-        nothing = empty_table(self.spark, rows.drop(*parents, "file").schema)
-        for (partition,) in left_over.select("partition").distinct().toLocalIterator():
-            nothing.write.save(unquote(partition), file_format, "overwrite", **options)
+
+        def overwrite(content: DataFrame) -> None:
+            writer = content.write.options(
+                compression=_COMPRESSION[file_format], partitionOverwriteMode="dynamic"
+            )
+            writer.save(target.path, file_format, "overwrite", [*parents, "file"])
+
+        overwrite(rows)
+        if earlier is not None:
+            # Spark replaces only partitions that receive rows. The others still have their parts.
+            left_over = earlier.join(self._parts(target), "uri", "left_semi")
+            levels = (_partition_value(F.col("uri"), name) for name in (*parents, "file"))
+            overwrite(stash(left_over.select(F.lit("").alias(_EMPTIED), *levels).distinct()))
+
+    def changed_files(self, folder: str, stamps: DataFrame) -> DataFrame:
+        """The rows of `stamps` (`file_name`, `stamp`) that differ from the last noted ones."""
+        schema = "file_name string, stamp bigint, noted_at timestamp"
+        noted = self.spark.read.load(self._paths(f"_index/stamps/{folder}"), "parquet", schema)
+        latest = noted.groupBy("file_name").agg(F.max_by("stamp", "noted_at").alias("stamp"))
+        return stamps.join(latest, ["file_name", "stamp"], "left_anti")
+
+    def note_stamps(self, folder: str, stamps: DataFrame) -> None:
+        """Remember which state of a landing folder's files has been ingested."""
+        noted = stamps.select("file_name", "stamp", F.current_timestamp().alias("noted_at"))
+        noted.write.parquet(f"{self.root}/_index/stamps/{folder}", "append")
 
     def replace_rejections(self, folder: str, rejections: DataFrame, files: DataFrame) -> None:
         """Record why lines of `files` were rejected. A whole file's rejection has no line text."""
@@ -77,7 +91,8 @@ class RawZone:
 
     def rejections(self, folder: str) -> DataFrame:
         """The rejected files and lines of a landing folder: `file_name`, `line_text`, `reason`."""
-        return self._scan(f"rejected/{folder}", "parquet", REJECTION_COLUMNS)
+        rows = self._scan(f"rejected/{folder}", "parquet", [*REJECTION_COLUMNS, _EMPTIED])
+        return _without_marks(rows)
 
     def scan_parquet(
         self, folder: str, columns: Sequence[str], pattern: str | None = None
@@ -88,7 +103,8 @@ class RawZone:
         Folder names add none. `pattern` is a regex to find in a file's path; other files are not
         opened. A file that does not record its own lineage gets its path within the zone.
         """
-        rows = self._scan(folder, "parquet", [*columns, SOURCE_FILE], pathGlobFilter="*.parquet")
+        names = [*columns, SOURCE_FILE, _EMPTIED]
+        rows = _without_marks(self._scan(folder, "parquet", names, pathGlobFilter="*.parquet"))
         if pattern is not None:
             rows = rows.where(_uri().rlike(pattern))
         own_path = relative_path(_uri(), Location(self.spark, self.root))
@@ -96,9 +112,10 @@ class RawZone:
 
     def scan_json_documents(self, folder: str) -> DataFrame:
         """`raw_json` and `_source_file` of every document in a folder."""
-        return self._scan(folder, "text", ["value"]).select(
-            F.col("value").alias(DOCUMENT),
-            F.concat(F.lit(f"{folder}/"), _owning_file()).alias(SOURCE_FILE),
+        lines = self._scan(folder, "text", ["value"]).where("value <> ''")
+        keyed = lines.select(F.col("value").alias(DOCUMENT), _partition_value(_uri(), "file"))
+        return self.names.resolve(keyed, F.col("file"), "name").select(
+            DOCUMENT, F.concat(F.lit(f"{folder}/"), "name").alias(SOURCE_FILE)
         )
 
     def read(self, feed: Feed) -> DataFrame:
@@ -111,8 +128,9 @@ class RawZone:
 
     def read_sales_by_month(self) -> DataFrame:
         """Ingested sales with the `year` and `month` filed under; a filter on these skips files."""
-        schema = text_schema(*POS_SALES.columns, SOURCE_FILE, "year", "month", "file")
-        return self.spark.read.load(self._paths(POS_SALES.folder), "parquet", schema)
+        schema = text_schema(*POS_SALES.columns, SOURCE_FILE, _EMPTIED, "year", "month", "file")
+        paths = self._paths(POS_SALES.folder)
+        return _without_marks(self.spark.read.load(paths, "parquet", schema))
 
     def _paths(self, folder: str) -> list[str]:
         location = Location(self.spark, f"{self.root}/{folder}")
@@ -126,16 +144,17 @@ class RawZone:
 
     def _parts(self, folder: Location) -> DataFrame:
         listing = self.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
-        return listing.select(
-            _uri().alias("uri"),
-            F.regexp_replace(_uri(), "/[^/]+$", "").alias("partition"),
-            file_key(_owning_file()),
-        )
+        return listing.select(_uri().alias("uri"), _partition_value(_uri(), "file"))
 
 
 def _uri() -> Column:
     return F.col("_metadata.file_path")
 
 
-def _owning_file() -> Column:
-    return decode_partition(F.url_decode(F.regexp_extract(_uri(), "/file=([^/]+)/[^/]+$", 1)))
+def _partition_value(uri: Column, name: str) -> Column:
+    """A partition column from a part's URI. Spark escapes it for the folder and again for that."""
+    return F.url_decode(F.url_decode(F.regexp_extract(uri, f".*/{name}=([^/]+)/", 1))).alias(name)
+
+
+def _without_marks(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_EMPTIED)).drop(_EMPTIED)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,10 +16,10 @@ from tillhouse.registry import job
 from tillhouse.sources.csv_files import REJECTION_COLUMNS, find_headers, scan_csv
 from tillhouse.sources.feeds import POS_SALES, SOURCE_FILE, text_schema
 from tillhouse.sources.filesystem import Location
-from tillhouse.sources.landing import LandingZone, name_matches
+from tillhouse.sources.landing import FILE, LandingZone, name_matches
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.streaming.running import for_each_batch
-from tillhouse.workspace import work_folder
+from tillhouse.streaming.running import for_each_batch, largest_batch_bytes
+from tillhouse.workspace import stash, work_folder
 
 
 class SalesLoader:
@@ -28,8 +30,8 @@ class SalesLoader:
     """
 
     def __init__(self, spark: SparkSession, folder: str, overwrite: bool = False) -> None:
-        generations = filter(str.isdigit, Location(spark, folder).child_names())
-        self._folder = f"{folder}/{max(map(int, generations), default=0) + overwrite}"
+        generation = max(Location(spark, folder).child_numbers(), default=0) + overwrite
+        self._folder = f"{folder}/{generation}"
         schema = StructType([*POS_SALES.raw_schema, *text_schema(*REJECTION_COLUMNS)])
         self._table = VersionedTable(
             spark, f"{self._folder}/rows", F.col("kind"), schema, gather=False
@@ -46,15 +48,21 @@ class SalesLoader:
         return self._table.read(["taken"]).select("file_name")
 
     def load_new_files(self, landing: LandingZone) -> None:
-        """Take the well-named files that have landed since the last run and have a new name."""
+        """Take the well-named files that have landed since the last run and have a new name.
+
+        A batch is a bounded amount of newly landed parts. It reads their files whole, so the other
+        parts of such a file are passed over when their turn comes.
+        """
+
+        @cache
+        def landed() -> DataFrame:
+            return stash(landing.parts(POS_SALES.folder).where(name_matches(POS_SALES.landed_name)))
 
-        def apply(lines: DataFrame, batch_id: int) -> None:
+        def apply(arrivals: DataFrame, batch_id: int) -> None:
+            files = landing.identify(arrivals).join(self.taken_files(), "file_name", "left_anti")
+            lines = landing.read_lines(landed().join(files, list(FILE), "left_semi"))
+            new = find_headers(lines, landing)
             source = F.concat(F.lit(f"{POS_SALES.folder}/"), "file_name")
-            new = (
-                find_headers(lines, landing, POS_SALES.folder)
-                .where(name_matches(POS_SALES.landed_name))
-                .join(self.taken_files(), "file_name", "left_anti")
-            )
             scan = scan_csv(lines, new.withColumn(SOURCE_FILE, source), POS_SALES.columns)
             entries = {
                 "sale": with_load_time(scan.accepted),
@@ -64,19 +72,27 @@ class SalesLoader:
             labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in entries.items())
             self._table.append(union_all(labelled), batch_id)
 
-        for_each_batch(landing.stream_lines(POS_SALES.folder), self._folder, apply)
+        arrivals = landing.stream_parts(POS_SALES.folder, largest_batch_bytes(landing.spark))
+        for_each_batch(arrivals, self._folder, apply)
 
 
 @job
 def incremental_sales_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Land the archived sales deliveries in waves and load each file's first delivery only."""
+    """Land the archived sales deliveries in waves and load each file's first delivery only.
+
+    With `overwrite`, the table is built afresh and names that were taken before are taken again.
+    """
     output = output or work_folder(spark, "incremental")
     landing = LandingZone(spark, f"{output}/landing")
-    loader = SalesLoader(spark, f"{output}/sales_load")
+    loader = SalesLoader(spark, f"{output}/sales_load", overwrite)
     archive = archived_deliveries(spark, data_dir, POS_SALES.folder)
-    for wave in split_by_time(archive, "arrived_at", batches):
+    for wave in split_by_time(archive, "arrived_at", 1 if overwrite else batches):
         landing.land(wave, earliest=True)
         loader.load_new_files(landing)
     name = F.substring_index(SOURCE_FILE, "/", -1).alias("file_name")
