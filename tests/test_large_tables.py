@@ -29,6 +29,7 @@ def everything_is_large(monkeypatch, configure):
         "store_demand_grid",
         "stream_price_audit",
         "undercut_revenue",
+        "upsert_pos_sales",
     ],
 )
 def test_result_without_broadcasts_or_whole_group_windows(spark, data_dirs, name):

@@ -12,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import SALES_HEADER, at, bag, frame, loaded, rows_of, write_table
+from tests.tables import SALES_HEADER, at, bag, delivery, frame, loaded, rows_of, write_table
 from tillhouse.domain import OPEN_END
+from tillhouse.plans.ingest.appending import append_landed_files
+from tillhouse.plans.ingest.loading import landing_to_tested_staging
 from tillhouse.plans.merges.monthly_mart import MonthlyMart
 from tillhouse.plans.merges.price_history import PriceHistory
 from tillhouse.plans.merges.upserts import SalesTable, load_batches
@@ -25,6 +27,7 @@ from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.specs import spec_sql
+from tillhouse.streaming import running
 from tillhouse.streaming.landed_files import SalesLoader, incremental_sales_ingest
 from tillhouse.streaming.sales import LoadChecks, stream_daily_revenue, stream_load_checks
 
@@ -33,13 +36,17 @@ class Stop(Exception):
     """Stands in for the application being killed."""
 
 
-@contextmanager
 def stopped_at(table: str, version: int, published: bool):
     """Expect a stop just before, or just after, a table publishes a version."""
+    return stopped_at_file(f"{table}/manifests/{version:010d}.json", published)
+
+
+@contextmanager
+def stopped_at_file(path_end: str, published: bool):
     publish = Location.publish_text
 
     def interrupted(location, text):
-        is_due = location.path.endswith(f"{table}/manifests/{version:010d}.json")
+        is_due = location.path.endswith(path_end)
         if published or not is_due:
             publish(location, text)
         if is_due:
@@ -176,3 +183,88 @@ def test_each_landed_name_is_taken_once_unless_told_to_overwrite(spark, output):
     land("01", "late")
     assert load() == ["first", "late"]
     assert load(overwrite=True) == load() == ["changed", "late"]
+
+
+def test_the_whole_chain_can_be_stopped_and_started_again(spark, data_dirs, output):
+    data = data_dirs["small"]
+    with stopped_at_file("_raw_stores.job_output", published=True):
+        landing_to_tested_staging(spark, data, output)
+    report = landing_to_tested_staging(spark, data, output).toArrow()
+    assert_same_table(report, run_sql(data, spec_sql("landing_to_tested_staging")))
+
+
+def test_deliveries_are_appended_once_despite_stops_reruns_and_overwrite(spark, make_data, output):
+    def stores(days, *ids, name="stores"):
+        return delivery(f"master/{name}.csv", days, "store_id", *ids)
+
+    def stored_files():
+        return set(Path(output, "tables").glob("**/raw_*/**/part-*"))
+
+    lines = stores(0, *"ABBA") + stores(1, *"ABBA") + stores(2, *"ABBA", name="stores_2")
+    lines += stores(7, *"BAAB") + stores(8, *"ABBA") + stores(9)
+    for days, text in [(3, '{"records":[1,2]}'), (5, "{"), (6, '{"records":[1,2]}')]:
+        lines += delivery("competitor/a.json", days, text)
+    data = make_data(landing_lines=lines)
+
+    def run(**options):
+        report = append_landed_files(spark, data, output, **options).orderBy("arrived_at")
+        return [(row.outcome, row.raw_rows, row.staged_rows) for row in report.collect()]
+
+    full, same = ("loaded", 4, 4), ("unchanged", 0, 0)
+    expected = [full, same, full, ("loaded", 1, 2), ("rejected", 0, 0), same, full, full]
+    expected.append(("loaded", 0, 0))
+    with stopped_at_file("done/1", published=False):
+        run()
+    assert run() == expected
+    files = stored_files()
+    assert run(batches=1) == expected
+    assert stored_files() == files
+    assert run(batches=1, overwrite=True) == expected
+
+
+def test_a_one_row_correction_rewrites_one_file(spark, output):
+    rows = spark.range(100, numPartitions=1).selectExpr("id", "1L AS n")
+    table = VersionedTable(spark, output, rows_per_file=10)
+    table.append(rows)
+    added_up = F.sum("n").alias("n")
+    table.merge(rows.where("id = 42"), ["id"], lambda both: both.groupBy("id").agg(added_up))
+
+    expected = bag(*((key, 2 if key == 42 else 1) for key in range(100)))
+    assert rows_of(table.read()) == expected
+    assert table.read_last_batch().count() == 10
+    (replaced,) = table.superseded()
+    assert VersionedTable(spark, output).expire() == [replaced]
+    assert Path(output, replaced).exists()
+    assert table.expire() == []
+    assert not Path(output, replaced).exists()
+    assert rows_of(table.read()) == expected
+
+
+def test_a_load_that_is_split_over_batches_loses_nothing(spark, make_data, output):
+    parts = [loaded(0, sale("2024-07-01", 5)), loaded(0, sale("2024-07-02", 7))]
+    mart = MonthlyMart(spark, output)
+    for part in (*parts, parts[0]):
+        mart.refresh(stg_pos_sales(spark, make_data(raw_pos_sales=part)))
+    assert rows_of(mart.totals.read(), "units") == bag((12,))
+
+
+def test_a_stream_over_one_file_follows_new_loads_and_refuses_a_rewrite(spark, tmp_path, output):
+    def total_after(*units):
+        rows = loaded(0, *(sale("2024-07-01", sold) for sold in units))
+        write_table(tmp_path / "raw_pos_sales.parquet", "raw_pos_sales", rows)
+        return stream_daily_revenue(spark, str(tmp_path), output, batches=1).first().units
+
+    assert [total_after(5), total_after(5, 5, 2)] == [5, 12]
+    with pytest.raises(running.SourceRewritten):
+        total_after(5, 5, 3)
+
+
+def test_a_batch_does_not_grow_with_the_table(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(running, "BATCH_BYTES_PER_TASK", 1)
+    for number in range(4):
+        path = tmp_path / f"raw_pos_sales.parquet/{number}.parquet"
+        write_table(path, "raw_pos_sales", loaded(0, sale("2024-07-01", 1)))
+    stream = running.stream_table(spark, str(tmp_path), models.POS_SALES.feed, output, batches=1)
+    sizes = []
+    running.for_each_batch(stream, output, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [1] * 4

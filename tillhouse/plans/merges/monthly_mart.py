@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import add_up, row_count, total, total_units
 from tillhouse.operators.batches import DEFAULT_BATCHES
+from tillhouse.operators.frames import not_null
 from tillhouse.plans.merges.upserts import load_batches
 from tillhouse.plans.staging import current, models
 from tillhouse.registry import job
@@ -42,17 +43,26 @@ class MonthlyMart:
         self.ledger = VersionedTable(spark, f"{folder}/applied_loads")
 
     def refresh(self, sales: DataFrame) -> None:
-        """Apply those of a batch's whole loads that are new, rewriting only the months they touch.
+        """Apply a batch, adding up again only the months of the stores that it touches.
 
-        The ledger is written last. After a stop the loads are therefore applied again, which the
-        steps before it absorb.
+        A load may be split over batches. Its rows in a batch are skipped only if the ledger has
+        these very rows, by their count and checksum. The ledger is written last. After a stop the
+        rows are therefore applied again, which the steps before it absorb.
         """
-        loads = sales.groupBy(*_LOAD).agg(row_count())
+        content = F.xxhash64(*sales.columns, *map(F.isnull, sales.columns))
+        checksum = F.sum(content.cast("decimal(20,0)"))
+        loads = sales.groupBy(*_LOAD).agg(row_count(), checksum.alias("checksum"))
         if self.ledger.exists():
-            loads = stash(loads.join(self.ledger.read(), _LOAD, "left_anti"))
+            loads = stash(loads.join(self.ledger.read(), loads.columns, "left_anti"))
             sales = sales.join(loads, _LOAD, "left_semi")
-        months = self.sales.merge(sales.drop("source_file"), current.POS_SALES.apply)
-        self.totals.replace_partitions(monthly_store_sales(self.sales.read(months)))
+        rule = current.POS_SALES
+        self.sales.merge(sales.drop("source_file"), rule.keys, rule.apply)
+
+        month = month_start("sale_date").alias("sale_month")
+        touched = stash(not_null(sales, *rule.keys).select("store_id", month).distinct())
+        stored = self.sales.read(self.totals.partitions_of(touched)).select("*", month)
+        affected = stored.join(touched, touched.columns, "left_semi")
+        self.totals.merge(stash(monthly_store_sales(affected)), touched.columns)
         self.ledger.append(loads)
 
 

@@ -13,7 +13,7 @@ from tillhouse.plans.pricing.periods import PERIOD_COLUMNS, requested_prices
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.versioned import VersionedTable, key_bucket
 from tillhouse.workspace import job_folder
 
 
@@ -25,28 +25,41 @@ class PriceHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = VersionedTable(spark, folder)
+        self.table = VersionedTable(spark, folder, key_bucket("product_id"))
 
     def merge_history(self, history: DataFrame) -> None:
         """Take the starts and prices of staged periods. Their stated ends play no part."""
-        points = not_null(history, "list_price_eur").selectExpr(
-            "product_id",
-            "valid_from",
-            "loaded_at AS received_at",
-            "bigint(NULL) AS change_id",
-            "list_price_eur",
-        )
-        self._table.merge(points, _rebuild_periods)
+        self.table.merge(_stated_prices(history), ["product_id"], _rebuild_periods)
 
     def merge_changes(self, changes: DataFrame) -> None:
-        """Close or split periods for a batch of change requests."""
-        self._table.merge(requested_prices(changes), _rebuild_periods)
+        """Close or split periods for a batch of change requests, of their products alone."""
+        self.table.merge(requested_prices(changes), ["product_id"], _rebuild_periods)
 
     def periods(self) -> DataFrame:
         """The periods, each with the `origin` of its price: `history` or `change`."""
-        return not_null(self._table.read(), "valid_to").selectExpr(
-            *PERIOD_COLUMNS, "IF(change_id IS NULL, 'history', 'change') AS origin"
-        )
+        return _as_periods(self.table.read())
+
+
+def merged_periods(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `periods` that a `PriceHistory` would hold after all changes, without storing any."""
+    points = _stated_prices(history).unionByName(requested_prices(changes))
+    return _as_periods(_rebuild_periods(points))
+
+
+def _stated_prices(history: DataFrame) -> DataFrame:
+    return not_null(history, "list_price_eur").selectExpr(
+        "product_id",
+        "valid_from",
+        "loaded_at AS received_at",
+        "bigint(NULL) AS change_id",
+        "list_price_eur",
+    )
+
+
+def _as_periods(points: DataFrame) -> DataFrame:
+    return not_null(points, "valid_to").selectExpr(
+        *PERIOD_COLUMNS, "IF(change_id IS NULL, 'history', 'change') AS origin"
+    )
 
 
 def _rebuild_periods(points: DataFrame) -> DataFrame:

@@ -24,16 +24,16 @@ class SalesTable:
         self.current = VersionedTable(spark, f"{folder}/current", month_start("sale_date"))
         self.set_aside = VersionedTable(spark, f"{folder}/set_aside")
 
-    def upsert(self, sales: DataFrame) -> set[str]:
-        """Apply a batch of staged sales, and return the months that it touched."""
-        months, _ = run_together(
+    def upsert(self, sales: DataFrame) -> None:
+        """Apply a batch of staged sales."""
+        rule = current.POS_SALES
+        run_together(
             self.current.spark,
             [
-                lambda: self.current.merge(sales, current.POS_SALES.apply),
+                lambda: self.current.merge(sales, rule.keys, rule.apply),
                 lambda: self._keep_keyless(sales),
             ],
         )
-        return months
 
     def _keep_keyless(self, sales: DataFrame) -> None:
         keyless = sales.where(" OR ".join(f"{key} IS NULL" for key in current.POS_SALES.keys))
@@ -54,7 +54,7 @@ def _upsert_master(
 ) -> DataFrame:
     table = VersionedTable(spark, job_folder(spark, output, rule.model.feed.name))
     for batch in load_batches(spark, data_dir, rule.model, batches):
-        table.merge(batch, rule.apply)
+        table.merge(batch, rule.keys, rule.apply)
     return table.read()
 
 

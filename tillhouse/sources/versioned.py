@@ -1,18 +1,17 @@
 """Parquet tables that change one whole batch at a time.
 
-Overwriting partitions in place loses rows if the job stops halfway. Here a batch writes its
-partitions to a new folder and then publishes a small manifest that lists the table's current
-folders. Readers follow the newest manifest, so they see all of a batch or none of it.
+Overwriting files in place loses rows if the job stops halfway. Here a batch writes to a new folder
+and then publishes a small manifest that lists the table's current folders, less the files in them
+that were replaced. Readers follow the newest manifest, so they see all of a batch or none of it.
 
-A table has one writer at a time. Folders that no manifest needs any more are left for the
-storage's own retention rules.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 
@@ -21,10 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import gather_for_writing
+from tillhouse.operators.joins import sized_for_join
 from tillhouse.sources.filesystem import Location
 
+ROWS_PER_FILE = 2_000_000
+
 _PARTITION = "part"
 _UNPARTITIONED = "all"
+# A file's path within the table is data/<batch>/<partition>/<name>.
+_FILE_DEPTH = 4
 
 
 @dataclass
@@ -34,6 +38,7 @@ class _Manifest:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     new_folders: list[str] = field(default_factory=list)
+    replaced_files: list[str] = field(default_factory=list)
 
 
 class VersionedTable:
@@ -41,7 +46,7 @@ class VersionedTable:
 
     `partition` maps every stored row to a coarse, plain label such as its month. Turn `gather` off
     if there are too few labels to cause small files. Given a `schema`, the table can be read before
-    its first batch.
+    its first batch. `rows_per_file` bounds what a merge rewrites for one changed key.
     """
 
     def __init__(
@@ -51,15 +56,19 @@ class VersionedTable:
         partition: Column | None = None,
         schema: StructType | None = None,
         gather: bool = True,
+        rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
         self.spark = spark
         self.path = path
-        self._partition = partition
+        self._partition = F.lit(_UNPARTITIONED) if partition is None else partition
         self._gather = gather and partition is not None
+        self._rows_per_file = rows_per_file
         self._first_schema = None if schema is None else schema.jsonValue()
+        self._known_version: int | None = None
+        self._own_batches: set[str] = set()
 
     def exists(self) -> bool:
-        return self._manifest().version > 0
+        return self._version() > 0
 
     def folders(self) -> dict[str, list[str]]:
         """The current folders of each partition, relative to the table."""
@@ -78,35 +87,79 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
-        if self._partition is None:
-            return {_UNPARTITIONED}
         labels = rows.select(self._partition.alias("label")).distinct().selectExpr("string(label)")
         return {label for (label,) in labels.collect()}
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream's batch that is in the table already is skipped."""
-        self._commit(rows, batch_id, keep_earlier=True)
+        self._commit(rows, batch_id)
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> set[str]:
-        """Make `rows` the whole content of the partitions that they belong to; return those."""
+        """Make `rows` the whole content of the partitions that they belong to; return those.
+
+        Given a partition's own rows, this compacts the folders that batches have added to it.
+        """
         return self._commit(rows, batch_id, keep_earlier=False)
 
     def merge(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         batch_id: int | None = None,
-    ) -> set[str]:
-        """Rewrite the partitions that `rows` touch as `combine` of their stored and new rows.
+    ) -> None:
+        """For each of the `keys` in `rows`, store `combine` of its stored and new rows.
 
-        Returns the rewritten partitions; no other is read or written.
+        Without `combine`, the new rows replace the stored ones. A key must lie in one partition.
+        Only the key columns of the batch's partitions are searched, and only the files that hold
+        one of its keys are rewritten. Their other rows pass by `combine`.
         """
-        if self.exists():
-            stored = self.read(self.partitions_of(rows))
-            rows = rows.unionByName(stored.select(*rows.columns))
-        return self.replace_partitions(combine(rows), batch_id)
+        manifest, keys = self._manifest(), list(keys)
+        if batch_id is not None and batch_id <= manifest.last_batch:
+            return
+        files, unchanged = [], None
+        if manifest.folders and (shared := self.partitions_of(rows) & manifest.folders.keys()):
+            offered = rows.where(self._partition.cast("string").isin(shared)).select(*keys)
+            stored = self.read(shared).select(*keys, _file().alias("_file"))
+            known = sized_for_join(stored.join(offered, keys, "left_semi"))
+            files = [file for (file,) in known.select("_file").distinct().collect()]
+            affected = self._read(manifest, files)
+            unchanged = affected.join(known, keys, "left_anti")
+            if combine is not None:
+                earlier = affected.join(known, keys, "left_semi")
+                rows = rows.unionByName(earlier.select(*rows.columns))
+        merged = rows if combine is None else combine(rows)
+        self._commit(merged.unionByName(unchanged) if files else merged, batch_id, replaced=files)
+
+    def superseded(self) -> list[str]:
+        """The folders and files, relative to the table, that only its older versions need."""
+        manifest = self._manifest()
+        current = set(chain(*manifest.folders.values()))
+        batches = (f"data/{name}" for name in self._at("data").child_names())
+        stored = chain(*(self._partition_folders(batch).values() for batch in batches))
+        return sorted([*(set(stored) - current), *manifest.replaced_files])
+
+    def expire(self) -> list[str]:
+        """Remove what is `superseded` and was written through this object; return the rest.
 
-    def _commit(self, rows: DataFrame, batch_id: int | None, keep_earlier: bool) -> set[str]:
+        Frames that were read from an older version stop working. What earlier runs wrote is left
+        for the storage's retention rules.
+        """
+        rest = []
+        for path in self.superseded():
+            if "/".join(path.split("/")[:2]) in self._own_batches:
+                self._at(path).remove()
+            else:
+                rest.append(path)
+        return rest
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        batch_id: int | None,
+        keep_earlier: bool = True,
+        replaced: Collection[str] = (),
+    ) -> set[str]:
         manifest = self._manifest()
         if batch_id is not None:
             if batch_id <= manifest.last_batch:
@@ -120,32 +173,70 @@ class VersionedTable:
         for partition, folder in written.items():
             earlier = manifest.folders.get(partition, []) if keep_earlier else []
             manifest.folders[partition] = [*earlier, folder]
+        self._retire(manifest, replaced)
         self._manifest_file(manifest.version).publish_text(json.dumps(asdict(manifest)))
         return set(written)
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _retire(self, manifest: _Manifest, files: Collection[str]) -> None:
+        """Note files as replaced. A folder without any other file leaves the manifest for good."""
+        replaced = {*manifest.replaced_files, *files}
+        for folder in set(map(_folder_of, files)):
+            if replaced.issuperset(f"{folder}/{name}" for name in self._at(folder).child_names()):
+                manifest.folders[folder.rpartition("=")[2]].remove(folder)
+        current = set(chain(*manifest.folders.values()))
+        manifest.replaced_files = sorted(file for file in replaced if _folder_of(file) in current)
+
+    def _write(self, rows: DataFrame, batch: str) -> dict[str, str]:
         """Write rows into a new folder, and return the subfolder of each partition."""
-        label = F.lit(_UNPARTITIONED) if self._partition is None else self._partition
-        labelled = rows.withColumn(_PARTITION, label)
+        labelled = rows.withColumn(_PARTITION, self._partition)
         if self._gather:
             labelled = gather_for_writing(labelled, _PARTITION)
-        target = Location(self.spark, f"{self.path}/{folder}")
-        labelled.write.parquet(target.path, partitionBy=_PARTITION)
-        names = (name for name in target.child_names() if name.startswith(f"{_PARTITION}="))
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        writer = labelled.write.option("maxRecordsPerFile", self._rows_per_file)
+        writer.parquet(self._at(batch).path, partitionBy=_PARTITION)
+        self._own_batches.add(batch)
+        return self._partition_folders(batch)
+
+    def _partition_folders(self, batch: str) -> dict[str, str]:
+        names = (name for name in self._at(batch).child_names() if name.startswith(_PARTITION))
+        return {name.partition("=")[2]: f"{batch}/{name}" for name in names}
 
-    def _read(self, manifest: _Manifest, folders: Iterable[str]) -> DataFrame:
+    def _read(self, manifest: _Manifest, places: Iterable[str]) -> DataFrame:
         if manifest.schema is None:
             raise FileNotFoundError(f"No batch has been written to {self.path}")
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, "parquet", StructType.fromJson(manifest.schema))
+        paths = [f"{self.path}/{place}" for place in places]
+        rows = self.spark.read.load(paths, "parquet", StructType.fromJson(manifest.schema))
+        # Spark applies a filter on the path while it plans, so replaced files are never opened.
+        return rows.where(~_file().isin(manifest.replaced_files))
 
     def _manifest(self) -> _Manifest:
-        names = Location(self.spark, f"{self.path}/manifests").child_names()
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not versions:
-            return _Manifest(schema=self._first_schema)
-        return _Manifest(**json.loads(self._manifest_file(max(versions)).read_text()))
+        if version := self._version():
+            return _Manifest(**json.loads(self._manifest_file(version).read_text()))
+        return _Manifest(schema=self._first_schema)
+
+    def _version(self) -> int:
+        """The newest version. The manifests are listed once, and followed by number from there."""
+        if self._known_version is None:
+            names = (name.removesuffix(".json") for name in self._at("manifests").child_names())
+            self._known_version = max(map(int, filter(str.isdigit, names)), default=0)
+        while self._manifest_file(self._known_version + 1).exists():
+            self._known_version += 1
+        return self._known_version
 
     def _manifest_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/manifests/{version:010d}.json")
+        return self._at(f"manifests/{version:010d}.json")
+
+    def _at(self, path: str) -> Location:
+        return Location(self.spark, f"{self.path}/{path}")
+
+
+def key_bucket(column: str, buckets: int = 8) -> Column:
+    """A partition for a table that has no natural one: a hash of its key."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
+
+
+def _file() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH)
+
+
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]

@@ -9,8 +9,8 @@ from tillhouse.operators.batches import DEFAULT_BATCHES
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.staging.current import usable_quotes
 from tillhouse.registry import job
-from tillhouse.sources.versioned import VersionedTable
-from tillhouse.streaming.running import for_each_batch, streamed_staging
+from tillhouse.sources.versioned import VersionedTable, key_bucket
+from tillhouse.streaming.running import computed_once, for_each_batch, streamed_staging
 from tillhouse.workspace import job_folder
 
 _OFFER = ("competitor_name", "ean")
@@ -21,12 +21,16 @@ def keep_recent_quotes(quotes: DataFrame, folder: str) -> VersionedTable:
 
     No older day can ever become one of the latest two, so this is all that needs remembering.
     """
-    table = VersionedTable(quotes.sparkSession, f"{folder}/recent")
+    table = VersionedTable(quotes.sparkSession, f"{folder}/recent", key_bucket("ean"))
 
     def latest_two(rows: DataFrame) -> DataFrame:
         return top_per_group(usable_quotes(rows), _OFFER, [F.desc("observed_at")], 2, "recency")
 
-    for_each_batch(quotes, folder, lambda batch, batch_id: table.merge(batch, latest_two, batch_id))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(latest_two(batch)) as candidates:
+            table.merge(candidates, _OFFER, latest_two, batch_id)
+
+    for_each_batch(quotes, folder, apply)
     return table
 
 

@@ -3,54 +3,78 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.batches import DEFAULT_BATCHES
+from tillhouse.operators.frames import task_count
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.landing import ANY_FILE_AGE
 from tillhouse.sources.tables import table_path
+from tillhouse.workspace import stash
+
+BATCH_BYTES_PER_TASK = 256 << 20
 
 _PIECES_PER_TASK = 4
 _SMALLEST_PIECE_BYTES = 256 * 1024
+# Whole files never fill a batch exactly, and the rest should not need a batch of its own.
+_HEADROOM = 1.2
+
+
+class SourceRewritten(Exception):
+    """A streamed table no longer holds all the rows that the stream has taken from it."""
+
+
+def largest_batch_bytes(spark: SparkSession) -> int:
+    """What one batch may read. It follows the cluster's size and not the table's."""
+    return BATCH_BYTES_PER_TASK * task_count(spark)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, feed: Feed, inbox: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """A raw table as a stream whose present rows come in about `batches` batches.
+    """A raw table as a stream. Its present rows come in about `batches` batches, or more if large.
 
-    A table that is a folder is streamed where it lies, along with the files added later. One that
-    is a single file is first cut up into `inbox`, once, as a stream cannot split a file.
+    A table that is a folder is streamed where it lies, along with the files added later. A stream
+    cannot split or follow a single file, so the rows of such a table pass through `inbox`.
     """
-    path = table_path(data_dir, feed.table)
-    if not Location(spark, path).is_folder():
-        _cut_up(spark, path, inbox, batches)
-        path = inbox
-    files = len(spark.read.schema(feed.raw_schema).parquet(path).inputFiles())
+    table = Location(spark, table_path(data_dir, feed.table))
+    if not table.is_folder():
+        _copy_new_rows(spark, table, feed, inbox, batches)
+        table = Location(spark, inbox)
+    share = math.ceil(_HEADROOM * table.size_bytes() / batches)
     return spark.readStream.load(
-        path,
+        table.path,
         "parquet",
         feed.raw_schema,
-        maxFilesPerTrigger=max(math.ceil(files / batches), 1),
+        maxBytesPerTrigger=max(min(share, largest_batch_bytes(spark)), 1),
         maxFileAge=ANY_FILE_AGE,
     )
 
 
-def _cut_up(spark: SparkSession, file: str, inbox: str, batches: int) -> None:
-    """Copy a Parquet file into enough pieces to share each batch evenly among the tasks."""
-    finished = Location(spark, f"{inbox}/_complete")
-    if finished.exists():
+def _copy_new_rows(
+    spark: SparkSession, file: Location, feed: Feed, inbox: str, batches: int
+) -> None:
+    """Add the rows that `inbox` lacks, in enough pieces to share each batch among the tasks."""
+    copied = Location(spark, f"{inbox}/_copied-{file.size_bytes()}-{file.modified_millis()}")
+    if copied.exists():
         return
+    target = Location(spark, Location(spark, inbox).claim())
+    rows = spark.read.schema(feed.raw_schema).parquet(file.path)
+    if target.exists():
+        taken = spark.read.schema(feed.raw_schema).parquet(target.path)
+        if not taken.exceptAll(rows).isEmpty():
+            raise SourceRewritten(f"Rows of {file.path} have changed or gone; use a new output")
+        rows = stash(rows.exceptAll(taken))
     most = batches * spark.sparkContext.defaultParallelism * _PIECES_PER_TASK
-    pieces = max(batches, min(most, Location(spark, file).size_bytes() // _SMALLEST_PIECE_BYTES))
-    table = spark.read.parquet(file)
-    writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces))
-    writer.parquet(Location(spark, inbox).claim(), "overwrite")
-    finished.publish_text("")
+    pieces = max(batches, min(most, file.size_bytes() // _SMALLEST_PIECE_BYTES))
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+    writer.parquet(target.path, "append")
+    copied.publish_text("")
 
 
 def streamed_staging(spark: SparkSession, data_dir: str, folder: str, batches: int) -> Staging:
@@ -62,6 +86,15 @@ def streamed_staging(spark: SparkSession, data_dir: str, folder: str, batches: i
     )
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows of a batch for several uses. Unlike a stash, they are gone when the batch is."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Call `apply` with each batch since the checkpoint in `folder`, and stop when caught up.
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.domain import TRADING_SPAN, Span
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import add_up, row_count
 from tillhouse.operators.batches import DEFAULT_BATCHES
 from tillhouse.operators.frames import not_null, union_all
-from tillhouse.plans.pricing.shelf import price_calendar, with_prices
+from tillhouse.operators.intervals import Blocks
+from tillhouse.plans.pricing.shelf import price_calendar, pricing_blocks, with_prices
 from tillhouse.plans.quality.data_tests import required_columns
 from tillhouse.plans.staging import models
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.streaming.running import for_each_batch, streamed_staging
+from tillhouse.streaming.running import computed_once, for_each_batch, streamed_staging
 from tillhouse.workspace import job_folder, stash
 
 _SALE = ("sale_date", "store_id", "product_id", "units_sold", "unit_price_eur", "is_promo")
@@ -29,7 +29,8 @@ def keep_daily_totals(sales: DataFrame, folder: str) -> VersionedTable:
     keys = ("sale_date", "store_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        totals.merge(batch, lambda rows: _sum_by(rows, keys), batch_id)
+        with computed_once(_sum_by(batch, keys)) as subtotals:
+            totals.merge(subtotals, keys, lambda rows: _sum_by(rows, keys), batch_id)
 
     # Each sale as a total of its own, so that one aggregation adds up sales and stored totals.
     increments = not_null(sales, *keys).selectExpr(
@@ -51,25 +52,26 @@ def keep_distinct(sales: DataFrame, folder: str) -> VersionedTable:
     table = VersionedTable(sales.sparkSession, f"{folder}/sales", month_start("sale_date"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        candidates = [batch.withColumn("is_stored", F.lit(False))]
-        if table.exists():
-            stored = table.read(table.partitions_of(batch))
-            candidates.append(stored.withColumn("is_stored", F.lit(True)))
-        seen = union_all(candidates).groupBy(*_SALE).agg(F.max("is_stored").alias("is_stored"))
-        table.append(models.POS_SALES.derive(seen.where("NOT is_stored").select(*_SALE)), batch_id)
+        with computed_once(batch) as rows:
+            candidates = [rows.withColumn("is_old", F.lit(False))]
+            if table.exists():
+                stored = table.read(table.partitions_of(rows))
+                candidates.append(stored.withColumn("is_old", F.lit(True)))
+            seen = union_all(candidates).groupBy(*_SALE).agg(F.max("is_old").alias("is_old"))
+            table.append(models.POS_SALES.derive(seen.where("NOT is_old").select(*_SALE)), batch_id)
 
     for_each_batch(not_null(sales, "sale_date", "store_id", "product_id"), folder, apply)
     return table
 
 
-def price_alerts(sales: DataFrame, calendar: DataFrame, span: Span) -> DataFrame:
+def price_alerts(sales: DataFrame, calendar: DataFrame, blocks: Blocks) -> DataFrame:
     """The sales, of a batch or a stream, whose price or promotion flag contradicts the calendar."""
     wrong_price = F.col("unit_price_eur") != F.col("shelf_price_eur")
     wrong_flag = F.col("is_promo") != F.col("on_promo")
     problem = (
         F.when(wrong_price & wrong_flag, "both").when(wrong_price, "price").when(wrong_flag, "flag")
     )
-    audited = with_prices(sales, calendar, span).select(
+    audited = with_prices(sales, calendar, blocks).select(
         "sale_date",
         "store_id",
         "product_id",
@@ -84,12 +86,14 @@ def price_alerts(sales: DataFrame, calendar: DataFrame, span: Span) -> DataFrame
     return not_null(audited, "shelf_price_eur", "problem")
 
 
-def keep_alerts(sales: DataFrame, calendar: DataFrame, span: Span, folder: str) -> VersionedTable:
+def keep_alerts(
+    sales: DataFrame, calendar: DataFrame, blocks: Blocks, folder: str
+) -> VersionedTable:
     """Append the price alerts of a stream of sales to `folder/alerts`."""
     alerts = VersionedTable(sales.sparkSession, f"{folder}/alerts")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        alerts.append(price_alerts(batch, calendar, span), batch_id)
+        alerts.append(price_alerts(batch, calendar, blocks), batch_id)
 
     for_each_batch(sales, folder, apply)
     return alerts
@@ -134,12 +138,13 @@ class LoadChecks:
         store_ids = stash(stores.select("store_id").distinct())
         product_ids = stash(products.select("product_id").distinct())
         per_verdict = [F.count_if(F.col("verdict") == v).alias(f"{v}_rows") for v in _VERDICTS]
+        keys = models.LINEAGE
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             self._sales.append(with_verdict(batch, store_ids, product_ids), batch_id)
-            loads = self._sales.read_last_batch().groupBy(*models.LINEAGE)
-            counts = loads.agg(row_count(), *per_verdict)
-            self.counts.merge(counts, lambda rows: _sum_by(rows, models.LINEAGE), batch_id)
+            loads = self._sales.read_last_batch().groupBy(*keys)
+            with computed_once(loads.agg(row_count(), *per_verdict)) as counts:
+                self.counts.merge(counts, keys, lambda rows: _sum_by(rows, keys), batch_id)
 
         for_each_batch(sales, self.folder, apply)
 
@@ -173,20 +178,17 @@ def stream_distinct_sales(
 
 @job
 def stream_price_audit(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    batches: int = DEFAULT_BATCHES,
-    span: Span = TRADING_SPAN,
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Raise an alert for each streamed sale with a wrong price or a wrong promotion flag."""
     folder = job_folder(spark, output, "price_audit")
     static = Staging.of_folder(spark, data_dir)
-    calendar = price_calendar(static.price_history(), static.promotions(), span)
+    blocks = pricing_blocks(static)
+    calendar = price_calendar(static.price_history(), static.promotions(), blocks)
     sales = streamed_staging(spark, data_dir, folder, batches).sales(
         "sale_date", "store_id", "product_id", "unit_price_eur", "is_promo", "source_file"
     )
-    return keep_alerts(sales, calendar, span, folder).read()
+    return keep_alerts(sales, calendar, blocks, folder).read()
 
 
 @job
