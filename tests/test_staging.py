@@ -6,21 +6,25 @@ import json
 import os
 import re
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.tables import bag, frame, loaded, rows_of
+from tillhouse.functions import documents
+from tillhouse.operators.frames import project
 from tillhouse.plans.ingest.loading import create_raw_table
-from tillhouse.plans.marts.facts import sales_margin_mart
+from tillhouse.plans.marts.facts import sales_margin_mart, weather_sales_mart
 from tillhouse.plans.quality import data_tests
 from tillhouse.plans.quality.raw_values import cast_failures
 from tillhouse.plans.staging import models
 from tillhouse.plans.staging.layer import Staging, stg_competitor_prices
 from tillhouse.plans.staging.views import publish_staging_views, publish_views, stage_folder
 from tillhouse.registry import all_jobs
-from tillhouse.sources.catalog import Warehouse
+from tillhouse.sources.catalog import Warehouse, warehouse_root
 from tillhouse.sources.feeds import POS_SALES
 
 SALE = ("2024-07-01", "S1", "P1", "2.5", "1.50", "1")
@@ -70,11 +74,65 @@ def test_a_quoted_price_keeps_all_its_digits_and_a_repeated_key_loses_no_documen
     assert rows_of(quotes, "competitor_price_eur") == bag((Decimal("2.67"),), (Decimal("2.68"),))
 
 
+def test_misshapen_documents_give_the_same_values_as_sound_ones(spark, make_data):
+    record = '{"ean": 1, "ean": 4000000000001.0, "competitor": [1.50, ":a", {"b": -0}]}'
+    strays = ["7", "null", "[]", json.dumps(record), json.dumps(record).replace("{", r"\u007b")]
+    texts = [
+        f'{{"source": "a", "source": 1E3, "records": [{", ".join([record, *others])}]}}'
+        for others in ([], strays)
+    ]
+    data = make_data(raw_competitor_prices=loaded(0, *zip(texts)))
+    quotes = stg_competitor_prices(spark, data)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert rows_of(quotes, "competitor_name", "ean", "feed_source") == bag(
+        *[('[1.50,":a",{"b":-0}]', "4000000000001.0", "1E3")] * 2, *[(None, None, "1E3")] * 5
+    )
+
+
+def test_a_text_is_a_document_exactly_if_python_takes_it_for_one(spark):
+    def is_json(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    # Made-up scraps of JSON, and attempts to forge the marks that frame a document.
+    scraps = [*'{}[],:"1 ', '"a"', "-0.5", "01", "null", '{"a":1}', "\\"]
+    texts = ["".join(chosen) for size in range(4) for chosen in product(scraps, repeat=size)]
+    texts += ["{1:2}", "1.", "'a'", '"\t"', '{},{"mark":"end"}', '{},{"mark":"end"}]}']
+    texts += ['0],"values":[{"mark":"start"},{}', '{},{"x":01,"mark":"end"}']
+    steps = documents.parse_steps("text", {"a": [{"b": documents.VALUE}]}, ["text"])
+    parsed = project(frame(spark, "text string", zip(texts)), steps)
+    assert dict(parsed.select("text", "is_valid").collect()) == {t: is_json(t) for t in texts}
+
+
+def test_the_data_tests_scan_each_model_once(spark, data_dirs):
+    staging = Staging.of_folder(spark, data_dirs["small"])
+    assert plan_of(data_tests.run_suite(staging)).count("FileScan") == len(models.MODELS)
+    scans = re.findall("FileScan.*", plan_of(data_tests.failing_records(staging)))
+    assert sum("units_sold" in scan for scan in scans) == 1
+
+
+def test_views_and_their_columns_are_described(spark, make_data, output):
+    publish_staging_views(spark, make_data(), output, schema="described")
+    for view in (f"described.{model.name}" for model in models.MODELS):
+        assert spark.catalog.getTable(view).description
+        assert all(column.description for column in spark.catalog.listColumns(view))
+
+
+def test_a_lasting_catalog_is_never_pointed_at_a_temporary_folder():
+    lasting = Mock(conf={"spark.sql.catalogImplementation": "hive"})
+    assert warehouse_root(lasting, "/lake") == "/lake"
+    with pytest.raises(ValueError, match="output folder"):
+        warehouse_root(lasting, None)
+
+
 @EACH_MODEL
 def test_staging_needs_no_shuffle_and_parses_a_document_in_one_place(spark, data_dirs, model):
     plan = plan_of(Staging.of_folder(spark, data_dirs["small"]).read(model))
     assert "Exchange" not in plan
-    assert plan.count("from_json(") <= 1 and plan.count("parseJson(") <= 1
+    assert plan.count("regexp_replace(raw_json") == model.feed.holds_documents
 
 
 def test_a_filter_on_sales_reads_only_the_named_columns_and_types_them_once(spark, data_dirs):
@@ -137,6 +195,14 @@ def test_the_margin_mart_is_a_table_over_views_and_a_rerun_replaces_it(spark, ma
     assert spark.catalog.getTable("staging.int_current_pos_sales").tableType == "VIEW"
 
 
+def test_a_rerun_replaces_the_weather_mart(spark, make_data, output):
+    later = CLEAN | {"raw_pos_sales": loaded(0, ("2025-01-01", *SALE[1:]))}
+    weather_sales_mart(spark, make_data(**later), output)
+    mart = weather_sales_mart(spark, make_data(**CLEAN), output)
+    assert mart.count() == 730 * 6
+    assert rows_of(mart.where("units > 0"), "units", "temp_max_c") == bag((3, Decimal("21.4")))
+
+
 def test_clean_data_passes_all_34_tests(spark, make_data):
     report = data_tests.run_data_tests(spark, make_data(**CLEAN), strict=True)
     assert report.count() == 34

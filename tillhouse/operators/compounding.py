@@ -1,72 +1,85 @@
 """A running product with a floor: `value = max(floor, value * factor)`, step after step.
 
-The floor rules out a plain windowed product, and one key may have too many steps for one task.
-But any run of steps amounts to a single step `value -> max(low, value * factor)`. So steps are
-folded in small blocks, the blocks are compounded in the same way one level up, and each block then
-starts from the value that the block before it ends with.
+The floor rules out a plain windowed product, and floats give a loop's very digits only if they are
+multiplied in its order. So a key's steps are cut into small blocks, and only their bare factors are
+gathered, about a million at a time, to carry the exact value from block to block. With its opening
+value known, each block then works out its own steps, in any task.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_STEPS = 1024
+from tillhouse.operators.frames import union_all
+from tillhouse.workspace import stash
+
+BLOCK_STEPS = 128
+STRETCH_BLOCKS = 8192
 
 
 def compound_with_floor(
-    steps: DataFrame, key: str, floor: float, longest: int, block_steps: int = BLOCK_STEPS
+    steps: DataFrame,
+    key: str,
+    floor: float,
+    longest: int,
+    block_steps: int = BLOCK_STEPS,
+    stretch_blocks: int = STRETCH_BLOCKS,
 ) -> DataFrame:
-    """Add `value`, the result after each step.
+    """Add `value`, the result after each step, bit for bit as a sequential loop would give it.
 
     `steps` holds `step_no` (from 1 without gaps within a key, at most `longest`), `factor` and the
-    key's `start` value. `floor` must be positive. The first block of a key gives the very floats of
-    a sequential loop; later blocks may differ from it in the last digits.
+    key's `start` value.
     """
-    return _compound(steps.withColumn("low", F.lit(floor)), key, longest, block_steps).drop("low")
 
+    def apply(value: Column, factor: Column) -> Column:
+        return F.greatest(F.lit(floor), F.nanvl(value * factor, F.lit(floor)))
 
-def _compound(steps: DataFrame, key: str, longest: int, block_steps: int) -> DataFrame:
     others = [name for name in steps.columns if name not in (key, "step_no")]
-    block_no = F.floor((F.col("step_no") - 1) / block_steps) + 1
-    blocks = steps.groupBy(key, block_no.alias("block_no")).agg(
-        F.sort_array(F.collect_list(F.struct("step_no", *others))).alias("steps"),
-        F.first("start").alias("opening"),
-    )
-    if longest > block_steps:
-        block_count = math.ceil(longest / block_steps)
-        carried = _compound(_as_single_steps(blocks, key), key, block_count, block_steps).select(
-            key, (F.col("step_no") + 1).alias("block_no"), F.col("value").alias("carried")
-        )
-        blocks = blocks.join(carried, [key, "block_no"], "left").withColumn(
-            "opening", F.coalesce("carried", "opening")
+    blocks = stash(
+        steps.groupBy(key, F.expr(f"(step_no - 1) DIV {block_steps}").alias("block_no")).agg(
+            F.sort_array(F.collect_list(F.struct("step_no", *others))).alias("steps")
         )
-    trail = F.aggregate(
-        "steps",
-        F.array("opening"),
-        lambda values, step: F.array_append(values, _apply(F.element_at(values, -1), step)),
     )
-    with_values = F.arrays_zip("steps", F.slice(trail, 2, block_steps).alias("value"))
-    return blocks.select(key, F.inline(with_values)).select(key, "steps.*", "value")
+    stretches = max(math.ceil(longest / (block_steps * stretch_blocks)), 1)
+    openings = _openings(blocks, key, apply, stretch_blocks, stretches)
+    values = F.slice(_running(F.col("steps.factor"), apply), 2, block_steps).alias("value")
+    return (
+        blocks.join(openings, [key, "block_no"])
+        .select(key, F.inline(F.arrays_zip("steps", values)))
+        .select(key, "steps.*", "value")
+    )
 
 
-def _as_single_steps(blocks: DataFrame, key: str) -> DataFrame:
-    """Each block as one step. The first block's outcome is known, so its step is a constant."""
-    is_first = F.col("block_no") == 1
-    low = F.aggregate("steps", F.when(is_first, F.col("opening")).otherwise(0.0), _apply)
-    factor = F.aggregate(
-        "steps", F.lit(1.0), lambda product, step: product * F.greatest(step["factor"], F.lit(0.0))
-    )
-    return blocks.select(
-        key,
-        F.col("block_no").alias("step_no"),
-        F.lit(0.0).alias("start"),
-        low.alias("low"),
-        F.when(is_first, 0.0).otherwise(factor).alias("factor"),
-    )
+def _openings(
+    blocks: DataFrame, key: str, apply: Callable, stretch_blocks: int, stretches: int
+) -> DataFrame:
+    """The value that each block opens with. All keys advance together, a stretch at a time."""
+    factors = F.struct("block_no", F.col("steps.factor").alias("factors"))
+    trail = _running(F.col("blocks.factors"), lambda value, each: F.aggregate(each, value, apply))
+    carried = blocks.where("block_no = 0").selectExpr(key, "steps[0].start AS opening")
+    found = []
+    for first in range(0, stretches * stretch_blocks, stretch_blocks):
+        trails = stash(
+            blocks.where(F.col("block_no").between(first, first + stretch_blocks - 1))
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(factors)).alias("blocks"))
+            .join(carried, key)
+            .select(key, trail.alias("trail"))
+        )
+        carried = trails.select(key, F.element_at("trail", -1).alias("opening"))
+        opened = F.posexplode(F.slice("trail", 1, stretch_blocks)).alias("place", "opening")
+        found.append(trails.select(key, opened).withColumn("block_no", F.col("place") + first))
+    return union_all(found).drop("place")
 
 
-def _apply(value: Column, step: Column) -> Column:
-    return F.greatest(step["low"], F.nanvl(value * step["factor"], F.lit(0.0)))
+def _running(items: Column, apply: Callable[[Column, Column], Column]) -> Column:
+    """The column `opening`, followed by the value after each of `items`."""
+    return F.aggregate(
+        items,
+        F.array("opening"),
+        lambda values, item: F.array_append(values, apply(F.element_at(values, -1), item)),
+    )

@@ -4,24 +4,79 @@ Spark has no interval join, and joining on the key alone compares every row of a
 range of that key. These operators cut time into blocks and add the block to the key instead. That
 splits a hot key over its blocks and bounds what any row is compared with.
 
-All days before the span of interest share one block, and so do all days after it. Results are
-exact for those days too, and a range that ends in the year 9999 costs just one more block.
+Blocks are short where the data lies. Each stretch of time before, between or after is one block, so
+results are exact for any day, and a range that ends in the year 9999 costs just one more block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.domain import OPEN_END, Span
-from tillhouse.operators.frames import spread
+from tillhouse.operators.frames import spread, union_all
 from tillhouse.operators.joins import enrich
 
 BLOCK_DAYS = 64
 
 _RANGE = ("first_day", "last_day")
+# Stray dates get no blocks of their own: each would add a piece to every open-ended range.
+_LEAST_SHARE = 0.001
+
+
+class Blocks:
+    """A division of all time. It has the given `cells` of `BLOCK_DAYS` days, counted from 1970."""
+
+    def __init__(self, cells: Iterable[int]) -> None:
+        self._starts = sorted({start for cell in cells for start in (cell, cell + 1)})
+
+    @classmethod
+    def of_span(cls, span: Span) -> Blocks:
+        return cls(_cells_of(span))
+
+    @classmethod
+    def of_days(cls, *frames: DataFrame) -> Blocks:
+        """Blocks for the dates in some one-column frames.
+
+        What is left for a longer block is under a thousandth of a frame's dates per cell.
+        """
+        days = union_all(
+            frame.select(F.lit(number).alias("frame"), _cell(frame[0]).alias("cell"))
+            for number, frame in enumerate(frames)
+        )
+        # Four-digit years have fewer than 60,000 cells.
+        counts = days.groupBy("frame", "cell").count().collect()
+        totals = Counter()
+        for frame, _, count in counts:
+            totals[frame] += count
+        busy = {cell for frame, cell, count in counts if count >= _LEAST_SHARE * totals[frame]}
+        return cls(busy - {None})
+
+    def number_of(self, day: Column) -> Column:
+        """The block of a day, from 0: how many blocks have started by then."""
+        number = F.lit(0)
+        for _, run in groupby(enumerate(self._starts), lambda start: start[1] - start[0]):
+            (_, first), *others = run
+            started = F.least(F.greatest(_cell(day) - first + 1, F.lit(0)), F.lit(1 + len(others)))
+            number += started
+        return number.cast("int")
+
+    def cut(self, ranges: DataFrame) -> DataFrame:
+        """Each range in pieces, one for each `_block` that it touches."""
+        first, last, block = F.col("first_day"), F.col("last_day"), F.col("_block")
+        starts = F.expr(f"CAST(array({', '.join(map(str, self._starts))}) AS ARRAY<INT>)")
+        start, next_start = (
+            F.date_from_unix_date(F.get(starts, at) * BLOCK_DAYS) for at in (block - 1, block)
+        )
+        piece = {"first_day": F.greatest(first, start), "last_day": F.least(last, next_start - 1)}
+        touched = F.sequence(self.number_of(first), self.number_of(last))
+        pieces = ranges.where(first <= last).withColumn("_block", F.explode(touched))
+        return pieces.withColumns(piece)
 
 
 def clip_intervals(ranges: DataFrame, span: Span) -> DataFrame:
@@ -43,17 +98,17 @@ def expand_days(ranges: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     return days.select(*keys, F.date_from_unix_date(day).alias(day), *values)
 
 
-def resolve_overlaps(claims: DataFrame, key: str, span: Span) -> DataFrame:
+def resolve_overlaps(claims: DataFrame, key: str, blocks: Blocks) -> DataFrame:
     """Turn ranges that may overlap into disjoint ones, which never cross a block boundary.
 
     Every column besides the key and the range is a claim on the covered days. A resulting range
     holds, for each such column, the greatest non-null claim that covers it. Ranges with equal ends
-    are merged before the shuffle, so however many ranges a key has, a block of the span gathers at
-    most one per pair of its days.
+    are merged before the shuffle, so however many ranges a key has, a short block gathers at most
+    one per pair of its days.
     """
     values = [name for name in claims.columns if name not in (key, *_RANGE)]
-    blocks = (
-        _cut_at_blocks(claims, span)
+    gathered = (
+        blocks.cut(claims)
         .groupBy(key, "_block", *_RANGE)
         .agg(*(F.max(name).alias(name) for name in values))
         .groupBy(key, "_block")
@@ -72,7 +127,7 @@ def resolve_overlaps(claims: DataFrame, key: str, span: Span) -> DataFrame:
         )
 
     return (
-        blocks.withColumn("edges", edges)
+        gathered.withColumn("edges", edges)
         .select(key, F.inline(F.transform("edges", between_edges)))
         .where(F.size("covering") > 0)
         .select(key, *_RANGE, *(F.array_max(f"covering.{name}").alias(name) for name in values))
@@ -80,13 +135,13 @@ def resolve_overlaps(claims: DataFrame, key: str, span: Span) -> DataFrame:
 
 
 def join_on_day(
-    rows: DataFrame, ranges: DataFrame, key: str, day: str, span: Span, how: str = "left"
+    rows: DataFrame, ranges: DataFrame, key: str, day: str, blocks: Blocks, how: str = "left"
 ) -> DataFrame:
     """Join each row to the ranges of its key that cover its `day`; the ranges' ends are dropped."""
-    pieces = _cut_at_blocks(ranges, span).withColumnRenamed(key, "_key")
+    pieces = blocks.cut(ranges).withColumnRenamed(key, "_key")
     covers = (
         (F.col(key) == F.col("_key"))
-        & (_block_of(F.col(day), span) == F.col("_block"))
+        & (blocks.number_of(F.col(day)) == F.col("_block"))
         & F.col(day).between(F.col("first_day"), F.col("last_day"))
     )
     return rows.join(pieces, covers, how).drop("_key", "_block", *_RANGE)
@@ -135,27 +190,10 @@ def build_periods(changes: DataFrame, key: str, opens: Column | None = None) ->
     )
 
 
-def _block_after(span: Span) -> int:
-    return (span.days - 1) // BLOCK_DAYS + 1
-
-
-def _block_of(day: Column, span: Span) -> Column:
-    block = F.floor(F.datediff(day, F.lit(span.start)) / BLOCK_DAYS).cast("int")
-    return F.least(F.greatest(block, F.lit(-1)), F.lit(_block_after(span)))
+def _cell(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / BLOCK_DAYS)
 
 
-def _cut_at_blocks(ranges: DataFrame, span: Span) -> DataFrame:
-    first, last, block = F.col("first_day"), F.col("last_day"), F.col("_block")
-    blocks = F.sequence(_block_of(first, span), _block_of(last, span))
-    block_start = F.date_add(F.lit(span.start), block * BLOCK_DAYS)
-    block_end = F.date_add(block_start, BLOCK_DAYS - 1)
-    return (
-        ranges.where(first <= last)
-        .withColumn("_block", F.explode(blocks))
-        .withColumns(
-            {
-                "first_day": F.greatest(first, F.when(block >= 0, block_start)),
-                "last_day": F.least(last, F.when(block < _block_after(span), block_end)),
-            }
-        )
-    )
+def _cells_of(span: Span) -> range:
+    first, last = ((day - date(1970, 1, 1)).days // BLOCK_DAYS for day in (span.start, span.end))
+    return range(first, last + 1)

@@ -19,7 +19,7 @@ from tillhouse.functions.dates import month_start, summer_curve, weekday_factor,
 from tillhouse.functions.measures import looked_up, ratio, total_units
 from tillhouse.functions.money import at_least
 from tillhouse.operators.frames import not_null, spread
-from tillhouse.operators.intervals import expand_days, join_on_day
+from tillhouse.operators.intervals import Blocks, expand_days, join_on_day
 from tillhouse.operators.joins import enrich, sized_for_join
 from tillhouse.plans.pricing.shelf import shelf_price_ranges
 from tillhouse.plans.staging.layer import Staging
@@ -30,7 +30,7 @@ from tillhouse.workspace import stash
 Profiles = Mapping[str, DemandProfile]
 
 # A giveaway counts as costing this many euros, which keeps its demand finite.
-_LOWEST_PRICE = 0.01
+LOWEST_PRICE = 0.01
 
 
 def with_profile(products: DataFrame, profiles: Profiles) -> DataFrame:
@@ -72,7 +72,7 @@ def demand_ranges(
     """
     attributes = ["category", "initial_list_price_eur"]
     shelf = shelf_price_ranges(products, history, promotions, span, attributes)
-    price = at_least(F.col("shelf_price_eur").cast("double"), F.lit(_LOWEST_PRICE))
+    price = at_least(F.col("shelf_price_eur").cast("double"), F.lit(LOWEST_PRICE))
     price_effect = F.pow(ratio(price, F.col("initial_list_price_eur")), "elasticity")
     boost = F.when(F.col("on_promo"), PROMOTION_BOOST).otherwise(1.0)
     return with_profile(shelf, profiles).select(
@@ -125,7 +125,7 @@ def attainment(sales: DataFrame, ranges: DataFrame, pairs: DataFrame, span: Span
     planned = F.expr("size_factor IS NOT NULL AND level IS NOT NULL")
     listed = enrich(sales, pairs, ["store_id", "product_id"], "left")
     sold = (
-        join_on_day(listed, ranges, "product_id", "sale_date", span)
+        join_on_day(listed, ranges, "product_id", "sale_date", Blocks.of_span(span))
         .groupBy("store_id", month_start("sale_date").alias("sale_month"))
         .agg(
             total_units(planned).alias("actual_units"),

@@ -12,11 +12,12 @@ from tillhouse.functions.dates import month_start, week_start
 from tillhouse.functions.measures import ratio, row_count, total
 from tillhouse.functions.money import PRICE_TYPE, at_least, round_cents
 from tillhouse.operators.frames import evaluate_once, not_null, spread
-from tillhouse.operators.intervals import join_on_day, resolve_overlaps
+from tillhouse.operators.intervals import Blocks, join_on_day, resolve_overlaps
 from tillhouse.operators.joins import enrich, sized_for_join
 from tillhouse.plans.pricing.shelf import list_price_ranges, staged_shelf_prices
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
+from tillhouse.workspace import stash
 
 # A quote stands for this many days, its own included, unless a newer one replaces it.
 QUOTE_LIFETIME_DAYS = 14
@@ -60,7 +61,7 @@ def price_gaps(quotes: DataFrame, products: DataFrame, shelf: DataFrame, span: S
     matched = enrich(quotes, products.select("ean", "product_id", "category"), "ean")
     prices = sized_for_join(shelf.select("product_id", "first_day", "last_day", "shelf_price_eur"))
     ours, theirs = F.col("shelf_price_eur"), F.col("competitor_price_eur")
-    return join_on_day(matched, prices, "product_id", "observed_at", span).select(
+    return join_on_day(matched, prices, "product_id", "observed_at", Blocks.of_span(span)).select(
         "competitor_name",
         "product_id",
         "category",
@@ -88,7 +89,7 @@ def weekly_price_index(gaps: DataFrame) -> DataFrame:
     )
 
 
-def lowest_standing_quotes(quotes: DataFrame, span: Span) -> DataFrame:
+def lowest_standing_quotes(quotes: DataFrame, blocks: Blocks) -> DataFrame:
     """Per barcode: disjoint date ranges with the `lowest_quote_eur` that any competitor has up.
 
     `quotes` holds usable quotes, one per day, which bounds the window.
@@ -102,25 +103,25 @@ def lowest_standing_quotes(quotes: DataFrame, span: Span) -> DataFrame:
         F.least(expires, replaced).alias("last_day"),
         (-F.col("competitor_price_eur")).alias("cheapness"),
     )
-    return resolve_overlaps(standing, "ean", span).selectExpr(
+    return resolve_overlaps(standing, "ean", blocks).selectExpr(
         "ean", "first_day", "last_day", "-cheapness AS lowest_quote_eur"
     )
 
 
-def revenue_under_pressure(
-    sales: DataFrame, products: DataFrame, quotes: DataFrame, span: Span
-) -> DataFrame:
+def revenue_under_pressure(sales: DataFrame, products: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per product and month: revenue earned while a quote stood, and while one undercut us."""
     counted = not_null(sales, "sale_date", "product_id", "revenue_eur")
     # If the totals below could reuse this join's partitions, a hot product could not be split.
     barcoded = evaluate_once(
         enrich(counted, products.select("product_id", "ean"), "product_id", "left")
     )
-    standing = sized_for_join(lowest_standing_quotes(quotes, span))
+    quotes = stash(quotes)
+    blocks = Blocks.of_days(sales.select("sale_date"), quotes.select("observed_at"))
+    standing = sized_for_join(lowest_standing_quotes(quotes, blocks))
     lowest = F.col("lowest_quote_eur")
     undercut = lowest < F.col("unit_price_eur")
     return (
-        join_on_day(barcoded, standing, "ean", "sale_date", span)
+        join_on_day(barcoded, standing, "ean", "sale_date", blocks)
         .groupBy("product_id", month_start("sale_date").alias("sale_month"))
         .agg(
             row_count(),
@@ -165,8 +166,8 @@ def competitor_price_index(
 
 
 @job
-def undercut_revenue(spark: SparkSession, data_dir: str, span: Span = TRADING_SPAN) -> DataFrame:
+def undercut_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per product that was earned while a competitor's quote was lower."""
     staging = Staging.of_folder(spark, data_dir)
     sales = staging.sales("sale_date", "product_id", "unit_price_eur", "revenue_eur")
-    return revenue_under_pressure(sales, staging.current_products(), staging.usable_quotes(), span)
+    return revenue_under_pressure(sales, staging.current_products(), staging.usable_quotes())

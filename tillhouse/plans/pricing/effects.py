@@ -9,7 +9,7 @@ from tillhouse.domain import TRADING_SPAN, Span
 from tillhouse.functions.dates import in_span, is_trading_day, month_start, trading_days
 from tillhouse.functions.measures import ratio, total, total_units
 from tillhouse.operators.frames import not_null, union_all
-from tillhouse.operators.intervals import expand_days, join_on_day
+from tillhouse.operators.intervals import Blocks, expand_days, join_on_day
 from tillhouse.plans.pricing.shelf import list_price_ranges, promotion_ranges
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
@@ -44,8 +44,9 @@ def uplift_per_promotion(sales: DataFrame, promoted: DataFrame, span: Span) -> D
     first_day = F.min(F.when(is_own, F.col("sale_date")))
     baseline_start = F.greatest(F.date_sub(first_day, COMPARISON_DAYS), F.lit(span.start))
     free_days = trading_days(baseline_start, first_day) - F.count_if(~is_own & on_promo & trading)
+    blocks = Blocks.of_span(span)
     promotions = (
-        join_on_day(days, union_all([during, before]), "product_id", "sale_date", span, "inner")
+        join_on_day(days, union_all([during, before]), "product_id", "sale_date", blocks, "inner")
         .groupBy("product_id", "promo_id")
         .agg(
             first_day.alias("first_day"),
@@ -89,8 +90,9 @@ def units_around_changes(sales: DataFrame, changes: DataFrame, span: Span) -> Da
         .agg(total_units().alias("units"))
     )
     is_after = F.col("sale_date") >= F.col("change_date")
+    sold = join_on_day(daily, windows, "product_id", "sale_date", Blocks.of_span(span), "inner")
     compared = (
-        union_all([join_on_day(daily, windows, "product_id", "sale_date", span, "inner"), windows])
+        union_all([sold, windows])
         .groupBy(*changes.columns)
         .agg(
             total("units", ~is_after).alias("units_before"),

@@ -16,8 +16,15 @@ from tillhouse.domain import TRADING_SPAN, Span
 from tillhouse.functions.money import shelf_price
 from tillhouse.functions.text import id_rank
 from tillhouse.operators.frames import not_null, union_all
-from tillhouse.operators.intervals import clip_intervals, expand_days, join_on_day, resolve_overlaps
+from tillhouse.operators.intervals import (
+    Blocks,
+    clip_intervals,
+    expand_days,
+    join_on_day,
+    resolve_overlaps,
+)
 from tillhouse.operators.joins import sized_for_join
+from tillhouse.plans.staging import models
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
 
@@ -63,25 +70,38 @@ def staged_shelf_prices(staging: Staging, span: Span) -> DataFrame:
     )
 
 
-def price_calendar(history: DataFrame, promotions: DataFrame, span: Span) -> DataFrame:
-    """Stored ranges with the `PRICE_COLUMNS` for any product and date that has a price or discount.
+def list_price_calendar(history: DataFrame, blocks: Blocks) -> DataFrame:
+    """Stored ranges with the `list_price_eur` for any product and date that has one."""
+    ranges = resolve_overlaps(_price_claims(history), "product_id", blocks)
+    return sized_for_join(ranges.select(*_RANGE, "price.list_price_eur"))
 
-    Nothing is clipped: `span` only says where most sales lie.
-    """
+
+def price_calendar(history: DataFrame, promotions: DataFrame, blocks: Blocks) -> DataFrame:
+    """Stored ranges with the `PRICE_COLUMNS` for any product and date with a price or discount."""
     claims = union_all([_price_claims(history), _promotion_claims(promotions)])
-    ranges = _priced(resolve_overlaps(claims, "product_id", span))
+    ranges = _priced(resolve_overlaps(claims, "product_id", blocks))
     return sized_for_join(ranges.select(*_RANGE, *PRICE_COLUMNS))
 
 
-def with_prices(sales: DataFrame, calendar: DataFrame, span: Span) -> DataFrame:
+def pricing_blocks(staging: Staging) -> Blocks:
+    """Blocks for wherever in time the sales lie, and prices and promotions start."""
+    return Blocks.of_days(
+        staging.sales("sale_date"),
+        staging.read(models.PRICE_HISTORY).select("valid_from"),
+        staging.read(models.PROMOTIONS).select("promo_start_date"),
+    )
+
+
+def with_prices(sales: DataFrame, calendar: DataFrame, blocks: Blocks) -> DataFrame:
     """Give each sale, of a batch or a stream, the `PRICE_COLUMNS` in force on its day."""
-    return join_on_day(sales, calendar, "product_id", "sale_date", span).withColumns(
+    return join_on_day(sales, calendar, "product_id", "sale_date", blocks).withColumns(
         {"on_promo": F.coalesce("on_promo", F.lit(False)), "discount_pct": _or_zero("discount_pct")}
     )
 
 
 def _resolve_within(span: Span, *claims: DataFrame) -> DataFrame:
-    return resolve_overlaps(clip_intervals(union_all(claims), span), "product_id", span)
+    clipped = clip_intervals(union_all(claims), span)
+    return resolve_overlaps(clipped, "product_id", Blocks.of_span(span))
 
 
 def _listings(products: DataFrame, span: Span, carry: Sequence[str]) -> DataFrame:
@@ -156,9 +176,10 @@ def daily_shelf_price(spark: SparkSession, data_dir: str, span: Span = TRADING_S
 
 
 @job
-def price_sales(spark: SparkSession, data_dir: str, span: Span = TRADING_SPAN) -> DataFrame:
+def price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale, exactly once, with the list price, promotion and shelf price of its day."""
     staging = Staging.of_folder(spark, data_dir)
-    calendar = price_calendar(staging.price_history(), staging.promotions(), span)
+    blocks = pricing_blocks(staging)
+    calendar = price_calendar(staging.price_history(), staging.promotions(), blocks)
     sales = staging.sales("sale_date", "store_id", "product_id", "units_sold", "unit_price_eur")
-    return with_prices(sales, calendar, span)
+    return with_prices(sales, calendar, blocks)

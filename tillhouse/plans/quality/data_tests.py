@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.domain import CATEGORIES, DISCOUNT_STEPS, REGIONS, STORE_SIZE_FACTORS
 from tillhouse.operators import checks
 from tillhouse.operators.frames import not_null, union_all
+from tillhouse.operators.joins import enrich
 from tillhouse.plans.staging import models
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.plans.staging.models import Model
@@ -26,9 +28,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DataTest(ABC):
-    """A test on one column of a staging model."""
+    """A test on one column of a staging model.
+
+    So that all tests can share one scan, a test is also stated over the counts of values: the rows
+    that are a `suspect` are counted by value, and `failures` is what one value's `row_count` means.
+    """
 
     name: ClassVar[str]
+    failures: ClassVar[str]
     model: Model
     column: str
 
@@ -36,6 +43,13 @@ class DataTest(ABC):
     def failing_rows(self, staging: Staging) -> DataFrame:
         """The model's rows that break the test, in full and with their lineage."""
 
+    def suspect(self) -> Column:
+        return F.isnotnull(self.column)
+
+    def flag(self, rows: DataFrame, staging: Staging, flag: str) -> DataFrame:
+        """Add the column `flag` to the model's rows, which is true where they break the test."""
+        return rows.withColumn(flag, self.suspect())
+
     def label(self) -> list[Column]:
         return [F.lit(self.model.name).alias("model"), F.lit(self.column).alias("column_name")]
 
@@ -43,16 +57,18 @@ class DataTest(ABC):
 @dataclass(frozen=True)
 class NotNull(DataTest):
     name = "not_null"
+    failures = "row_count"
 
     def failing_rows(self, staging: Staging) -> DataFrame:
         return checks.null_rows(staging.read(self.model), self.column)
 
+    def suspect(self) -> Column:
+        return F.isnull(self.column)
+
 
 @dataclass(frozen=True)
 class ValueTest(DataTest):
-    """A test that particular values fail. `failures` is what one such value counts for."""
-
-    failures: ClassVar[str] = "1"
+    """A test that particular values fail."""
 
     @abstractmethod
     def failing_values(self, staging: Staging) -> DataFrame:
@@ -62,6 +78,7 @@ class ValueTest(DataTest):
 @dataclass(frozen=True)
 class Unique(ValueTest):
     name = "unique"
+    failures = "IF(row_count > 1, 1, 0)"
 
     def failing_values(self, staging: Staging) -> DataFrame:
         return checks.repeated_values(staging.read(self.model), self.column)
@@ -71,10 +88,15 @@ class Unique(ValueTest):
         repeated = self.failing_values(staging)
         return rows.join(repeated, self.column, "left_semi").select(*rows.columns)
 
+    def flag(self, rows: DataFrame, staging: Staging, flag: str) -> DataFrame:
+        repeated = self.failing_values(staging).select(self.column, F.lit(True).alias(flag))
+        return enrich(rows, repeated, self.column, "left")
+
 
 @dataclass(frozen=True)
 class AcceptedValues(ValueTest):
     name = "accepted_values"
+    failures = "1"
     values: tuple[object, ...]
 
     def failing_values(self, staging: Staging) -> DataFrame:
@@ -83,13 +105,16 @@ class AcceptedValues(ValueTest):
     def failing_rows(self, staging: Staging) -> DataFrame:
         return checks.unlisted_rows(staging.read(self.model), self.column, self.values)
 
+    def suspect(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
 
 @dataclass(frozen=True)
 class Relationship(ValueTest):
     """Every id must occur in the like-named column of `parent`, in a row of any load."""
 
     name = "relationships"
-    failures = "row_count"
+    failures = "IF(in_parent, 0, row_count)"
     parent: Model
 
     def failing_values(self, staging: Staging) -> DataFrame:
@@ -99,6 +124,11 @@ class Relationship(ValueTest):
     def failing_rows(self, staging: Staging) -> DataFrame:
         return self._orphans(staging.read(self.model), staging)
 
+    def flag(self, rows: DataFrame, staging: Staging, flag: str) -> DataFrame:
+        known = staging.read(self.parent).select(self.column, F.lit(False).alias(flag)).distinct()
+        looked_up = enrich(rows, known, self.column, "left")
+        return looked_up.withColumn(flag, F.coalesce(flag, self.suspect()))
+
     def _orphans(self, rows: DataFrame, staging: Staging) -> DataFrame:
         return checks.orphan_rows(rows, self.column, staging.read(self.parent), self.column)
 
@@ -181,54 +211,59 @@ def bad_values(staging: Staging, suite: Sequence[DataTest], kind: type[ValueTest
 
 
 def run_suite(staging: Staging, suite: Sequence[DataTest] = SUITE) -> DataFrame:
-    """One row per test with its `failures`. All tests run as one query, whichever of them fail."""
-    nulls = [
-        counts.selectExpr("model", "column_name", f"'{NotNull.name}'", "null_rows")
-        for counts in null_counts(staging, suite)
-    ]
-    values = [
-        test.failing_values(staging).select(*test.label(), F.lit(test.name), F.expr(test.failures))
-        for test in suite
-        if isinstance(test, ValueTest)
-    ]
-    found = [*nulls, *values]
-    declared = literal_table(
-        found[0].sparkSession,
-        [(test.model.name, test.column, test.name, 0) for test in suite],
-        "model string, column_name string, test_name string, failures bigint",
+    """One row per test with its `failures`. All tests run as one query, with one scan per model."""
+    wanted: dict[Model, list[Column]] = defaultdict(list)
+    for number, test in enumerate(suite):
+        text = F.col(test.column) if isinstance(test, ValueTest) else F.lit(None)
+        value = [F.lit(number), text.cast("string")]
+        wanted[test.model] += [*value, test.suspect(), F.lit(False)]
+        if isinstance(test, Relationship):
+            wanted[test.parent] += [*value, F.lit(False), F.lit(True)]
+
+    names = ("test", "value", "is_suspect", "in_parent")
+    stacked = (
+        staging.read(model).select(F.stack(F.lit(len(cells) // len(names)), *cells).alias(*names))
+        for model, cells in wanted.items()
+    )
+    cases = " ".join(f"WHEN {number} THEN {test.failures}" for number, test in enumerate(suite))
+    found = (
+        union_all(stacked)
+        .where("is_suspect OR in_parent")
+        .groupBy("test", "value")
+        .agg(F.count_if("is_suspect").alias("row_count"), F.max("in_parent").alias("in_parent"))
+        .groupBy("test")
+        .agg(F.expr(f"sum(CASE test {cases} END) AS failures"))
     )
-    return (
-        union_all(frame.toDF(*declared.columns) for frame in [declared, *found])
-        .groupBy("model", "column_name", "test_name")
-        .agg(F.sum("failures").alias("failures"))
-        .withColumn("passed", F.col("failures") == 0)
+    declared = literal_table(
+        found.sparkSession,
+        [(number, test.model.name, test.column, test.name) for number, test in enumerate(suite)],
+        "test int, model string, column_name string, test_name string",
     )
+    report = enrich(declared, found, "test", "left", len(suite)).drop("test").fillna(0)
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
 def failing_records(staging: Staging, suite: Sequence[DataTest] = SUITE) -> DataFrame:
-    """Every row that breaks a test, once per test: its lineage, and its other columns as JSON."""
+    """Every row that breaks a test, once per test: its lineage, and its other columns as JSON.
+
+    A model's rows are flagged for all its tests in one pass.
+    """
 
-    def records(rows: DataFrame, model: Model, column: Column, test_name: str) -> DataFrame:
+    def records(model: Model) -> DataFrame:
+        rows = staging.read(model)
         content = F.struct(*rows.drop(*models.LINEAGE).columns)
-        return rows.select(
-            F.lit(model.name).alias("model"),
-            column.alias("column_name"),
-            F.lit(test_name).alias("test_name"),
+        broken = []
+        for number, test in enumerate(test for test in suite if test.model == model):
+            rows = test.flag(rows, staging, f"breaks_{number}")
+            label = F.struct(*test.label(), F.lit(test.name).alias("test_name"))
+            broken.append(F.when(F.col(f"breaks_{number}"), label))
+        return not_null(rows.withColumn("broken", F.explode(F.array(*broken))), "broken").select(
+            "broken.*",
             *models.LINEAGE,
             F.to_json(content, {"ignoreNullFields": "false"}).alias("record"),
         )
 
-    found = [
-        records(test.failing_rows(staging), test.model, F.lit(test.column), test.name)
-        for test in suite
-        if isinstance(test, ValueTest)
-    ]
-    # All of a model's not-null tests share one scan.
-    for model, columns in required_columns(suite).items():
-        missing = F.explode(F.array(*(F.when(F.isnull(name), name) for name in columns)))
-        nulls = records(staging.read(model), model, missing, NotNull.name)
-        found.append(not_null(nulls, "column_name"))
-    return union_all(found)
+    return union_all(map(records, dict.fromkeys(test.model for test in suite)))
 
 
 def all_passed(report: DataFrame) -> bool:
