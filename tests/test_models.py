@@ -7,13 +7,15 @@ from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.tables import frame, loaded
+from tests.comparison import assert_same_table
+from tests.tables import frame, loaded, sample_folder
 from tillhouse.domain import TRADING_SPAN, Span
-from tillhouse.plans.models.cannibalization import promotion_cannibalization
+from tillhouse.plans.models.cannibalization import pickup_cannibalization, promotion_cannibalization
 from tillhouse.plans.models.forecast import Forecaster, forecast_weekly_units, held_out_weeks
 from tillhouse.plans.models.price_advice import (
     advise_prices,
@@ -30,9 +32,12 @@ def monday(week):
     return TRADING_SPAN.start + timedelta(weeks=week)
 
 
-def planted_market(kept_beside_promotion=1.0, kept_after_promotion=1.0):
-    """Tables for pairs of related products, and the units that promotions gained and cost."""
-    random = Random(8)
+def planted_market(kept_beside_promotion=1.0, kept_after_promotion=1.0, sparse=False):
+    """Tables for pairs of related products, and the units that promotions gained and cost.
+
+    A `sparse` market sells about one unit a week, as Poisson counts, and not a thousand.
+    """
+    random, counts = Random(8), np.random.default_rng(8)
     tables = {name: [] for name in ("products", "price_history", "promotions", "pos_sales")}
     truth = {"extra_units": 0.0, "cannibalized_units": 0.0, "pulled_forward_units": 0.0}
     for brand, family in enumerate(FAMILIES):
@@ -51,6 +56,7 @@ def planted_market(kept_beside_promotion=1.0, kept_after_promotion=1.0):
                 after = kept_after_promotion if week - 1 in promoted[product] else 1.0
                 units = 1000 * (price / 4) ** ELASTICITY * lift * beside * after
                 units *= math.exp(random.gauss(0, 0.02))
+                units = int(counts.poisson(units / 1000)) if sparse else units
                 if week < WEEKS:
                     tables["pos_sales"].append((days[0], "S1", product, str(units), "1", "0"))
                     truth["extra_units"] += units - units / lift
@@ -99,28 +105,32 @@ def test_an_elasticity_leaves_its_categorys_only_on_clear_evidence(spark):
     products = {f"usual{n}": (-1.0, 0.02) for n in range(40)}
     products |= {"steep": (-2.0, 0.02), "noisy": (-1.0, 1.0)}
     rows = [
-        (product, round(1e4 * math.exp(slope * price + random.gauss(0, noise))), price)
+        (product, monday(week), int(1e4 * math.exp(slope * price + random.gauss(0, noise))), price)
         for product, (slope, noise) in products.items()
-        for price in (random.uniform(-0.15, 0.15) for _ in range(WEEKS))
+        for week, price in enumerate(random.uniform(-0.15, 0.15) for _ in range(WEEKS))
     ]
-    weeks = frame(spark, "product_id string, units long, log_price double", rows)
+    weeks = frame(spark, "product_id string, week_start date, units long, log_price double", rows)
     constants = {"pool": "Bier", "exposure": 1.0, "promo": 0.0, "summer": 0.0, "winter": 0.0}
     panel = weeks.withColumns({name: F.lit(value) for name, value in constants.items()})
-    found = dict(shrunken_elasticities(panel).collect())
-    assert (found["steep"], found["noisy"]) == approx((-2.0, -1.0), abs=0.2)
+    found = {row.product_id: row for row in shrunken_elasticities(panel).collect()}
+    steep, noisy = found["steep"], found["noisy"]
+    assert (steep.elasticity, noisy.elasticity) == approx((-2.0, -1.0), abs=0.2)
+    assert steep.elasticity_error < 0.1 < noisy.elasticity_error
 
 
 def test_each_guardrail_can_set_the_price(spark):
     cases = [
-        ("10", "5", -2.0, None, "10.00", "optimum"),
-        ("10", "5", -0.5, None, "11.00", "step"),
-        ("10", "1", -9.0, None, "9.00", "step"),
-        ("10", "5", -0.5, "9", "9.45", "competitor"),
-        ("10", "9.5", -0.5, "9", "9.98", "markup"),
-        ("0.3", "0.1", -2.0, None, "0.39", "floor"),
-        ("10", None, -2.0, None, "10.00", "no_cost"),
-        ("10", "5", 0.3, "2", "10.00", "no_elasticity"),
-        (None, "5", -2.0, None, None, "no_price"),
+        ("10", "5", -2.0, 0.0, None, "10.00", "optimum"),
+        ("10", "5", -0.5, 0.1, None, "11.00", "step"),
+        ("10", "1", -9.0, 0.1, None, "9.00", "step"),
+        ("10", "5", -0.5, 0.1, "9", "9.45", "competitor"),
+        ("10", "9.5", -0.5, 0.1, "9", "9.98", "markup"),
+        ("0.3", "0.1", -2.0, 0.1, None, "0.39", "floor"),
+        ("10", "5", -0.5, 0.4, None, "10.00", "weak_evidence"),
+        ("10", "5", -1.7, 0.3, None, "10.00", "weak_evidence"),
+        ("10", None, -2.0, 0.1, None, "10.00", "no_cost"),
+        ("10", "5", 0.3, 0.1, "2", "10.00", "no_elasticity"),
+        (None, "5", -2.0, 0.1, None, None, "no_price"),
     ]
     rows = [
         [*(Decimal(value) if isinstance(value, str) else value for value in numbers), reason]
@@ -128,15 +138,53 @@ def test_each_guardrail_can_set_the_price(spark):
     ]
     schema = (
         "list_price_eur decimal(10,2), unit_cost_eur decimal(10,2), elasticity double, "
-        "competitor_price_eur decimal(10,2), wanted decimal(10,2), why string"
+        "elasticity_error double, competitor_price_eur decimal(10,2), wanted decimal(10,2), "
+        "why string"
     )
     advice = advise_prices(frame(spark, schema, rows)).collect()
-    assert [[row.recommended_price_eur, row.reason] for row in advice] == [row[4:] for row in rows]
+    assert [[row.recommended_price_eur, row.reason] for row in advice] == [row[5:] for row in rows]
 
 
-@pytest.mark.parametrize("kept", [(1.0, 1.0), (0.7, 0.85)])
+@pytest.mark.parametrize("kept", [(1.0, 1.0), (0.7, 0.85), (1e-6, 1.0)])
 def test_cannibalization_adds_up_to_the_planted_losses(spark, make_data, kept):
     tables, truth = planted_market(*kept)
     result = promotion_cannibalization(spark, make_data(**tables))
     found = result.agg(*(F.sum(name).alias(name) for name in truth)).first().asDict()
     assert found == approx(truth, abs=0.015 * truth["extra_units"])
+
+
+def test_noise_in_a_sparse_market_is_not_taken_for_cannibalization(spark, make_data):
+    rows = promotion_cannibalization(spark, make_data(**planted_market(sparse=True)[0])).collect()
+    assert not any(row.cannibalization_is_clear or row.pull_forward_is_clear for row in rows)
+    assert all(row.net_extra_units == row.extra_units >= 0 for row in rows)
+
+
+def test_pickup_customers_are_seen_to_switch_and_till_customers_are_not(spark):
+    def lost_shares(job):
+        names = ("extra_units", "cannibalized_units", "pulled_forward_units")
+        extra, *lost = job(spark, sample_folder("sf0.1")).groupBy().sum(*names).first()
+        return [units / extra for units in lost]
+
+    assert lost_shares(promotion_cannibalization) == approx([0, 0], abs=0.02)
+    assert min(lost_shares(pickup_cannibalization)) > 0.1
+
+
+@pytest.mark.parametrize("job", [promotion_cannibalization, recommend_list_prices])
+def test_reloaded_sales_change_nothing(spark, make_data, job):
+    tables, _ = planted_market(0.7, 0.85)
+    once = job(spark, make_data(**tables)).toArrow()
+    tables["raw_pos_sales"] += loaded(1, *(row[:6] for row in tables["raw_pos_sales"][::3]))
+    assert_same_table(job(spark, make_data(**tables)).toArrow(), once)
+
+
+def test_rare_sellers_get_a_forecast_and_a_mistyped_quantity_moves_none(spark, make_data):
+    tables, _ = planted_market()
+    sales = [row for row in tables["raw_pos_sales"] if row[2] != "P0a"]
+    rare = [(str(monday(week)), "S1", "P0a", "5", "1", "0") for week in range(0, WEEKS, 5)]
+    mistyped = (str(monday(90)), "S2", "P1a", "999999999", "1", "0")
+    tables["raw_pos_sales"] = sales + loaded(0, *rare, mistyped)
+    for row in forecast_weekly_units(spark, make_data(**tables)).collect():
+        if row.product_id == "P0a":
+            assert 0.3 < row.forecast_units < 3
+        else:
+            assert row.forecast_units == approx(row.actual_units, rel=0.1)

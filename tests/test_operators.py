@@ -14,17 +14,19 @@ from pytest import approx
 
 from tests.tables import at, bag, frame, rows_of
 from tillhouse.domain import OPEN_END, Span
+from tillhouse.operators import joins, poisson
 from tillhouse.operators.batches import split_by_time
 from tillhouse.operators.calendar import calendar
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.compounding import compound_with_floor
 from tillhouse.operators.intervals import (
+    Blocks,
     build_periods,
     join_on_day,
     overlapping_pairs,
     resolve_overlaps,
 )
-from tillhouse.operators.joins import BROADCAST_ROWS, enrich
+from tillhouse.operators.joins import BROADCAST_ROWS, enrich, sized_for_join
 from tillhouse.operators.kmeans import k_means
 from tillhouse.operators.least_squares import least_squares
 from tillhouse.operators.poisson import poisson_regression
@@ -53,7 +55,8 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def test_each_day_finds_the_greatest_claim_inside_and_outside_the_span(spark):
+@pytest.mark.parametrize("blocks", [Blocks.of_span(SPAN), Blocks([312, 315, 316]), Blocks([])])
+def test_each_day_finds_the_greatest_claim_in_short_blocks_and_long_ones(spark, blocks):
     ranges = random_ranges(40)
     days = [*map(day, range(-120, 400)), OPEN_END, None]
     probes = [(key, when) for key in ("a", "b", "c", None) for when in days]
@@ -63,11 +66,20 @@ def test_each_day_finds_the_greatest_claim_inside_and_outside_the_span(spark):
         covering = [claim for _, first, last, claim in dated if first <= when <= last]
         return max(covering, default=None)
 
-    resolved = resolve_overlaps(frame(spark, RANGES, ranges), "key", SPAN)
-    found = join_on_day(frame(spark, "key string, day date", probes), resolved, "key", "day", SPAN)
+    resolved = resolve_overlaps(frame(spark, RANGES, ranges), "key", blocks)
+    rows = frame(spark, "key string, day date", probes)
+    found = join_on_day(rows, resolved, "key", "day", blocks)
     assert rows_of(found) == Counter((*probe, greatest(*probe)) for probe in probes)
 
 
+def test_blocks_follow_the_data_and_stray_dates_add_none(spark):
+    strays = [date(year, 1, 1) for year in (1, 2000, 5000)]
+    days = frame(spark, "day date", zip([*map(day, range(3650, 4290))] * 10 + [*strays, None]))
+    blocks = Blocks.of_days(days)
+    assert max(rows_of(days.select(blocks.number_of(F.col("day")).alias("block"))).values()) == 640
+    assert blocks.cut(frame(spark, RANGES, [("a", strays[0], OPEN_END, 1)])).count() == 13
+
+
 def test_overlapping_pairs_are_each_found_once(spark):
     ranges = random_ranges(60)
     pairs = overlapping_pairs(frame(spark, RANGES, ranges), "key", "claim")
@@ -149,21 +161,27 @@ def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark,
     assert "BroadcastHashJoin" in final_plan(enrich(facts, dimension, "k", dimension_rows=500))
 
 
-@pytest.mark.parametrize("block_steps", [7, 512])
-def test_compounding_equals_a_loop_however_it_is_cut_into_blocks(spark, block_steps):
+def test_few_rows_are_not_broadcast_if_they_are_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    wide = spark.range(1000, numPartitions=1).selectExpr("id", "sha2(string(id), 512) AS text")
+    assert "Broadcast" not in final_plan(spark.range(10**4).join(sized_for_join(wide), "id"))
+
+
+@pytest.mark.parametrize("sizes", [(), (7, 150)])
+def test_compounding_equals_a_loop_however_it_is_cut_into_blocks(spark, sizes):
     random = Random(2)
     rows, expected = [], {}
-    for key, start, length in [("long", 2.5, 300), ("negative", -3.0, 20), ("single", 0.4, 1)]:
+    for key, start, length in [("long", 2.5, 3000), ("negative", -3.0, 20), ("single", 0.4, 1)]:
         value = start
         for step in range(1, length + 1):
-            factor = -0.5 if step % 120 == 1 else random.choice([1.09, 1.05, 0.91, 1.0])
+            factor = -0.5 if step in (1, 121) else random.choice([1.09, 1.05, 0.91, 1.0])
             value = max(0.39, value * factor)
             rows.append((key, step, start, factor))
             expected[key, step] = value
     steps = frame(spark, "key string, step_no long, start double, factor double", rows)
-    result = compound_with_floor(steps, "key", 0.39, 300, block_steps).collect()
+    result = compound_with_floor(steps, "key", 0.39, 3000, *sizes).collect()
     values = {(row.key, row.step_no): row.value for row in result}
-    assert values == (expected if block_steps >= 300 else approx(expected, rel=1e-12))
+    assert values == expected
 
 
 def test_components_follow_long_chains_and_hubs(spark):
@@ -212,6 +230,33 @@ def test_poisson_regression_recovers_steep_effects_and_refuses_unsolvable_groups
     }
 
 
+def test_a_poisson_fit_that_runs_out_of_passes_fails(spark, monkeypatch):
+    monkeypatch.setattr(poisson, "MAX_PASSES", 1)
+    rows = [("slow", a / 1, float(np.exp(a)), 1.0) for a in range(5)]
+    cells = frame(spark, "g string, a double, events double, exposure double", rows)
+    with pytest.raises(poisson.NotConverged, match="slow"):
+        poisson_regression(cells, "g", ["a"])
+
+
+def test_poisson_slopes_match_a_fit_with_an_indicator_per_level(spark):
+    random = np.random.default_rng(4)
+    level, x = random.integers(5, size=2000), random.normal(size=(2000, 2))
+    events = random.poisson(np.exp(x @ [0.5, -0.2] + level - 3))
+    rows = zip(level.tolist(), *x.T.tolist(), events.tolist())
+    table = frame(spark, "level int, a double, b double, events int", rows).selectExpr(
+        "*", "'all' AS g", "1D AS exposure", "1D AS weight"
+    )
+    found = poisson.poisson_slopes(table, "g", "level", ["a", "b"], ridge=0.0)["all"]
+
+    design, fit = np.hstack([x, np.eye(5)[level]]), np.zeros(7)
+    for _ in range(30):
+        mean = np.exp(design @ fit)
+        covariance = np.linalg.inv(design.T * mean @ design)
+        fit += covariance @ design.T @ (events - mean)
+    assert found.values == approx(fit[:2])
+    assert found.errors == approx(np.sqrt(np.diag(covariance))[:2], rel=0.05)
+
+
 def test_k_means_finds_separate_clouds_and_numbers_them_by_first_member(spark):
     random = Random(1)
     corners = [(0, 0), (9, 0), (0, 9), (9, 9)]

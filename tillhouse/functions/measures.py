@@ -42,6 +42,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double"))
 
 
+def zero_if_negligible(value: Column, limit: float) -> Column:
+    """0 for a magnitude under `limit`, which is only what floating-point arithmetic left over."""
+    return F.when(F.abs(value) < limit, 0.0).otherwise(value)
+
+
 def looked_up(key: str, values: Mapping[str, object]) -> Column:
     """The constant that `values` holds for the column `key`; null for any other key."""
     entries = [F.lit(part) for entry in values.items() for part in entry]

@@ -14,6 +14,8 @@ _COLLINEAR_SHARE = 1e-11
 _CONSTANT_SHARE = 1e-26
 # A fit is perfect if it leaves less than this share of the target's variation.
 _PERFECT_SHARE = 1e-13
+# A few rows can agree by chance, so under a prior no target is taken to be free of noise.
+_LEAST_VARIATION = 1e-1
 
 
 def least_squares(
@@ -22,12 +24,13 @@ def least_squares(
     target: str,
     features: Sequence[str],
     levels: Sequence[str] = (),
-    ridge: float = 0.0,
+    prior_spread: float | None = None,
 ) -> DataFrame:
     """Regress `target` on `features`, none of them null, within each of `groups`.
 
-    Each combination of `levels` within a group has an intercept of its own. `ridge` is a penalty
-    on the squared slopes. The result has one row per group with:
+    Each combination of `levels` within a group has an intercept of its own. With a
+    `prior_spread`, slopes are taken to scatter that much around 0, and are drawn towards it the
+    noisier the group's target is. The result has one row per group with:
 
     - `observation_count` and `level_count`;
     - one slope per feature, in a column of the feature's name;
@@ -37,8 +40,10 @@ def least_squares(
     """
     last = len(features)
     products = _centred_products(rows, groups, [*features, target], levels)
+    noise = f"({_product(last, last)} + {_LEAST_VARIATION}) / observation_count"
+    ridge = "0" if prior_spread is None else f"{noise} / {prior_spread**2}D"
     equations = (
-        f"{_product(i, j)} + {ridge if i == j < last else 0}D AS cell_{i}_{j}"
+        f"{_product(i, j)} + {ridge if i == j < last else 0} AS cell_{i}_{j}"
         for i, j in product(range(last + 1), repeat=2)
     )
     system = products.selectExpr("*", *equations)

@@ -6,8 +6,9 @@ numbers per group are collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -25,12 +26,22 @@ _CONSTANT_SHARE = 1e-12
 _COLLINEAR_SHARE = 1e-11
 
 
+class NotConverged(ArithmeticError):
+    """A fit that has a maximum did not reach it within `MAX_PASSES`."""
+
+
+class Slopes(NamedTuple):
+    """Fitted slopes, their standard errors, and how many errors they lie from zero."""
+
+    values: list[float]
+    errors: list[float]
+    significances: list[float]
+
+
 @dataclass
 class _Search:
-    """One group's climb to the maximum, in terms of its standardised features."""
+    """One group's climb to the maximum."""
 
-    means: np.ndarray
-    deviations: np.ndarray
     position: np.ndarray
     step: np.ndarray | None = None
     likelihood: float = -np.inf
@@ -50,10 +61,6 @@ class _Search:
         self.step = step * _LONGEST_STEP / max(length, _LONGEST_STEP)
         self.finished = length < _FINAL_STEP
 
-    def coefficients(self) -> list[float]:
-        intercept, slopes = self.trial()[0], self.trial()[1:] / self.deviations
-        return [float(intercept - slopes @ self.means), *slopes.tolist()]
-
 
 def poisson_regression(
     cells: DataFrame, group: str, features: Sequence[str]
@@ -69,37 +76,127 @@ def poisson_regression(
         F.log(F.sum("events") / F.sum("exposure")),
     )
     fitted: dict[str, list[float] | None] = {}
-    searches: dict[str, _Search] = {}
+    scales, searches = {}, {}
     for name, means, deviations, log_rate in summaries.collect():
         fitted[name] = None
         if np.all(np.array(deviations) > _CONSTANT_SHARE * np.abs(means)):
-            start = np.array([log_rate, *np.zeros(len(features))])
-            searches[name] = _Search(np.array(means), np.array(deviations), start)
-
-    for _ in range(MAX_PASSES):
-        if not searches:
-            break
-        for name, likelihood, gradient, triangle in _sums(cells, group, features, searches):
-            search, hessian = searches.pop(name), _symmetric(triangle, len(gradient))
-            if search.step is None and np.linalg.cond(hessian) > 1 / _COLLINEAR_SHARE:
-                continue
-            search.advance(likelihood, np.array(gradient), hessian)
-            if search.finished:
-                fitted[name] = search.coefficients()
+            scales[name] = np.array(means), np.array(deviations)
+            searches[name] = _Search(np.array([log_rate, *np.zeros(len(features))]))
+
+    def sums_at(trials: Mapping[str, np.ndarray]) -> Iterable[tuple]:
+        constants = {name: np.concatenate([*scales[name], trials[name]]) for name in trials}
+        for name, likelihood, gradient, triangle in _sums(cells, group, features, constants):
+            hessian = _symmetric(triangle, len(gradient))
+            if searches[name].step is None and np.linalg.cond(hessian) > 1 / _COLLINEAR_SHARE:
+                del searches[name]
             else:
-                searches[name] = search
+                yield name, likelihood, np.array(gradient), hessian
+
+    _climb(searches, sums_at)
+    for name, search in searches.items():
+        (means, deviations), (intercept, *standardised) = scales[name], search.trial()
+        slopes = standardised / deviations
+        fitted[name] = [float(intercept - slopes @ means), *slopes.tolist()]
     return fitted
 
 
+def poisson_slopes(
+    rows: DataFrame, group: str, level: str, features: Sequence[str], ridge: float
+) -> dict[str, Slopes]:
+    """Per group, the slopes of `events ~ Poisson(own level * exposure * exp(linear term))`.
+
+    Each value of the column `level` has a level of its own. Given the slopes, the best level is a
+    ratio of two sums, so there can be any number of them. A row counts with its `weight` and may
+    have no events. `ridge` is a penalty on the squared slopes, which keeps them finite and unique.
+
+    The errors follow the noise that the rows show. An effect that wipes out all events leaves a
+    flat likelihood behind, so significance takes the error at zero slopes if that is smaller.
+    """
+    counted = rows.where("weight > 0")
+    names = counted.where("events > 0").select(group).distinct().collect()
+    searches = {name: _Search(np.zeros(len(features))) for (name,) in names}
+    variances: dict[str, list[np.ndarray]] = {name: [] for name in searches}
+    dispersions = {}
+
+    def sums_at(trials: Mapping[str, np.ndarray]) -> Iterable[tuple]:
+        found = _level_sums(counted, group, level, features, trials)
+        for name, likelihood, gradient, triangle, dispersion in found:
+            slopes, dispersions[name] = trials[name], dispersion
+            hessian = _symmetric(triangle, len(slopes)) + ridge * np.eye(len(slopes))
+            variances[name].append(np.diag(np.linalg.pinv(hessian)))
+            yield name, likelihood - ridge * slopes @ slopes / 2, gradient - ridge * slopes, hessian
+
+    def result(name: str) -> Slopes:
+        at_zero, at_maximum = np.sqrt(dispersions[name] * np.array(variances[name])[[0, -1]])
+        slopes = searches[name].trial()
+        significances = slopes / np.minimum(at_zero, at_maximum)
+        return Slopes(slopes.tolist(), at_maximum.tolist(), significances.tolist())
+
+    _climb(searches, sums_at)
+    return {name: result(name) for name in searches}
+
+
+def _climb(
+    searches: dict[str, _Search], sums_at: Callable[[Mapping[str, np.ndarray]], Iterable[tuple]]
+) -> None:
+    """Advance all searches together until each has finished."""
+    passes = 0
+    while trials := {name: each.trial() for name, each in searches.items() if not each.finished}:
+        passes += 1
+        if passes > MAX_PASSES:
+            raise NotConverged(f"No maximum after {MAX_PASSES} passes for {', '.join(trials)}")
+        for name, *sums in sums_at(trials):
+            searches[name].advance(*sums)
+
+
+def _level_sums(
+    rows: DataFrame,
+    group: str,
+    level: str,
+    features: Sequence[str],
+    trials: Mapping[str, np.ndarray],
+) -> list[Row]:
+    """Like `_sums`, with each level at its best, and followed by Pearson's dispersion."""
+    terms = list(enumerate(features))
+    pairs = [(i, j, f"{a} * {b}") for i, a in terms for j, b in terms[: i + 1]]
+    per_level = [
+        "count(*) AS n",
+        "sum(weight * events) AS y",
+        "sum(weight * events * linear) AS y_linear",
+        "sum(IF(events > 0, weight * events * try_divide(events, rate), 0)) AS y_squared",
+        "sum(weight * rate) AS m",
+        *(f"sum(weight * events * {name}) AS y{i}" for i, name in terms),
+        *(f"sum(weight * rate * {name}) AS m{i}" for i, name in terms),
+        *(f"sum(weight * rate * {product}) AS m{i}_{j}" for i, j, product in pairs),
+    ]
+    gradient = (f"sum(y{i} - y * m{i} / m)" for i, _ in terms)
+    hessian = (f"sum(y / m * (m{i}_{j} - m{i} * m{j} / m))" for i, j, _ in pairs)
+    return (
+        _with_constants(rows, group, trials)
+        .selectExpr("*", " + ".join(f"{name} * constants[{i}]" for i, name in terms) + " AS linear")
+        .selectExpr("*", "exposure * exp(linear) AS rate")
+        .groupBy(group, level)
+        .agg(*map(F.expr, per_level))
+        .where("y > 0")
+        .groupBy(group)
+        .agg(
+            F.expr("sum(y_linear - y * ln(m))"),
+            F.expr(f"array({', '.join(gradient)})"),
+            F.expr(f"array({', '.join(hessian)})"),
+            F.expr("(sum(y_squared * m / y - y) + 1) / (sum(n - 1) + 1)"),
+        )
+        .collect()
+    )
+
+
 def _sums(
-    cells: DataFrame, group: str, features: Sequence[str], searches: dict[str, _Search]
+    cells: DataFrame, group: str, features: Sequence[str], constants: Mapping[str, np.ndarray]
 ) -> list[Row]:
-    """Per searching group: the log-likelihood, its gradient, and the Hessian's lower triangle."""
+    """Per searching group: the log-likelihood, its gradient, and the Hessian's lower triangle.
+
+    A group's `constants` are the features' means, their deviations, and the coefficients to try.
+    """
     count = len(features)
-    constants = {
-        name: np.concatenate([search.means, search.deviations, search.trial()]).tolist()
-        for name, search in searches.items()
-    }
     standardised = [
         f"({name} - constants[{i}]) / constants[{count + i}] AS z{i + 1}"
         for i, name in enumerate(features)
@@ -109,8 +206,7 @@ def _sums(
     gradient = (f"sum((events - mean) * z{i})" for i in terms)
     hessian = (f"sum(mean * z{i} * z{j})" for i in terms for j in range(i + 1))
     return (
-        cells.where(F.col(group).isin(*searches))
-        .withColumn("constants", looked_up(group, constants))
+        _with_constants(cells, group, constants)
         .selectExpr("*", "1D AS z0", *standardised)
         .selectExpr("*", f"{linear} AS linear")
         .selectExpr("*", "exposure * exp(linear) AS mean")
@@ -124,6 +220,11 @@ def _sums(
     )
 
 
+def _with_constants(rows: DataFrame, group: str, constants: Mapping[str, np.ndarray]) -> DataFrame:
+    by_group = looked_up(group, {name: values.tolist() for name, values in constants.items()})
+    return rows.where(F.col(group).isin(*constants)).withColumn("constants", by_group)
+
+
 def _symmetric(triangle: Sequence[float], size: int) -> np.ndarray:
     lower = np.zeros((size, size))
     lower[np.tril_indices(size)] = triangle

@@ -2,7 +2,8 @@
 
 Comparing single weeks would mostly measure noise. So the weekly demand model is extended by the
 promotions of related products and by a product's own promotions in the weeks before, and fitted per
-category. Each promotion is then charged with the units that these effects imply.
+category. Each promotion is then charged with the units that the model expects these effects to
+cost. An effect that the sales do not show clearly is reported as none.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ from tillhouse.operators.joins import enrich
 from tillhouse.plans.models.weekly import (
     FEATURES,
     fit_effects,
+    log_response,
     split_into_weeks,
     staged_panel,
     with_effects,
+    with_expected_units,
+    with_weights,
 )
 from tillhouse.plans.pricing.shelf import promotion_ranges
 from tillhouse.plans.staging.layer import Staging
@@ -30,45 +34,65 @@ from tillhouse.workspace import stash
 
 # Products are related if they agree in these attributes.
 FAMILY = ("category", "brand")
+# An effect is clear if it lies this many standard errors from zero.
+CLEAR_ERRORS = 3.0
 
-_ECHO_WEEKS = (1, 2)
-_ECHOES = {f"promo_{weeks}_weeks_ago": weeks for weeks in _ECHO_WEEKS}
+# Relatives' promotions may hurt a product less while it is promoted itself.
+_PRESSURES = ("pressure", "pressure_if_promoted")
+_ECHOES = {f"promo_{weeks}_weeks_ago": weeks for weeks in (1, 2)}
+_ALL_FEATURES = (*FEATURES, *_PRESSURES, *_ECHOES)
 _EFFECTS = ("extra_units", "cannibalized_units", "pulled_forward_units")
+_EVIDENCE = {"cannibalization_is_clear": _PRESSURES, "pull_forward_is_clear": tuple(_ECHOES)}
 
 
-def weekly_promotion_effects(panel: DataFrame, family: Sequence[str] = FAMILY) -> DataFrame:
+def weekly_promotion_effects(
+    panel: DataFrame, family: Sequence[str] = FAMILY, clear_errors: float = CLEAR_ERRORS
+) -> DataFrame:
     """Per product and week: the units that promotions gained, and those lost elsewhere and later.
 
-    A promoted product pulls on its relatives with its share of the family's usual volume. Products
-    meet only through totals per family and week, never in pairs.
+    What a product loses is charged in equal parts to its promoted relatives. Products meet only
+    through totals per family and week, never in pairs.
     """
     family_week = [*family, "week_start"]
-    weeks = stash(_with_pressure(panel, family_week))
-    effects = stash(fit_effects(weeks, [*FEATURES, "pressure", *_ECHOES]))
-
-    def lost_to(log_effect: str, units: str = "units") -> Column:
-        """How many more units there would have been without an effect."""
-        return F.col(units) * F.expm1(-F.expr(log_effect))
-
-    loss_per_pull = ratio(lost_to("pressure * pressure_effect"), F.col("pressure"))
-    scored = with_effects(weeks, effects).withColumn("loss", F.coalesce(loss_per_pull, F.lit(0.0)))
+    weeks = stash(_with_pressure(with_weights(panel), family_week))
+    fitted = with_effects(weeks, fit_effects(weeks, _ALL_FEATURES))
+    evidence = {
+        name: F.greatest(*(F.abs(f"{each}_significance") for each in features)) >= clear_errors
+        for name, features in _EVIDENCE.items()
+    }
+
+    def lost_to(log_effect: Column) -> Column:
+        """How many more units the model expects without an effect."""
+        return F.col("expected") * F.expm1(-log_effect)
+
+    later = Window.partitionBy("product_id").orderBy("week_start")
+    dips = (F.lead(lost_to(log_response([echo])), n, 0).over(later) for echo, n in _ECHOES.items())
+    per_promotion = ratio(lost_to(log_response(_PRESSURES)), F.col("promoted_relatives"))
+    own_promotion = F.expr("promo * promo_effect + log_discount * log_price_effect")
+    scored = stash(
+        with_expected_units(fitted, _ALL_FEATURES)
+        .withColumns(evidence)
+        .select(
+            "product_id",
+            *family_week,
+            *evidence,
+            "promo",
+            (F.col("promo") * F.col("exposure")).alias("promoted_weight"),
+            (-lost_to(own_promotion)).alias("extra_units"),
+            F.when(F.col("pull_forward_is_clear"), sum(dips)).alias("pulled_forward_units"),
+            F.zeroifnull(F.when(F.col("cannibalization_is_clear"), per_promotion)).alias("loss"),
+        )
+    )
     losses = scored.groupBy(*family_week).agg(F.sum("loss").alias("family_loss"))
-    gained = -lost_to("promo * promo_effect + log_discount * log_price_effect")
-    dips = (lost_to(f"promo * {echo}_effect", f"units_in_{n}_weeks") for echo, n in _ECHOES.items())
-    return enrich(scored, losses, family_week, "left").select(
-        "product_id",
-        "week_start",
-        (F.col("promo") * F.col("exposure")).alias("promoted_weight"),
-        gained.alias("extra_units"),
-        F.expr("coalesce(pull * (family_loss - loss), 0)").alias("cannibalized_units"),
-        sum(dips).alias("pulled_forward_units"),
+    return enrich(scored, losses, family_week, "left").withColumn(
+        "cannibalized_units", F.expr("promo * (family_loss - loss)")
     )
 
 
 def effects_per_promotion(weekly_effects: DataFrame, promoted: DataFrame) -> DataFrame:
     """Share each week's effects among the promotions that ran in it, and add them up.
 
-    A negative loss means that related products or later weeks sold more, not less.
+    A negative loss means that related products or later weeks clearly sold more, not less.
     """
     runs = split_into_weeks(not_null(promoted, "promo_id"))
     share = ratio(F.col("weight"), F.col("promoted_weight"))
@@ -79,6 +103,7 @@ def effects_per_promotion(weekly_effects: DataFrame, promoted: DataFrame) -> Dat
         .agg(
             F.min("first_day").alias("first_day"),
             *(total(share * F.col(name)).alias(name) for name in _EFFECTS),
+            *(F.max(name).alias(name) for name in _EVIDENCE),
         )
         .withColumns(
             {
@@ -91,27 +116,22 @@ def effects_per_promotion(weekly_effects: DataFrame, promoted: DataFrame) -> Dat
 
 
 def _with_pressure(panel: DataFrame, family_week: list[str]) -> DataFrame:
-    """Add a product's `pull`, the `pressure` of its relatives' pulls, and its adjacent weeks."""
-    product = Window.partitionBy("product_id")
-    in_order = product.orderBy("week_start")
-    weeks = panel.withColumns(
-        {
-            "volume": F.median("units").over(product),
-            **{echo: F.lag("promo", n, 0.0).over(in_order) for echo, n in _ECHOES.items()},
-            **{f"units_in_{n}_weeks": F.lead("units", n, 0).over(in_order) for n in _ECHO_WEEKS},
-        }
-    ).withColumn("promoted_volume", F.expr("volume * promo"))
-    families = weeks.groupBy(*family_week).agg(
-        F.sum("volume").alias("family_volume"), F.sum("promoted_volume").alias("family_promoted")
+    """Add the promoted share of a product's relatives, and its own promotions of late."""
+    in_order = Window.partitionBy("product_id").orderBy("week_start")
+    echoes = {echo: F.lag("promo", weeks, 0.0).over(in_order) for echo, weeks in _ECHOES.items()}
+    families = panel.groupBy(*family_week).agg(
+        (F.count("*") - 1).alias("relatives"), F.sum("promo").alias("family_promoted")
+    )
+    promoted, own = F.col("family_promoted") - F.col("promo"), F.col("promo")
+    share = F.zeroifnull(ratio(promoted, F.col("relatives")))
+    return enrich(panel.withColumns(echoes), families, family_week, "left").withColumns(
+        {"promoted_relatives": promoted, **dict(zip(_PRESSURES, (share * (1 - own), share * own)))}
     )
 
-    def share_of_family(volume: Column) -> Column:
-        return F.coalesce(ratio(volume, F.col("family_volume")), F.lit(0.0))
 
-    own = F.col("promoted_volume")
-    return enrich(weeks, families, family_week, "left").withColumns(
-        {"pull": share_of_family(own), "pressure": share_of_family(F.col("family_promoted") - own)}
-    )
+def _promotion_accounts(staging: Staging, span: Span) -> DataFrame:
+    weekly = weekly_promotion_effects(staged_panel(staging, staging.current_sales(), span))
+    return effects_per_promotion(weekly, promotion_ranges(staging.promotions(), span))
 
 
 @job
@@ -119,6 +139,12 @@ def promotion_cannibalization(
     spark: SparkSession, data_dir: str, span: Span = TRADING_SPAN
 ) -> DataFrame:
     """Each promotion's extra units, less those taken from related products and from later weeks."""
-    staging = Staging.of_folder(spark, data_dir)
-    weekly = weekly_promotion_effects(staged_panel(staging, span))
-    return effects_per_promotion(weekly, promotion_ranges(staging.promotions(), span))
+    return _promotion_accounts(Staging.of_folder(spark, data_dir), span)
+
+
+@job
+def pickup_cannibalization(
+    spark: SparkSession, data_dir: str, span: Span = TRADING_SPAN
+) -> DataFrame:
+    """Each promotion's net extra units in pickup orders, whose customers switch and stock up."""
+    return _promotion_accounts(Staging.of_pickup_orders(spark, data_dir), span)

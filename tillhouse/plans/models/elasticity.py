@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_trading_day, summer_curve, weekday_factor, winter_curve
-from tillhouse.functions.measures import total_units
+from tillhouse.functions.measures import total_units, zero_if_negligible
 from tillhouse.operators.frames import not_null
 from tillhouse.operators.joins import enrich
 from tillhouse.operators.least_squares import least_squares
@@ -18,6 +18,8 @@ from tillhouse.registry import job
 from tillhouse.sources.tables import literal_table
 from tillhouse.workspace import job_folder, stash, store
 
+DEMAND_PARAMETERS = ("base_units", "elasticity", "promo_lift", "summer_lift", "winter_lift")
+
 _PRICED_SALE = ("product_id", "units_sold", "unit_price_eur", "is_promo")
 _NEGLIGIBLE = 1e-9
 
@@ -68,17 +70,25 @@ def product_elasticities(sales: DataFrame, min_observations: int = 30) -> DataFr
     )
 
 
-def poisson_demand(observations: DataFrame, stores: DataFrame) -> DataFrame:
+def sized_observations(staging: Staging) -> DataFrame:
+    """The `price_observations` of trading days in stores of a known format, with `size_factor`."""
+    sales = staging.sales("sale_date", "store_id", *_PRICED_SALE).where(is_trading_day("sale_date"))
+    sizes = not_null(store_sizes(staging.current_stores()), "size_factor")
+    return enrich(price_observations(sales, staging.current_products()), sizes, "store_id").select(
+        "category", "store_id", "size_factor", "sale_date", "units_sold", "log_price", "promo"
+    )
+
+
+def poisson_demand(observations: DataFrame) -> DataFrame:
     """Per category, price, promotion and season effects on units modelled as Poisson counts.
 
     Store size and weekday are known exposures. Sales with equal features are added up first; the
     likelihood is the same, and each fitting step reads far fewer rows.
     """
     features = ["log_price", "promo", "summer", "winter"]
-    sizes = not_null(store_sizes(stores), "size_factor")
+    seasons = {"summer": summer_curve("sale_date"), "winter": winter_curve("sale_date")}
     cells = stash(
-        enrich(observations.where(is_trading_day("sale_date")), sizes, "store_id")
-        .withColumns({"summer": summer_curve("sale_date"), "winter": winter_curve("sale_date")})
+        observations.withColumns(seasons)
         .groupBy("category", *features)
         .agg(
             F.count("*").alias("rows"),
@@ -103,7 +113,7 @@ def poisson_demand(observations: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def _denoised(value: Column) -> Column:
-    return F.when(F.abs(value) < _NEGLIGIBLE, 0.0).otherwise(value)
+    return zero_if_negligible(value, _NEGLIGIBLE)
 
 
 @job
@@ -123,8 +133,5 @@ def fit_product_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def fit_poisson_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Price, promotion and season effects per category, stored in `output/poisson_demand`."""
-    staging = Staging.of_folder(spark, data_dir)
-    sales = staging.sales("sale_date", "store_id", *_PRICED_SALE)
-    observations = price_observations(sales, staging.current_products())
-    path = job_folder(spark, output, "poisson_demand")
-    return store(poisson_demand(observations, staging.current_stores()), path)
+    observations = sized_observations(Staging.of_folder(spark, data_dir))
+    return store(poisson_demand(observations), job_folder(spark, output, "poisson_demand"))

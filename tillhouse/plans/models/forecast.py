@@ -9,28 +9,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import TRADING_SPAN, Span
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import ratio, total
 from tillhouse.operators.least_squares import least_squares
 from tillhouse.plans.models.weekly import (
     fit_effects,
     log_response,
-    selling_weeks,
     staged_panel,
     with_effects,
+    with_expected_units,
+    with_weights,
 )
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
-from tillhouse.workspace import job_folder, store
+from tillhouse.workspace import job_folder, stash, store
 
 HORIZON_WEEKS = 8
-
-# A product's level is the median of this many recent weeks, so one freak week does not move it.
-_LEVEL_WEEKS = 26
+# In a product's level, a week counts half as much as one that is this many weeks more recent.
+HALF_LIFE_WEEKS = 20.0
 
 # The parts of its category's response that a product may follow more or less strongly.
 _RESPONSES = {"price": ["log_price"], "display": ["promo"], "season": ["summer", "winter"]}
-_SHRINKAGE = 0.3
-_MAX_SENSITIVITY = 2.0
+# How far such sensitivities are taken to differ from 1, as a standard deviation.
+_SENSITIVITY_SPREAD = 0.5
 
 
 @dataclass(frozen=True)
@@ -41,21 +41,21 @@ class Forecaster:
     products: DataFrame
 
     @classmethod
-    def train(cls, panel: DataFrame, cutoff: date, folder: str) -> Forecaster:
-        """Learn from the weeks before the Monday `cutoff`, and store the model in `folder`."""
+    def train(
+        cls, panel: DataFrame, cutoff: date, folder: str, half_life: float = HALF_LIFE_WEEKS
+    ) -> Forecaster:
+        """Learn from all weeks before the Monday `cutoff`, and store the model in `folder`."""
         week = F.col("week_start")
-        training = panel.where(week < cutoff)
+        training = stash(with_weights(panel.where(week < cutoff)).where("weight > 0"))
         effects = store(fit_effects(training), f"{folder}/effects")
         weeks = with_effects(training, effects)
-        launches = selling_weeks(training).groupBy("product_id").agg(F.min(week).alias("launched"))
-        sensitivities = _sensitivities(weeks)
+        sensitivities = _sensitivities(with_expected_units(weeks))
+        weight = F.col("weight") * F.pow(0.5, F.datediff(F.lit(cutoff), week) / 7 / half_life)
         products = (
-            weeks.where(week >= cutoff - timedelta(weeks=_LEVEL_WEEKS))
-            .join(sensitivities.join(launches, "product_id"), "product_id")
-            .where(week >= F.col("launched"))
+            weeks.join(sensitivities, "product_id")
             .groupBy(*sensitivities.columns)
             .agg(
-                F.median(F.col("units") / _response()).alias("level"),
+                ratio(F.sum(weight * F.col("units")), F.sum(weight * _response())).alias("level"),
                 total("units", week == cutoff - timedelta(weeks=1)).alias("last_week_units"),
             )
         )
@@ -91,17 +91,17 @@ def backtest(panel: DataFrame, held_out: Span, folder: str) -> DataFrame:
 
 
 def _sensitivities(weeks: DataFrame) -> DataFrame:
-    """Per product: 1 where it responds like its category, down to 0 where it does not at all."""
-    parts = {name: log_response(features) for name, features in _RESPONSES.items()}
-    rows = selling_weeks(weeks).withColumns({**parts, "rest": F.col("log_units") - log_response()})
-    fit = least_squares(rows, ["product_id"], "rest", list(parts), ridge=_SHRINKAGE)
-    return fit.selectExpr(
-        "product_id",
-        *(
-            f"least(greatest(1 + {part}, 0), {_MAX_SENSITIVITY}) AS {part}_sensitivity"
-            for part in parts
-        ),
-    )
+    """Per product: 1 where it responds like its category, and 0 where it does not at all.
+
+    It leaves 1 only as far as its weeks' departures from the expected units stand out from their
+    noise. One unit is added to both, so that weeks without a sale have a logarithm.
+    """
+    expected = F.col("expected")
+    parts = {name: log_response(of) * expected / (expected + 1) for name, of in _RESPONSES.items()}
+    departure = F.col("weight") * (F.log1p("units") - F.log1p(expected))
+    rows = weeks.withColumns({**parts, "departure": departure})
+    fit = least_squares(rows, ["product_id"], "departure", list(parts), (), _SENSITIVITY_SPREAD)
+    return fit.selectExpr("product_id", *(f"1 + {part} AS {part}_sensitivity" for part in parts))
 
 
 def _response() -> Column:
@@ -117,6 +117,7 @@ def forecast_weekly_units(
 
     The trained model is stored in `output/forecast`.
     """
-    panel = staged_panel(Staging.of_folder(spark, data_dir), span)
+    staging = Staging.of_folder(spark, data_dir)
+    panel = staged_panel(staging, staging.sales("product_id", "sale_date", "units_sold"), span)
     folder = job_folder(spark, output, "forecast")
     return backtest(panel, held_out_weeks(span), folder)

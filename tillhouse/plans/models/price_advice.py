@@ -14,10 +14,10 @@ from tillhouse.functions.money import round_cents
 from tillhouse.operators.joins import enrich
 from tillhouse.plans.models.weekly import (
     fit_effects,
-    log_response,
-    selling_weeks,
     staged_panel,
     with_effects,
+    with_expected_units,
+    with_weights,
 )
 from tillhouse.plans.pricing.competition import QUOTE_LIFETIME_DAYS
 from tillhouse.plans.pricing.shelf import list_price_ranges
@@ -31,25 +31,46 @@ _ELASTICITY_SPREAD = 0.3
 
 @dataclass(frozen=True)
 class Guardrails:
-    """Limits on a recommendation, as fractions. Where they conflict, the first listed wins."""
+    """Limits on a recommendation, as fractions. Where they conflict, the first listed wins.
+
+    A price moves only if the same direction pays for every elasticity within `certainty` standard
+    errors of the estimate, or if those stay within the `precise_share` of it.
+    """
 
     max_step: float = 0.10
     min_markup: float = 0.05
     max_premium_over_competitors: float = 0.05
+    certainty: float = 1.645
+    precise_share: float = 0.05
 
 
 def shrunken_elasticities(panel: DataFrame) -> DataFrame:
     """Per product that has sold: its category's elasticity, moved as far as its weeks warrant.
 
-    The noisier a product's sales and the less its price has varied, the less it moves.
+    The noisier a product's sales and the less its price has varied, the less it moves, and the
+    larger its standard error, `elasticity_error`.
     """
-    weeks = with_effects(selling_weeks(panel), stash(fit_effects(panel)))
-    residual, count = F.col("log_units") - log_response(), F.count("*")
-    # A handful of weeks can lie on a line by chance, so they are not trusted to be free of noise.
-    noise = F.var_pop(residual) + 1 / count**2
-    evidence = count * F.var_pop("log_price")
-    shift = count * F.covar_pop("log_price", residual) / (evidence + noise / _ELASTICITY_SPREAD**2)
-    return weeks.groupBy("product_id").agg((F.max("log_price_effect") + shift).alias("elasticity"))
+    weighted = stash(with_weights(panel).where("weight > 0"))
+    weeks = with_expected_units(with_effects(weighted, fit_effects(weighted)))
+    sums = weeks.groupBy("product_id", "log_price_effect", "log_price_error").agg(
+        F.expr("sum(weight * (units - expected) * log_price)").alias("pull"),
+        F.expr(
+            "sum(weight * expected * log_price * log_price)"
+            " - pow(sum(weight * expected * log_price), 2) / sum(weight * expected)"
+        ).alias("evidence"),
+        # A handful of weeks can lie on a curve by chance, so they start from Poisson's noise.
+        F.expr(
+            "(sum(weight * pow(units - expected, 2) / expected) + 4) / (sum(weight) + 2)"
+        ).alias("noise"),
+    )
+    precision = F.expr("evidence / noise") + 1 / _ELASTICITY_SPREAD**2
+    # The category's own error counts as far as the product still rests on it.
+    inherited = F.col("log_price_error") / _ELASTICITY_SPREAD**2 / precision
+    return sums.select(
+        "product_id",
+        (F.col("log_price_effect") + F.expr("pull / noise") / precision).alias("elasticity"),
+        F.sqrt(1 / precision + inherited**2).alias("elasticity_error"),
+    )
 
 
 def lowest_quotes_on(quotes: DataFrame, day: date) -> DataFrame:
@@ -67,14 +88,20 @@ def lowest_quotes_on(quotes: DataFrame, day: date) -> DataFrame:
 def advise_prices(facts: DataFrame, guardrails: Guardrails = Guardrails()) -> DataFrame:
     """Add `recommended_price_eur`, the `reason` that set it, and the change to expect.
 
-    `facts` holds `list_price_eur`, `unit_cost_eur`, `elasticity` and `competitor_price_eur`. With a
-    constant elasticity e below -1, margin peaks at cost * e / (1 + e); with weaker elasticity it
-    only grows with the price. A product without a cost or a falling demand curve keeps its price.
+    `facts` holds `list_price_eur`, `unit_cost_eur`, `elasticity`, `elasticity_error` and
+    `competitor_price_eur`. With a constant elasticity e below -1, margin peaks at
+    cost * e / (1 + e); with weaker elasticity it only grows with the price. A product keeps its
+    price without a cost, without a falling demand curve, or if the evidence is too weak to tell
+    that demand falls or which way the peak lies.
     """
     price, cost = F.col("list_price_eur").cast("double"), F.col("unit_cost_eur").cast("double")
     elasticity = F.col("elasticity")
     optimum = F.when(elasticity < -1, cost * elasticity / (1 + elasticity)).otherwise(float("inf"))
     rival = F.col("competitor_price_eur").cast("double")
+    doubt = guardrails.certainty * F.col("elasticity_error")
+    either_way = F.abs(elasticity + ratio(price, price - cost)) < doubt
+    is_rough = doubt > guardrails.precise_share * F.abs(elasticity)
+    is_unclear = (elasticity + doubt >= 0) | (either_way & is_rough)
 
     advice = _option(optimum, "optimum")
     advice = _cap(advice, rival * (1 + guardrails.max_premium_over_competitors), "competitor")
@@ -86,6 +113,7 @@ def advise_prices(facts: DataFrame, guardrails: Guardrails = Guardrails()) -> Da
         F.when(~_holds(price > 0), _option(F.lit(None), "no_price"))
         .when(~_holds(cost > 0), _option(price, "no_cost"))
         .when(~_holds(elasticity < 0), _option(price, "no_elasticity"))
+        .when(is_unclear, _option(price, "weak_evidence"))
         .otherwise(advice)
     )
 
@@ -136,9 +164,10 @@ def recommend_list_prices(
     products = staging.current_products().select("product_id", "category", "ean", "unit_cost_eur")
     last_day = Span(span.end, span.end)
     prices = list_price_ranges(staging.products(), staging.price_history(), last_day)
+    elasticities = shrunken_elasticities(staged_panel(staging, staging.current_sales(), span))
     facts = (
         enrich(products, lowest_quotes_on(staging.usable_quotes(), span.end), "ean", "left")
         .join(prices.select("product_id", "list_price_eur"), "product_id")
-        .join(shrunken_elasticities(staged_panel(staging, span)), "product_id", "left")
+        .join(elasticities, "product_id", "left")
     )
     return advise_prices(facts.drop("ean"), guardrails)

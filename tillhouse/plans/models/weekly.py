@@ -1,13 +1,15 @@
 """The weekly demand model behind forecasts, price advice and promotion accounting.
 
-A product's weekly units are its own level times `exp(effects · features)`, and the effects are
-shared within a category. The panel has a row per product and week of the span, which bounds every
-window over a product.
+A product's weekly units are counts around its own level times `exp(effects · features)`, and the
+effects are shared within a category. Every week since a product's first sale counts, those without
+a sale too. The panel has a row per product and week of the span, which bounds every window over a
+product.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,18 +25,21 @@ from tillhouse.functions.dates import (
 from tillhouse.functions.measures import ratio, total, total_units
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import enrich
-from tillhouse.operators.least_squares import least_squares
+from tillhouse.operators.poisson import poisson_slopes
 from tillhouse.plans.pricing.shelf import staged_shelf_prices
 from tillhouse.plans.staging.layer import Staging
+from tillhouse.sources.tables import literal_table
 from tillhouse.workspace import stash
 
 FEATURES = ("log_price", "promo", "summer", "winter")
 OTHER_CATEGORY = "other"
+# A week counts for less if it sold this many times as much as the product's good weeks.
+FREAK_FACTOR = 20.0
 
-# Keeps a fit solvable when a feature never varies; such a feature gets no effect.
-_RIDGE = 0.01
-# A price further than this from the product's usual one, on the log scale, is an entry error.
-_PRICE_RANGE = 1.0
+# Keeps an effect finite where a feature never varies, or stops all sales. It weighs about as much
+# as a quarter of a unit sold.
+_RIDGE = 0.25
+_ESTIMATES = ("effect", "error", "significance")
 
 
 def weekly_panel(sales: DataFrame, products: DataFrame, shelf: DataFrame, span: Span) -> DataFrame:
@@ -78,13 +83,13 @@ def weekly_panel(sales: DataFrame, products: DataFrame, shelf: DataFrame, span:
     )
     usual = F.median("log_list").over(Window.partitionBy("product_id"))
     log_price = F.coalesce(F.col("log_list") - usual, F.lit(0.0)) + F.col("log_discount")
-    category, limit = F.col("category"), F.lit(_PRICE_RANGE)
+    category = F.col("category")
     return (
         enrich(weeks, products.select("product_id", "category", "brand"), "product_id")
         .withColumn("midweek", F.date_add("week_start", 3))
         .withColumns(
             {
-                "log_price": F.greatest(F.least(log_price, limit), -limit),
+                "log_price": log_price,
                 "summer": summer_curve("midweek"),
                 "winter": winter_curve("midweek"),
                 "pool": F.when(category.isin(*CATEGORIES), category).otherwise(OTHER_CATEGORY),
@@ -107,24 +112,42 @@ def split_into_weeks(ranges: DataFrame) -> DataFrame:
     )
 
 
-def staged_panel(staging: Staging, span: Span) -> DataFrame:
-    """The stored `weekly_panel` of the staged tables."""
-    sales = staging.sales("product_id", "sale_date", "units_sold")
+def staged_panel(staging: Staging, sales: DataFrame, span: Span) -> DataFrame:
+    """The stored `weekly_panel` of some sales and the staged products, prices and promotions."""
     shelf = staged_shelf_prices(staging, span)
     return stash(weekly_panel(sales, staging.current_products(), shelf, span))
 
 
-def selling_weeks(panel: DataFrame) -> DataFrame:
-    """The weeks with sales, with `log_units` scaled to a full week."""
-    return panel.where("units > 0").withColumn("log_units", F.expr("ln(units / exposure)"))
+def with_weights(panel: DataFrame, freak_factor: float = FREAK_FACTOR) -> DataFrame:
+    """Add each week's `weight` in a fit: 0 before the product's first sale, and usually 1 since.
 
-
-def fit_effects(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per `pool`, one `<feature>_effect` for each feature. Each product has its own level."""
-    fit = least_squares(
-        selling_weeks(panel), ["pool"], "log_units", features, levels=["product_id"], ridge=_RIDGE
-    )
-    return fit.select("pool", *(F.col(name).alias(f"{name}_effect") for name in features))
+    One mistyped quantity could outweigh a whole category. So beyond `freak_factor` times the upper
+    decile of the product's weeks, a week's weight falls with the square of its units. Likewise, a
+    product's `noise` is its weeks' variance over their mean, which is 1 for plain Poisson counts.
+    """
+    units, product = F.col("units"), Window.partitionBy("product_id")
+    launch = F.min(F.when(units > 0, F.col("week_start"))).over(product)
+    on_sale = F.col("week_start") >= F.col("launch")
+    good_week = F.percentile_approx(F.when(on_sale, units), 0.9).over(product)
+    excess = F.greatest(units / (freak_factor * (good_week + 1)), F.lit(1.0))
+    weight = F.when(on_sale, 1 / excess**2).otherwise(0.0)
+    weeks, sold, squares = (F.sum(F.col("weight") * units**n).over(product) for n in range(3))
+    noise = F.greatest(ratio(squares, sold) - ratio(sold, weeks), F.lit(1.0))
+    weighted = panel.withColumn("launch", launch).withColumn("weight", weight).drop("launch")
+    return weighted.withColumn("noise", noise)
+
+
+def fit_effects(weeks: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per `pool` and feature: its `_effect`, the standard `_error`, and the `_significance`.
+
+    `weeks` are stored rows from `with_weights`, and are read once per fitting step. The noisier a
+    product is, the less it counts.
+    """
+    counts = weeks.withColumns({"events": F.col("units"), "weight": F.expr("weight / noise")})
+    fits = poisson_slopes(counts, "pool", "product_id", features, _RIDGE)
+    columns = (f"{name}_{estimate} double" for estimate in _ESTIMATES for name in features)
+    rows = [(pool, *chain(*slopes)) for pool, slopes in fits.items()]
+    return literal_table(weeks.sparkSession, rows, ", ".join(["pool string", *columns]))
 
 
 def with_effects(panel: DataFrame, effects: DataFrame) -> DataFrame:
@@ -136,3 +159,12 @@ def with_effects(panel: DataFrame, effects: DataFrame) -> DataFrame:
 def log_response(features: Sequence[str] = FEATURES) -> Column:
     """The log of the factor by which the features move units, on rows from `with_effects`."""
     return F.expr(" + ".join(f"{name} * {name}_effect" for name in features))
+
+
+def with_expected_units(weeks: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the `expected` units to weighted rows from `with_effects`; 0 before the first sale."""
+    weight, product = F.col("weight"), Window.partitionBy("product_id")
+    rate = F.col("exposure") * F.exp(log_response(features))
+    sold, at_level_one = (F.sum(weight * value).over(product) for value in (F.col("units"), rate))
+    expected = F.when(weight > 0, ratio(sold, at_level_one) * rate).otherwise(0.0)
+    return weeks.withColumn("expected", expected)
