@@ -19,6 +19,21 @@ from tillhouse.specs import has_spec, spec_sql
 SALES = f"({spec_sql('stg_pos_sales')})"
 SALES_OF_PRODUCTS = f"{SALES} JOIN ({spec_sql('upsert_products')}) USING (product_id)"
 SHARES = [f"share_{category.lower()}" for category in CATEGORIES]
+SIZES = "(VALUES ('Kompakt', 0.6), ('Standard', 1.0), ('XL', 1.7)) AS formats(store_format, size)"
+# Each `sale` is its units, its exposure, and the five terms of the model.
+POISSON_OBSERVATIONS = f"""
+    SELECT category, store_id, [0.85, 0.85, 0.9, 1.0, 1.35, 1.45][isodow(sale_date)] AS weekday, [
+        units_sold::DOUBLE, weekday * size,
+        1, ln(unit_price_eur::DOUBLE / initial_list_price_eur), is_promo::DOUBLE,
+        exp(-0.5 * pow((dayofyear(sale_date) - 200) / 45, 2)),
+        exp(-0.5 * pow(least(dayofyear(sale_date), 366 - dayofyear(sale_date)) / 25, 2))
+    ] AS sale
+    FROM {SALES_OF_PRODUCTS}
+    JOIN ({spec_sql("upsert_stores")}) USING (store_id)
+    JOIN {SIZES} USING (store_format)
+    WHERE units_sold > 0 AND unit_price_eur > 0 AND initial_list_price_eur > 0
+        AND is_promo IS NOT NULL AND isodow(sale_date) < 7 AND category IN {CATEGORIES}"""
+POISSON_SALES = f"SELECT category, list(sale) AS sales FROM ({POISSON_OBSERVATIONS}) GROUP BY 1"
 
 
 def _keyed(table: pa.Table, *keys: str) -> dict[tuple, dict]:
@@ -111,22 +126,7 @@ def approx_price_quantiles(rows: pa.Table, data_dir: str) -> None:
 
 def fit_poisson_demand(rows: pa.Table, data_dir: str) -> None:
     """At the reported parameters, a Newton step over the single sales must go nowhere."""
-    observations = f"""
-        SELECT category, list([
-            units_sold::DOUBLE,
-            [0.85, 0.85, 0.9, 1.0, 1.35, 1.45][isodow(sale_date)] * size,
-            1, ln(unit_price_eur::DOUBLE / initial_list_price_eur), is_promo::DOUBLE,
-            exp(-0.5 * pow((dayofyear(sale_date) - 200) / 45, 2)),
-            exp(-0.5 * pow(least(dayofyear(sale_date), 366 - dayofyear(sale_date)) / 25, 2))
-        ]) AS sales
-        FROM {SALES_OF_PRODUCTS}
-        JOIN ({spec_sql("upsert_stores")}) USING (store_id)
-        JOIN (VALUES ('Kompakt', 0.6), ('Standard', 1.0), ('XL', 1.7)) AS sizes(store_format, size)
-            USING (store_format)
-        WHERE units_sold > 0 AND unit_price_eur > 0 AND initial_list_price_eur > 0
-            AND is_promo IS NOT NULL AND isodow(sale_date) < 7 AND category IN {CATEGORIES}
-        GROUP BY category"""
-    for got, group in _paired(rows, run_sql(data_dir, observations), "category"):
+    for got, group in _paired(rows, run_sql(data_dir, POISSON_SALES), "category"):
         sales = np.array(group["sales"])
         units, exposure, design = sales[:, 0], sales[:, 1], sales[:, 2:]
         assert got["observation_count"] == len(sales)
@@ -225,10 +225,20 @@ def recommend_list_prices(rows: pa.Table, data_dir: str) -> None:
             assert (row["recommended_price_eur"], row["reason"]) == (None, "no_price")
         elif cost is None or cost <= 0 or elasticity is None or elasticity >= 0:
             assert row["recommended_price_eur"] == price
+        elif _is_in_doubt(row):
+            assert (row["recommended_price_eur"], row["reason"]) == (price, "weak_evidence")
         elif price < 1000:
             assert float(row["recommended_price_eur"] * 100) == approx(_best_cents(row), abs=1.01)
 
 
+def _is_in_doubt(row: dict) -> bool:
+    """Whether demand may not fall at all, or a small rise may as well gain margin as lose it."""
+    price, cost = float(row["list_price_eur"]), float(row["unit_cost_eur"])
+    ends = [row["elasticity"] + side * 1.645 * row["elasticity_error"] for side in (-1, 1)]
+    either_way = len({price + end * (price - cost) > 0 for end in ends}) == 2
+    return ends[1] >= 0 or (either_way and ends[0] < 1.05 * row["elasticity"])
+
+
 def _best_cents(row: dict) -> int:
     price, cost, rival = row["list_price_eur"], row["unit_cost_eur"], row["competitor_price_eur"]
     allowed = range(math.ceil(price * 90), math.floor(price * 110) + 1)
@@ -254,6 +264,82 @@ def promotion_cannibalization(rows: pa.Table, data_dir: str) -> None:
         assert row["net_extra_units"] == approx(row["extra_units"] - lost, abs=1e-6)
 
 
+def pickup_cannibalization(rows: pa.Table, data_dir: str) -> None:
+    promotion_cannibalization(rows, data_dir)
+
+
+def score_fitted_demand(rows: pa.Table, data_dir: str) -> None:
+    scored = f"""
+        WITH fits AS ({_poisson_fits(data_dir)}), sizes AS (
+            SELECT store_id, sum(sale[1]) / sum(weekday * exp(list_dot_product(fit, sale[3:])))
+                AS shown
+            FROM ({POISSON_OBSERVATIONS}) JOIN fits USING (category) GROUP BY store_id
+        )
+        SELECT store_id, product_id, day AS demand_date, coalesce(shown, size) AS size_factor,
+            CASE WHEN shelf_price_eur IS NOT NULL AND initial_list_price_eur > 0 THEN
+                size_factor * weekday_factor * exp(fit[1] + fit[3] * on_promo::DOUBLE
+                    + fit[2] * ln(greatest(shelf_price_eur, 0.01)::DOUBLE / initial_list_price_eur)
+                    + fit[4] * summer + fit[5] * winter)
+            END AS expected_units
+        FROM (SELECT DISTINCT * FROM store_assortment)
+        JOIN ({spec_sql("upsert_stores")}) USING (store_id)
+        JOIN ({spec_sql("upsert_products")}) USING (product_id)
+        JOIN ({spec_sql("daily_shelf_price")}) USING (product_id)
+        JOIN ({spec_sql("span_days")}) ON day = price_date
+        LEFT JOIN {SIZES} USING (store_format)
+        LEFT JOIN sizes USING (store_id) LEFT JOIN fits USING (category)"""
+    assert_same_table(rows, run_sql(data_dir, scored))
+
+
+def evaluate_price_requests(rows: pa.Table, data_dir: str) -> None:
+    evaluated = f"""
+        WITH fits AS ({_poisson_fits(data_dir)}), sales AS (
+            SELECT sale.*, unit_cost_eur AS cost, fit[2] AS elasticity,
+                CASE WHEN origin = 'change' AND old > 0 AND list_price_eur > 0
+                    AND old <> list_price_eur AND fit IS NOT NULL
+                    THEN list_price_eur::DOUBLE / old END AS step,
+                units_sold * coalesce(pow(step, elasticity), 1) AS moved
+            FROM ({spec_sql("upsert_pos_sales")}) AS sale
+            JOIN (
+                SELECT DISTINCT product_id, sale_date, list_price_eur AS old
+                FROM ({spec_sql("price_sales")})
+            ) USING (product_id, sale_date)
+            LEFT JOIN ({spec_sql("upsert_products")}) USING (product_id)
+            LEFT JOIN fits USING (category)
+            LEFT JOIN ({spec_sql("merge_price_history")}) AS period
+                ON period.product_id = sale.product_id AND sale_date BETWEEN valid_from AND valid_to
+            WHERE units_sold > 0 AND unit_price_eur > 0
+        )
+        SELECT product_id, date_trunc('month', sale_date)::DATE AS sale_month,
+            count(*) AS row_count, count(step) AS repriced_rows, sum(units_sold)::BIGINT AS units,
+            sum(revenue_eur)::DECIMAL(31, 2) AS revenue_eur,
+            sum(revenue_eur - units_sold::DECIMAL(19, 0) * cost)::DECIMAL(32, 2) AS margin_eur,
+            sum(moved) AS new_units,
+            sum(moved * unit_price_eur * coalesce(step, 1)) AS new_revenue_eur,
+            sum(moved * (unit_price_eur * coalesce(step, 1) - cost)) AS new_margin_eur
+        FROM sales GROUP BY 1, 2"""
+    estimates = ("new_units", "new_revenue_eur", "new_margin_eur")
+    zeroed = ", ".join(f"if(abs({name}) < 1e-6, 0, {name}) AS {name}" for name in estimates)
+    assert_same_table(rows, run_sql(data_dir, f"SELECT * REPLACE ({zeroed}) FROM ({evaluated})"))
+
+
+def _poisson_fits(data_dir: str) -> str:
+    """SQL for each category's Poisson coefficients, found by damped Newton steps over all sales."""
+    found = ["(NULL::VARCHAR, NULL::DOUBLE[])"]
+    for group in run_sql(data_dir, POISSON_SALES).to_pylist():
+        sales = np.array(group["sales"])
+        units, exposure, design = sales[:, 0], sales[:, 1], sales[:, 2:]
+        if np.linalg.matrix_rank(design) < 5:
+            continue
+        fit = np.zeros(5)
+        for _ in range(200):
+            mean = exposure * np.exp(design @ fit)
+            step = np.linalg.solve(design.T * mean @ design, design.T @ (units - mean))
+            fit += step / max(np.abs(design @ step).max(), 1)
+        found.append(f"('{group['category']}', '{fit.tolist()}'::DOUBLE[])")
+    return f"FROM (VALUES {', '.join(found)}) AS found(category, fit)"
+
+
 CHECKS = {
     check.__name__: check
     for check in (
@@ -268,6 +354,9 @@ CHECKS = {
         forecast_weekly_units,
         recommend_list_prices,
         promotion_cannibalization,
+        pickup_cannibalization,
+        score_fitted_demand,
+        evaluate_price_requests,
     )
 }
 

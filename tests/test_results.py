@@ -17,6 +17,7 @@ JOBS = all_jobs()
 PUBLISHERS = {
     "publish_staging_views",
     "load_raw_tables",
+    "append_landed_files",
     "sales_files_to_staging",
     "landing_to_tested_staging",
     "sales_margin_mart",

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.tables import SALES_HEADER
+from tests.tables import SALES_HEADER, at, loaded
 from tillhouse.cli import main
 from tillhouse.registry import all_jobs
 from tillhouse.sources.filesystem import Location
@@ -55,6 +55,18 @@ def test_a_result_can_be_saved(spark, data_dirs, output):
     assert spark.read.parquet(output).count() == 7
 
 
+def test_span_and_overwrite_reach_the_job(spark, make_data, output):
+    listings = [(area, "sales", "a.csv", 1, at(0)) for area in ("source", "landing")]
+    data = make_data(raw_products=loaded(0, ["P1"] * 8), file_listings=listings)
+    cases = {
+        "daily_list_price": ["--span", "2030-01-01..2030-01-03"],
+        "pending_files": ["--overwrite"],
+    }
+    for name, options in cases.items():
+        assert main(["run", name, "--data", data, "--save", f"{output}/{name}", *options]) == 0
+    assert [spark.read.parquet(f"{output}/{name}").count() for name in cases] == [3, 1]
+
+
 def test_an_option_that_the_job_lacks_is_refused(spark, data_dirs):
     with pytest.raises(SystemExit, match="--strict"):
         main(["run", "table_row_counts", "--data", data_dirs["small"], "--strict"])

@@ -6,18 +6,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tillhouse.domain import Span
 from tillhouse.plans.ingest.loading import build_and_test
 from tillhouse.plans.quality.data_tests import all_passed
 from tillhouse.registry import all_jobs
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Warehouse
+from tillhouse.sources.feeds import MASTER_FEEDS, Feed
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.raw_zone import RawZone
 from tillhouse.workspace import stash
 
+_JOB_OPTIONS = ("output", "strict", "overwrite", "span", "batches", "master_feeds", "parameters")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
@@ -34,9 +39,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
-    given = {name: value for name in ("output", "strict") if (value := getattr(options, name))}
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
     for name in given.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{options.job} has no use for --{name}")
+        raise SystemExit(f"{options.job} has no use for --{name.replace('_', '-')}")
     result = job(spark, options.data, **given)
     if options.save:
         result.write.parquet(options.save)
@@ -48,11 +53,24 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     landing = LandingZone(spark, options.landing, "\r\n" if options.crlf else "\n")
     warehouse = Warehouse(spark, options.tables, options.raw_schema, options.staging_schema)
-    report = stash(build_and_test(landing, RawZone(spark, options.raw_zone), warehouse))
+    raw_zone = RawZone(spark, options.raw_zone)
+    report = stash(build_and_test(landing, raw_zone, warehouse, options.overwrite))
     report.orderBy("passed", "model", "column_name").show(report.count(), truncate=False)
     return 0 if all_passed(report) else 1
 
 
+def _span(text: str) -> Span:
+    first, last = map(date.fromisoformat, text.split(".."))
+    return Span(first, last)
+
+
+def _master_feed(name: str) -> Feed:
+    for feed in MASTER_FEEDS:
+        if feed.name == name:
+            return feed
+    raise argparse.ArgumentTypeError(f"{name} is not a master feed")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillhouse", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -65,6 +83,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the tables and files that the job keeps")
     run.add_argument("--save", help="new folder for the result; without it, a preview is printed")
     run.add_argument("--strict", action="store_true", help="fail on bad values or failed tests")
+    run.add_argument("--overwrite", action="store_true", help="take files again that were taken")
+    run.add_argument("--span", type=_span, metavar="FIRST..LAST", help="the days to cover")
+    run.add_argument("--batches", type=int, help="how many batches a backlog is cut into")
+    run.add_argument("--master-feeds", type=_master_feed, nargs="+", metavar="FEED")
+    run.add_argument("--parameters", help="folder with a stored model to score from")
 
     load = commands.add_parser("load", help="ingest, load, stage and test a landing zone")
     load.add_argument("--landing", required=True, help="folder that senders deliver to")
@@ -73,4 +96,5 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--raw-schema", default="raw")
     load.add_argument("--staging-schema", default="staging")
     load.add_argument("--crlf", action="store_true", help="CSV lines end in CR LF")
+    load.add_argument("--overwrite", action="store_true", help="load unchanged files again too")
     return parser
