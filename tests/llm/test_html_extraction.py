@@ -9,6 +9,7 @@ from random import Random
 
 import pytest
 
+from tests.llm.pages import STYLES, made_up_page
 from tests.llm.texts import prose, sample_rows
 from tests.tables import bag, frame, rows_of, sample_folder
 from tillhouse.llm.html_extraction import ContentModel, extract_main_text, main_text
@@ -66,6 +67,23 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout].format(**PARTS)) == ARTICLE
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_comments_and_sidebars_go_however_little_the_markup_says(style):
+    for seed in range(200):
+        page, article = made_up_page(seed, style)
+        assert main_text(page) == article
+
+
+def test_without_a_headline_the_part_with_most_paragraphs_is_the_article():
+    page = f"<div><div>{FIRST}</div><div>{SECOND}</div></div><div><h3>More</h3><p>{OTHER}</div>"
+    assert main_text(page) == f"{FIRST} {SECOND}"
+
+
+def test_a_page_of_nothing_but_entries_keeps_them():
+    posts = "".join(f"<div class=x><div>Name</div><p>{text}</div>" for text in (FIRST, SECOND))
+    assert main_text(posts) == f"Name {FIRST} Name {SECOND}"
+
+
 def test_ties_keep_a_block_that_the_classifier_alone_would_drop():
     page = f'<article><p>{FIRST}<p><a href="/">Source</a><p>{SECOND}</article>'
     assert main_text(page) == f"{FIRST} Source {SECOND}"

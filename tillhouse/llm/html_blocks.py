@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -62,6 +63,33 @@ class Page:
 
     elements: list[Element] = field(default_factory=lambda: [Element("")])
     blocks: list[Block] = field(default_factory=list)
+    title: str = ""
+
+    def prose(self, link_weight: float = 0) -> list[float]:
+        """For each element, the characters of its own blocks. By default, links do not count."""
+        chars = [0.0] * len(self.elements)
+        for block in self.blocks:
+            chars[block.element] += len(block.text) * (1 - block.link_share * (1 - link_weight))
+        return chars
+
+    def block_counts(self) -> list[float]:
+        """For each element, the blocks in it at any depth."""
+        own = Counter(block.element for block in self.blocks)
+        return self.summed(own[place] for place in range(len(self.elements)))
+
+    def inherited(self, flags: Iterable[object]) -> list[bool]:
+        """Whether each element, or one around it, is flagged."""
+        result = list(map(bool, flags))
+        for place, element in enumerate(self.elements):
+            result[place] |= result[element.parent]
+        return result
+
+    def summed(self, values: Iterable[float]) -> list[float]:
+        """Each element's value plus those of all elements in it."""
+        result = list(values)
+        for place in range(len(result) - 1, 0, -1):
+            result[self.elements[place].parent] += result[place]
+        return result
 
 
 def parse_page(html: str) -> Page:
@@ -125,6 +153,8 @@ class _BlockParser(HTMLParser):
         if not element.unseen:
             self._texts.append(data)
             self._link_chars += len(data.strip()) if element.in_link else 0
+        elif element.tag == "title" and not self.page.title:
+            self.page.title = " ".join(data.split())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):

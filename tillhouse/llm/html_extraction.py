@@ -48,6 +48,7 @@ class Features(NamedTuple):
     sounds_like_notice: float
     in_body: float
     in_furniture: float
+    in_entry: float
     outside_landmark: float
 
 
@@ -70,6 +71,7 @@ class ContentModel:
         sounds_like_notice=-3.0,
         in_body=6.0,
         in_furniture=-20.0,
+        in_entry=-7.0,
         outside_landmark=-2.0,
     )
     adjacent: float = 0.5
@@ -115,11 +117,12 @@ def _features(page: Page) -> Iterator[Features]:
             link_share=block.link_share,
             is_running_text=tag in TEXT_TAGS,
             ends_sentence=text[-1] in '.!?…。"”',
-            is_headline=tag == "h1",
+            is_headline=block.element == layout.headline,
             sounds_like_notice=len(text) <= _NOTICE_CHARS and bool(_NOTICE.search(text.lower())),
             in_body=layout.in_body[block.element],
             in_furniture=layout.in_furniture[block.element],
-            outside_landmark=layout.has_landmark and not layout.in_landmark[block.element],
+            in_entry=layout.in_entry[block.element],
+            outside_landmark=layout.outside_landmark[block.element],
         )
 
 

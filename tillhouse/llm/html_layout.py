@@ -1,132 +1,129 @@
-"""What the markup says about a page's parts: which are furniture, and which holds the article."""
+"""Which part of a page most likely holds its article."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-from functools import lru_cache
-
 from tillhouse.llm.html_blocks import TEXT_TAGS, Element, Page
-
-# Tags, and words in class, id or role, that mark the furniture around an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot "
-    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+from tillhouse.llm.html_furniture import (
+    ARTICLE_CHARS,
+    WRAPPER_WORDS,
+    listed_entries,
+    marked_furniture,
+    name_words,
 )
-# A class such as `has-sidebar` or `tag-cookies` describes the content and does not name a part.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-# The prose that makes the part around a headline an article: a share of the page's, or characters.
-_ARTICLE_SHARE, _ARTICLE_CHARS = 0.2, 200
-_DOMINANT_SHARE = 0.6
+# The least share of a page's prose that makes a part count as a possible article.
+_ARTICLE_SHARE = 0.2
+# A part with this share of all the page's text is the page itself and singles out nothing.
+_PAGE_SHARE = 0.995
 
 
 class Layout:
-    """Flags for each element of a page, by its place.
+    """What the markup says about each element of a page, by its place.
 
-    `in_furniture`: it lies in a menu, advert, comment or the like. `in_landmark`: it lies in an
-    `article` or `main` element that is no furniture. `in_body`: it lies in the one part that most
-    likely is the article.
+    `headline` is the place of the article's title, if it has one. `in_furniture`: the element lies
+    in a menu, advert or the like. `in_entry`: in one of a list of comments or teasers.
+    `outside_landmark`: the page marks its content as `article` or `main`, and it is not in there.
+    `in_body`: it lies in the one part that most likely is the article.
     """
 
     def __init__(self, page: Page) -> None:
-        self._elements = elements = page.elements
-        prose = [0.0] * len(elements)
-        for block in page.blocks:
-            prose[block.element] += len(block.text) * (1 - block.link_share)
-
-        landmarks = [each.tag == "article" or _is_main(each) for each in elements]
-        self.in_furniture = self._inherited(self._furniture(prose, self._inherited(landmarks)))
-        self.in_landmark = self._inherited(self._outside_furniture(landmarks))
-        self.has_landmark = any(self.in_landmark[block.element] for block in page.blocks)
-
-        prose = self._outside_furniture(prose)
-        if self.has_landmark:
-            prose = [chars * inside for chars, inside in zip(prose, self.in_landmark)]
-        body = self._body(prose)
-        self.in_body = self._inherited(place == body for place in range(len(elements)))
-
-    def _furniture(self, prose: list[float], in_landmark: list[bool]) -> Iterable[bool]:
-        """Marked elements, but for wrappers of the whole content and an article's own header."""
-        below = self._summed(prose)
-        mains = self._summed(map(_is_main, self._elements))
-        headlines = self._summed(each.tag == "h1" for each in self._elements)
-        for place, element in enumerate(self._elements):
-            marks = _marks(element.tag, element.names)
-            if marks == {"header"} and in_landmark[place] and headlines[place]:
-                yield False
-            elif marks and not mains[place]:
-                may_wrap = element.tag == "form" or headlines[place] and element.tag != "header"
-                yield not (may_wrap and below[place] > max(below[0] / 2, _ARTICLE_CHARS))
-            else:
-                yield False
+        self._page = page
+        landmarks = [element.tag in ("article", "main") for element in page.elements]
+        self.headline = _find_headline(page, page.inherited(landmarks))
+        marked = marked_furniture(page, self.headline, page.inherited(landmarks))
+        self.in_furniture = page.inherited(marked)
+        prose = _without(page.prose(), self.in_furniture)
+        if self.headline and not prose[self.headline]:
+            self.headline = None
+
+        outside = [not flag for flag in page.inherited(_without(landmarks, self.in_furniture))]
+        holds_headline = self.headline is not None and not outside[self.headline]
+        self.outside_landmark = _if_prose_is_left(outside, prose, holds_headline)
+        prose = _without(prose, self.outside_landmark)
+
+        # On a page that is nothing but entries, such as a forum thread, they are the content.
+        entries = page.inherited(listed_entries(page, self.headline))
+        has_article = sum(_without(prose, entries)) >= ARTICLE_CHARS
+        self.in_entry = _if_prose_is_left(entries, prose, has_article)
+
+        body = self._body(_without(prose, self.in_entry))
+        self.in_body = page.inherited(place == body for place in range(len(prose)))
 
     def _body(self, prose: list[float]) -> int:
-        """Climb from the headline to a part with prose, then descend while one child has most.
-
-        A part whose text carries on in a sibling is never the whole article.
-        """
-        elements, below = self._elements, self._summed(prose)
-        children: list[list[int]] = [[] for _ in elements]
-        for place in range(1, len(elements)):
+        """The first part with prose around the headline, or else around the most paragraphs."""
+        page, elements = self._page, self._page.elements
+        below = page.summed(prose)
+        children: list[list[Element]] = [[] for _ in elements]
+        for place, element in enumerate(elements[1:], start=1):
             if below[place]:
-                children[elements[place].parent].append(place)
-
-        def is_whole(place: int) -> bool:
-            part = elements[place]
-            siblings = (elements[other] for other in children[part.parent] if other != place)
-            return part.tag not in TEXT_TAGS and not any(_continues(part, s) for s in siblings)
-
-        enough = min(_ARTICLE_SHARE * below[0], _ARTICLE_CHARS)
-        headlines = (at for at, each in enumerate(elements) if each.tag == "h1" and prose[at])
-        body = headline = next(headlines, 0)
-        while body and elements[body].tag != "article":
-            if below[body] - prose[headline] >= enough and is_whole(body):
-                break
-            body = elements[body].parent
-        while children[body] and elements[body].tag != "article":
-            largest = max(children[body], key=below.__getitem__)
-            if below[largest] < _DOMINANT_SHARE * below[body] or not is_whole(largest):
-                break
-            body = largest
-        return body
-
-    def _inherited(self, flags: Iterable[bool]) -> list[bool]:
-        """Whether each element or one around it is flagged."""
-        result = list(map(bool, flags))
-        for place, element in enumerate(self._elements):
-            result[place] |= result[element.parent]
-        return result
-
-    def _summed(self, values: Iterable[float]) -> list[float]:
-        """Each element's value plus those of all elements in it."""
-        result = list(values)
-        for place in range(len(result) - 1, 0, -1):
-            result[self._elements[place].parent] += result[place]
-        return result
-
-    def _outside_furniture(self, values: list) -> list:
-        return [0 if inside else value for value, inside in zip(values, self.in_furniture)]
+                children[element.parent].append(element)
+
+        def climb(place: int, needed: float) -> int:
+            """The nearest part with the `needed` prose whose text no sibling carries on."""
+            while place and (part := elements[place]).tag != "article":
+                is_continued = any(_continues(part, other) for other in children[part.parent])
+                if below[place] >= needed and part.tag not in TEXT_TAGS and not is_continued:
+                    break
+                place = part.parent
+            return _enclosing_article(page, place)
+
+        if self.headline is not None:
+            needed = prose[self.headline] + min(_ARTICLE_SHARE * below[0], ARTICLE_CHARS)
+            around = climb(self.headline, needed)
+            text = page.summed(page.prose(link_weight=1))
+            if elements[around].tag == "article" or text[around] < _PAGE_SHARE * text[0]:
+                return around
+        return climb(_most_paragraphs(page, prose), _ARTICLE_SHARE * below[0])
+
+
+def _find_headline(page: Page, in_landmark: list[bool]) -> int | None:
+    """The best `h1`, or an `h2` that the title repeats: in a landmark, in the title, first."""
+    candidates = []
+    for block in page.blocks:
+        tag = page.elements[block.element].tag
+        if tag in ("h1", "h2") and block.link_share < 0.5:
+            repeated = len(block.text) if block.text in page.title else 0
+            if tag == "h1" or repeated > len(page.title) / 2:
+                candidates.append((in_landmark[block.element], repeated, -block.element))
+    return -max(candidates)[-1] if candidates else None
+
+
+def _most_paragraphs(page: Page, prose: list[float]) -> int:
+    """The part with most prose of its own. One that is named like content counts double.
+
+    A nameless `div` around a single block is just another way to write a paragraph.
+    """
+    own, counts = list(prose), page.block_counts()
+    for place in range(len(own) - 1, 0, -1):
+        element = page.elements[place]
+        is_plain = element.tag == "div" and not element.names and counts[place] == 1
+        if is_plain or element.tag in TEXT_TAGS:
+            own[element.parent] += own[place]
+            own[place] = 0
+        elif name_words(element.names) & WRAPPER_WORDS:
+            own[place] *= 2
+    return own.index(max(own))
+
+
+def _enclosing_article(page: Page, place: int) -> int:
+    around = place
+    while around and page.elements[around].tag != "article":
+        around = page.elements[around].parent
+    return around or place
 
 
 def _continues(part: Element, sibling: Element) -> bool:
     """Whether a sibling carries on a part's text: as a paragraph, or as a part of the same kind."""
-    has_kind = bool(part.names) or part.tag in ("article", "section")
-    return sibling.tag == "p" or has_kind and (sibling.tag, sibling.names) == (part.tag, part.names)
+    has_kind = bool(part.names) or part.tag == "section"
+    is_alike = has_kind and (sibling.tag, sibling.names) == (part.tag, part.names)
+    return sibling is not part and (sibling.tag == "p" or is_alike)
 
 
-def _is_main(element: Element) -> bool:
-    return element.tag == "main"
+def _if_prose_is_left(flags: list[bool], prose: list[float], anyway: bool) -> list[bool]:
+    """`flags`, unless they would rule out nearly all prose."""
+    is_left = sum(_without(prose, flags)) > _ARTICLE_SHARE * sum(prose)
+    return flags if is_left or anyway else [False] * len(flags)
 
 
-@lru_cache(maxsize=4096)
-def _marks(tag: str, names: str) -> frozenset[str]:
-    if tag in ("html", "body"):
-        return frozenset()
-    words = map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", names)))
-    return FURNITURE_WORDS.intersection(words) | FURNITURE_TAGS.intersection([tag])
+def _without(values: list, flags: list[bool]) -> list:
+    return [0 if flag else value for value, flag in zip(values, flags)]
