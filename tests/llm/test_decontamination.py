@@ -76,6 +76,15 @@ def test_edited_and_partial_copies_are_found(spark, monkeypatch, is_huge):
     assert [row[2:] for row in rows[:3]] == [(1.0, 50_000, 40), (1.0, 0, 40), (25.5 / 40, 30, 39)]
 
 
+def test_case_and_punctuation_of_any_script_hide_no_copy(spark):
+    accented = [f"{word}ß" for word in words("accented", 20, "zz")]
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E20)))
+    texts = [within_text(f"„{word}“".upper() for word in accented), f"前{unspaced}。後"]
+    benchmark = frame(spark, SCHEMAS["benchmark"], enumerate([" ".join(accented), unspaced]))
+    found = find_contamination(documents(spark, texts), benchmark)
+    assert rows_of(found, "doc_id", "item_id", "similarity") == bag((0, 0, 1.0), (1, 1, 1.0))
+
+
 def test_an_item_that_leaked_everywhere_is_still_found(spark):
     leaked = [(n % 50 or None, within_text(ITEM, n), None, None) for n in range(300)]
     docs = documents(spark, [*leaked, *leaked, *[(1, prose("clean"), None, None)] * 2])

@@ -32,6 +32,9 @@ _PRIOR_WORDS = 10_000
 # How many words may be put in or left out between two seeds of one copy.
 _DRIFT_WORDS = 8
 
+# Spaces and punctuation beyond ASCII, or a character of a script that is written without spaces.
+_BREAK = r"[\u00A0-\u00BF\u2000-\u206F\u3000-\u303F\uFF00-\uFF0F]|([\u3040-\u30FF\u3400-\u9FFF])"
+
 _MAX_FILTER_BLOCKS = 1 << 21
 _FILTER_BIT_SHIFTS = (40, 46, 52, 58)
 _ALIGNMENT = pa.struct(dict.fromkeys(Alignment._fields, pa.int64()))
@@ -67,9 +70,10 @@ def find_contamination(
     `first_word` (from 0) and `n_words` of the best copy; of equally good ones, the first. Clean
     documents have no row.
 
-    Case of A-Z and ASCII punctuation are ignored, and texts are searched whole. Null and empty
-    texts match nothing. Null ids are reported as they are, and repeated rows on either side are
-    reported once. If either table is empty there are no rows. Other columns are ignored.
+    Case and punctuation are ignored, each Chinese or Japanese character is a word, and texts are
+    searched whole. Null and empty texts match nothing. Null ids are reported as they are, and
+    repeated rows on either side are reported once. If either table is empty there are no rows.
+    Other columns are ignored.
     """
     ids = benchmark.select(_item_key(), "item_id").distinct()
     return enrich(_copies(docs, benchmark, rules), ids, "item").select(
@@ -93,14 +97,14 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFram
     items = stash(
         benchmark.select("text")
         .distinct()
-        .select(_item_key(), words("text").alias("wording"), ngrams("text").alias("ngrams"))
+        .select(_item_key(), words(_folded()).alias("wording"), ngrams(_folded()).alias("ngrams"))
     ).where(F.size("wording") >= max(rules.min_item_words, rules.seed_words + 1))
 
     texts = docs.select(row_key().alias("doc"), "text")
     places = _seeded_places(texts, sized_for_join(_rare_seeds(items, rules)), rules)
     passages = (
         texts.join(sized_for_join(places), "doc")
-        .select("doc", "places", words("text").alias("words"))
+        .select("doc", "places", words(_folded()).alias("words"))
         .select("doc", "words", F.inline("places"))
         .selectExpr("doc", "item", "offset", "slice(words, offset + 1, length) AS passage")
     )
@@ -178,7 +182,7 @@ def _possible_seeds(seeds: DataFrame, seed_words: int) -> Column:
         hits = pa.StructArray.from_arrays([values[found], places], ["seed", "at"])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), hits)
 
-    return text_function(spark, sift, "array<struct<seed: bigint, at: bigint>>")("text")
+    return text_function(spark, sift, "array<struct<seed: bigint, at: bigint>>")(_folded())
 
 
 def _best_alignments(passages: DataFrame, rules: LeakRules) -> DataFrame:
@@ -208,6 +212,11 @@ def _item_key() -> Column:
     return F.xxhash64("text").alias("item")
 
 
+def _folded() -> Column:
+    """`text` in one case and with its words apart. Only upper case also equates ß with SS."""
+    return F.regexp_replace(F.upper("text"), _BREAK, " $1 ")
+
+
 def _words(texts: pa.Array) -> Lists:
     return hash_words(texts, ALPHANUMERIC_WORD)
 
