@@ -33,6 +33,14 @@ def test_held_out_accuracy(spark):
     assert sum(row.rejected for row in held_out) <= 0.03 * len(held_out)
 
 
+def test_five_words_are_mostly_enough(spark):
+    fitted = fit_languages(read_corpus(spark, sample_folder()).where("doc_id % 2 = 0"))
+    unseen = [row for row in sample_rows("documents") if row["doc_id"] % 2]
+    found = [fitted.predict(" ".join(row["text"].split()[:5])) for row in unseen]
+    right = [name == row["lang"] and margin >= 0.02 for (name, margin), row in zip(found, unseen)]
+    assert sum(right) >= 0.95 * len(right)
+
+
 def test_held_out_labels_and_sources_change_no_prediction(spark, tmp_path):
     small = sample_folder("sf0.001")
     hidden = F.expr("IF(crc32(string(doc_id)) % 3 = 1, 'xx', lang)")

@@ -28,8 +28,8 @@ MAX_LANGUAGES = 400
 
 # A long text is compressed in parts, or it would become its own dictionary.
 _PART_BYTES = 2048
-# A quick compression settles most texts. A lead of fewer bytes than this gets a thorough one.
-_CLEAR_LEAD_BYTES = 32
+# This level takes every match greedily. The strongest ones tell short texts apart far worse.
+_LEVEL, _MIN_MATCH = 5, 4
 # Zstandard stores a few words as they are, which would make all languages tie.
 _PADDING = bytes(32)
 
@@ -52,22 +52,16 @@ class LanguageModel:
             return languages[0], 1.0
         data = _spaced(_words(text))
         parts = [data[at : at + _PART_BYTES] + _PADDING for at in range(0, len(data), _PART_BYTES)]
-        for compressors in self._quick_and_thorough:
-            sizes = [sum(map(len, map(each.compress, parts))) for each in compressors]
-            best, second = sorted(sizes)[:2]
-            if second - best >= _CLEAR_LEAD_BYTES:
-                break
+        sizes = [sum(map(len, map(each.compress, parts))) for each in self._compressors]
+        best, second = sorted(sizes)[:2]
         return languages[sizes.index(best)], (second - best) / second
 
     def __getstate__(self) -> dict:
         return {"dictionaries": self.dictionaries}
 
     @cached_property
-    def _quick_and_thorough(self) -> list[list[zstandard.ZstdCompressor]]:
-        return [
-            [_compressor(content, level, min_match) for content in self.dictionaries.values()]
-            for level, min_match in ((5, 4), (16, 3))
-        ]
+    def _compressors(self) -> list[zstandard.ZstdCompressor]:
+        return list(map(_compressor, self.dictionaries.values()))
 
 
 def fit_languages(docs: DataFrame, excerpts: int = 512, excerpt_chars: int = 512) -> LanguageModel:
@@ -142,12 +136,12 @@ def _spaced(words: list[bytes]) -> bytes:
     return b" %b " % b" ".join(words)
 
 
-def _compressor(content: bytes, level: int, min_match: int) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        level,
+        _LEVEL,
         source_size=_PART_BYTES,
         dict_size=len(content),
-        min_match=min_match,
+        min_match=_MIN_MATCH,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
