@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, encode.
 
 Each stage gets all that the stage before it kept. All but the last return their input's columns
-unchanged, extra ones included. How they treat nulls, empty texts and repeated rows is stated with
-the operators in `tillhouse.llm`; an empty table passes through every stage as an empty table.
+unchanged, whatever extra ones are called. In every stage, texts of any length are read whole, a null
+id is an id like any other, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -22,28 +22,44 @@ from tillhouse.workspace import stash
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are not clearly in one of the languages that the labelled rows teach.
 
-    Texts that are null or have no letter go too, and without any labelled row all do.
+    Ties go, as do texts that are null or have no letter; without any labelled row, all do. A row
+    whose `lang` is null is judged by its text like the others. Repeated rows share their fate.
     """
     return drop_unidentified(docs, fit_languages(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are short, repetitive, or far from usual for their language and source."""
+    """Drop texts that are short, repetitive, or far from usual for their language and source.
+
+    Null and empty texts go, and a value right on a limit stays. A null language or source is a
+    group of its own. Repeated rows share their fate, and count once towards the limits.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are 80% alike, keep the one with the smallest id."""
+    """Of documents whose five-word shingles are 80% alike, keep the one with the smallest id.
+
+    Exactly 80% is alike, and a null id sorts last. Null and empty texts are like no other and stay.
+    Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a copy, even an edited one, of an item of the folder's benchmark."""
+    """Drop documents that hold a copy, even an edited one, of an item of the folder's benchmark.
+
+    Null and empty texts stay, as do all if the benchmark is empty. A score right on the limit is a
+    copy. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token `ids`, with digests of them and of the text they decode to."""
+    """Give each document's token `ids`, with digests of them and of the text they decode to.
+
+    A null or empty text has just the begin and end ids, and repeated rows are each encoded.
+    """
     return with_digests(encode_documents(docs, tokenizer_path(PIECE_MODEL), decode=True))
 
 

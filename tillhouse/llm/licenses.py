@@ -48,8 +48,8 @@ def scan_licenses(
     files = docs.select(row_key().alias("doc"), _words_of(F.col("text")).alias("words"))
     vocabulary = sorted({word for template in templates for word in _words(template.text)})
     known = F.array_intersect("words", F.lit(vocabulary).cast("array<string>"))
-    surveyed = stash(files.select("doc", F.size("words").alias("n_words"), known.alias("known")))
-    frequencies = surveyed.select(F.explode("known")).groupBy("col").count()
+    counted = stash(files.select("doc", F.size("words").alias("n_words"), known.alias("known")))
+    frequencies = counted.select(F.explode("known")).groupBy("col").count()
 
     postings = _postings(docs.sparkSession, templates, dict(frequencies.collect()), min_coverage)
     matches = _verified(_agreeing_passages(files, postings), templates, min_coverage)
@@ -63,7 +63,7 @@ def scan_licenses(
         F.collect_set("label").alias("labels"),
         F.max("coverage").alias("score"),
     )
-    return enrich(surveyed, found, "doc", "left").select(
+    return enrich(counted, found, "doc", "left").select(
         "doc.doc_id",
         F.col("n_words").cast("long"),
         F.coalesce("n_base", F.lit(0)).alias("n_base"),
