@@ -79,10 +79,11 @@ def _intervals(rules: DataFrame, range_of: ColumnFunction) -> DataFrame:
 def _range_finder(urls: DataFrame, ranges: int) -> ColumnFunction:
     """A function from key and salt to one of `ranges` evenly filled ranges.
 
-    The bounds come from a sample of fixed size. They balance the work and never affect a verdict.
+    The bounds come from a sample of bounded size. They balance the work and affect no verdict.
     """
-    drawn = urls.select("key", "salt").orderBy(F.xxhash64("salt"))
-    sample = sorted(map(tuple, drawn.limit(ranges * _SAMPLES_PER_RANGE).collect()))
+    wanted = ranges * _SAMPLES_PER_RANGE
+    drawn = urls.where(F.col("salt") % (urls.count() // wanted + 1) == 0).select("key", "salt")
+    sample = sorted(map(tuple, drawn.distinct().limit(2 * wanted).collect()))
     bounds = [sample[len(sample) * part // ranges] for part in range(1, ranges) if sample]
 
     def find(keys: pa.Array, salts: pa.Array) -> pa.Array:
