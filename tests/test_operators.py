@@ -19,6 +19,7 @@ from tillhouse.operators.batches import split_by_time
 from tillhouse.operators.calendar import calendar
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.compounding import compound_with_floor
+from tillhouse.operators.frames import repeat_rows
 from tillhouse.operators.intervals import (
     Blocks,
     build_periods,
@@ -119,6 +120,12 @@ def test_calendar_weeks_start_on_the_first_monday_and_months_are_whole(spark):
         calendar(spark, span, "fortnight")
 
 
+def test_rows_are_repeated_any_number_of_times(spark):
+    counts = [0, 1, 10_000, 25_001]
+    repeated = repeat_rows(frame(spark, "n long, copies long", zip(counts, counts)), "copies")
+    assert rows_of(repeated) == Counter({(n,): n for n in counts})
+
+
 def test_the_winner_is_one_whole_row_with_null_lowest(spark):
     rows = [("a", 1, "z"), ("a", 2, None), ("b", 1, None), ("b", 1, ""), (None, 9, "x")]
     winners = winner_per_key(frame(spark, "k string, n int, v string", rows), ["k"], ["n", "v"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 Projections = Sequence[Sequence[str]]
 
 _FILES_PER_PARTITION = 16
+_COPIES_AT_ONCE = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -50,6 +51,14 @@ def evaluate_once(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("inline(array(struct(*)))")
 
 
+def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column `count` says, without an array of that length."""
+    runs = f"explode(sequence({count}, 1, -{_COPIES_AT_ONCE})) AS _left"
+    copies = f"explode(array_repeat(true, int(least(_left, {_COPIES_AT_ONCE})))) AS _copy"
+    repeated = frame.where(f"{count} > 0").selectExpr("*", runs).selectExpr("*", copies)
+    return repeated.drop(count, "_left", "_copy")
+
+
 def spread(frame: DataFrame, *columns: str) -> DataFrame:
     """Distribute rows over the whole cluster before a step that multiplies them.
 

@@ -56,10 +56,9 @@ def weekly_promotion_effects(
     family_week = [*family, "week_start"]
     weeks = stash(_with_pressure(with_weights(panel), family_week))
     fitted = with_effects(weeks, fit_effects(weeks, _ALL_FEATURES))
-    evidence = {
-        name: F.greatest(*(F.abs(f"{each}_significance") for each in features)) >= clear_errors
-        for name, features in _EVIDENCE.items()
-    }
+    is_clear = {name: F.abs(f"{name}_significance") >= clear_errors for name in _ALL_FEATURES}
+    evidence = {name: F.greatest(*map(is_clear.get, of)) for name, of in _EVIDENCE.items()}
+    pressure = sum(F.when(is_clear[name], log_response([name])).otherwise(0) for name in _PRESSURES)
 
     def lost_to(log_effect: Column) -> Column:
         """How many more units the model expects without an effect."""
@@ -67,7 +66,7 @@ def weekly_promotion_effects(
 
     later = Window.partitionBy("product_id").orderBy("week_start")
     dips = (F.lead(lost_to(log_response([echo])), n, 0).over(later) for echo, n in _ECHOES.items())
-    per_promotion = ratio(lost_to(log_response(_PRESSURES)), F.col("promoted_relatives"))
+    per_promotion = ratio(lost_to(pressure), F.col("promoted_relatives"))
     own_promotion = F.expr("promo * promo_effect + log_discount * log_price_effect")
     scored = stash(
         with_expected_units(fitted, _ALL_FEATURES)
@@ -80,7 +79,7 @@ def weekly_promotion_effects(
             (F.col("promo") * F.col("exposure")).alias("promoted_weight"),
             (-lost_to(own_promotion)).alias("extra_units"),
             F.when(F.col("pull_forward_is_clear"), sum(dips)).alias("pulled_forward_units"),
-            F.zeroifnull(F.when(F.col("cannibalization_is_clear"), per_promotion)).alias("loss"),
+            F.zeroifnull(per_promotion).alias("loss"),
         )
     )
     losses = scored.groupBy(*family_week).agg(F.sum("loss").alias("family_loss"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv import BACKSLASH_ESCAPES, DOUBLED_QUOTES, Dialect
-from tillhouse.operators.frames import evaluate_once
+from tillhouse.operators.frames import evaluate_once, repeat_rows
 from tillhouse.sources.landing import FILE, LandingZone
 from tillhouse.workspace import stash
 
@@ -135,14 +135,14 @@ def _split_lines(
     count = dialect.count_fields(text)
     reason = F.when(count.isNull(), "unclosed quote").otherwise("wrong field count")
     fits = (count == width).eqNullSafe(True)
-    unusual = stash(
+    counted = (
         placed.where(F.col("like_header") | ~fits)
         .withColumn("salt", salt)
         .groupBy(*placed.columns, "salt")
-        .agg(copies.cast("int").alias("copies"))
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), "copies")))
-        .select(*placed.columns, F.when(~fits, reason).alias("reason"))
+        .agg(copies.alias("copies"))
+        .select(*placed.columns, "copies", F.when(~fits, reason).alias("reason"))
     )
+    unusual = stash(repeat_rows(counted, "copies"))
     put_back = unusual.where("reason IS NULL").drop("reason")
     candidates = placed.where("NOT like_header").unionByName(put_back)
     split = candidates.select("file_name", "width", dialect.split(text).alias("fields"), *carry)
