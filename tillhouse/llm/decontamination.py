@@ -102,7 +102,8 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFram
 
     texts = docs.select(row_key().alias("doc"), "text")
     places = _seeded_places(texts, sized_for_join(_rare_seeds(items, rules)), rules)
-    passages = (
+    # Cutting and aligning in one stage would take two Python workers for each task.
+    passages = stash(
         texts.join(sized_for_join(places), "doc")
         .select("doc", "places", words(_folded()).alias("words"))
         .select("doc", "words", F.inline("places"))

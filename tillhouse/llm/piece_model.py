@@ -23,7 +23,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED = 1 << 20
+# About 40 MB of a worker's memory per table.
+_REMEMBERED = 1 << 18
 _UNDECODABLE = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 # Text that other normalizers or model types encode differently.
 _PROBE = "  Unbelievably ﬁne\tＴｅｘｔ,  1234 é\n"

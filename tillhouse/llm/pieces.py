@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.piece_model import ID_TYPE, PieceModel
-from tillhouse.llm.tasks import readable, ship_library
+from tillhouse.llm.tasks import prepare_workers, readable
 from tillhouse.llm.words import slices
 
 
@@ -61,7 +61,7 @@ def _converted(
 ) -> DataFrame:
     """`doc_id` with the columns that `convert` makes of `value`, a small slice at a time."""
     spark = rows.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     content = spark.sparkContext.broadcast(Path(model_path).read_bytes())
     given = rows.select("doc_id", value.alias("value"))
     schema = StructType([given.schema[0], *StructType.fromDDL(new_columns)])

@@ -21,11 +21,22 @@ from tillhouse.workspace import work_folder
 
 ColumnFunction = Callable[..., Column]
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 _LIBRARY = Path(__file__).parent.parent
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers the library, and small batches unless the session sets their size.
+
+    Spark's default of 64 MB is held several times over, outside the heap, and speeds nothing up.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    ship_library(spark)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, once, so that it need not be installed there."""
     with _supplying:
@@ -45,7 +56,7 @@ def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> ColumnFunction:
     """Turn a function of Arrow arrays into a function of columns."""
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(lambda *columns: function(*columns), result_type)
 
 
