@@ -251,6 +251,7 @@ def _landing_lines(random: Random) -> list[tuple]:
         delivery("sales/old/pos_sales_2024_07.csv", 1, SALES_HEADER, sale),
         delivery("sales/" + "я" * 125 + ".csv", 1, SALES_HEADER, sale),
         delivery("sales/pos_sales_2024_07_" + "7" * 230 + ".csv", 1, SALES_HEADER, sale),
+        delivery("sales/pos_sales_2024_07.csv._COPYING_", 1, SALES_HEADER),
         delivery("Ablage/" + "ü" * 120 + "/notes.txt", 1, "none"),
         delivery("competitor/" + "я" * 125 + ".json", 1, quotes[7]),
         delivery("master/products.csv", 1, "product_id,product_name,ean", f'P1,"{long_name}",0401'),

@@ -98,7 +98,7 @@ def test_every_landed_file_is_loaded_or_rejected_for_a_true_reason(landing, raw_
     drop(landing, f"sales/{AUGUST}", SALES_HEADER, sale("withdrawn"))
     for path in (f"sales/old/{JULY}", "unknown/a.csv", "top.csv", f"sales/{long_name}"):
         drop(landing, path, SALES_HEADER, sale("stray"))
-    for name in (long_name, "{a,b}[1]*%20+.json"):
+    for name in (long_name, "{a,b}[1]*%20+.json", "12:00.json"):
         drop(landing, f"competitor/{name}", "{}")
     ingest_all(landing, raw_zone)
     drop(landing, f"sales/{AUGUST}")
@@ -110,12 +110,13 @@ def test_every_landed_file_is_loaded_or_rejected_for_a_true_reason(landing, raw_
     )
     assert rows_of(all_rejections(landing, raw_zone), "folder", "file_name", "reason") == bag(
         ("sales", AUGUST, "empty file"),
+        ("competitor", "12:00.json", "colon in file name"),
         ("sales", long_name, "unexpected file name"),
         ("sales/old", JULY, "unexpected folder"),
         ("unknown", "a.csv", "unexpected folder"),
         ("", "top.csv", "unexpected folder"),
     )
-    assert landing.manifest().count() == landing.parts().count() == 8
+    assert landing.manifest().count() == landing.parts().count() == 9
 
 
 def test_a_copied_document_is_described_whatever_its_shape(spark, make_data):

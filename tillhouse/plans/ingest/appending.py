@@ -180,16 +180,20 @@ def _content_digests(landing: LandingZone, parts: DataFrame) -> DataFrame:
 
     hashes = [F.xxhash64(F.lit(seed), "line_text").alias(f"hash{seed}") for seed in (1, 2)]
     # Lines are numbered within their split before any join can reorder them.
-    hashed = landing.read_lines(csv_parts).select("uri", "split_start", *hashes)
-    numbered = number_slices(hashed, ["uri"], F.col("split_start"))
+    part_key = F.xxhash64("uri").alias("part_key")
+    hashed = landing.read_lines(csv_parts).select(part_key, "split_start", *hashes)
+    numbered = number_slices(hashed, ["part_key"], F.col("split_start"))
     delivery = Window.partitionBy(*keys)
-    lines_before = F.sum("group_rows").over(delivery.orderBy("part")) - F.col("group_rows")
-    placed = csv_parts.join(numbered.select("uri", "group_rows").distinct(), "uri").select(
-        "uri", *keys, lines_before.alias("before"), F.sum("size_bytes").over(delivery).alias("size")
+    before = F.sum("group_rows").over(delivery.orderBy("part")) - F.col("group_rows")
+    placed = (
+        csv_parts.select("*", part_key)
+        .join(numbered.select("part_key", "group_rows").distinct(), "part_key")
+        .withColumns({"before": before, "size": F.sum("size_bytes").over(delivery)})
+        .select("part_key", *keys, "before", "size")
     )
     sums = (F.bit_xor(F.xxhash64(F.expr("before + row_no"), f"hash{seed}")) for seed in (1, 2))
     of_lines = (
-        numbered.join(placed, "uri")
+        numbered.join(placed, "part_key")
         .groupBy(*keys, "size")
         .agg(F.concat_ws("-", "size", *map(F.hex, sums)).alias("digest"))
     )

@@ -25,6 +25,7 @@ from tillhouse.workspace import run_together, stash, work_folder
 
 UNEXPECTED_FOLDER = "unexpected folder"
 UNEXPECTED_NAME = "unexpected file name"
+COLON_IN_NAME = "colon in file name"
 EMPTY_FILE = "empty file"
 INVALID_JSON = "invalid JSON"
 
@@ -59,7 +60,8 @@ def ingest_folder(
     """Ingest the feeds that share a landing folder. A file replaces what it brought before.
 
     Without `overwrite`, a file is opened only if it is new, or its size or time stamp has changed
-    since it was ingested. Misnamed and empty files are rejected unopened.
+    since it was ingested. Misnamed and empty files are rejected unopened, and so is a plain file
+    with a colon in its name, which Hadoop cannot open.
     """
     feed = folder_feeds[0]
     state = F.xxhash64("uri", "size_bytes", "modified_at")
@@ -68,17 +70,21 @@ def ingest_folder(
     parts = stash(parts if overwrite else raw_zone.changed_files(feed.folder, parts))
 
     well_named = name_matches("|".join(each.landed_name for each in folder_feeds))
-    reason = F.when(~well_named, UNEXPECTED_NAME).when(F.col("size_bytes") == 0, EMPTY_FILE)
+    reason = (
+        F.when(~well_named, UNEXPECTED_NAME)
+        .when(F.substring_index("uri", "/", -1).contains(":"), COLON_IN_NAME)
+        .when(F.col("size_bytes") == 0, EMPTY_FILE)
+    )
     unopened = parts.select("file_name", reason.alias("reason")).where("reason IS NOT NULL")
-    taken = parts.where(well_named)
+    taken = parts.where(reason.isNull())
     if feed.holds_documents:
         raw_zone.names.record(taken.select("file_name"))
         file_format, (rows, rejected) = "text", _read_documents(landing, taken)
     else:
         file_format, (rows, rejected) = "parquet", _read_csv(landing, taken, folder_feeds)
 
-    files, parents = taken.select(file_key(_stored_name(feed))), list(_parents(feed))
-    rejections = union_all([rejected, unopened.distinct()])
+    files = parts.where(well_named).select(file_key(_stored_name(feed)))
+    parents, rejections = list(_parents(feed)), union_all([rejected, unopened.distinct()])
     run_together(
         landing.spark,
         [

@@ -83,10 +83,10 @@ def price_calendar(history: DataFrame, promotions: DataFrame, blocks: Blocks) ->
     return sized_for_join(ranges.select(*_RANGE, *PRICE_COLUMNS))
 
 
-def pricing_blocks(staging: Staging) -> Blocks:
-    """Blocks for wherever in time the sales lie, and prices and promotions start."""
+def pricing_blocks(staging: Staging, *sale_days: DataFrame) -> Blocks:
+    """Blocks for wherever prices and promotions start, and for the `sale_days` if known."""
     return Blocks.of_days(
-        staging.sales("sale_date"),
+        *sale_days,
         staging.read(models.PRICE_HISTORY).select("valid_from"),
         staging.read(models.PROMOTIONS).select("promo_start_date"),
     )
@@ -179,7 +179,7 @@ def daily_shelf_price(spark: SparkSession, data_dir: str, span: Span = TRADING_S
 def price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale, exactly once, with the list price, promotion and shelf price of its day."""
     staging = Staging.of_folder(spark, data_dir)
-    blocks = pricing_blocks(staging)
+    blocks = pricing_blocks(staging, staging.sales("sale_date"))
     calendar = price_calendar(staging.price_history(), staging.promotions(), blocks)
     sales = staging.sales("sale_date", "store_id", "product_id", "units_sold", "unit_price_eur")
     return with_prices(sales, calendar, blocks)

@@ -1,7 +1,7 @@
 """Names of files and folders as partition values that any file system takes.
 
-A name's key is its URL-encoded form. One that would be too long for a folder name, or empty, is a
-digest instead, and the name is kept as data in a table beside the partitions.
+A name's key is its URL-encoded form. One that would be too long for a folder name, or that Spark
+would not list, is a digest instead, and the name is kept as data in a table beside the partitions.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ def name_key(name: Column | str) -> Column:
 
 
 def needs_digest(name: Column | str) -> Column:
-    return ~F.length(F.url_encode(name)).between(1, _LONGEST_KEY)
+    encoded = F.url_encode(name)
+    return ~F.length(encoded).between(1, _LONGEST_KEY) | encoded.endswith("._COPYING_")
 
 
 def file_key(name: Column | str) -> Column:
