@@ -63,7 +63,7 @@ def test_each_stage_drops_its_planted_documents_and_no_clean_one(spark, tmp_path
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, tmp_path_factory):
+def results(spark, tmp_path_factory):
     """The result of each step on each table. The steps mostly wait, so they run side by side."""
     data = with_benchmark(spark, tmp_path_factory.mktemp("corpus"))
     vocabulary = ByteVocabulary.read(tokenizer_path(BYTE_VOCABULARY))
@@ -91,32 +91,32 @@ def outcomes(spark, tmp_path_factory):
         "empty": documents(spark, []),
     }
 
-    def outcome(step, table):
+    def run(step, table):
         result = steps[step](tables[table])
         if "text" in result.columns:
             result = result.withColumn("text", F.col("text").cast("binary"))
         return result.toArrow()
 
     cases = [(step, table) for step in steps for table in tables]
-    return dict(zip(cases, run_together(spark, [partial(outcome, *case) for case in cases])))
+    return dict(zip(cases, run_together(spark, [partial(run, *case) for case in cases])))
 
 
 @pytest.mark.parametrize("step", STAGE_NAMES + OPERATOR_NAMES)
-def test_an_empty_table_gives_no_rows_and_the_same_columns(outcomes, step):
-    assert outcomes[step, "empty"].num_rows == 0
-    assert outcomes[step, "empty"].column_names == outcomes[step, "odd"].column_names
+def test_an_empty_table_gives_no_rows_and_the_same_columns(results, step):
+    assert results[step, "empty"].num_rows == 0
+    assert results[step, "empty"].column_names == results[step, "odd"].column_names
 
 
 @pytest.mark.parametrize("step", STAGE_NAMES + OPERATOR_NAMES)
-def test_extra_columns_change_no_result(outcomes, step):
-    plain = outcomes[step, "odd"]
-    extended = outcomes[step, "clashing"].select(plain.column_names)
+def test_extra_columns_change_no_result(results, step):
+    plain = results[step, "odd"]
+    extended = results[step, "clashing"].select(plain.column_names)
     assert plain.num_rows > 0
     assert sorted(map(repr, extended.to_pylist())) == sorted(map(repr, plain.to_pylist()))
 
 
 @pytest.mark.parametrize("stage", STAGE_NAMES[:-1])
-def test_filtering_stages_pass_all_columns_on(outcomes, stage):
-    result = outcomes[stage, "clashing"]
+def test_filtering_stages_pass_all_columns_on(results, stage):
+    result = results[stage, "clashing"]
     assert result.column_names == ["doc_id", "text", "lang", "source", "n_chars", *CLASHING]
     assert {value for name in CLASHING for value in result[name].to_pylist()} == {"mine"}
