@@ -23,6 +23,8 @@ GROUP = ("lang", "source")
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW_WORDS = 3
 
+_SHARES_PER_GROUP = 32
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -114,17 +116,21 @@ def measure(docs: DataFrame) -> DataFrame:
 def fit_limits(signals: DataFrame, rules: QualityRules) -> DataFrame:
     """The `limits` of each group (`level` 0), language (1) and of the corpus (3), if large enough.
 
-    Only groups are sketched from rows. The coarser levels come from merging their sketches.
+    Only shares of groups are sketched from rows. Shares are merged into groups and groups into the
+    coarser levels, so the partial sketches of a large group never all meet in one task.
     """
     names = [signal.name for signal in rules.signals]
-    sketches = signals.groupBy(*GROUP).agg(
-        F.count("*").alias("documents"),
-        *(F.kll_sketch_agg_double(name, rules.sketch_size).alias(name) for name in names),
-    )
-    merged = sketches.rollup(*GROUP).agg(
-        F.grouping_id().alias("level"),
-        F.sum("documents").alias("documents"),
-        *(F.kll_merge_agg_double(name, rules.sketch_size).alias(name) for name in names),
+    share = (F.spark_partition_id() % _SHARES_PER_GROUP).alias("share")
+    sketched = [F.kll_sketch_agg_double(name, rules.sketch_size).alias(name) for name in names]
+    merges = [F.kll_merge_agg_double(name, rules.sketch_size).alias(name) for name in names]
+    merged = (
+        signals.select("*", share)
+        .groupBy(*GROUP, "share")
+        .agg(F.count("*").alias("documents"), *sketched)
+        .groupBy(*GROUP)
+        .agg(F.sum("documents").alias("documents"), *merges)
+        .rollup(*GROUP)
+        .agg(F.grouping_id().alias("level"), F.sum("documents").alias("documents"), *merges)
     )
     fences = (_fence(signal, rules.spreads).alias(signal.name) for signal in rules.signals)
     return merged.where(F.col("documents") >= rules.min_documents).select(
