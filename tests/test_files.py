@@ -120,10 +120,10 @@ def test_every_landed_file_is_loaded_or_rejected_for_a_true_reason(landing, raw_
 
 
 def test_a_copied_document_is_described_whatever_its_shape(spark, make_data):
-    odd = delivery("competitor/odd.json", 0, '{"source":1,"source":"s","records":[{},3,null]}')
+    odd = delivery("competitor/odd.json", 0, '{"source":1,"source":"S","records":[{},3,null]}')
     two = delivery("competitor/two.json", 0, '{"source":"s","records":[]},{"mark":"end"}')
     assert rows_of(ingest_competitor_files(spark, make_data(landing_lines=odd + two))) == bag(
-        ("competitor/odd.json", True, "s", 3), ("competitor/two.json", False, None, None)
+        ("competitor/odd.json", True, "S", 3), ("competitor/two.json", False, None, None)
     )
 
 

@@ -75,7 +75,7 @@ def test_a_quoted_price_keeps_all_its_digits_and_a_repeated_key_loses_no_documen
 
 
 def test_misshapen_documents_give_the_same_values_as_sound_ones(spark, make_data):
-    record = '{"ean": 1, "ean": 4000000000001.0, "competitor": [1.50, ":a", {"b": -0}]}'
+    record = '{"ean": 1, "ean": 4000000000001.0, "competitor": [1.50, ":a", "7", "7:", {"B": -0}]}'
     strays = ["7", "null", "[]", json.dumps(record), json.dumps(record).replace("{", r"\u007b")]
     texts = [
         f'{{"source": "a", "source": 1E3, "records": [{", ".join([record, *others])}]}}'
@@ -85,7 +85,8 @@ def test_misshapen_documents_give_the_same_values_as_sound_ones(spark, make_data
     quotes = stg_competitor_prices(spark, data)
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
     assert rows_of(quotes, "competitor_name", "ean", "feed_source") == bag(
-        *[('[1.50,":a",{"b":-0}]', "4000000000001.0", "1E3")] * 2, *[(None, None, "1E3")] * 5
+        *[('[1.50,":a","7","7:",{"B":-0}]', "4000000000001.0", "1E3")] * 2,
+        *[(None, None, "1E3")] * 5
     )
 
 

@@ -1,7 +1,7 @@
 """SQL expressions that parse JSON documents and flatten their arrays into rows.
 
 Spark's JSON parser rewrites a number that is read as text, and cannot tell the string `"{}"` from
-an object. So every value is first tagged: the string `"a"` becomes `":a"`, and the number `1.50`
+an object. So values are first tagged: the string `"a"` becomes `":a"`, and the number `1.50`
 becomes `"1.50:"`. A parsed field holds such a tagged value, which `as_text` and its relatives read.
 No session setting plays a part. Of a repeated key, the last counts.
 """
@@ -20,10 +20,12 @@ _STANDARD_JSON = (
     "'columnNameOfCorruptRecord', 'misshapen')"
 )
 _IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
-_KEY = rf'"{_IN_QUOTES}"\s*+:'
+# Besides keys, strings like dates and names stay as they are: nothing else can be taken for them.
+_PLAIN = r'[0-9A-Z][^"\\:]*+'
+_UNTAGGED = rf'"{_PLAIN}"|"{_IN_QUOTES}"\s*+:'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+(?:[,\]}]|\z))"
-_NEXT_VALUE = rf'\G((?:[^"\d-]++|{_KEY})*+)(?:({_NUMBER})|"({_IN_QUOTES})")'
-_NEXT_TAGGED = rf'\G((?:[^"]++|{_KEY})*+)(?:("):({_IN_QUOTES}")|"([^:]++):")'
+_NEXT_VALUE = rf'\G((?:[^"\d-]++|{_UNTAGGED})*+)(?:({_NUMBER})|"({_IN_QUOTES})")'
+_NEXT_TAGGED = rf'\G((?:[^"]++|{_UNTAGGED})*+)(?:("):({_IN_QUOTES}")|"([^:]++):")'
 
 
 def parse_steps(
@@ -60,13 +62,14 @@ def as_text(value: str) -> str:
     return (
         f"CASE WHEN startswith({value}, ':') THEN substr({value}, 2) "
         f"WHEN endswith({value}, ':') THEN substring_index({value}, ':', 1) "
+        f"WHEN NOT contains({value}, ':') THEN {value} "
         f"ELSE regexp_replace({value}, r'{_NEXT_TAGGED}', '$1$2$3$4') END"
     )
 
 
 def as_string(value: str) -> str:
     """A JSON string unquoted; null for any other value."""
-    return f"IF(startswith({value}, ':'), substr({value}, 2), NULL)"
+    return rf"IF({value} RLIKE r'^(?::|{_PLAIN}\z)', {as_text(value)}, NULL)"
 
 
 def as_array(value: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import task_count, union_all
 from tillhouse.sources.filesystem import Location
-from tillhouse.sources.name_keys import NameIndex, file_key, name_key
+from tillhouse.sources.name_keys import NameIndex, file_key, name_key, needs_digest
 from tillhouse.workspace import stash
 
 # The least and the most lines in a full part of a landed file.
@@ -61,16 +61,19 @@ class LandingZone:
         arrival = F.min("arrived_at") if earliest else F.max("arrived_at")
         files = deliveries.groupBy(*FILE)
         chosen = stash(files.agg(arrival.alias("arrived_at"), F.max("line_no").alias("lines")))
-        lines = deliveries.join(chosen, [*FILE, "arrived_at"], "left_semi")
-        self._names.record(chosen.select(F.explode(F.array(*FILE))))
+        keyed = chosen.select("*", name_key("folder").alias("folder_key"), file_key("file_name"))
+        lines = deliveries.join(keyed, [*FILE, "arrived_at"])
 
-        longest = chosen.agg(F.max("lines")).first()[0] or 0
+        digested = F.max(needs_digest("folder") | needs_digest("file_name"))
+        longest, has_digests = chosen.agg(F.zeroifnull(F.max("lines")), digested).first()
+        if has_digests:
+            self._names.record(chosen.select(F.explode(F.array(*FILE))))
         least, most = _PART_LINES
         lines_per_part = lines_per_part or min(max(longest // task_count(self.spark), least), most)
         part = F.floor((F.col("line_no") - 1) / lines_per_part)
         placed = lines.select(
-            name_key("folder").alias("folder"),
-            file_key("file_name"),
+            F.col("folder_key").alias("folder"),
+            "file",
             F.when(F.col("file_name").endswith(".json"), 0).otherwise(part).alias("part"),
             "line_no",
             "line_text",

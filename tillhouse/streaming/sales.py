@@ -28,9 +28,13 @@ def keep_daily_totals(sales: DataFrame, folder: str) -> VersionedTable:
     totals = VersionedTable(sales.sparkSession, f"{folder}/totals", month_start("sale_date"))
     keys = ("sale_date", "store_id")
 
+    def combine(rows: DataFrame) -> DataFrame:
+        # Held rows keep all their partitions, and each would write a small file for every month.
+        return _sum_by(rows, keys).hint("rebalance", "sale_date")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         with computed_once(_sum_by(batch, keys)) as subtotals:
-            totals.merge(subtotals, keys, lambda rows: _sum_by(rows, keys), batch_id)
+            totals.merge(subtotals, keys, combine, batch_id)
 
     # Each sale as a total of its own, so that one aggregation adds up sales and stored totals.
     increments = not_null(sales, *keys).selectExpr(
