@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, encode.
 
 Each stage gets all that the stage before it kept. All but the last return their input's columns
-unchanged, whatever extra ones are called. In every stage, texts of any length are read whole, a null
-id is an id like any other, and an empty table gives an empty table.
+unchanged, whatever extra ones are called. In every stage, texts of any length are read whole, a
+null id is an id like any other, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
