@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Fitting steps and batches repeat their plans, and should not compile them again.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # A hot product or store is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -30,8 +28,6 @@ def build_session(
         chosen |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
-            # With one session per process, isolation only slows the loading of generated classes.
-            "spark.sql.artifact.isolation.enabled": "false",
             # Local files are cheap to open, so even a table of a few megabytes can use all cores.
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
