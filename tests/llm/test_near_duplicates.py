@@ -12,7 +12,7 @@ import pytest
 from pytest import approx
 
 from tests.comparison import assert_same_table
-from tests.llm.texts import ODD_TEXTS, by_sql, documents, edited, prose, words
+from tests.llm.texts import ODD_TEXTS, by_sql, documents, edited, plan_of, prose, words
 from tests.tables import bag, frame, rows_of, sample_folder
 from tillhouse.llm.minmax_hash import signatures
 from tillhouse.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
@@ -74,6 +74,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert rows_of(kept.selectExpr("doc_id", "lower(text) AS text")) == bag(
         (7, prose(1)), (7, prose(2)), (None, prose(3)), (3, None), (4, None)
     )
+    path_of_unrepeated_rows = plan_of(kept).partition("LeftAnti")[0]
+    assert "Exchange" not in path_of_unrepeated_rows
 
 
 def test_the_exact_search_finds_every_link_between_components(spark):

@@ -82,15 +82,17 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each group of `group_near_duplicates`, with all its columns unchanged.
 
-    Of rows that repeat both id and text, too, only one stays.
+    Of rows that repeat both id and text, too, only one stays. Only they are shuffled to pick it.
     """
     grouped = _with_keepers(docs, likeness).groupBy("doc", F.expr("doc = keeper").alias("kept"))
     surplus = stash(grouped.count().where("NOT kept OR count > 1"))
-    kept = without_rows(docs, surplus.where("NOT kept").select("doc"))
-    if surplus.where("kept").isEmpty():
-        return kept
+    unrepeated = without_rows(docs, surplus.select("doc"))
     key = unused_name(docs, "key")
-    return kept.withColumn(key, row_key()).dropDuplicates([key]).drop(key)
+    repeated = surplus.where("kept").select(F.col("doc").alias(key))
+    if repeated.isEmpty():
+        return unrepeated
+    repeats = docs.join(sized_for_join(repeated), row_key() == F.col(key))
+    return unrepeated.union(repeats.dropDuplicates([key]).drop(key))
 
 
 def _with_keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
