@@ -58,7 +58,8 @@ class ContentModel:
 
     `adjacent` ties consecutive blocks, and halves with each level that they lie further apart in
     the DOM. `alike` ties a block to the last one with the same parent, tag and names, which bridges
-    whatever was put between two paragraphs.
+    whatever was put between two paragraphs. The default weights are set by hand, and are where
+    `fit_content_model` starts from.
     """
 
     weights: Features = Features(
@@ -98,16 +99,21 @@ def extract_main_text(pages: DataFrame, model: ContentModel = ContentModel()) ->
 
 def main_text(html: str, model: ContentModel = ContentModel()) -> str:
     page = parse_page(html)
+    labels = label_blocks(page, model)
+    return " ".join(block.text for block, is_content in zip(page.blocks, labels) if is_content)
+
+
+def label_blocks(page: Page, model: ContentModel) -> list[bool]:
+    """Whether each block lies on the content's side of the minimum cut."""
     gains = [
         round(_UNITS * sum(value * weight for value, weight in zip(features, model.weights)))
-        for features in _features(page)
+        for features in block_features(page)
     ]
     ties = ((one, other, round(_UNITS * weight)) for one, other, weight in _ties(page, model))
-    labels = label_by_cut(gains, ties)
-    return " ".join(block.text for block, is_content in zip(page.blocks, labels) if is_content)
+    return label_by_cut(gains, ties)
 
 
-def _features(page: Page) -> Iterator[Features]:
+def block_features(page: Page) -> Iterator[Features]:
     layout = Layout(page)
     for block in page.blocks:
         text, tag = block.text, page.elements[block.element].tag

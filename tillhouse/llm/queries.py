@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import read_corpus, tokenizer_path
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.html_extraction import extract_main_text
+from tillhouse.llm.html_training import fit_content_model
 from tillhouse.llm.language import fit_languages, identify_languages
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.near_duplicates import Likeness, group_near_duplicates
@@ -89,8 +90,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the article of every web page."""
-    return extract_main_text(read_corpus(spark, data_dir, "pages"))
+    """Extract the article of every web page, with a block classifier fitted to these pages."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_content_model(pages))
 
 
 def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
