@@ -22,6 +22,7 @@ from tillhouse.plans.merges.upserts import SalesTable, load_batches
 from tillhouse.plans.staging import models
 from tillhouse.plans.staging.layer import stg_pos_sales
 from tillhouse.registry import all_jobs
+from tillhouse.sources import versioned
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.tables import SCHEMAS
@@ -240,6 +241,23 @@ def test_a_one_row_correction_rewrites_one_file(spark, output):
     assert rows_of(table.read()) == expected
 
 
+def test_many_batches_leave_few_folders_and_large_ones_untouched(spark, output, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_PARTITION", 4)
+    table = VersionedTable(spark, output, F.col("id") % 2)
+    table.append(spark.range(-2000, 0, numPartitions=2))
+    large = table.folders()["0"][0]
+    table.merge(spark.range(-2, 0), ["id"])
+    for batch_id in range(6):
+        batch = spark.range(2 * batch_id, 2 * batch_id + 2, numPartitions=1)
+        for _ in ("delivered", "delivered again"):
+            table.append(batch, batch_id)
+        assert rows_of(table.read_last_batch()) == rows_of(batch)
+        assert max(map(len, table.folders().values())) <= 4
+    assert table.expire() == []
+    assert large in table.folders()["0"]
+    assert rows_of(table.read()) == bag(*zip(range(-2000, 12)))
+
+
 def test_a_load_that_is_split_over_batches_loses_nothing(spark, make_data, output):
     parts = [loaded(0, sale("2024-07-01", 5)), loaded(0, sale("2024-07-02", 7))]
     mart = MonthlyMart(spark, output)

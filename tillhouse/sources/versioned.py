@@ -4,7 +4,8 @@ Overwriting files in place loses rows if the job stops halfway. Here a batch wri
 and then publishes a small manifest that lists the table's current folders, less the files in them
 that were replaced. Readers follow the newest manifest, so they see all of a batch or none of it.
 
-A table has one writer at a time.
+A partition that has gathered `FOLDERS_PER_PARTITION` folders has its smaller ones joined before the
+next batch, so the manifest does not grow with a stream's age. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from heapq import nsmallest
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,7 @@ from tillhouse.operators.joins import sized_for_join
 from tillhouse.sources.filesystem import Location
 
 ROWS_PER_FILE = 2_000_000
+FOLDERS_PER_PARTITION = 32
 
 _PARTITION = "part"
 _UNPARTITIONED = "all"
@@ -40,6 +43,9 @@ class _Manifest:
     new_folders: list[str] = field(default_factory=list)
     replaced_files: list[str] = field(default_factory=list)
 
+    def holds(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self.last_batch
+
 
 class VersionedTable:
     """A table at `path`.
@@ -92,13 +98,12 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream's batch that is in the table already is skipped."""
-        self._commit(rows, batch_id)
+        if not self._manifest().holds(batch_id):
+            self._compact()
+            self._commit(rows, batch_id)
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> set[str]:
-        """Make `rows` the whole content of the partitions that they belong to; return those.
-
-        Given a partition's own rows, this compacts the folders that batches have added to it.
-        """
+        """Make `rows` the whole content of the partitions that they belong to; return those."""
         return self._commit(rows, batch_id, keep_earlier=False)
 
     def merge(
@@ -114,9 +119,10 @@ class VersionedTable:
         Only the key columns of the batch's partitions are searched, and only the files that hold
         one of its keys are rewritten. Their other rows pass by `combine`.
         """
-        manifest, keys = self._manifest(), list(keys)
-        if batch_id is not None and batch_id <= manifest.last_batch:
+        if self._manifest().holds(batch_id):
             return
+        self._compact()
+        manifest, keys = self._manifest(), list(keys)
         files, unchanged = [], None
         if manifest.folders and (shared := self.partitions_of(rows) & manifest.folders.keys()):
             offered = rows.where(self._partition.cast("string").isin(shared)).select(*keys)
@@ -153,6 +159,19 @@ class VersionedTable:
                 rest.append(path)
         return rest
 
+    def _compact(self) -> None:
+        """Join the smaller half of each crowded partition's folders, in a version of its own."""
+        manifest, half = self._manifest(), FOLDERS_PER_PARTITION // 2
+        small = [
+            folder
+            for folders in manifest.folders.values()
+            if len(folders) >= FOLDERS_PER_PARTITION
+            for folder in nsmallest(half, folders, key=lambda each: self._at(each).size_bytes())
+        ]
+        files = [f"{folder}/{name}" for folder in small for name in self._at(folder).child_names()]
+        if files:
+            self._commit(self._read(manifest, small), None, replaced=files)
+
     def _commit(
         self,
         rows: DataFrame,
@@ -161,9 +180,9 @@ class VersionedTable:
         replaced: Collection[str] = (),
     ) -> set[str]:
         manifest = self._manifest()
+        if manifest.holds(batch_id):
+            return set()
         if batch_id is not None:
-            if batch_id <= manifest.last_batch:
-                return set()
             manifest.last_batch = batch_id
         manifest.version += 1
         manifest.schema = rows.schema.jsonValue()
