@@ -50,8 +50,9 @@ def fit_content_model(
 
 
 def _sample(pages: DataFrame, size: int) -> DataFrame:
-    draw = F.xxhash64("html")
-    marked = pages.where(F.col("html").rlike(r"(?i)<article[\s>]"))
+    html, draw = F.col("html"), F.xxhash64("html")
+    # A regex would first decode and copy every page.
+    marked = pages.where(html.contains("</article>") | html.contains("</ARTICLE>"))
     winners = marked.groupBy(F.pmod(draw, F.lit(size))).agg(F.min(draw)).collect()
     return pages.where(draw.isin([lowest for _, lowest in winners])).select("html").distinct()
 
