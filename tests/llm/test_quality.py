@@ -60,6 +60,14 @@ def test_limits_come_from_the_finest_group_that_is_large_enough(spark):
     assert rows_of(drop_low_quality(docs), "doc_id") == bag(*[(None,)] * 230, (2,), (4,))
 
 
+def test_character_classes_are_counted_in_any_script(spark):
+    texts = ["plain words", "Ab Éé Жж", "a#b 12 €\t&\n", "e\u0301 漢字 😀 𝐀", "", None]
+    measured = measure(documents(spark, texts))
+    assert rows_of(measured, "n_symbols", "n_non_letters", "n_capitals") == bag(
+        (0, 0, 0), (0, 0, 3), (2, 5, 0), (0, 1, 1), (0, 0, 0), (0, 0, 0)
+    )
+
+
 def test_measuring_splits_each_text_once_without_python_or_a_shuffle(spark):
     plan = plan_of(measure(spark.read.parquet(f"{sample_folder()}/documents.parquet")))
     assert plan.count("regexp_extract_all") == 1

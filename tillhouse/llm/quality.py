@@ -88,7 +88,7 @@ def measure(docs: DataFrame) -> DataFrame:
     text, words = F.col("text"), F.col("words")
 
     def characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
+        return F.length("marks") - F.length(F.regexp_replace("marks", f"{pattern}+", ""))
 
     split = docs.select(
         row_key(*GROUP).alias("doc"), *GROUP, F.coalesce(text, F.lit("")).alias("text")
@@ -96,6 +96,8 @@ def measure(docs: DataFrame) -> DataFrame:
         {
             "words": F.regexp_extract_all(text, F.lit(SPACED_WORD), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD)),
+            # Most of a text is in none of the counted classes, and is passed over just once.
+            "marks": F.regexp_replace(text, "[a-z ]+", ""),
         }
     )
     counts = {
