@@ -14,7 +14,14 @@ from tests.llm.texts import (
     words,
 )
 from tests.tables import bag, rows_of, sample_folder
-from tillhouse.llm.quality import drop_low_quality, judge_quality, measure
+from tillhouse.llm.quality import (
+    QualityRules,
+    Signal,
+    drop_low_quality,
+    fit_limits,
+    judge_quality,
+    measure,
+)
 from tillhouse.llm.queries import quality_verdicts
 
 
@@ -60,6 +67,25 @@ def test_limits_come_from_the_finest_group_that_is_large_enough(spark):
     assert rows_of(drop_low_quality(docs), "doc_id") == bag(*[(None,)] * 230, (2,), (4,))
 
 
+def test_sketches_from_many_tasks_give_each_level_its_exact_median(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "40",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    signals = spark.range(0, 303, numPartitions=40).selectExpr(
+        "IF(id < 101, NULL, string(id DIV 101)) AS lang",
+        "string(id % 20) AS source",
+        "double(id) AS size",
+    )
+    rules = QualityRules(signals=[Signal("size", "n_words", tolerance=0)], spreads=0)
+    limits = fit_limits(signals, rules).select("level", "lang", "limits.size.ceiling")
+    assert rows_of(limits, *limits.columns) == bag(
+        (1, None, 50.0), (1, "1", 151.0), (1, "2", 252.0), (3, None, 151.0)
+    )
+
+
 def test_character_classes_are_counted_in_any_script(spark):
     texts = ["plain words", "Ab Éé Жж", "a#b 12 €\t&\n", "e\u0301 漢字 😀 𝐀", "", None]
     measured = measure(documents(spark, texts))

@@ -118,21 +118,27 @@ def measure(docs: DataFrame) -> DataFrame:
 def fit_limits(signals: DataFrame, rules: QualityRules) -> DataFrame:
     """The `limits` of each group (`level` 0), language (1) and of the corpus (3), if large enough.
 
-    Only shares of groups are sketched from rows. Shares are merged into groups and groups into the
-    coarser levels, so the partial sketches of a large group never all meet in one task.
+    Only shares of groups are sketched from rows. Shares are merged into groups, groups into shares
+    of the coarser levels, and those into the levels. So the partial sketches of a large group, a
+    language or the corpus never all meet in one task.
     """
     names = [signal.name for signal in rules.signals]
     share = (F.spark_partition_id() % _SHARES_PER_GROUP).alias("share")
     sketched = [F.kll_sketch_agg_double(name, rules.sketch_size).alias(name) for name in names]
     merges = [F.kll_merge_agg_double(name, rules.sketch_size).alias(name) for name in names]
+    totals = [F.sum("documents").alias("documents"), *merges]
+    levels = [["share", *keys] for keys in (GROUP, GROUP[:1], ())]
     merged = (
         signals.select("*", share)
         .groupBy(*GROUP, "share")
         .agg(F.count("*").alias("documents"), *sketched)
         .groupBy(*GROUP)
-        .agg(F.sum("documents").alias("documents"), *merges)
-        .rollup(*GROUP)
-        .agg(F.grouping_id().alias("level"), F.sum("documents").alias("documents"), *merges)
+        .agg(*totals)
+        .select("*", share)
+        .groupingSets(levels, "share", *GROUP)
+        .agg(F.grouping_id().alias("level"), *totals)
+        .groupBy("level", *GROUP)
+        .agg(*totals)
     )
     fences = (_fence(signal, rules.spreads).alias(signal.name) for signal in rules.signals)
     return merged.where(F.col("documents") >= rules.min_documents).select(
