@@ -97,6 +97,15 @@ def test_markup_goes_and_references_are_decoded():
     assert main_text(page) == "unbroken <b> &amp; 🍺é a b 1 < 2"
 
 
+def test_a_reference_may_have_any_number_of_digits():
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    assert main_text(f'<article><p title="{huge}">{huge} {padded}.') == "\ufffd A."
+
+
+def test_stray_break_and_paragraph_ends_part_words():
+    assert main_text("<article><p>One</br>two</p>three</p>four.") == "One two three four."
+
+
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text("<article>" + "<p>Line." * 20_000) == " ".join(["Line."] * 20_000)
     assert main_text("<div><b>" * 20_000 + f"<p>{FIRST}" + "</i>" * 20_000) == FIRST

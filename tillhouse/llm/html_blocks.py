@@ -34,6 +34,7 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
 @dataclass(eq=False, slots=True)
@@ -95,12 +96,17 @@ class Page:
 def parse_page(html: str) -> Page:
     parser = _BlockParser()
     # Browsers read a marked section as a comment; some versions of Python's parser fail on one.
-    parser.feed(html.replace("<![", "<!-["))
+    parser.feed(_LONG_REFERENCE.sub(_shortened, html.replace("<![", "<!-[")))
     parser.close()
     parser.end_block()
     return parser.page
 
 
+def _shortened(reference: re.Match[str]) -> str:
+    """Python refuses a number of thousands of digits. Eight are beyond Unicode just the same."""
+    return f"&#0{reference[1].lstrip('0')[:8]}"
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -138,7 +144,12 @@ class _BlockParser(HTMLParser):
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        """Close the innermost such element and everything in it. A stray end tag does nothing."""
+        """Close the innermost such element and everything in it.
+
+        As in a browser, a stray `</br>` or `</p>` parts words, and any other does nothing.
+        """
+        if tag in ("br", "p") and not self._open[tag]:
+            self.handle_data(" ")
         closed = None
         while self._open[tag] and closed != tag:
             element = self.page.elements[self._current]
