@@ -74,6 +74,40 @@ def test_comments_and_sidebars_go_however_little_the_markup_says(style):
         assert main_text(page) == article
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<h2><a href="#two">Part two</a></h2>', "Part two"),
+        ('<h2 id="social-history">Social history</h2>', "Social history"),
+        ('<section id="tree-search"><h2>Tree search</h2><p>Fast.</section>', "Tree search Fast."),
+        ("<section><h2>Related work</h2><p>None.</section>", "Related work None."),
+        ("<section><header><h2>Part two</h2></header><p>More.</section>", "Part two More."),
+        ('<table><tr class="header"><th>Year<tr><td>2020</table>', "Year 2020"),
+        ("<blockquote><p>Words.<footer>Someone</footer></blockquote>", "Words. Someone"),
+        ('<pre><span class="comment"># add</span></pre>', "# add"),
+    ],
+)
+def test_parts_of_an_article_that_resemble_furniture_stay(part, text):
+    page = f"<article><h1>Title</h1><p>{FIRST}</p>{part}<p>{SECOND}</article>"
+    assert main_text(page) == f"Title {FIRST} {text} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<span class="ad">Buy <b>shoes</b></span>',
+        '<div> <ins class="advert"><i>Shoes</i> at half price.</ins></div>',
+        '<site-box class="consent">We value your privacy.</site-box>',
+        '<section id="newsletter"><h2>Newsletter</h2><p>Every Friday.</section>',
+        '<section id="reader-comments"><h2>Reader comments</h2><p>Well said.</section>',
+        '<section id="related-posts"><h2>Related posts</h2><p>Another story.</section>',
+    ],
+)
+def test_furniture_inside_an_article_goes(part):
+    page = f"<article><h1>Title</h1><p>{FIRST}</p>{part}<p>{SECOND}</article>"
+    assert main_text(page) == f"Title {FIRST} {SECOND}"
+
+
 def test_without_a_headline_the_part_with_most_paragraphs_is_the_article():
     page = f"<div><div>{FIRST}</div><div>{SECOND}</div></div><div><h3>More</h3><p>{OTHER}</div>"
     assert main_text(page) == f"{FIRST} {SECOND}"

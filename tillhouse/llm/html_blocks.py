@@ -39,10 +39,14 @@ _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """`parent` and `block` are places in the page's elements; `names` joins class, id and role."""
+    """`parent` and `block` are places in the page's elements.
+
+    `names` joins class, id and role, and `anchor` is the id alone.
+    """
 
     tag: str
     names: str = ""
+    anchor: str = ""
     parent: int = 0
     block: int = 0
     in_link: bool = False
@@ -51,10 +55,15 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text with single spaces, in the block-level `element` at that place."""
+    """A run of text with single spaces, in the block-level `element` at that place.
+
+    `holder` is the innermost element around all of the text. In running text, where inline markup
+    is mere styling, it is the `element` itself.
+    """
 
     text: str
     element: int
+    holder: int
     link_share: float
 
 
@@ -78,6 +87,11 @@ class Page:
         own = Counter(block.element for block in self.blocks)
         return self.summed(own[place] for place in range(len(self.elements)))
 
+    def common_ancestor(self, one: int, other: int) -> int:
+        while one != other:
+            one, other = min(one, other), self.elements[max(one, other)].parent
+        return one
+
     def inherited(self, flags: Iterable[object]) -> list[bool]:
         """Whether each element, or one around it, is flagged."""
         result = list(map(bool, flags))
@@ -107,6 +121,12 @@ def _shortened(reference: re.Match[str]) -> str:
     return f"&#0{reference[1].lstrip('0')[:8]}"
 
 
+def _leads_away(attributes: dict[str, str | None], block: Element) -> bool:
+    """Whether an `a` element is a link, and not just a heading's pointer to its own place."""
+    address, _, fragment = (attributes.get("href") or "").partition("#")
+    return "href" in attributes and not (block.tag in HEADING_TAGS and fragment and not address)
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -114,6 +134,7 @@ class _BlockParser(HTMLParser):
         self._current = 0
         self._open: Counter[str] = Counter()
         self._texts: list[str] = []
+        self._holders: list[int] = []
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -130,13 +151,15 @@ class _BlockParser(HTMLParser):
             return
         parent, values = elements[self._current], dict(attrs)
         hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style") or "")
+        is_link = tag == "a" and _leads_away(values, elements[parent.block])
         elements.append(
             Element(
                 tag,
                 names=" ".join(filter(None, map(values.get, ("class", "id", "role")))),
+                anchor=values.get("id") or "",
                 parent=self._current,
                 block=len(elements) if tag in BLOCK_TAGS else parent.block,
-                in_link=parent.in_link or (tag == "a" and "href" in values),
+                in_link=parent.in_link or is_link,
                 unseen=parent.unseen or tag in UNSEEN_TAGS or bool(hidden),
             )
         )
@@ -163,12 +186,17 @@ class _BlockParser(HTMLParser):
         element = self.page.elements[self._current]
         if not element.unseen:
             self._texts.append(data)
-            self._link_chars += len(data.strip()) if element.in_link else 0
+            if visible := data.strip():
+                self._holders.append(self._current)
+                self._link_chars += len(visible) if element.in_link else 0
         elif element.tag == "title" and not self.page.title:
             self.page.title = " ".join(data.split())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            element = self.page.elements[self._current].block
-            self.page.blocks.append(Block(text, element, min(self._link_chars / len(text), 1.0)))
-        self._texts, self._link_chars = [], 0
+            page = self.page
+            element = holder = page.elements[self._current].block
+            if page.elements[element].tag not in TEXT_TAGS:
+                holder = page.common_ancestor(self._holders[0], self._holders[-1])
+            page.blocks.append(Block(text, element, holder, min(self._link_chars / len(text), 1.0)))
+        self._texts, self._holders, self._link_chars = [], [], 0

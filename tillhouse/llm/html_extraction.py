@@ -126,7 +126,7 @@ def block_features(page: Page) -> Iterator[Features]:
             is_headline=block.element == layout.headline,
             sounds_like_notice=len(text) <= _NOTICE_CHARS and bool(_NOTICE.search(text.lower())),
             in_body=layout.in_body[block.element],
-            in_furniture=layout.in_furniture[block.element],
+            in_furniture=layout.in_furniture[block.holder],
             in_entry=layout.in_entry[block.element],
             outside_landmark=layout.outside_landmark[block.element],
         )

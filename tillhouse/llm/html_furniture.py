@@ -6,7 +6,7 @@ import re
 from collections import defaultdict
 from functools import lru_cache
 
-from tillhouse.llm.html_blocks import HEADING_TAGS, Block, Page
+from tillhouse.llm.html_blocks import HEADING_TAGS, Block, Element, Page
 
 # Tags, and words in class, id or role, that mark furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -30,8 +30,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A generated name such as `x7ad3` only happens to hold a word.
 _GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
 _CAPTION = re.compile(
-    r"(?:\d+ )?(?:(?:reader )?comments?|responses|replies|leave a \w+|related(?: \w+)?|most read)"
-    r"(?: \(\d+\))?:?",
+    r"(?:\d+ )?(?:(?:reader )?comments?|responses|replies|leave a \w+|most read"
+    r"|related(?: (?!work)\w+)?)(?: \(\d+\))?:?",
     re.IGNORECASE,
 )
 _BYLINE_CHARS = 60
@@ -40,7 +40,8 @@ _BYLINE_CHARS = 60
 def marked_furniture(page: Page, headline: int | None, in_landmark: list[bool]) -> list[bool]:
     """The elements that their tag, names or caption mark as furniture.
 
-    Exempt are an article's own header, and wrappers that hold the content along with furniture.
+    Exempt are an article's own header and parts, and wrappers that hold the content along with
+    furniture.
     """
     prose = page.summed(page.prose())
     mains = page.summed(element.tag == "main" for element in page.elements)
@@ -53,8 +54,8 @@ def marked_furniture(page: Page, headline: int | None, in_landmark: list[bool])
             return False
         words = name_words(element.names)
         marks = words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
-        if not marks:
-            has_caption = opener.element != place and _CAPTION.fullmatch(opener.text)
+        if not marks or in_landmark[place] and _is_article_part(page, element, opener, marks):
+            has_caption = opener.element != element.block and _CAPTION.fullmatch(opener.text)
             return bool(has_caption) and not headlines[place]
         if marks == {"header"} and headlines[place]:
             return not (in_landmark[place] or words & ARTICLE_WORDS)
@@ -89,6 +90,21 @@ def name_words(names: str) -> frozenset[str]:
     return frozenset(map(str.lower, _NAME_WORD.findall(meaningful)))
 
 
+def _is_article_part(page: Page, element: Element, opener: Block, marks: frozenset[str]) -> bool:
+    """Whether the `marks` mislead: they are those of a section's or table's header, of the footer
+    that credits a quotation, or of an id that merely spells out a heading, as `binary-search` does.
+    """
+    around = page.elements[element.parent].tag
+    has_heading = page.elements[opener.element].tag in HEADING_TAGS
+    if marks == {"header"}:
+        return element.tag in ("th", "thead", "tr") or around == "section" and has_heading
+    if marks == {"footer"}:
+        return around == "blockquote"
+    words = name_words(element.anchor)
+    has_only_id = element.names == element.anchor
+    return has_heading and has_only_id and marks < words and words == name_words(opener.text)
+
+
 def _is_byline(page: Page, block: Block) -> bool:
     tag = page.elements[block.element].tag
     if tag in HEADING_TAGS or tag == "li":
@@ -101,7 +117,7 @@ def _first_blocks(page: Page) -> list[Block | None]:
     """The first block in each element."""
     first: list[Block | None] = [None] * len(page.elements)
     for block in page.blocks:
-        place = block.element
+        place = block.holder
         while first[place] is None:
             first[place], place = block, page.elements[place].parent
     return first
