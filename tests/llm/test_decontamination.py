@@ -76,6 +76,26 @@ def test_edited_and_partial_copies_are_found(spark, monkeypatch, is_huge):
     assert [row[2:] for row in rows[:3]] == [(1.0, 50_000, 40), (1.0, 0, 40), (25.5 / 40, 30, 39)]
 
 
+@pytest.mark.parametrize("holders", [9, 400])
+def test_a_passage_that_many_items_share_is_found_for_each(spark, holders):
+    items = [ITEM + words(f"question {n}", 6, "zz") for n in range(holders)]
+    benchmark = frame(spark, SCHEMAS["benchmark"], enumerate(map(" ".join, items)))
+    docs = documents(spark, map(within_text, [ITEM, ITEM[10:23], ITEM[10:22]]))
+    assert sorted(map(tuple, find_contamination(docs, benchmark).collect())) == [
+        (doc, n, size / 46, 30, size) for doc, size in enumerate([40, 13]) for n in range(holders)
+    ]
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == bag((2,))
+
+
+def test_a_new_variant_of_a_problem_is_a_copy_of_all_others(spark):
+    def variant(number):
+        return [str(number) if at % 5 == 2 else word for at, word in enumerate(ITEM)]
+
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(n, " ".join(variant(n))) for n in range(12)])
+    found = find_contamination(documents(spark, [within_text(variant(99))]), benchmark)
+    assert rows_of(found, "item_id", "similarity") == bag(*((n, 28 / 40) for n in range(12)))
+
+
 def test_case_and_punctuation_of_any_script_hide_no_copy(spark):
     accented = [f"{word}ß" for word in words("accented", 20, "zz")]
     unspaced = "".join(map(chr, range(0x4E00, 0x4E20)))

@@ -1,12 +1,16 @@
 """Finding benchmark items in training text, also where they were edited or reworded.
 
-This is seed and extend, as in sequence search. The rare word n-grams of the items are joined to the
-n-grams of the documents. Where two seeds of an item lie about as far apart in a document as in the
-item, the passage around them is aligned with the item by Smith-Waterman.
+This is seed and extend, as in sequence search. The rarer word pairs of the items are joined to the
+pairs of the documents, and a passage with enough of them is aligned with the item by
+Smith-Waterman. A pair is two words that are neighbours or have one word between them.
 
-Rarity is judged within the benchmark. By corpus counts, an item that leaked a million times would
-look like a common phrase. The benchmark can be of any size: only a Bloom filter of bounded size is
-broadcast, which keeps nearly all of the documents' n-grams out of the join.
+The seeds lose no copy. Two edits cost all that an equal word gains, so after its first word an
+alignment's score grows only by pairs that both texts hold. A passage is passed over only if its
+seeds and all the pairs that are not seeds together stay below the item's limit.
+
+Rarity is judged within the benchmark, and decides only how much work is done. The benchmark can be
+of any size: only a Bloom filter of bounded size is broadcast, which keeps the documents' other
+pairs out of the join.
 """
 
 from __future__ import annotations
@@ -18,19 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.alignment import MATCH, Alignment, align
+from tillhouse.llm.alignment import GAP, MATCH, MISMATCH, Alignment, align
 from tillhouse.llm.corpus import row_key, without_rows
 from tillhouse.llm.tasks import batch_function, text_function
-from tillhouse.llm.words import ALPHANUMERIC_WORD, Lists, hash_ngrams, hash_words
+from tillhouse.llm.words import ALPHANUMERIC_WORD, Lists, hash_words, mix
 from tillhouse.operators.joins import enrich, sized_for_join
 from tillhouse.workspace import stash
 
-# Every item has this many seeds, however common its wording is.
-_MIN_SEEDS = 4
-# Added to the benchmark's word count, so that in a tiny benchmark not every word looks common.
-_PRIOR_WORDS = 10_000
-# How many words may be put in or left out between two seeds of one copy.
-_DRIFT_WORDS = 8
+# The most that a pair adds to a score, by the step from its first word to its second.
+_PAIR_SCORES = {1: MATCH, 2: MATCH + max(MISMATCH, GAP)}
+# An item's commonest pairs are not seeds, as long as they make up at most this much of its limit.
+# More means fewer rows in the join and more alignments; the result is the same.
+_UNSEEDED_SHARE = 0.6
 
 # Spaces and punctuation beyond ASCII, or a character of a script that is written without spaces.
 _BREAK = r"[\u00A0-\u00BF\u2000-\u206F\u3000-\u303F\uFF00-\uFF0F]|([\u3040-\u30FF\u3400-\u9FFF])"
@@ -47,18 +50,12 @@ class LeakRules:
     An alignment gains 1 for an equal word and loses 1/2 for a changed, added or missing one. A copy
     must gain `min_share` of the item's words, but at least `weakest_words` (or the whole item) and
     at most `sure_words`. Items under `min_item_words` words occur by chance and are not looked for.
-
-    A seed has `seed_words` words. It is rare if they carry `seed_bits` bits of information and it
-    occurs in at most `seed_items` different items.
     """
 
     min_share: float = 0.4
     weakest_words: int = 8
     sure_words: int = 13
     min_item_words: int = 6
-    seed_words: int = 3
-    seed_bits: float = 24.0
-    seed_items: int = 8
 
 
 def find_contamination(
@@ -91,17 +88,15 @@ def drop_contaminated(
 def _copies(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     spark = docs.sparkSession
     words = text_function(spark, lambda texts: _words(texts).to_arrow(), "array<bigint>")
-    ngrams = text_function(
-        spark, lambda texts: _ngrams(texts, rules.seed_words).to_arrow(), "array<bigint>"
-    )
+    pairs = text_function(spark, lambda texts: _pairs(texts).to_arrow(), "array<bigint>")
     items = stash(
         benchmark.select("text")
         .distinct()
-        .select(_item_key(), words(_folded()).alias("wording"), ngrams(_folded()).alias("ngrams"))
-    ).where(F.size("wording") >= max(rules.min_item_words, rules.seed_words + 1))
+        .select(_item_key(), words(_folded()).alias("wording"), pairs(_folded()).alias("pairs"))
+    ).where(F.size("wording") >= rules.min_item_words)
 
     texts = docs.select(row_key().alias("doc"), "text")
-    places = _seeded_places(texts, sized_for_join(_rare_seeds(items, rules)), rules)
+    places = _seeded_places(texts, sized_for_join(_rare_seeds(items, rules)))
     # Cutting and aligning in one stage would take two Python workers for each task.
     passages = stash(
         texts.join(sized_for_join(places), "doc")
@@ -113,56 +108,82 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFram
 
 
 def _rare_seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each item's rare n-grams: `seed`, `item`, its `size` and the seed's first `place` in it."""
-    words = items.select("item", "ngrams", F.posexplode("wording").alias("place", "word"))
-    words = words.select("item", "place", "word", F.get("ngrams", "place").alias("seed"))
-    total = words.count() + _PRIOR_WORDS
-    information = words.groupBy("word").agg(F.log2(total / F.count("*")).alias("bits"))
-
-    item = Window.partitionBy("item")
-    spanned = item.orderBy("place").rowsBetween(0, rules.seed_words - 1)
-    ngrams = stash(
-        enrich(words, information, "word")
-        .withColumns({"bits": F.sum("bits").over(spanned), "size": F.count("*").over(item)})
-        .where("seed IS NOT NULL")
-        .groupBy("item", "size", "seed")
-        .agg(F.min("place").alias("place"), F.max("bits").alias("bits"))
+    """Each item's rarer pairs: `seed`, `item` and the `score` that the pair can add.
+
+    A copy of the item gets at least `demand` from its seeds, and has at most `span` words.
+    """
+    item, order = Window.partitionBy("item"), ("bits", "place", "score")
+    # An alignment uses only one of the pairs that start at a word.
+    counted = F.lag("score", 1, 0).over(Window.partitionBy("item", "place").orderBy(*order))
+    needed = _needed_score(rules)
+    is_common = F.col("so_far") <= _UNSEEDED_SHARE * (needed - MATCH)
+    return (
+        _item_pairs(items)
+        .withColumn("added", F.greatest(F.col("score") - counted, F.lit(0)))
+        .withColumn("so_far", F.sum("added").over(item.orderBy(*order)))
+        .withColumn("unseeded", F.sum(F.when(is_common, F.col("added")).otherwise(0)).over(item))
+        .where(~is_common)
+        .groupBy(
+            "seed",
+            "item",
+            (needed - MATCH - F.col("unseeded")).alias("demand"),
+            (F.col("size") + F.floor((MATCH * F.col("size") - needed) / -GAP)).alias("span"),
+        )
+        .agg(F.max("score").alias("score"))
+    )
+
+
+def _item_pairs(items: DataFrame) -> DataFrame:
+    """Every pair of each `item` of `size` words: its `place`, `seed`, `score` and its `bits`."""
+    steps = len(_PAIR_SCORES)
+    words = items.select(
+        "item", "pairs", F.size("wording").alias("size"), F.posexplode("wording")
+    ).toDF("item", "pairs", "size", "place", "word")
+    words = words.withColumn("pairs", F.slice("pairs", steps * F.col("place") + 1, steps))
+    information = words.groupBy("word").agg(F.log2(words.count() / F.count("*")).alias("bits"))
+
+    in_order = Window.partitionBy("item").orderBy("place")
+    pairs = (
+        F.struct(
+            F.col("pairs")[step - 1].alias("seed"),
+            F.lit(score).alias("score"),
+            (F.col("bits") + F.lead("bits", step).over(in_order)).alias("bits"),
+        )
+        for step, score in _PAIR_SCORES.items()
     )
-    holders = ngrams.groupBy("seed").agg(F.count("*").alias("items"))
-    is_rare = (F.col("bits") >= rules.seed_bits) & (F.col("items") <= rules.seed_items)
     return (
-        enrich(ngrams, holders, "seed")
-        .withColumn("rank", F.row_number().over(item.orderBy("items", F.desc("bits"), "place")))
-        .where(is_rare | (F.col("rank") <= _MIN_SEEDS))
-        .select("seed", "item", "size", "place")
+        enrich(words, information, "word")
+        .withColumn("pairs", F.array(*pairs))
+        .select("item", "size", "place", F.inline("pairs"))
+        .where("bits IS NOT NULL")
     )
 
 
-def _seeded_places(texts: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
+def _seeded_places(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each `doc`, the `places` (item, offset and length in words) that are worth aligning."""
-    hits = texts.select("doc", F.inline(_possible_seeds(seeds, rules.seed_words)))
-    # A seed's diagonal is where its item would start in the document.
-    diagonals, size = F.col("diagonals"), F.col("size")
-    paired = F.filter(diagonals, lambda here, at: F.get(diagonals, at + 1) - here <= _DRIFT_WORDS)
-    # Copies that start in one stretch of the item's size share a passage, with room on both sides.
-    stretches = F.array_distinct(F.transform(paired, lambda start: F.floor(start / size)))
+    hits = texts.select("doc", F.inline(_possible_seeds(seeds)))
+    # Passages are two spans long and overlap by one, so every copy lies whole in one of them.
+    span = F.col("span")
+    last = F.floor(F.col("at") / span)
     place = F.struct(
         "item",
-        F.greatest((F.col("stretch") - 1) * size, F.lit(0)).cast("int").alias("offset"),
-        (4 * size).cast("int").alias("length"),
+        (F.col("stretch") * span).cast("int").alias("offset"),
+        (2 * span).cast("int").alias("length"),
     )
     return (
         hits.join(seeds, "seed")
-        .groupBy("doc", "item", "size")
-        .agg(F.sort_array(F.collect_list(F.col("at") - F.col("place"))).alias("diagonals"))
-        .withColumn("stretch", F.explode(stretches))
+        .withColumn("stretch", F.explode(F.array(last - 1, last)))
+        .where("stretch >= 0")
+        .groupBy("doc", "item", "demand", "span", "stretch")
+        .agg(F.sum(F.least("score", "score_in_doc")).alias("seeded"))
+        .where("seeded >= demand")
         .groupBy("doc")
         .agg(F.collect_list(place).alias("places"))
     )
 
 
-def _possible_seeds(seeds: DataFrame, seed_words: int) -> Column:
-    """The n-grams of `text` that pass a blocked Bloom filter of the seeds, each with its place."""
+def _possible_seeds(seeds: DataFrame) -> Column:
+    """The pairs of `text` that pass a blocked Bloom filter of the seeds, with place and score."""
     spark = seeds.sparkSession
     size = min(1 << (4 * seeds.count()).bit_length(), _MAX_FILTER_BLOCKS)
     bits = " | ".join(f"shiftleft(1L, int((seed >> {shift}) & 63))" for shift in _FILTER_BIT_SHIFTS)
@@ -172,18 +193,21 @@ def _possible_seeds(seeds: DataFrame, seed_words: int) -> Column:
     shared = spark.sparkContext.broadcast(blocks)
 
     def sift(texts: pa.Array) -> pa.Array:
-        ngrams = _ngrams(texts, seed_words)
-        values = ngrams.values.view(np.int64)
+        pairs = _pairs(texts)
+        values = pairs.values.view(np.int64)
         found = np.arange(len(values))
         for shift in _FILTER_BIT_SHIFTS:
             left = values[found]
             found = found[shared.value[left & size - 1] >> (left >> shift & 63) & 1 == 1]
-        offsets = np.searchsorted(found, ngrams.offsets)
-        places = found - np.repeat(ngrams.offsets[:-1], np.diff(offsets))
-        hits = pa.StructArray.from_arrays([values[found], places], ["seed", "at"])
+        offsets = np.searchsorted(found, pairs.offsets)
+        scores = np.array(list(_PAIR_SCORES.values()))
+        places, steps = divmod(found - np.repeat(pairs.offsets[:-1], np.diff(offsets)), len(scores))
+        columns = [values[found], places, scores[steps]]
+        hits = pa.StructArray.from_arrays(columns, ["seed", "at", "score_in_doc"])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), hits)
 
-    return text_function(spark, sift, "array<struct<seed: bigint, at: bigint>>")(_folded())
+    result_type = "array<struct<seed: bigint, at: bigint, score_in_doc: bigint>>"
+    return text_function(spark, sift, result_type)(_folded())
 
 
 def _best_alignments(passages: DataFrame, rules: LeakRules) -> DataFrame:
@@ -198,12 +222,17 @@ def _best_alignments(passages: DataFrame, rules: LeakRules) -> DataFrame:
     )
     best = scored.groupBy("doc", "item", "size").agg(F.min(best_first).alias("best"))
     gain, size = -F.col("best.loss"), F.col("size")
-    needed = F.greatest(rules.min_share * size, F.lit(rules.weakest_words))
-    return best.where(gain >= F.least(needed, size, F.lit(rules.sure_words))).select(
+    return best.where(MATCH * gain >= _needed_score(rules)).select(
         "doc", "item", (gain / size).alias("similarity"), "best.first_word", "best.n_words"
     )
 
 
+def _needed_score(rules: LeakRules) -> Column:
+    """The least alignment score of a copy of an item of `size` words."""
+    gain = F.greatest(rules.min_share * F.col("size"), F.lit(rules.weakest_words))
+    return F.ceil(MATCH * F.least(gain, "size", F.lit(rules.sure_words)))
+
+
 def _align_all(items: pa.Array, passages: pa.Array) -> pa.Array:
     pairs = zip(items.to_numpy(zero_copy_only=False), passages.to_numpy(zero_copy_only=False))
     return pa.array([tuple(align(item, passage)) for item, passage in pairs], _ALIGNMENT)
@@ -222,5 +251,10 @@ def _words(texts: pa.Array) -> Lists:
     return hash_words(texts, ALPHANUMERIC_WORD)
 
 
-def _ngrams(texts: pa.Array, width: int) -> Lists:
-    return hash_ngrams(_words(texts), width)
+def _pairs(texts: pa.Array) -> Lists:
+    """For each word, the pairs that it starts, by their step. Beyond a text's end, words are 0."""
+    words = _words(texts)
+    left = np.repeat(words.offsets[1:], words.sizes) - np.arange(len(words.values))
+    firsts = mix(words.values)
+    pairs = [firsts + np.roll(words.values, -step) * (left > step) for step in _PAIR_SCORES]
+    return Lists(np.stack(pairs, axis=1).ravel(), len(pairs) * words.offsets)
