@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.llm.texts import ODD_TEXTS, documents, prose, sample_rows, words
+from tests.llm.texts import ODD_TEXTS, documents, edited, prose, sample_rows, words
 from tests.tables import bag, frame, rows_of, sample_folder
 from tillhouse.llm import decontamination
 from tillhouse.llm.alignment import GAP, MATCH, MISMATCH, align
@@ -96,6 +96,35 @@ def test_a_new_variant_of_a_problem_is_a_copy_of_all_others(spark):
     assert rows_of(found, "item_id", "similarity") == bag(*((n, 28 / 40) for n in range(12)))
 
 
+def test_seeds_lose_no_copy_that_aligning_everything_finds(spark):
+    random = Random(0)
+    items = [words(size, size) for size in (6, 15, 24, 33, 60)]
+    items.append(random.choices(words("few", 5), k=30))
+    # Copies damaged on purpose for the test, many without three words in a row left intact.
+    copies = []
+    for item in items:
+        for step in (2, 3):
+            parts = [item[at : at + step] for at in range(0, len(item), step)]
+            copies.append([word for part in parts for word in ["other", *part[1:]]])
+            copies.append([word for part in parts for word in ["indeed", *part]])
+            copies.append([word for part in parts for word in part[1:]])
+        copies.append([f"{word} indeed" for word in item])
+        copies += [edited(item, len(item) * (n % 6) // 10, n) for n in range(30)]
+    texts = [within_text(copy, random.randrange(200)) for copy in copies]
+
+    expected = []
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            gain = align(np.array(item), np.array(text.split())).score / MATCH
+            if gain >= min(max(0.4 * len(item), 8), len(item), 13):
+                expected.append((doc_id, item_id, gain / len(item)))
+    assert len(texts) / 2 < len(expected) < len(texts)
+
+    benchmark = frame(spark, SCHEMAS["benchmark"], enumerate(map(" ".join, items)))
+    found = find_contamination(documents(spark, texts), benchmark)
+    assert rows_of(found, "doc_id", "item_id", "similarity") == bag(*expected)
+
+
 def test_case_and_punctuation_of_any_script_hide_no_copy(spark):
     accented = [f"{word}ß" for word in words("accented", 20, "zz")]
     unspaced = "".join(map(chr, range(0x4E00, 0x4E20)))
