@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import assert_right
+from tests.test_models import planted_market
 from tillhouse.operators import joins, ranking
+from tillhouse.plans.models import cannibalization, weekly
 from tillhouse.registry import all_jobs
 from tillhouse.sources.versioned import VersionedTable
 
@@ -42,3 +44,26 @@ def test_many_tasks_do_not_scatter_a_partition_over_many_files(spark, output):
     table = VersionedTable(spark, output, F.col("id") % 3)
     table.append(spark.range(600, numPartitions=20))
     assert len(table.read().inputFiles()) == 3
+
+
+@pytest.fixture
+def fitted_weeks(monkeypatch):
+    """The stored weeks that promotion accounting fits its model to, each with its `file`."""
+    seen = []
+
+    def fit(weeks, features):
+        seen.append(weeks.withColumn("file", F.input_file_name()))
+        return weekly.fit_effects(weeks, features)
+
+    monkeypatch.setattr(cannibalization, "fit_effects", fit)
+    return seen
+
+
+def test_family_totals_leave_a_products_weeks_together(spark, make_data, configure, fitted_weeks):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tables, truth = planted_market(0.7, 0.85)
+    result = cannibalization.promotion_cannibalization(spark, make_data(**tables))
+    found = result.agg(*(F.sum(name).alias(name) for name in truth)).first().asDict()
+    assert found == pytest.approx(truth, abs=0.015 * truth["extra_units"])
+    places = fitted_weeks[0].select("product_id", "file").distinct()
+    assert places.count() == len(tables["raw_products"])

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import TRADING_SPAN, Span
 from tillhouse.functions.measures import ratio, total
-from tillhouse.operators.frames import not_null
-from tillhouse.operators.joins import enrich
+from tillhouse.operators.frames import evaluate_once, not_null
 from tillhouse.plans.models.weekly import (
     FEATURES,
     fit_effects,
@@ -53,8 +52,8 @@ def weekly_promotion_effects(
     What a product loses is charged in equal parts to its promoted relatives. Products meet only
     through totals per family and week, never in pairs.
     """
-    family_week = [*family, "week_start"]
-    weeks = stash(_with_pressure(with_weights(panel), family_week))
+    weighted = stash(_with_echoes(with_weights(panel)))
+    weeks = stash(_with_pressure(weighted, family))
     fitted = with_effects(weeks, fit_effects(weeks, _ALL_FEATURES))
     is_clear = {name: F.abs(f"{name}_significance") >= clear_errors for name in _ALL_FEATURES}
     evidence = {name: F.greatest(*map(is_clear.get, of)) for name, of in _EVIDENCE.items()}
@@ -73,7 +72,8 @@ def weekly_promotion_effects(
         .withColumns(evidence)
         .select(
             "product_id",
-            *family_week,
+            *family,
+            "week_start",
             *evidence,
             "promo",
             (F.col("promo") * F.col("exposure")).alias("promoted_weight"),
@@ -82,8 +82,7 @@ def weekly_promotion_effects(
             F.zeroifnull(per_promotion).alias("loss"),
         )
     )
-    losses = scored.groupBy(*family_week).agg(F.sum("loss").alias("family_loss"))
-    return enrich(scored, losses, family_week, "left").withColumn(
+    return _with_family_totals(scored, family, family_loss=F.sum("loss")).withColumn(
         "cannibalized_units", F.expr("promo * (family_loss - loss)")
     )
 
@@ -114,20 +113,45 @@ def effects_per_promotion(weekly_effects: DataFrame, promoted: DataFrame) -> Dat
     )
 
 
-def _with_pressure(panel: DataFrame, family_week: list[str]) -> DataFrame:
-    """Add the promoted share of a product's relatives, and its own promotions of late."""
+def _with_echoes(panel: DataFrame) -> DataFrame:
+    """Add a product's own promotions of late."""
     in_order = Window.partitionBy("product_id").orderBy("week_start")
     echoes = {echo: F.lag("promo", weeks, 0.0).over(in_order) for echo, weeks in _ECHOES.items()}
-    families = panel.groupBy(*family_week).agg(
-        (F.count("*") - 1).alias("relatives"), F.sum("promo").alias("family_promoted")
-    )
+    return panel.withColumns(echoes)
+
+
+def _with_pressure(panel: DataFrame, family: Sequence[str]) -> DataFrame:
+    """Add the promoted share of a product's relatives."""
+    totals = {"relatives": F.count("*") - 1, "family_promoted": F.sum("promo")}
     promoted, own = F.col("family_promoted") - F.col("promo"), F.col("promo")
     share = F.zeroifnull(ratio(promoted, F.col("relatives")))
-    return enrich(panel.withColumns(echoes), families, family_week, "left").withColumns(
+    return _with_family_totals(panel, family, **totals).withColumns(
         {"promoted_relatives": promoted, **dict(zip(_PRESSURES, (share * (1 - own), share * own)))}
     )
 
 
+def _with_family_totals(weeks: DataFrame, family: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates over each stored row's family and week; null if the family is unknown.
+
+    A family's totals travel as one row with an entry per week of the span. A join on the week
+    would scatter each product over all tasks, and every fitting step would then shuffle a
+    product's sums once per task instead of once.
+    """
+    entry = F.struct("week_start", F.struct(*totals))
+    calendars = (
+        not_null(weeks, "week_start", *family)
+        .groupBy(*family, "week_start")
+        .agg(*(value.alias(name) for name, value in totals.items()))
+        .groupBy(*family)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("calendar"))
+    )
+    return (
+        weeks.join(evaluate_once(calendars).hint("shuffle_hash"), list(family), "left")
+        .withColumn("totals", F.try_element_at("calendar", F.col("week_start")))
+        .select(*weeks.columns, "totals.*")
+    )
+
+
 def _promotion_accounts(staging: Staging, span: Span) -> DataFrame:
     weekly = weekly_promotion_effects(staged_panel(staging, staging.current_sales(), span))
     return effects_per_promotion(weekly, promotion_ranges(staging.promotions(), span))

@@ -120,4 +120,4 @@ def forecast_weekly_units(
     staging = Staging.of_folder(spark, data_dir)
     panel = staged_panel(staging, staging.sales("product_id", "sale_date", "units_sold"), span)
     folder = job_folder(spark, output, "forecast")
-    return backtest(panel, held_out_weeks(span), folder)
+    return backtest(stash(panel), held_out_weeks(span), folder)

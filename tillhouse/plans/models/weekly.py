@@ -29,7 +29,6 @@ from tillhouse.operators.poisson import poisson_slopes
 from tillhouse.plans.pricing.shelf import staged_shelf_prices
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.sources.tables import literal_table
-from tillhouse.workspace import stash
 
 FEATURES = ("log_price", "promo", "summer", "winter")
 OTHER_CATEGORY = "other"
@@ -48,7 +47,8 @@ def weekly_panel(sales: DataFrame, products: DataFrame, shelf: DataFrame, span:
     Features are averages over the week's days, weighted by weekday. `log_price` is relative to the
     product's usual list price, and `log_discount` is the part of it that promotions account for.
     `exposure` is 1 except in a week that the span cuts short. Products outside the known
-    categories share the `pool` "other".
+    categories share the `pool` "other". Until the panel is stored, a window over a product needs
+    no further shuffle.
     """
     planned = split_into_weeks(
         shelf.selectExpr(
@@ -113,9 +113,9 @@ def split_into_weeks(ranges: DataFrame) -> DataFrame:
 
 
 def staged_panel(staging: Staging, sales: DataFrame, span: Span) -> DataFrame:
-    """The stored `weekly_panel` of some sales and the staged products, prices and promotions."""
+    """The `weekly_panel` of some sales and the staged products, prices and promotions."""
     shelf = staged_shelf_prices(staging, span)
-    return stash(weekly_panel(sales, staging.current_products(), shelf, span))
+    return weekly_panel(sales, staging.current_products(), shelf, span)
 
 
 def with_weights(panel: DataFrame, freak_factor: float = FREAK_FACTOR) -> DataFrame:
