@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import assert_right
+from tests.tables import loaded
 from tests.test_models import planted_market
-from tillhouse.operators import joins, ranking
+from tillhouse.operators import frames, joins, ranking
 from tillhouse.plans.models import cannibalization, weekly
 from tillhouse.registry import all_jobs
 from tillhouse.sources.versioned import VersionedTable
+from tillhouse.workspace import stash
 
 
 @pytest.fixture(autouse=True)
@@ -67,3 +69,30 @@ def test_family_totals_leave_a_products_weeks_together(spark, make_data, configu
     assert found == pytest.approx(truth, abs=0.015 * truth["extra_units"])
     places = fitted_weeks[0].select("product_id", "file").distinct()
     assert places.count() == len(tables["raw_products"])
+
+
+def test_more_products_make_more_tasks_and_not_larger_ones(
+    spark, make_data, monkeypatch, fitted_weeks
+):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 1000, raising=False)
+    # The effects have a row per category, and so are broadcast however large the tables are.
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    tables, _ = planted_market()
+    tables["raw_pickup_sales"] = tables.pop("raw_pos_sales")
+    others = [f"Q{number}" for number in range(400)]
+    tables["raw_products"] += loaded(0, *((x, x, "", "Bier", x, "", "1", "2") for x in others))
+    tables["raw_price_history"] += loaded(
+        0, *((x, "2", "2024-07-01", "9999-12-31") for x in others)
+    )
+    largest = []
+
+    def store(rows):
+        stored = stash(rows)
+        largest.append(ranking.largest_group(stored.select(F.input_file_name().alias("f")), ["f"]))
+        return stored
+
+    monkeypatch.setattr(cannibalization, "stash", store)
+    cannibalization.pickup_cannibalization(spark, make_data(**tables))
+    weighted, *_, scored = largest
+    assert fitted_weeks[0].count() > 40_000
+    assert max(weighted, scored) < 3000

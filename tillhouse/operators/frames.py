@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Lists of SQL expressions, each applied to the result of the list before it.
 Projections = Sequence[Sequence[str]]
 
+# A task can sort or group this many rows in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 _FILES_PER_PARTITION = 16
 _COPIES_AT_ONCE = 10_000
 
@@ -83,3 +87,9 @@ def task_count(spark: SparkSession) -> int:
     """Enough tasks to occupy the cluster."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to give each at most `ROWS_PER_TASK` on average, and all cores equally many."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(ceil(rows / ROWS_PER_TASK / cores), 1)

@@ -18,6 +18,7 @@ from tillhouse.functions.measures import ratio, total
 from tillhouse.operators.frames import evaluate_once, not_null
 from tillhouse.plans.models.weekly import (
     FEATURES,
+    by_product,
     fit_effects,
     log_response,
     split_into_weeks,
@@ -54,7 +55,7 @@ def weekly_promotion_effects(
     """
     weighted = stash(_with_echoes(with_weights(panel)))
     weeks = stash(_with_pressure(weighted, family))
-    fitted = with_effects(weeks, fit_effects(weeks, _ALL_FEATURES))
+    fitted = with_effects(by_product(weeks), fit_effects(weeks, _ALL_FEATURES))
     is_clear = {name: F.abs(f"{name}_significance") >= clear_errors for name in _ALL_FEATURES}
     evidence = {name: F.greatest(*map(is_clear.get, of)) for name, of in _EVIDENCE.items()}
     pressure = sum(F.when(is_clear[name], log_response([name])).otherwise(0) for name in _PRESSURES)

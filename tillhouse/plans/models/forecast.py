@@ -12,6 +12,7 @@ from tillhouse.domain import TRADING_SPAN, Span
 from tillhouse.functions.measures import ratio, total
 from tillhouse.operators.least_squares import least_squares
 from tillhouse.plans.models.weekly import (
+    by_product,
     fit_effects,
     log_response,
     staged_panel,
@@ -46,9 +47,9 @@ class Forecaster:
     ) -> Forecaster:
         """Learn from all weeks before the Monday `cutoff`, and store the model in `folder`."""
         week = F.col("week_start")
-        training = stash(with_weights(panel.where(week < cutoff)).where("weight > 0"))
+        training = stash(with_weights(by_product(panel.where(week < cutoff))).where("weight > 0"))
         effects = store(fit_effects(training), f"{folder}/effects")
-        weeks = with_effects(training, effects)
+        weeks = with_effects(by_product(training), effects)
         sensitivities = _sensitivities(with_expected_units(weeks))
         weight = F.col("weight") * F.pow(0.5, F.datediff(F.lit(cutoff), week) / 7 / half_life)
         products = (

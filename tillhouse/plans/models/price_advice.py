@@ -13,6 +13,7 @@ from tillhouse.functions.measures import ratio
 from tillhouse.functions.money import round_cents
 from tillhouse.operators.joins import enrich
 from tillhouse.plans.models.weekly import (
+    by_product,
     fit_effects,
     staged_panel,
     with_effects,
@@ -51,7 +52,7 @@ def shrunken_elasticities(panel: DataFrame) -> DataFrame:
     larger its standard error, `elasticity_error`.
     """
     weighted = stash(with_weights(panel).where("weight > 0"))
-    weeks = with_expected_units(with_effects(weighted, fit_effects(weighted)))
+    weeks = with_expected_units(with_effects(by_product(weighted), fit_effects(weighted)))
     sums = weeks.groupBy("product_id", "log_price_effect", "log_price_error").agg(
         F.expr("sum(weight * (units - expected) * log_price)").alias("pull"),
         F.expr(

@@ -23,7 +23,7 @@ from tillhouse.functions.dates import (
     winter_curve,
 )
 from tillhouse.functions.measures import ratio, total, total_units
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import tasks_for, union_all
 from tillhouse.operators.joins import enrich
 from tillhouse.operators.poisson import poisson_slopes
 from tillhouse.plans.pricing.shelf import staged_shelf_prices
@@ -70,9 +70,10 @@ def weekly_panel(sales: DataFrame, products: DataFrame, shelf: DataFrame, span:
         weight = F.col("weight")
         return ratio(F.sum(weight * F.col(name)), total(weight, F.isnotnull(name))).alias(name)
 
+    tasks = tasks_for(sales.sparkSession, products.count() * (span.days // 7 + 1))
     weeks = (
         union_all([planned, sold])
-        .repartition("product_id")
+        .repartition(tasks, "product_id")
         .groupBy("product_id", "week_start")
         .agg(
             total("units").alias("units"),
@@ -118,6 +119,14 @@ def staged_panel(staging: Staging, sales: DataFrame, span: Span) -> DataFrame:
     return weekly_panel(sales, staging.current_products(), shelf, span)
 
 
+def by_product(weeks: DataFrame) -> DataFrame:
+    """Deal stored weeks out for windows over a product, to as many tasks as their number needs.
+
+    Ahead of `with_effects`, this also keeps the effects out of the shuffle.
+    """
+    return weeks.repartition(tasks_for(weeks.sparkSession, weeks.count()), "product_id")
+
+
 def with_weights(panel: DataFrame, freak_factor: float = FREAK_FACTOR) -> DataFrame:
     """Add each week's `weight` in a fit: 0 before the product's first sale, and usually 1 since.
 
