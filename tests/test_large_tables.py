@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +98,28 @@ def test_more_products_make_more_tasks_and_not_larger_ones(
     weighted, *_, scored = largest
     assert fitted_weeks[0].count() > 40_000
     assert max(weighted, scored) < 3000
+
+
+@pytest.fixture
+def many_sales(spark, make_data, monkeypatch):
+    """Made-up sales for three tasks per core, in which every product has one corrected day."""
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100, raising=False)
+    products = [f"P{number}" for number in range(12 * spark.sparkContext.defaultParallelism)]
+    days = [f"2025-{month:02}-{day}" for month in range(1, 13) for day in (10, 20)]
+    usual = [(day, "S1", product, "2", "1", "0") for product in products for day in days]
+    spikes = [(days[0], "S1", product, "50", "1", "0") for product in products]
+    return make_data(raw_pos_sales=loaded(0, *usual) + loaded(1, *spikes))
+
+
+def assert_dealt_out_before_any_grouping(result):
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    shuffle, _, reading = plan.rpartition("Exchange ")[2].partition("\n")
+    assert not re.search("Sort|Aggregate", reading)
+    assert f", {3 * result.sparkSession.sparkContext.defaultParallelism})" in shuffle
+    assert plan.count("FileScan") == plan.count("Sort [") == 1
+
+
+def test_anomalies_sort_sales_once_in_tasks_of_bounded_size(spark, many_sales):
+    result = all_jobs()["sales_anomalies"](spark, many_sales)
+    assert_dealt_out_before_any_grouping(result)
+    assert_right("sales_anomalies", result.toArrow(), many_sales)

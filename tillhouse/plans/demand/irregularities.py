@@ -51,7 +51,8 @@ def unit_spikes(sales: DataFrame, min_days: int = 20, min_score: float = 8.0) ->
 
     `sales` holds one row per day, store and product, which bounds each window by the calendar.
     """
-    pair = Window.partitionBy(*_PAIR)
+    # Current sales already come in this order, which saves a sort.
+    pair = Window.partitionBy("product_id", "store_id")
     excess = F.col("units") - F.col("median_units")
     return (
         sales.where("units_sold > 0")

@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.frames import evaluate_once
+from tillhouse.operators.frames import evaluate_once, tasks_for
 from tillhouse.plans.staging import current, models
 from tillhouse.plans.staging.current import CurrentRows
 from tillhouse.plans.staging.models import Model
@@ -72,7 +72,16 @@ class Staging:
         return self._current(current.STORES)
 
     def current_sales(self) -> DataFrame:
-        return self._current(current.POS_SALES)
+        """The current sales, with each product and store in one task and in that order.
+
+        Nearly every sale has one version, so picking winners before the shuffle would sort whole
+        input splits for nothing. The rows are counted and dealt out first.
+        """
+        rule = current.POS_SALES
+        staged = self.read(rule.model)
+        tasks = tasks_for(staged.sparkSession, staged.count())
+        dealt = self._typed_once(rule.model).repartition(tasks, "product_id", "store_id")
+        return rule.model.derive(rule.apply(dealt))
 
     def current_weather(self) -> DataFrame:
         return self._current(current.WEATHER)
