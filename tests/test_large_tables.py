@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.brute_force import assert_right
@@ -32,6 +33,7 @@ def everything_is_large(monkeypatch, configure):
         "fit_store_factors",
         "ingest_sales_files",
         "price_sales",
+        "sales_margin_mart",
         "store_demand_grid",
         "stream_price_audit",
         "undercut_revenue",
@@ -123,3 +125,18 @@ def test_anomalies_sort_sales_once_in_tasks_of_bounded_size(spark, many_sales):
     result = all_jobs()["sales_anomalies"](spark, many_sales)
     assert_dealt_out_before_any_grouping(result)
     assert_right("sales_anomalies", result.toArrow(), many_sales)
+
+
+def test_the_margin_mart_shuffles_sales_once(spark, many_sales, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1000)
+    plans, save = [], DataFrameWriter.saveAsTable
+
+    def watched_save(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", watched_save)
+    result = all_jobs()["sales_margin_mart"](spark, many_sales)
+    assert_right("sales_margin_mart", result.toArrow(), many_sales)
+    after_reading_sales = plans[0].partition("FileScan")[0]
+    assert after_reading_sales.count("Exchange") == 1

@@ -55,6 +55,11 @@ def evaluate_once(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("inline(array(struct(*)))")
 
 
+def evaluate_once_sql(relation: str, columns: Sequence[str]) -> str:
+    """`evaluate_once` as a statement over some columns of a table or view."""
+    return f"SELECT inline(array(struct({', '.join(columns)}))) FROM {relation}"
+
+
 def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     """Each row as often as its column `count` says, without an array of that length."""
     runs = f"explode(sequence({count}, 1, -{_COPIES_AT_ONCE})) AS _left"

@@ -23,6 +23,11 @@ def sized_for_join(frame: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if fits else "merge")
 
 
+def is_broadcast(dimension_rows: int | None) -> bool:
+    """Whether `enrich` is sure to broadcast a dimension, and so leaves the rows where they are."""
+    return dimension_rows is not None and dimension_rows <= BROADCAST_ROWS
+
+
 def enrich(
     rows: DataFrame,
     dimension: DataFrame,
@@ -37,6 +42,6 @@ def enrich(
     was just grouped by the same key: adaptive execution splits a hot key over several tasks only
     when both sides come straight from a shuffle.
     """
-    if dimension_rows is not None and dimension_rows <= BROADCAST_ROWS:
+    if is_broadcast(dimension_rows):
         return rows.join(F.broadcast(dimension), on, how)
     return rows.join(evaluate_once(dimension), on, how)

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import not_null
+from tillhouse.operators.frames import evaluate_once_sql, not_null
 from tillhouse.workspace import pin, stash
 
 WINDOW_ROWS = 50_000
 
 
+class Lots(NamedTuple):
+    """How to deal rows out to `tasks`: those with the same value of the SQL `label` go together."""
+
+    tasks: int
+    label: str
+
+
 def winner_per_key(
     rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str]
 ) -> DataFrame:
@@ -25,14 +33,24 @@ def winner_per_key(
     return winners.select(*keys, "winner.*")
 
 
-def winner_per_key_sql(relation: str, keys: Sequence[str], precedence: Sequence[str]) -> str:
-    """`winner_per_key` as a statement over a table or view."""
-    key_list = ", ".join(keys)
+def winner_per_key_sql(
+    relation: str, keys: Sequence[str], precedence: Sequence[str], lots: Lots | None = None
+) -> str:
+    """`winner_per_key` as a statement over a table or view.
+
+    With `lots`, whose label must follow from the keys, rows are dealt out before any is compared.
+    """
+    groups = key_list = ", ".join(keys)
+    if lots is not None:
+        hint = f"/*+ REPARTITION({lots.tasks}, _lot) */"
+        rows = evaluate_once_sql(relation, [*keys, *precedence])
+        relation = f"(SELECT {hint} *, {lots.label} AS _lot FROM ({rows}))"
+        groups += ", _lot"
     complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     return (
         f"SELECT {key_list}, winner.* FROM ("
         f"SELECT {key_list}, max(struct({', '.join(precedence)})) AS winner "
-        f"FROM {relation} WHERE {complete} GROUP BY {key_list})"
+        f"FROM {relation} WHERE {complete} GROUP BY {groups})"
     )
 
 

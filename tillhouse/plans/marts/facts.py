@@ -9,21 +9,30 @@ from tillhouse.domain import CATEGORIES, TRADING_SPAN, Span
 from tillhouse.functions.dates import in_span, month_start
 from tillhouse.functions.measures import total, total_units
 from tillhouse.operators.calendar import calendar_days
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import enrich
+from tillhouse.operators.frames import tasks_for, union_all
+from tillhouse.operators.joins import enrich, is_broadcast
+from tillhouse.operators.ranking import Lots
 from tillhouse.plans.staging import current
 from tillhouse.plans.staging.current import CurrentRows
 from tillhouse.plans.staging.views import stage_folder
 from tillhouse.registry import job
 from tillhouse.sources.catalog import Warehouse, warehouse_root
 
+_MIN_LOTS_PER_MONTH = 16
+_TASKS_PER_LOT_OF_A_MONTH = 4
 
-def sales_with_margin(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Current sales with product and store attributes, cost and margin. Unknown ids get nulls."""
+
+def sales_with_margin(
+    sales: DataFrame, products: DataFrame, stores: DataFrame, dimension_rows: int | None = None
+) -> DataFrame:
+    """Current sales with product and store attributes, cost and margin. Unknown ids get nulls.
+
+    `dimension_rows` is the number of products or of stores, whichever is larger, if it is known.
+    """
     product_facts = products.select("product_id", "category", "brand", "unit_cost_eur")
     store_facts = stores.select("store_id", "region", "store_format")
-    with_product = enrich(sales, product_facts, "product_id", "left")
-    return enrich(with_product, store_facts, "store_id", "left").selectExpr(
+    with_product = enrich(sales, product_facts, "product_id", "left", dimension_rows)
+    return enrich(with_product, store_facts, "store_id", "left", dimension_rows).selectExpr(
         "sale_date",
         "store_id",
         "product_id",
@@ -67,11 +76,20 @@ def sales_with_weather(
     return daily.join(readings, "sale_date", "left")
 
 
+def _monthly_lots(sales: DataFrame) -> Lots:
+    """Lots of one month and a share of the products, so that a task writes only a few files."""
+    tasks = tasks_for(sales.sparkSession, sales.count())
+    shares = max(tasks // _TASKS_PER_LOT_OF_A_MONTH, _MIN_LOTS_PER_MONTH)
+    return Lots(tasks, f"hash(trunc(sale_date, 'month'), pmod(hash(product_id), {shares}))")
+
+
 def _publish_current(warehouse: Warehouse, data_dir: str, *rules: CurrentRows) -> list[DataFrame]:
     """Publish staging views and, over them, intermediate views of the current rows."""
     stage_folder(warehouse, data_dir, [rule.model for rule in rules])
     for rule in rules:
-        statement = rule.sql(warehouse.staging.qualify(rule.model.name))
+        view = rule.model.name
+        lots = _monthly_lots(warehouse.staging.read(view)) if rule is current.POS_SALES else None
+        statement = rule.sql(warehouse.staging.qualify(view), lots)
         warehouse.publish_model(rule.name, statement)
     return [warehouse.staging.read(rule.name) for rule in rules]
 
@@ -80,11 +98,15 @@ def _publish_current(warehouse: Warehouse, data_dir: str, *rules: CurrentRows) -
 def sales_margin_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the table `marts.sales_margin`: one row per day, store and product, with its margin."""
     warehouse = Warehouse(spark, warehouse_root(spark, output))
-    inputs = _publish_current(
+    sales, products, stores = _publish_current(
         warehouse, data_dir, current.POS_SALES, current.PRODUCTS, current.STORES
     )
-    mart = sales_with_margin(*inputs).withColumn("sale_month", month_start("sale_date"))
-    warehouse.publish_mart("sales_margin", mart, ["sale_month"])
+    dimension_rows = max(products.count(), stores.count())
+    facts = sales_with_margin(sales, products, stores, dimension_rows)
+    mart = facts.withColumn("sale_month", month_start("sale_date"))
+    warehouse.publish_mart(
+        "sales_margin", mart, ["sale_month"], gathered=is_broadcast(dimension_rows)
+    )
     return warehouse.marts.read("sales_margin").drop("sale_month")
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import winner_per_key, winner_per_key_sql
+from tillhouse.operators.ranking import Lots, winner_per_key, winner_per_key_sql
 from tillhouse.plans.staging import models
 from tillhouse.plans.staging.models import Model
 
@@ -34,9 +34,9 @@ class CurrentRows:
         winners = winner_per_key(staged, self.keys, precedence)
         return self.model.derive(winners).select(*staged.columns)
 
-    def sql(self, staging_view: str) -> str:
+    def sql(self, staging_view: str, lots: Lots | None = None) -> str:
         """The winning rows without their source file, as a statement for a view."""
-        winners = winner_per_key_sql(staging_view, self.keys, self._precedence()[:-1])
+        winners = winner_per_key_sql(staging_view, self.keys, self._precedence()[:-1], lots)
         derived = (f"{column.expression} AS {column.name}" for column in self.model.derived)
         return f"SELECT {', '.join(['*', *derived])} FROM ({winners})"
 

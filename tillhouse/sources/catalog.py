@@ -66,11 +66,13 @@ class Namespace:
             head += f" ({', '.join(columns)}) COMMENT {_literal(notes.summary)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {head} AS {statement}")
 
-    def publish_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create or replace a Parquet table."""
+    def publish_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), gathered: bool = False
+    ) -> None:
+        """Create or replace a Parquet table. Rows already `gathered` by partition stay put."""
         path = Location(self.spark, f"{self.root}/{self.name}/{name}")
         self._forget(name)
-        if partition_by:
+        if partition_by and not gathered:
             rows = gather_for_writing(rows, *partition_by)
         rows.write.saveAsTable(
             self.qualify(name),
@@ -126,9 +128,11 @@ class Warehouse:
         """Create or replace a staging or intermediate model, as a view in the staging schema."""
         self.staging.create().publish_view(name, statement, notes)
 
-    def publish_mart(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def publish_mart(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), gathered: bool = False
+    ) -> None:
         """Create or replace a mart, as a table in the marts schema."""
-        self.marts.create().publish_table(name, rows, partition_by)
+        self.marts.create().publish_table(name, rows, partition_by, gathered)
 
 
 def _quote(identifier: str) -> str:
