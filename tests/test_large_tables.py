@@ -140,3 +140,9 @@ def test_the_margin_mart_shuffles_sales_once(spark, many_sales, monkeypatch):
     assert_right("sales_margin_mart", result.toArrow(), many_sales)
     after_reading_sales = plans[0].partition("FileScan")[0]
     assert after_reading_sales.count("Exchange") == 1
+
+
+def test_the_grain_check_counts_keys_in_tasks_of_bounded_size(spark, many_sales):
+    result = all_jobs()["check_sales_grain"](spark, many_sales)
+    assert_dealt_out_before_any_grouping(result)
+    assert_right("check_sales_grain", result.toArrow(), many_sales)

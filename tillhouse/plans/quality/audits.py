@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import OPEN_END, TRADING_SPAN, Span
 from tillhouse.functions.dates import in_span
-from tillhouse.functions.measures import row_count, total
+from tillhouse.functions.measures import total
 from tillhouse.functions.text import id_rank
 from tillhouse.operators.calendar import calendar_days
-from tillhouse.operators.frames import not_null, union_all
+from tillhouse.operators.frames import evaluate_once, not_null, tasks_for, union_all
 from tillhouse.operators.intervals import clip_intervals, overlapping_pairs
 from tillhouse.operators.ranking import winner_per_key
 from tillhouse.plans.staging import models
 from tillhouse.plans.staging.layer import Staging
 from tillhouse.registry import job
-from tillhouse.workspace import stash
 
 _GRAIN = ["sale_date", "store_id", "product_id"]
 _READINGS = ("temp_max_c", "temp_min_c", "precipitation_mm")
@@ -25,18 +24,19 @@ _READINGS = ("temp_max_c", "temp_min_c", "precipitation_mm")
 def grain_violations(sales: DataFrame) -> DataFrame:
     """The days, stores and products with several rows, and whether those rows disagree.
 
-    Such keys are rare, so they are found from the key columns alone. Only their rows are then
-    compared in full.
+    Such keys are rare, so counting before the shuffle would hold nearly every key of an input
+    split in memory. The rows are dealt out first, and only those that share a key are compared.
     """
-    counts = not_null(sales, "store_id", "product_id").groupBy(*_GRAIN).agg(row_count())
-    crowded = stash(counts.where("row_count > 1"))
+    values = ("units_sold", "unit_price_eur", "is_promo")
+    key = Window.partitionBy("product_id", "store_id", "sale_date")
     return (
-        sales.join(crowded, _GRAIN)
+        not_null(evaluate_once(sales.select(*_GRAIN, *values, *models.LINEAGE)), *_GRAIN)
+        .repartition(tasks_for(sales.sparkSession, sales.count()), "product_id", "store_id")
+        .withColumn("row_count", F.count("*").over(key))
+        .where("row_count > 1")
         .groupBy(*_GRAIN, "row_count")
         .agg(
-            F.count_distinct(F.struct("units_sold", "unit_price_eur", "is_promo")).alias(
-                "version_count"
-            ),
+            F.count_distinct(F.struct(*values)).alias("version_count"),
             F.count_distinct(F.struct(*models.LINEAGE)).alias("load_count"),
         )
         .withColumn("kind", F.when(F.col("version_count") == 1, "repeat").otherwise("conflict"))
